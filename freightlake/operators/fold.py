@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightlake.session import ship_package
+
 Row = dict[str, Any]
 
 _NO_KEY = object()
@@ -72,6 +74,7 @@ def ordered_fold(
             if out:
                 yield pd.DataFrame(out, columns=names)
 
+    ship_package(df.sparkSession)
     clustered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
     return clustered.mapInPandas(run, schema)
 

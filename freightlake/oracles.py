@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the landed tables
+registered as views under their names.  Tests compare the Spark jobs with these."""
+
+ORACLE_SQL: dict[str, str] = {}

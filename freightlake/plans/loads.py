@@ -29,7 +29,7 @@ from freightlake.functions.times import (
     parse_iso_offset,
     parse_local,
 )
-from freightlake.operators.dedupe import distinct_arrivals, first_by, latest_by
+from freightlake.operators.dedupe import distinct_arrivals, latest_by
 from freightlake.operators.fold import first_present, ge, ordered_fold
 
 # Shipment statuses that end a shipment's life cycle.
@@ -82,12 +82,14 @@ def _shipment_step(s, a):
 
 
 _SHIPMENT_FOLD_SCHEMA = StructType(
-    [StructField(n, LongType()) for n in ("id", "arrival_seq", "f", "p", "c1", "c2", "e")]
+    [StructField(n, LongType()) for n in ("id", "arrival_seq", "_src", "f", "p", "c1", "c2", "e")]
 )
 
 
 def _shipment_finish(s):
-    return {k: (None if s[k] is None else int(s[k])) for k in ("id", "arrival_seq", "f", "p", "c1", "c2", "e")}
+    return {
+        k: (None if s[k] is None else int(s[k])) for k in ("id", "arrival_seq", "_src", "f", "p", "c1", "c2", "e")
+    }
 
 
 def prepare_shipments(feed: DataFrame) -> DataFrame:
@@ -101,11 +103,20 @@ def prepare_shipments(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_shipments(prepared: DataFrame) -> DataFrame:
-    """Apply arrivals in ``arrival_seq`` order under the freshness guard with carry-forward."""
-    compact = prepared.select(
+def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Apply arrivals in ``arrival_seq`` order under the freshness guard with carry-forward.
+
+    With ``state`` (rows of a previous merge, same columns as ``prepared``), each stored row
+    is the starting point of its id's fold, so merging batches one after another equals
+    merging their union at once.
+    """
+    src = prepared.withColumn("_src", F.lit(1))
+    if state is not None:
+        src = state.select(*prepared.columns).withColumn("_src", F.lit(0)).unionByName(src)
+    compact = src.select(
         "id",
         "arrival_seq",
+        "_src",
         "terminal",
         micros("cte_created_at").alias("c1"),
         micros("cte_issued_at").alias("c2"),
@@ -115,10 +126,12 @@ def merge_shipments(prepared: DataFrame) -> DataFrame:
         micros("performance_finished_at").alias("p"),
         ntz_micros("extracted_at").alias("e"),
     )
-    survivors = ordered_fold(compact, ["id"], ["arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA)
-    rows = prepared.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
-    return rows.join(survivors, ["id", "arrival_seq"], "inner").select(
-        *[c for c in rows.columns],
+    survivors = ordered_fold(
+        compact, ["id"], ["_src", "arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA
+    )
+    rows = src.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
+    return rows.join(survivors, ["id", "arrival_seq", "_src"], "inner").select(
+        *[c for c in rows.columns if c != "_src"],
         _ts("f").alias("finished_at"),
         _ts("p").alias("performance_finished_at"),
         _ts("c1").alias("cte_created_at"),
@@ -127,29 +140,36 @@ def merge_shipments(prepared: DataFrame) -> DataFrame:
     )
 
 
-def current_shipments(feed: DataFrame) -> DataFrame:
-    """Current shipments: one row per id, with ``payer_doc_digits`` and ``billing_at``."""
-    merged = merge_shipments(prepare_shipments(feed))
+def with_shipment_columns(merged: DataFrame) -> DataFrame:
+    """Derived columns of current shipments: ``payer_doc_digits`` and ``billing_at``."""
     return merged.withColumn("payer_doc_digits", digits("payer_doc")).withColumn(
         "billing_at", F.coalesce("cte_issued_at", "service_at")
     )
 
 
+def current_shipments(feed: DataFrame) -> DataFrame:
+    """Current shipments: one row per id, every landed column plus derived ones."""
+    return with_shipment_columns(merge_shipments(prepare_shipments(feed)))
+
+
+SHIPMENT_COLUMNS = [
+    "id",
+    "waybill",
+    "status",
+    "service_at",
+    "finished_at",
+    "cte_issued_at",
+    "promised_date",
+    "payer_doc_digits",
+    "total_value",
+    "billing_at",
+    "extracted_at",
+    "arrival_seq",
+]
+
+
 def load_shipments(feed: DataFrame) -> DataFrame:
-    return current_shipments(feed).select(
-        "id",
-        "waybill",
-        "status",
-        "service_at",
-        "finished_at",
-        "cte_issued_at",
-        "promised_date",
-        "payer_doc_digits",
-        "total_value",
-        "billing_at",
-        "extracted_at",
-        "arrival_seq",
-    )
+    return current_shipments(feed).select(*SHIPMENT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- pickups

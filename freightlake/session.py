@@ -43,3 +43,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint folder for a job's written state."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers: zip it once per SparkContext into
+    the shared checkpoint folder and register it with ``addPyFile``."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = scratch_path(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        # Remote storage: workers are expected to have the package installed.
+        _SHIPPED.add(app)
+        return
+    local_dir = target.replace("file:", "", 1)
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "freightlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
