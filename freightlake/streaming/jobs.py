@@ -93,6 +93,8 @@ def stream_shipment_merge(
         .start()
     )
     q.awaitTermination(timeout_s)
+    if q.isActive:
+        q.stop()
     latest = _latest_batch_dir(spark, state_root)
     if latest is None:
         empty = prepare_shipments(spark.read.parquet(feed_path)).limit(0)
@@ -133,6 +135,8 @@ def stream_daily_volume(
         .start()
     )
     q.awaitTermination(timeout_s)
+    if q.isActive:
+        q.stop()
     emitted = spark.read.parquet(out_root)
     latest = emitted.groupBy("day").agg(F.max_by(F.struct("arrivals", "value"), "batch").alias("_r"))
     return latest.select(
@@ -215,6 +219,8 @@ def stream_absence_state(
         .start()
     )
     q.awaitTermination(timeout_s)
+    if q.isActive:
+        q.stop()
     return spark.read.schema(_EVENT_SCHEMA).parquet(out)
 
 
