@@ -677,3 +677,22 @@ def current_stops(trips: DataFrame) -> DataFrame:
         F.try_variant_get(s, "$.Latitude", "decimal(18,8)").alias("latitude"),
         F.try_variant_get(s, "$.Longitude", "decimal(18,8)").alias("longitude"),
     )
+
+
+def invoice_aliases(unique_id: Column) -> Column:
+    """Up to four legacy identities of an invoice line, in order of preference, as written
+    by earlier identity rules: without the payer, with the raw payer text, without the
+    NULL/empty distinction, and without the identity kind.  The canonical id is excluded."""
+    kind = F.col("identity_kind")
+    value = F.when(kind == "nfse", F.col("nfse_number").cast("string")).when(kind == "cte", F.col("cte_key")).when(
+        kind == "invoice", F.col("invoice_number")
+    ).when(kind == "billing", F.col("billing_id").cast("string"))
+    payer = digits("payer_doc")
+    legacy = [
+        sha_fields(kind, value),
+        sha_fields(kind, value, F.col("payer_doc")),
+        F.sha2(F.concat_ws("|", kind, F.coalesce(value, F.lit("")), F.coalesce(payer, F.lit(""))), 256),
+        sha_fields(value, payer, empty_token=True),
+    ]
+    aliases = F.array_distinct(F.array_compact(F.array(*[F.when(value.isNotNull(), a) for a in legacy])))
+    return F.filter(aliases, lambda a: a != unique_id)
