@@ -696,3 +696,240 @@ def invoice_aliases(unique_id: Column) -> Column:
     ]
     aliases = F.array_distinct(F.array_compact(F.array(*[F.when(value.isNotNull(), a) for a in legacy])))
     return F.filter(aliases, lambda a: a != unique_id)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the landed tables stating what some loads return; the
+# tests compare the jobs with it.  Instants are compared in UTC; the business zone is UTC-3.
+
+CURRENT_QUOTES_SQL = """
+SELECT sequence_code, requested_at, cte_issued_at, nfse_issued_at, customer_name, total_value, arrival_seq
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY sequence_code
+    ORDER BY coalesce(nfse_issued_at, cte_issued_at, requested_at) DESC NULLS LAST, arrival_seq DESC) AS rn
+  FROM quote_feed)
+WHERE rn = 1
+"""
+
+CURRENT_PAYABLES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sequence_code
+    ORDER BY greatest(
+        CAST(transaction_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+        CAST(settled_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+        timezone('UTC', created_at)) DESC NULLS LAST,
+      arrival_seq DESC) AS rn
+  FROM payable_feed),
+cleaned AS (
+  SELECT *, regexp_replace(amount_due_text, 'R\\$|\\s|,', '', 'g') AS amount_text FROM ranked WHERE rn = 1)
+SELECT sequence_code, issue_date,
+  CASE WHEN regexp_full_match(amount_text, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(amount_text AS DECIMAL(18,2)) END
+    AS amount_due,
+  CASE WHEN paid THEN 'PAGO' ELSE 'ABERTO' END AS payment_status,
+  CASE WHEN strpos(account_type, '::') > 0 THEN string_split(account_type, '::')[-1] ELSE account_type END
+    AS account_leaf,
+  supplier_name, cost_center, arrival_seq
+FROM cleaned
+"""
+
+CURRENT_CLAIMS_SQL = """
+SELECT claim_id, claim_number, occurrence_number, waybill, treatment_at, claim_total, arrival_seq
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY treatment_at DESC NULLS LAST, arrival_seq) AS rn
+  FROM (
+    SELECT *, CASE
+        WHEN claim_number IS NULL AND occurrence_number IS NULL AND waybill IS NULL THEN sha256(trim(payload))
+        ELSE sha256(coalesce(CAST(claim_number AS VARCHAR), '<null>') || '|'
+                    || coalesce(CAST(occurrence_number AS VARCHAR), '<null>') || '|'
+                    || coalesce(CAST(waybill AS VARCHAR), '<null>'))
+      END AS claim_id
+    FROM claim_feed))
+WHERE rn = 1
+"""
+
+CURRENT_INVOICES_SQL = """
+WITH kinds AS (
+  SELECT *,
+    CASE WHEN nfse_number IS NOT NULL THEN 'nfse' WHEN cte_key IS NOT NULL THEN 'cte'
+         WHEN invoice_number IS NOT NULL THEN 'invoice' WHEN billing_id IS NOT NULL THEN 'billing'
+         ELSE 'fallback' END AS identity_kind,
+    regexp_replace(payer_doc, '[^0-9]', '', 'g') AS payer_digits
+  FROM invoice_feed),
+valued AS (
+  SELECT *,
+    CASE identity_kind
+      WHEN 'nfse' THEN CAST(nfse_number AS VARCHAR) WHEN 'cte' THEN cte_key
+      WHEN 'invoice' THEN invoice_number WHEN 'billing' THEN CAST(billing_id AS VARCHAR)
+      ELSE concat_ws('|', {fallback}) END AS identity_value
+  FROM kinds),
+keyed AS (
+  SELECT *, sha256(identity_kind || '|'
+      || CASE WHEN identity_value IS NULL THEN '<null>' WHEN identity_value = '' THEN '<empty>' ELSE identity_value END
+      || '|'
+      || CASE WHEN payer_digits IS NULL THEN '<null>' WHEN payer_digits = '' THEN '<empty>' ELSE payer_digits END)
+    AS unique_id
+  FROM valued),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_id
+    ORDER BY greatest(timezone('UTC', cte_issued_at),
+        CAST(invoice_issue_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+        CAST(due_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+        CAST(settled_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND) DESC NULLS LAST,
+      arrival_seq DESC) AS rn
+  FROM keyed)
+SELECT unique_id, identity_kind, CASE WHEN nfse_number IS NULL THEN cte_number END AS cte_number, nfse_number,
+  invoice_number, payer_doc, due_date, settled_date, title_value, extracted_at
+FROM ranked WHERE rn = 1
+""".replace(
+    "{fallback}",
+    ", ".join(
+        f"CASE WHEN {c} IS NULL THEN '<null>' WHEN CAST({c} AS VARCHAR) = '' THEN '<empty>' ELSE "
+        + (f"strftime(timezone('UTC', {c}), '%Y-%m-%d %H:%M:%S')" if c == "cte_issued_at" else f"CAST({c} AS VARCHAR)")
+        + " END"
+        for c in INVOICE_SOURCE_COLUMNS
+    ),
+)
+
+CURRENT_MANIFEST_LINES_SQL = """
+WITH keyed AS (
+  SELECT *,
+    coalesce(pick_sequence_code, line_id, -1) AS line_pickup,
+    CAST(coalesce(mdfe_number, -1) AS INTEGER) AS line_mdfe,
+    (CASE WHEN coalesce(km, 0) <> 0 THEN 1 ELSE 0 END + CASE WHEN coalesce(total_cost, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(manifest_freights_total, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(vehicle_weight_capacity, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(trailer1_weight_capacity, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(trailer2_weight_capacity, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(total_taxed_weight, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(items_count, 0) <> 0 THEN 1 ELSE 0 END) AS nonzero
+  FROM manifest_feed),
+ordered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sequence_code, line_pickup, line_mdfe
+    ORDER BY finished_at DESC NULLS LAST, created_at DESC NULLS LAST, nonzero DESC, arrival_seq) AS pos
+  FROM keyed),
+fills AS (
+  SELECT sequence_code, line_pickup, line_mdfe,
+    first(km ORDER BY pos) FILTER (WHERE coalesce(km, 0) <> 0) AS km_fill,
+    first(total_cost ORDER BY pos) FILTER (WHERE coalesce(total_cost, 0) <> 0) AS total_cost_fill,
+    first(manifest_freights_total ORDER BY pos) FILTER (WHERE coalesce(manifest_freights_total, 0) <> 0)
+      AS freights_fill
+  FROM ordered
+  GROUP BY sequence_code, line_pickup, line_mdfe),
+filled AS (
+  SELECT o.sequence_code, o.line_pickup, o.line_mdfe, o.pick_sequence_code, o.status, o.finished_at,
+    coalesce(f.km_fill, o.km) AS km, coalesce(f.total_cost_fill, o.total_cost) AS total_cost,
+    coalesce(f.freights_fill, o.manifest_freights_total) AS manifest_freights_total
+  FROM ordered o JOIN fills f USING (sequence_code, line_pickup, line_mdfe)
+  WHERE o.pos = 1)
+SELECT sequence_code, line_pickup, line_mdfe,
+  CASE WHEN pick_sequence_code IS NULL OR pick_sequence_code IN (SELECT sequence_code FROM pickup_feed)
+       THEN pick_sequence_code END AS pick_sequence_code,
+  lower(trim(status)) AS status, finished_at, km, total_cost, manifest_freights_total,
+  pick_sequence_code IS NULL OR pick_sequence_code IN (SELECT sequence_code FROM pickup_feed) AS pickup_known
+FROM filled
+"""
+
+# Current shipments as a recursive fold over each id's arrivals in arrival order.
+CURRENT_SHIPMENTS_CTE = """
+arrivals AS (
+  SELECT *, lower(trim(status)) AS status_n,
+    coalesce(lower(trim(status)) IN ('finished', 'delivered', 'cancelled', 'canceled'), false) AS terminal,
+    row_number() OVER (PARTITION BY id ORDER BY arrival_seq) AS k
+  FROM (SELECT DISTINCT * FROM shipment_feed)),
+shipment_fold AS (
+  SELECT id, k, arrival_seq, terminal, finished_at AS f, performance_finished_at AS p,
+    cte_created_at AS c1, cte_issued_at AS c2, created_at AS c3, service_at AS c4, extracted_at AS e
+  FROM arrivals WHERE k = 1
+  UNION ALL
+  SELECT id, k,
+    CASE WHEN rep THEN a_seq ELSE s_seq END, CASE WHEN rep THEN a_terminal ELSE s_terminal END,
+    CASE WHEN rep THEN af ELSE sf END, CASE WHEN rep THEN ap ELSE sp END,
+    CASE WHEN rep THEN ac1 ELSE sc1 END, CASE WHEN rep THEN ac2 ELSE sc2 END,
+    CASE WHEN rep THEN ac3 ELSE sc3 END, CASE WHEN rep THEN ac4 ELSE sc4 END,
+    CASE WHEN rep THEN ae ELSE greatest(se, ae) END
+  FROM (
+    SELECT *, coalesce(sc1, sc2, sc3, sc4) IS NULL
+              OR coalesce(coalesce(ac1, ac2, ac3, ac4) >= coalesce(sc1, sc2, sc3, sc4), false) AS rep
+    FROM (
+      SELECT s.id, a.k, s.arrival_seq AS s_seq, a.arrival_seq AS a_seq, s.terminal AS s_terminal,
+        a.terminal AS a_terminal, s.f AS sf, s.p AS sp, s.c1 AS sc1, s.c2 AS sc2, s.c3 AS sc3, s.c4 AS sc4,
+        s.e AS se, a.extracted_at AS ae, a.created_at AS ac3, a.service_at AS ac4,
+        CASE WHEN NOT s.terminal AND a.terminal THEN coalesce(a.finished_at, s.f) ELSE a.finished_at END AS af,
+        CASE WHEN NOT s.terminal AND a.terminal THEN coalesce(a.performance_finished_at, s.p)
+             ELSE a.performance_finished_at END AS ap,
+        CASE WHEN NOT s.terminal AND a.terminal THEN coalesce(a.cte_created_at, s.c1) ELSE a.cte_created_at END
+          AS ac1,
+        CASE WHEN NOT s.terminal AND a.terminal THEN coalesce(a.cte_issued_at, s.c2) ELSE a.cte_issued_at END
+          AS ac2
+      FROM shipment_fold s JOIN arrivals a ON a.id = s.id AND a.k = s.k + 1))),
+current_shipments AS (
+  SELECT r.* EXCLUDE (finished_at, performance_finished_at, cte_created_at, cte_issued_at, extracted_at, k),
+    s.f AS finished_at, s.p AS performance_finished_at, s.c1 AS cte_created_at, s.c2 AS cte_issued_at,
+    s.e AS extracted_at, regexp_replace(r.payer_doc, '[^0-9]', '', 'g') AS payer_doc_digits,
+    coalesce(s.c2, r.service_at) AS billing_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY k DESC) AS last FROM shipment_fold) s
+  JOIN arrivals r ON r.id = s.id AND r.arrival_seq = s.arrival_seq
+  WHERE s.last = 1)
+"""
+
+CURRENT_SHIPMENTS_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + """
+SELECT id, waybill, status_n AS status, service_at, finished_at, cte_issued_at, promised_date, payer_doc_digits,
+  total_value, billing_at, extracted_at, arrival_seq
+FROM current_shipments
+"""
+)
+
+# Current pickups as a recursive fold; freshness is compared as UTC instants.
+CURRENT_PICKUPS_CTE = """
+pickup_arrivals AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrival_seq) AS k
+  FROM (
+    SELECT *, coalesce(code IN ('finished', 'done', 'cancelled', 'canceled'), false) AS terminal,
+      coalesce(timezone('UTC', status_at_utc), CAST(finish_date AS TIMESTAMP) + INTERVAL 3 HOUR,
+               CAST(service_date AS TIMESTAMP) + INTERVAL 3 HOUR,
+               CAST(request_date AS TIMESTAMP) + INTERVAL 3 HOUR) AS fresh
+    FROM (
+      SELECT *, nullif(replace(replace(lower(trim(status)), '-', '_'), ' ', '_'), '') AS code,
+        CASE WHEN regexp_full_match(trim(status_updated_text), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN CAST(try_strptime(trim(status_updated_text), '%d/%m/%Y %H:%M:%S') + INTERVAL 3 HOUR AS TIMESTAMP)
+                  AT TIME ZONE 'UTC'
+             ELSE try_strptime(trim(status_updated_text), '%Y-%m-%dT%H:%M:%S%z') END AS status_at_utc
+      FROM (SELECT DISTINCT * FROM pickup_feed)))),
+pickup_fold AS (
+  SELECT id, k, arrival_seq, terminal, fresh, extracted_at AS e FROM pickup_arrivals WHERE k = 1
+  UNION ALL
+  SELECT id, k, CASE WHEN rep THEN a_seq ELSE s_seq END, CASE WHEN rep THEN a_terminal ELSE s_terminal END,
+    CASE WHEN rep THEN a_fresh ELSE s_fresh END, CASE WHEN rep THEN ae ELSE greatest(se, ae) END
+  FROM (
+    SELECT s.id, a.k, s.arrival_seq AS s_seq, a.arrival_seq AS a_seq, s.terminal AS s_terminal,
+      a.terminal AS a_terminal, s.fresh AS s_fresh, a.fresh AS a_fresh, s.e AS se, a.extracted_at AS ae,
+      s.fresh IS NULL OR coalesce(a.fresh >= s.fresh, false) OR (NOT s.terminal AND a.terminal) AS rep
+    FROM pickup_fold s JOIN pickup_arrivals a ON a.id = s.id AND a.k = s.k + 1)),
+current_pickups AS (
+  SELECT r.* EXCLUDE (extracted_at, k), s.e AS extracted_at,
+    CASE WHEN r.code IN ('finished', 'done') THEN 'performed'
+         WHEN r.code IN ('cancelled', 'canceled') AND length(trim(r.cancellation_reason)) > 0
+           THEN trim(r.cancellation_reason)
+         WHEN r.code IN ('cancelled', 'canceled') THEN 'cancelled'
+         ELSE 'pending' END AS action,
+    list_sort(list_distinct(r.pick_item_ids)) AS items
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY k DESC) AS last FROM pickup_fold) s
+  JOIN pickup_arrivals r ON r.id = s.id AND r.arrival_seq = s.arrival_seq
+  WHERE s.last = 1)
+"""
+
+CURRENT_PICKUPS_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_PICKUPS_CTE
+    + """
+SELECT id, sequence_code, code AS status, status_at_utc AS status_at, action, items, request_date, extracted_at
+FROM current_pickups
+"""
+)
