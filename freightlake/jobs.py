@@ -712,3 +712,11 @@ def stream_absence_state(spark: SparkSession, base_dir: str) -> DataFrame:
     obs = streaming.absence_observations(_f(spark, base_dir).source_snapshots, "pickups")
     streaming.land_observations(obs, obs_path)
     return streaming.stream_absence_state(spark, obs_path, work, max_files=None)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Reference SQL of the jobs whose defaults are bound here (the as-of day).
+
+RECEIVABLES_FACT_AS_OF_SQL = facts.RECEIVABLES_FACT_SQL.format(as_of=AS_OF)
+AGING_BUCKETS_AS_OF_SQL = kpis.AGING_BUCKETS_SQL.format(as_of=AS_OF)
+RECEIVABLES_KPIS_AS_OF_SQL = kpis.RECEIVABLES_KPIS_SQL.format(as_of=AS_OF)

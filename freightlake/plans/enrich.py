@@ -13,6 +13,7 @@ from freightlake.functions.text import blank_to_null, fold, split_names, strip_d
 from freightlake.functions.times import local_date, parse_iso_offset, parse_local
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import first_by, latest_by
+from freightlake.plans.loads import CURRENT_MANIFEST_LINES_CTE, CURRENT_PICKUPS_CTE, CURRENT_SHIPMENTS_CTE
 
 # --------------------------------------------------------------------------- shipments
 
@@ -290,3 +291,122 @@ def repair_ambiguous_dates(scans: DataFrame) -> DataFrame:
     use_d = F.coalesce(use_d, F.lit(False))
     started = F.when(~slash, parse_iso_offset(t)).when(use_d, d).otherwise(m)
     return scans.select("arrival_seq", started.alias("started_at"), use_d.alias("day_first"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the landed tables stating what some jobs return; the
+# current-table CTEs come from the loads module.
+
+TAX_DOCUMENT_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + """
+SELECT id, kind, CAST(CASE kind WHEN 'cte' THEN cte_number WHEN 'nfse' THEN nfse_number END AS BIGINT) AS number
+FROM (
+  SELECT *, CASE
+      WHEN length(trim(coalesce(cte_key, ''))) > 0 OR cte_number IS NOT NULL OR cte_issued_at IS NOT NULL THEN 'cte'
+      WHEN nfse_number IS NOT NULL THEN 'nfse'
+      ELSE 'pending' END AS kind
+  FROM current_shipments)
+"""
+)
+
+DELIVERY_DELAY_BANDS_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + """
+SELECT id, days, CASE
+    WHEN days IS NULL THEN NULL WHEN days = 0 THEN 'on_time'
+    WHEN days BETWEEN 1 AND 3 THEN 'late_' || days WHEN days > 3 THEN 'late_over_3'
+    WHEN days BETWEEN -3 AND -1 THEN 'early_' || (-days) ELSE 'early_over_3' END AS band
+FROM (
+  SELECT id, CAST(CAST(timezone('UTC', finished_at) - INTERVAL 3 HOUR AS DATE) - promised_date AS INTEGER) AS days
+  FROM current_shipments)
+"""
+)
+
+SHIPMENT_ELIGIBILITY_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + """
+SELECT id, NOT ineligible AS eligible, NOT ineligible AND coalesce(total_value > 0.01, false) AS eligible_with_value
+FROM (
+  SELECT id, total_value,
+    coalesce(courtesy, false)
+    OR (NOT (length(trim(coalesce(cte_key, ''))) > 0 OR nfse_number IS NOT NULL)
+        AND NOT coalesce(total_value > 0.01, false)) AS ineligible
+  FROM current_shipments)
+"""
+)
+
+SEQUENCE_GAPS_SQL = """
+SELECT waybill, previous, step, CASE WHEN step > 10 THEN 'large' ELSE 'small' END AS kind, step - 1 AS missing
+FROM (
+  SELECT waybill, lag(waybill) OVER (ORDER BY waybill) AS previous,
+    waybill - lag(waybill) OVER (ORDER BY waybill) AS step
+  FROM (SELECT DISTINCT waybill FROM shipment_feed WHERE waybill IS NOT NULL))
+WHERE step > 1
+"""
+
+PICKUP_REVENUE_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + ","
+    + CURRENT_PICKUPS_CTE
+    + """
+SELECT p.id AS pickup_id, count(*) AS shipments, CAST(sum(s.total_value) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT id, unnest(items) AS item FROM current_pickups) p
+JOIN current_shipments s ON s.pick_item_id = p.item
+GROUP BY p.id
+"""
+)
+
+LATEST_MANIFEST_PER_PICKUP_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_PICKUPS_CTE
+    + ","
+    + CURRENT_MANIFEST_LINES_CTE
+    + """
+SELECT p.id AS pickup_id, m.manifest
+FROM current_pickups p
+LEFT JOIN (
+  SELECT pick_sequence_code, max(sequence_code) AS manifest
+  FROM current_manifest_lines WHERE pick_sequence_code IS NOT NULL
+  GROUP BY pick_sequence_code) m ON m.pick_sequence_code = p.sequence_code
+"""
+)
+
+ATTACH_COMPLETION_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + """,
+indicator AS (
+  SELECT waybill, finished_at AS ind_finished, performance_finished_at AS ind_perf
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY waybill
+      ORDER BY (CASE WHEN performance_finished_at IS NOT NULL THEN 1 ELSE 0 END
+                + CASE WHEN finished_at IS NOT NULL THEN 1 ELSE 0 END) DESC,
+        extracted_at DESC NULLS LAST, id DESC) AS rn
+    FROM current_shipments WHERE waybill IS NOT NULL)
+  WHERE rn = 1)
+SELECT s.id, coalesce(s.finished_at, i.ind_finished) AS finished_at,
+  coalesce(i.ind_perf, s.performance_finished_at) AS performance_finished_at
+FROM current_shipments s LEFT JOIN indicator i ON i.waybill = s.waybill
+"""
+)
+
+UNLOADING_BRANCH_SQL = (
+    "WITH"
+    + CURRENT_MANIFEST_LINES_CTE
+    + """
+SELECT sequence_code, min(branch_key) AS branch_key
+FROM (
+  SELECT sequence_code,
+    lower(strip_accents(trim(unnest(regexp_split_to_array(coalesce(unloading_recipients, ''), '[,;\\r\\n]')))))
+      AS branch_key
+  FROM current_manifest_lines)
+WHERE length(branch_key) > 0 AND branch_key <> 'null'
+GROUP BY sequence_code
+"""
+)

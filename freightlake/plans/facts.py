@@ -19,7 +19,7 @@ from freightlake.functions.times import local_date, micros
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import latest_by
 from freightlake.plans.enrich import documented, pickup_revenue
-from freightlake.plans.loads import invoice_freshness, scan_started_at
+from freightlake.plans.loads import CURRENT_INVOICES_CTE, invoice_freshness, scan_started_at
 
 CANCELLED = ["cancelled", "canceled"]
 
@@ -382,3 +382,36 @@ def scanner_fact(lines: DataFrame, scan_lines: DataFrame) -> DataFrame:
         F.col("scanned").cast("decimal(20,4)") * 100 / denom.cast("decimal(20,4)")
     )
     return out.withColumn("use_pct", pct.cast("decimal(9,4)"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the landed tables; ``{as_of}`` is the as-of date.
+
+RECEIVABLES_FACT_CTE = (
+    CURRENT_INVOICES_CTE
+    + """,
+receivables AS (
+  SELECT unique_id,
+    CASE WHEN invoice_number IS NULL THEN 'no_invoice' WHEN settled_date IS NOT NULL THEN 'settled'
+         WHEN due_date IS NULL THEN 'no_due_date' WHEN due_date < DATE '{as_of}' THEN 'overdue'
+         ELSE 'not_due' END AS status,
+    CASE WHEN lower(trim(title_document)) IN ('', '-', '<sem titulo>') THEN NULL ELSE trim(title_document) END
+      AS title_document,
+    CAST(coalesce(title_value, invoice_value, freight_value, 0) AS DECIMAL(18,2)) AS amount,
+    CAST(date_trunc('month', invoice_issue_date) AS DATE) AS month,
+    CASE WHEN regexp_full_match(doc, '[0-9]{{14}}') THEN 'cnpj:' || doc
+         WHEN length(trim(payer_name)) > 0 THEN 'nome:' || lower(trim(payer_name)) END AS customer_key,
+    invoice_issue_date, due_date, settled_date
+  FROM (
+    SELECT *, regexp_replace(payer_doc, '[./ \\t' || chr(160) || '-]', '', 'g') AS doc
+    FROM current_invoices WHERE invoice_issue_date IS NOT NULL))
+"""
+)
+
+RECEIVABLES_FACT_SQL = (
+    "WITH"
+    + RECEIVABLES_FACT_CTE
+    + """
+SELECT unique_id, status, title_document, amount, month, customer_key FROM receivables
+"""
+)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightlake.operators.dedupe import first_by
+from freightlake.plans.facts import RECEIVABLES_FACT_CTE
+from freightlake.plans.loads import CURRENT_CLAIMS_SQL, CURRENT_PAYABLES_SQL, CURRENT_PICKUPS_CTE
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -265,3 +267,96 @@ def on_time_delivery(service_fact: DataFrame) -> DataFrame:
         F.count_if(F.col("on_time").isNull()).alias("open"),
     )
     return g.withColumn("rate", _ratio(F.col("on_time"), F.col("on_time") + F.col("late")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the landed tables stating what some jobs return.
+
+PAYABLES_KPIS_SQL = (
+    "WITH current_payables AS ("
+    + CURRENT_PAYABLES_SQL.replace(
+        "supplier_name, cost_center, arrival_seq\nFROM cleaned",
+        "supplier_name, cost_center, arrival_seq, settled_date, reconciled\nFROM cleaned",
+    )
+    + """)
+SELECT supplier_name AS supplier,
+  CAST(coalesce(sum(amount_due) FILTER (WHERE payment_status = 'ABERTO'), 0) AS DECIMAL(18,2)) AS open,
+  count(*) FILTER (WHERE payment_status = 'PAGO') / count(*) AS settled_rate,
+  avg(settled_date - issue_date) FILTER (WHERE payment_status = 'PAGO' AND settled_date IS NOT NULL) AS lead_days,
+  CASE WHEN count(*) FILTER (WHERE payment_status = 'PAGO') > 0 THEN
+    count(*) FILTER (WHERE payment_status = 'PAGO' AND coalesce(reconciled, false))
+    / count(*) FILTER (WHERE payment_status = 'PAGO') END AS reconciled_share
+FROM current_payables
+GROUP BY supplier_name
+"""
+)
+
+CLAIMS_SUMMARY_SQL = (
+    "WITH current_claims AS ("
+    + CURRENT_CLAIMS_SQL.replace(
+        "SELECT claim_id, claim_number, occurrence_number, waybill, treatment_at, claim_total, arrival_seq",
+        "SELECT *",
+        1,
+    )
+    + """),
+per_claim AS (
+  SELECT claim_number, claim_total AS amount, opening_date
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_number ORDER BY claim_id) AS claim_rank
+    FROM current_claims WHERE claim_number IS NOT NULL)
+  WHERE claim_rank = 1)
+SELECT CAST(date_trunc('month', opening_date) AS DATE) AS month, count(*) AS claims,
+  CAST(coalesce(sum(abs(amount)), 0) AS DECIMAL(18,2)) AS absolute,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS signed
+FROM per_claim
+GROUP BY 1
+"""
+)
+
+PICKUP_KPIS_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_PICKUPS_CTE
+    + """
+SELECT branch_name AS branch, CAST(date_trunc('month', request_date) AS DATE) AS month, count(*) AS total,
+  count(*) FILTER (WHERE action = 'performed') / count(*) AS success_rate,
+  count(*) FILTER (WHERE code IN ('cancelled', 'canceled')) / count(*) AS cancel_rate,
+  CASE WHEN count(*) FILTER (WHERE action = 'performed' AND finish_date IS NOT NULL AND service_date IS NOT NULL) > 0
+    THEN count(*) FILTER (WHERE action = 'performed' AND finish_date <= service_date)
+         / count(*) FILTER (WHERE action = 'performed' AND finish_date IS NOT NULL AND service_date IS NOT NULL)
+  END AS sla_rate,
+  avg(finish_date - request_date) FILTER (WHERE action = 'performed' AND finish_date IS NOT NULL) AS lead_days
+FROM current_pickups
+GROUP BY 1, 2
+"""
+)
+
+# ``{as_of}`` is the as-of date; the aging edges are 30, 60 and 90 days.
+AGING_BUCKETS_SQL = (
+    "WITH"
+    + RECEIVABLES_FACT_CTE
+    + """
+SELECT bucket, count(*) AS lines, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM (
+  SELECT amount, CASE WHEN due_date IS NULL THEN 'no_due'
+      WHEN DATE '{as_of}' - due_date <= 30 THEN '<=30' WHEN DATE '{as_of}' - due_date <= 60 THEN '31-60'
+      WHEN DATE '{as_of}' - due_date <= 90 THEN '61-90' ELSE '>90' END AS bucket
+  FROM receivables WHERE status NOT IN ('settled', 'no_invoice'))
+GROUP BY bucket
+"""
+)
+
+RECEIVABLES_KPIS_SQL = (
+    "WITH"
+    + RECEIVABLES_FACT_CTE
+    + """
+SELECT customer_key, CAST(billed AS DECIMAL(18,2)) AS billed, CAST(paid AS DECIMAL(18,2)) AS paid,
+  CAST(billed - paid AS DECIMAL(18,2)) AS open,
+  CASE WHEN billed - paid <> 0 THEN CAST(overdue AS DOUBLE) / CAST(billed - paid AS DOUBLE) END AS overdue_share,
+  days_to_pay
+FROM (
+  SELECT customer_key, sum(amount) AS billed, coalesce(sum(amount) FILTER (WHERE status = 'settled'), 0) AS paid,
+    coalesce(sum(amount) FILTER (WHERE status = 'overdue'), 0) AS overdue,
+    avg(settled_date - invoice_issue_date) FILTER (WHERE status = 'settled') AS days_to_pay
+  FROM receivables GROUP BY customer_key)
+"""
+)

@@ -749,29 +749,29 @@ FROM (
 WHERE rn = 1
 """
 
-CURRENT_INVOICES_SQL = """
-WITH kinds AS (
+CURRENT_INVOICES_CTE = """
+invoice_kinds AS (
   SELECT *,
     CASE WHEN nfse_number IS NOT NULL THEN 'nfse' WHEN cte_key IS NOT NULL THEN 'cte'
          WHEN invoice_number IS NOT NULL THEN 'invoice' WHEN billing_id IS NOT NULL THEN 'billing'
          ELSE 'fallback' END AS identity_kind,
     regexp_replace(payer_doc, '[^0-9]', '', 'g') AS payer_digits
   FROM invoice_feed),
-valued AS (
+invoice_valued AS (
   SELECT *,
     CASE identity_kind
       WHEN 'nfse' THEN CAST(nfse_number AS VARCHAR) WHEN 'cte' THEN cte_key
       WHEN 'invoice' THEN invoice_number WHEN 'billing' THEN CAST(billing_id AS VARCHAR)
       ELSE concat_ws('|', {fallback}) END AS identity_value
-  FROM kinds),
-keyed AS (
+  FROM invoice_kinds),
+invoice_keyed AS (
   SELECT *, sha256(identity_kind || '|'
       || CASE WHEN identity_value IS NULL THEN '<null>' WHEN identity_value = '' THEN '<empty>' ELSE identity_value END
       || '|'
       || CASE WHEN payer_digits IS NULL THEN '<null>' WHEN payer_digits = '' THEN '<empty>' ELSE payer_digits END)
     AS unique_id
-  FROM valued),
-ranked AS (
+  FROM invoice_valued),
+invoice_ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY unique_id
     ORDER BY greatest(timezone('UTC', cte_issued_at),
@@ -779,10 +779,14 @@ ranked AS (
         CAST(due_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
         CAST(settled_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND) DESC NULLS LAST,
       arrival_seq DESC) AS rn
-  FROM keyed)
-SELECT unique_id, identity_kind, CASE WHEN nfse_number IS NULL THEN cte_number END AS cte_number, nfse_number,
-  invoice_number, payer_doc, due_date, settled_date, title_value, extracted_at
-FROM ranked WHERE rn = 1
+  FROM invoice_keyed),
+current_invoices AS (
+  SELECT * EXCLUDE (cte_number, cte_key, status_cte, status_cte_result),
+    CASE WHEN nfse_number IS NULL THEN cte_number END AS cte_number,
+    CASE WHEN nfse_number IS NULL THEN cte_key END AS cte_key,
+    CASE WHEN nfse_number IS NULL THEN status_cte END AS status_cte,
+    CASE WHEN nfse_number IS NULL THEN status_cte_result END AS status_cte_result
+  FROM invoice_ranked WHERE rn = 1)
 """.replace(
     "{fallback}",
     ", ".join(
@@ -793,12 +797,24 @@ FROM ranked WHERE rn = 1
     ),
 )
 
-CURRENT_MANIFEST_LINES_SQL = """
-WITH keyed AS (
+CURRENT_INVOICES_SQL = (
+    "WITH"
+    + CURRENT_INVOICES_CTE
+    + """
+SELECT unique_id, identity_kind, cte_number, nfse_number, invoice_number, payer_doc, due_date, settled_date,
+  title_value, extracted_at
+FROM current_invoices
+"""
+)
+
+# Current manifest lines: best copy per line key, zeroed metrics filled in survivor order.
+CURRENT_MANIFEST_LINES_CTE = """
+manifest_keyed AS (
   SELECT *,
     coalesce(pick_sequence_code, line_id, -1) AS line_pickup,
     CAST(coalesce(mdfe_number, -1) AS INTEGER) AS line_mdfe,
-    (CASE WHEN coalesce(km, 0) <> 0 THEN 1 ELSE 0 END + CASE WHEN coalesce(total_cost, 0) <> 0 THEN 1 ELSE 0 END
+    (CASE WHEN coalesce(km, 0) <> 0 THEN 1 ELSE 0 END
+     + CASE WHEN coalesce(total_cost, 0) <> 0 THEN 1 ELSE 0 END
      + CASE WHEN coalesce(manifest_freights_total, 0) <> 0 THEN 1 ELSE 0 END
      + CASE WHEN coalesce(vehicle_weight_capacity, 0) <> 0 THEN 1 ELSE 0 END
      + CASE WHEN coalesce(trailer1_weight_capacity, 0) <> 0 THEN 1 ELSE 0 END
@@ -806,33 +822,51 @@ WITH keyed AS (
      + CASE WHEN coalesce(total_taxed_weight, 0) <> 0 THEN 1 ELSE 0 END
      + CASE WHEN coalesce(items_count, 0) <> 0 THEN 1 ELSE 0 END) AS nonzero
   FROM manifest_feed),
-ordered AS (
+manifest_ordered AS (
   SELECT *, row_number() OVER (
     PARTITION BY sequence_code, line_pickup, line_mdfe
     ORDER BY finished_at DESC NULLS LAST, created_at DESC NULLS LAST, nonzero DESC, arrival_seq) AS pos
-  FROM keyed),
-fills AS (
+  FROM manifest_keyed),
+manifest_fills AS (
   SELECT sequence_code, line_pickup, line_mdfe,
     first(km ORDER BY pos) FILTER (WHERE coalesce(km, 0) <> 0) AS km_fill,
     first(total_cost ORDER BY pos) FILTER (WHERE coalesce(total_cost, 0) <> 0) AS total_cost_fill,
-    first(manifest_freights_total ORDER BY pos) FILTER (WHERE coalesce(manifest_freights_total, 0) <> 0)
-      AS freights_fill
-  FROM ordered
+    first(manifest_freights_total ORDER BY pos) FILTER (WHERE coalesce(manifest_freights_total, 0) <> 0) AS manifest_freights_total_fill,
+    first(vehicle_weight_capacity ORDER BY pos) FILTER (WHERE coalesce(vehicle_weight_capacity, 0) <> 0) AS vehicle_weight_capacity_fill,
+    first(trailer1_weight_capacity ORDER BY pos) FILTER (WHERE coalesce(trailer1_weight_capacity, 0) <> 0) AS trailer1_weight_capacity_fill,
+    first(trailer2_weight_capacity ORDER BY pos) FILTER (WHERE coalesce(trailer2_weight_capacity, 0) <> 0) AS trailer2_weight_capacity_fill,
+    first(total_taxed_weight ORDER BY pos) FILTER (WHERE coalesce(total_taxed_weight, 0) <> 0) AS total_taxed_weight_fill,
+    first(items_count ORDER BY pos) FILTER (WHERE coalesce(items_count, 0) <> 0) AS items_count_fill
+  FROM manifest_ordered
   GROUP BY sequence_code, line_pickup, line_mdfe),
-filled AS (
-  SELECT o.sequence_code, o.line_pickup, o.line_mdfe, o.pick_sequence_code, o.status, o.finished_at,
-    coalesce(f.km_fill, o.km) AS km, coalesce(f.total_cost_fill, o.total_cost) AS total_cost,
-    coalesce(f.freights_fill, o.manifest_freights_total) AS manifest_freights_total
-  FROM ordered o JOIN fills f USING (sequence_code, line_pickup, line_mdfe)
+current_manifest_lines AS (
+  SELECT o.* EXCLUDE (km, total_cost, manifest_freights_total, vehicle_weight_capacity, trailer1_weight_capacity, trailer2_weight_capacity, total_taxed_weight, items_count, pick_sequence_code, status, pos, nonzero),
+    coalesce(f.km_fill, o.km) AS km,
+    coalesce(f.total_cost_fill, o.total_cost) AS total_cost,
+    coalesce(f.manifest_freights_total_fill, o.manifest_freights_total) AS manifest_freights_total,
+    coalesce(f.vehicle_weight_capacity_fill, o.vehicle_weight_capacity) AS vehicle_weight_capacity,
+    coalesce(f.trailer1_weight_capacity_fill, o.trailer1_weight_capacity) AS trailer1_weight_capacity,
+    coalesce(f.trailer2_weight_capacity_fill, o.trailer2_weight_capacity) AS trailer2_weight_capacity,
+    coalesce(f.total_taxed_weight_fill, o.total_taxed_weight) AS total_taxed_weight,
+    coalesce(f.items_count_fill, o.items_count) AS items_count,
+    lower(trim(o.status)) AS status,
+    CASE WHEN o.pick_sequence_code IS NULL OR o.pick_sequence_code IN (SELECT sequence_code FROM pickup_feed)
+         THEN o.pick_sequence_code END AS pick_sequence_code,
+    o.pick_sequence_code IS NULL OR o.pick_sequence_code IN (SELECT sequence_code FROM pickup_feed) AS pickup_known
+  FROM manifest_ordered o JOIN manifest_fills f USING (sequence_code, line_pickup, line_mdfe)
   WHERE o.pos = 1)
-SELECT sequence_code, line_pickup, line_mdfe,
-  CASE WHEN pick_sequence_code IS NULL OR pick_sequence_code IN (SELECT sequence_code FROM pickup_feed)
-       THEN pick_sequence_code END AS pick_sequence_code,
-  lower(trim(status)) AS status, finished_at, km, total_cost, manifest_freights_total,
-  pick_sequence_code IS NULL OR pick_sequence_code IN (SELECT sequence_code FROM pickup_feed) AS pickup_known
-FROM filled
 """
 
+CURRENT_MANIFEST_LINES_SQL = (
+    "WITH"
+    + CURRENT_MANIFEST_LINES_CTE
+    + """
+SELECT sequence_code, line_pickup, line_mdfe, pick_sequence_code, status, finished_at, km, total_cost,
+  manifest_freights_total, pickup_known
+FROM current_manifest_lines
+"""
+)
+
 # Current shipments as a recursive fold over each id's arrivals in arrival order.
 CURRENT_SHIPMENTS_CTE = """
 arrivals AS (

@@ -583,3 +583,67 @@ def judge_drift(snapshots: DataFrame, tolerances: DataFrame, entities: Sequence[
         F.when((F.col("missing") + F.col("extra")) <= limit, "ok").otherwise("drift").alias("verdict"),
     )
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the landed tables stating what some jobs return.
+
+CUSTOMER_KEYS_SQL = """
+SELECT arrival_seq, CASE
+    WHEN regexp_full_match(doc, '[0-9]{14}') THEN 'cnpj:' || doc
+    WHEN length(trim(payer_name)) > 0 THEN 'nome:' || lower(trim(payer_name)) END AS customer_key
+FROM (SELECT *, regexp_replace(payer_doc, '[./ \\t' || chr(160) || '-]', '', 'g') AS doc FROM invoice_feed)
+"""
+
+# Amount texts: drop 'R$', spaces and commas; a plain decimal with '.' as the point, else NULL.
+_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match(regexp_replace({c}, 'R\\$|\\s|,', '', 'g'), '-?[0-9]+(\\.[0-9]+)?') "
+    "THEN CAST(regexp_replace({c}, 'R\\$|\\s|,', '', 'g') AS DECIMAL(18,{s})) END"
+)
+
+PARSE_AMOUNTS_SQL = f"""
+SELECT 'tracking_feed' AS table_name, arrival_seq,
+  {_AMOUNT_SQL.format(c='taxed_weight_text', s=3)} AS weight,
+  {_AMOUNT_SQL.format(c='invoices_value_text', s=2)} AS amount
+FROM tracking_feed
+UNION ALL
+SELECT 'payable_feed', arrival_seq, CAST(NULL AS DECIMAL(18,3)), {_AMOUNT_SQL.format(c='amount_due_text', s=2)}
+FROM payable_feed
+"""
+
+PARSE_STATUS_TIMES_SQL = """
+SELECT arrival_seq, status_at,
+  CASE WHEN status_at IS NOT NULL THEN strftime(timezone('UTC', status_at) - INTERVAL 3 HOUR, '%H:%M:%S') END
+    AS time_of_day
+FROM (
+  SELECT arrival_seq,
+    CASE WHEN regexp_full_match(trim(status_updated_text), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN CAST(try_strptime(trim(status_updated_text), '%d/%m/%Y %H:%M:%S') + INTERVAL 3 HOUR AS TIMESTAMP)
+              AT TIME ZONE 'UTC'
+         ELSE try_strptime(trim(status_updated_text), '%Y-%m-%dT%H:%M:%S%z') END AS status_at
+  FROM pickup_feed)
+"""
+
+RUN_HEALTH_SQL = """
+SELECT CAST(started_at AS DATE) AS day, entity, count(*) AS runs,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('COMPLETO', 'RECONCILIADO', 'RUNNING')) AS failures,
+  CAST(sum(written_count) AS BIGINT) AS written,
+  avg(epoch(finished_at) - epoch(started_at)) FILTER (WHERE finished_at IS NOT NULL) AS mean_seconds
+FROM run_log
+GROUP BY 1, 2
+"""
+
+AUDIT_PAGES_SQL = """
+WITH pages AS (
+  SELECT batch_id, page_cursor, count(*) AS rows, min(id) AS min_id, max(id) AS max_id,
+    bool_or(coalesce(has_next_page, false)) AS has_next
+  FROM (SELECT DISTINCT * FROM shipment_feed)
+  GROUP BY batch_id, page_cursor),
+repeated AS (
+  SELECT page_cursor FROM pages WHERE page_cursor IS NOT NULL
+  GROUP BY page_cursor HAVING count(DISTINCT batch_id) > 1)
+SELECT batch_id, page_cursor, rows, min_id, max_id, CASE
+    WHEN page_cursor IS NULL AND has_next THEN 'missing_cursor'
+    WHEN page_cursor IN (SELECT page_cursor FROM repeated) THEN 'repeated_cursor' END AS fault
+FROM pages
+"""

@@ -4,7 +4,7 @@ plain SQL beside its code computes with DuckDB over the same landed tables."""
 import pytest
 
 from freightlake import jobs
-from freightlake.plans import loads
+from freightlake.plans import dims, enrich, kpis, loads, quality, serving
 
 from sqlcheck import compare
 
@@ -16,6 +16,33 @@ CASES = {
     "load_manifests": (jobs.load_manifests, loads.CURRENT_MANIFEST_LINES_SQL),
     "load_shipments": (jobs.load_shipments, loads.CURRENT_SHIPMENTS_SQL),
     "load_pickups": (jobs.load_pickups, loads.CURRENT_PICKUPS_SQL),
+    "tax_document": (jobs.tax_document, enrich.TAX_DOCUMENT_SQL),
+    "delivery_delay_bands": (jobs.delivery_delay_bands, enrich.DELIVERY_DELAY_BANDS_SQL),
+    "shipment_eligibility": (jobs.shipment_eligibility, enrich.SHIPMENT_ELIGIBILITY_SQL),
+    "sequence_gaps": (jobs.sequence_gaps, enrich.SEQUENCE_GAPS_SQL),
+    "pickup_revenue": (jobs.pickup_revenue, enrich.PICKUP_REVENUE_SQL),
+    "latest_manifest_per_pickup": (jobs.latest_manifest_per_pickup, enrich.LATEST_MANIFEST_PER_PICKUP_SQL),
+    "attach_completion": (jobs.attach_completion, enrich.ATTACH_COMPLETION_SQL),
+    "unloading_branch": (jobs.unloading_branch, enrich.UNLOADING_BRANCH_SQL),
+    "customer_keys": (jobs.customer_keys, quality.CUSTOMER_KEYS_SQL),
+    "parse_amounts": (jobs.parse_amounts, quality.PARSE_AMOUNTS_SQL),
+    "parse_status_times": (jobs.parse_status_times, quality.PARSE_STATUS_TIMES_SQL),
+    "run_health": (jobs.run_health, quality.RUN_HEALTH_SQL),
+    "audit_pages": (jobs.audit_pages, quality.AUDIT_PAGES_SQL),
+    "decode_pickup_status": (jobs.decode_pickup_status, serving.DECODE_PICKUP_STATUS_SQL),
+    "serve_claims": (jobs.serve_claims, serving.SERVE_CLAIMS_SQL),
+    "serve_invoices": (jobs.serve_invoices, serving.SERVE_INVOICES_SQL),
+    "serve_payables": (jobs.serve_payables, serving.SERVE_PAYABLES_SQL),
+    "dim_accounts": (jobs.dim_accounts, dims.DIM_ACCOUNTS_SQL),
+    "dim_drivers": (jobs.dim_drivers, dims.DIM_DRIVERS_SQL),
+    "dim_vehicles": (jobs.dim_vehicles, dims.DIM_VEHICLES_SQL),
+    "dim_customers": (jobs.dim_customers, dims.DIM_CUSTOMERS_SQL),
+    "payables_kpis": (jobs.payables_kpis, kpis.PAYABLES_KPIS_SQL),
+    "claims_summary": (jobs.claims_summary, kpis.CLAIMS_SUMMARY_SQL),
+    "pickup_kpis": (jobs.pickup_kpis, kpis.PICKUP_KPIS_SQL),
+    "refresh_receivables_fact": (jobs.refresh_receivables_fact, jobs.RECEIVABLES_FACT_AS_OF_SQL),
+    "aging_buckets": (jobs.aging_buckets, jobs.AGING_BUCKETS_AS_OF_SQL),
+    "receivables_kpis": (jobs.receivables_kpis, jobs.RECEIVABLES_KPIS_AS_OF_SQL),
 }
 
 
