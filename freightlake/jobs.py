@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlake import rules
 from freightlake.functions.times import local_date
 from freightlake.operators.calendar import dim_calendar
-from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, quality, reconcile, serving
+from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, publish, quality, reconcile, serving
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
@@ -714,6 +714,53 @@ def stream_absence_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.stream_absence_state(spark, obs_path, work, max_files=None)
 
 
+# --------------------------------------------------------------------------- writing runs
+# These run a job and write its results under an output folder the caller names (on a
+# cluster, shared storage); the query functions above only return DataFrames.
+
+
+def write_shipment_load(spark: SparkSession, base_dir: str, out_root: str, run_id: str) -> DataFrame:
+    """Write current shipments, their rejects and one run-audit row; returns the audit row."""
+    f = _f(spark, base_dir)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return publish.write_current_table(
+        f.shipment_feed,
+        current(spark, base_dir).shipments,
+        quality.reject_rows("shipment_feed", f.shipment_feed),
+        f"{out_root.rstrip('/')}/shipments",
+        run_id,
+        started,
+    )
+
+
+def write_revenue_fact(spark: SparkSession, base_dir: str, target: str, previous: str | None = None) -> DataFrame:
+    """Refresh the revenue fact by change hash into ``target`` (partitioned by month) from
+    the version stored at ``previous``; returns inserted, updated and deleted counts."""
+    prev = spark.read.parquet(previous).drop("month", "action") if previous else None
+    return publish.refresh_fact_table(refresh_revenue_fact(spark, base_dir), prev, target, ["id"], "business_date")
+
+
+def write_service_fact(
+    spark: SparkSession, base_dir: str, target: str, previous: str | None = None,
+    window: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
+    """Refresh the delivery service fact by change hash; rows of the previous version inside
+    ``window`` that the source no longer has are tombstoned."""
+    prev = spark.read.parquet(previous).drop("month", "action") if previous else None
+    w = (F.lit(window[0]), F.lit(window[1])) if window else None
+    return publish.refresh_fact_table(
+        refresh_service_fact(spark, base_dir), prev, target, ["indicator", "waybill"], "indicator_date",
+        window=w, mark_absent=window is not None,
+    )
+
+
+def write_soft_deletes(
+    spark: SparkSession, base_dir: str, tombstones: str, entity: str = "shipments", dry_run: bool = False
+) -> DataFrame:
+    """Append tombstones for stored keys the latest safe listing no longer has."""
+    return publish.write_tombstones(soft_delete_missing(spark, base_dir, entity), tombstones, dry_run)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Reference SQL of the jobs whose defaults are bound here (the as-of day).
 
