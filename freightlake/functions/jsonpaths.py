@@ -38,28 +38,25 @@ def flatten_json(df: DataFrame, text_col: str, keep: list[str], max_depth: int =
 
     Paths join object keys with '.' and array positions as ``[i]``; values are JSON text.
     NULL leaves and empty arrays or objects are leaves.  Unparseable text gives one row with
-    path ``$raw`` and the text itself.  Each level is one ``explode`` on the executors; the
-    depth bound keeps the plan finite, and anything deeper is emitted as JSON text.
+    path ``$raw`` and the text itself.
+
+    The walk is one chain of ``max_depth`` explodes over a single scan: each step replaces
+    a non-empty object or array by its children and passes leaves through unchanged, so
+    the whole flattening runs in one stage without re-reading the input per level.
+    Anything deeper than ``max_depth`` is emitted as JSON text.
     """
-    base = df.select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(text_col).alias("_v"))
-    raw = base.where(F.col("_v").isNull()).select(*keep, F.lit("$raw").alias("path"), F.col("_text").alias("value"))
-    frontier = base.where(F.col("_v").isNotNull()).select(*keep, F.lit("").alias("path"), F.col("_v").alias("v"))
-    leaves = []
-    for depth in range(max_depth + 1):
+    parsed = F.try_parse_json(text_col)
+    frontier = df.select(
+        *keep,
+        F.lit("").alias("path"),
+        parsed.alias("v"),
+        parsed.isNull().alias("raw"),
+        F.col(text_col).alias("_text"),
+    )
+    for _ in range(max_depth):
         obj = F.try_variant_get("v", "$", "map<string,variant>")
         arr = F.try_variant_get("v", "$", "array<variant>")
-        is_container = (F.size(obj) > 0) | (F.size(arr) > 0)
-        if depth == max_depth:
-            is_container = F.lit(False)
-        leaves.append(
-            frontier.where(~F.coalesce(is_container, F.lit(False))).select(
-                *keep,
-                F.when(F.col("path") == "", F.lit("$")).otherwise(F.col("path")).alias("path"),
-                F.to_json("v").alias("value"),
-            )
-        )
-        if depth == max_depth:
-            break
+        is_container = ~F.col("raw") & F.coalesce((F.size(obj) > 0) | (F.size(arr) > 0), F.lit(False))
         prefix = F.when(F.col("path") == "", F.lit("")).otherwise(F.concat(F.col("path"), F.lit(".")))
         children = F.coalesce(
             F.transform(
@@ -73,15 +70,13 @@ def flatten_json(df: DataFrame, text_col: str, keep: list[str], max_depth: int =
                 ),
             ),
         )
-        frontier = (
-            frontier.where(F.coalesce(is_container, F.lit(False)))
-            .select(*keep, F.explode(children).alias("_c"))
-            .select(*keep, "_c.path", "_c.v")
-        )
-    out = raw
-    for leaf in leaves:
-        out = out.unionByName(leaf)
-    return out
+        itself = F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v")))
+        frontier = frontier.select(
+            *keep, "raw", "_text", F.explode(F.when(is_container, children).otherwise(itself)).alias("_c")
+        ).select(*keep, "_c.path", "_c.v", "raw", "_text")
+    path = F.when(F.col("raw"), F.lit("$raw")).when(F.col("path") == "", F.lit("$")).otherwise(F.col("path"))
+    value = F.when(F.col("raw"), F.col("_text")).otherwise(F.to_json("v"))
+    return frontier.select(*keep, path.alias("path"), value.alias("value"))
 
 
 def generic_path(path) -> Column:

@@ -224,12 +224,26 @@ def stream_absence_state(
     return spark.read.schema(_EVENT_SCHEMA).parquet(out)
 
 
-def land_observations(observations: DataFrame, path: str) -> None:
-    """Land observations as one append per listing, in snapshot order, so the file
-    source sees listings in order."""
-    ids = [r[0] for r in observations.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
+def land_observations(observations: DataFrame, path: str, per_listing: bool = False) -> None:
+    """Land observations for the file source.
+
+    By default they are written once; a stream reading them without a file limit per
+    trigger takes them in one batch, and the state function orders each key's rows by
+    listing.  With ``per_listing`` they are computed once into a staging folder beside
+    ``path`` and appended one listing at a time in listing order, as listings land in
+    production, so any file limit per trigger still sees listings in order.
+    """
+    if not per_listing:
+        observations.write.mode("append").parquet(path)
+        return
+    staged_path = f"{path.rstrip('/')}_staged"
+    observations.write.mode("overwrite").partitionBy("snapshot_id").parquet(staged_path)
+    staged = observations.sparkSession.read.parquet(staged_path)
+    # one id per listing taken: bounded by the number of listings, not by the data
+    ids = [r[0] for r in staged.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
     for sid in ids:
-        observations.where(F.col("snapshot_id") == sid).write.mode("append").parquet(path)
+        # partition pruning: each append reads only its listing's folder
+        staged.where(F.col("snapshot_id") == sid).select(*observations.columns).write.mode("append").parquet(path)
         time.sleep(0.02)
 
 

@@ -64,7 +64,7 @@ def test_stream_absence_events(spark):
     ]
     obs = spark.createDataFrame(rows, "snapshot_id long, source_key string, present boolean, complete boolean")
     path = os.path.join(work, "obs")
-    streaming.land_observations(obs, path)
+    streaming.land_observations(obs, path, per_listing=True)
     events = streaming.stream_absence_state(spark, path, work, max_files=1)
     got = sorted((r["source_key"], r["snapshot_id"], r["event"]) for r in events.collect())
     assert got == [("k1", 2, "candidate"), ("k1", 3, "deleted"), ("k1", 4, "revived")]
