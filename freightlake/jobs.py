@@ -415,6 +415,11 @@ def serve_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def serve_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest fact rows with display labels for reporting."""
+    return serving.serve_manifests(_manifest_fact(spark, base_dir))
+
+
 def deleted_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.deleted_pickups(current(spark, base_dir).pickups, _pickup_absences(spark, base_dir))
 

@@ -9,7 +9,9 @@ partition once in Arrow batches, keeping O(1) state for the current key.  No key
 are ever gathered in memory at once, unlike ``applyInPandas``.
 
 Callers pass compact numeric columns (instants as epoch microseconds, flags, ids) and join
-the surviving arrival back to the full rows on the JVM side.
+the surviving arrival back to the full rows on the JVM side.  Keys that arrived only once
+need no fold: with ``single`` their output is computed on the JVM, and only keys with
+several arrivals reach Python.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from freightlake.session import ship_package
 
@@ -40,9 +43,13 @@ def ordered_fold(
     step: Callable[[Row | None, Row], Row],
     finish: Callable[[Row], Row | list[Row] | None],
     schema: StructType,
+    single: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Fold ``step`` over each key's rows in ``order``; ``finish`` turns the final state
-    into zero, one or several output rows matching ``schema``."""
+    into zero, one or several output rows matching ``schema``.
+
+    ``single``, when given, maps the rows of keys with exactly one arrival to their output
+    rows (``finish(step(None, row))``) with Spark expressions."""
     names = [f.name for f in schema.fields]
 
     def emit(out: list[Row], state: Row) -> None:
@@ -75,8 +82,26 @@ def ordered_fold(
                 yield pd.DataFrame(out, columns=names)
 
     ship_package(df.sparkSession)
-    clustered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
-    return clustered.mapInPandas(run, schema)
+    clustered = df.repartition(*[F.col(k) for k in keys])
+    if single is None:
+        return clustered.sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    # one sort by (keys, order) serves both the arrival count and the fold's order
+    every = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = clustered.withColumn("_arrivals", F.count(F.lit(1)).over(every))
+    once = single(counted.where(F.col("_arrivals") == 1).drop("_arrivals")).select(*names)
+    several = (
+        counted.where(F.col("_arrivals") > 1)
+        .drop("_arrivals")
+        .sortWithinPartitions(*keys, *order)
+        .mapInPandas(run, schema)
+    )
+    return once.unionByName(several)
+
+
+def project_to(schema: StructType) -> Callable[[DataFrame], DataFrame]:
+    """A ``single`` for folds whose one-row result is the row itself: keep the schema's
+    columns, cast to its types."""
+    return lambda d: d.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def as_int(v) -> int | None:

@@ -30,7 +30,7 @@ from freightlake.functions.times import (
     parse_local,
 )
 from freightlake.operators.dedupe import distinct_arrivals, latest_by
-from freightlake.operators.fold import first_present, ge, ordered_fold
+from freightlake.operators.fold import first_present, ge, ordered_fold, project_to
 
 # Shipment statuses that end a shipment's life cycle.
 SHIPMENT_TERMINAL = ["finished", "delivered", "cancelled", "canceled"]
@@ -127,7 +127,8 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
         ntz_micros("extracted_at").alias("e"),
     )
     survivors = ordered_fold(
-        compact, ["id"], ["_src", "arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA
+        compact, ["id"], ["_src", "arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA,
+        single=project_to(_SHIPMENT_FOLD_SCHEMA),
     )
     rows = src.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
     return rows.join(survivors, ["id", "arrival_seq", "_src"], "inner").select(
@@ -220,7 +221,10 @@ def current_pickups(feed: DataFrame) -> DataFrame:
         micros(date_local_start("request_date")),
     )
     compact = prepared.select("id", "arrival_seq", "terminal", fresh.alias("fresh"), ntz_micros("extracted_at").alias("e"))
-    survivors = ordered_fold(compact, ["id"], ["arrival_seq"], _pickup_step, _pickup_finish, _PICKUP_FOLD_SCHEMA)
+    survivors = ordered_fold(
+        compact, ["id"], ["arrival_seq"], _pickup_step, _pickup_finish, _PICKUP_FOLD_SCHEMA,
+        single=project_to(_PICKUP_FOLD_SCHEMA),
+    )
     rows = prepared.drop("extracted_at")
     cancelled = F.col("status").isin("cancelled", "canceled")
     reason = F.trim("cancellation_reason")
@@ -352,7 +356,8 @@ def current_tracking(feed: DataFrame) -> DataFrame:
         ntz_micros("extracted_at").alias("e"),
     )
     survivors = ordered_fold(
-        compact, ["sequence_number"], ["arrival_seq"], _tracking_step, _tracking_finish, _TRACKING_FOLD_SCHEMA
+        compact, ["sequence_number"], ["arrival_seq"], _tracking_step, _tracking_finish, _TRACKING_FOLD_SCHEMA,
+        single=project_to(_TRACKING_FOLD_SCHEMA),
     )
     return (
         prepared.drop("extracted_at")
@@ -556,7 +561,10 @@ def current_scan_lines(feed: DataFrame) -> DataFrame:
     )
     fresh = F.coalesce(micros("performance_finished_at"), micros("finished_at"), micros("started_at"))
     compact = prepared.select("line_id", "arrival_seq", fresh.alias("fresh"), F.col("arrival_proof").alias("proof"))
-    survivors = ordered_fold(compact, ["line_id"], ["arrival_seq"], _scan_step, _scan_finish, _SCAN_FOLD_SCHEMA)
+    survivors = ordered_fold(
+        compact, ["line_id"], ["arrival_seq"], _scan_step, _scan_finish, _SCAN_FOLD_SCHEMA,
+        single=project_to(_SCAN_FOLD_SCHEMA),
+    )
     return prepared.join(survivors, ["line_id", "arrival_seq"], "inner")
 
 

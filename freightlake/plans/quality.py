@@ -396,29 +396,34 @@ def backfill_parents(manifest_lines: DataFrame) -> DataFrame:
 def reconcile_run_counts(run_log: DataFrame, stamps: Mapping[str, DataFrame]) -> DataFrame:
     """Latest COMPLETO run per entity against arrivals stamped in its interval.
 
-    ``stamps`` maps entity to a frame with one ``extracted_at`` column per arrival.  Each
-    entity's run interval is a single broadcast row, so the stamp scan is a filter."""
+    ``stamps`` maps entity to a frame with one ``extracted_at`` column per arrival.  The
+    stamps of all entities are scanned once as one union and joined to the latest run of
+    their entity (one row per entity, so that side is broadcast), filtered to the run's
+    interval and counted per entity in one aggregation."""
     from pyspark.sql.window import Window
 
-    runs = run_log.where(F.col("status") == "COMPLETO")
+    spark = run_log.sparkSession
+    order = Window.partitionBy("entity").orderBy(F.col("started_at").desc(), F.col("execution_uuid").desc())
     latest = (
-        runs.withColumn("_rn", F.row_number().over(Window.partitionBy("entity").orderBy(F.col("started_at").desc(), F.col("execution_uuid").desc())))
+        run_log.where(F.col("status") == "COMPLETO")
+        .withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") == 1)
-        .select("entity", "started_at", "finished_at", "written_count")
+        .select("entity", "started_at", "finished_at", F.col("written_count").cast("bigint").alias("logged"))
     )
-    out = None
+    all_stamps = None
     for entity, df in stamps.items():
-        r = latest.where(F.col("entity") == entity)
-        counted = df.join(
-            F.broadcast(r),
-            (df["extracted_at"] >= r["started_at"]) & (df["extracted_at"] <= F.coalesce(r["finished_at"], r["started_at"])),
-        ).agg(F.count(F.lit(1)).alias("stored"))
-        row = r.select("entity", F.col("written_count").cast("bigint").alias("logged")).withColumn("_k", F.lit(1)).join(
-            counted.withColumn("_k", F.lit(1)), "_k"
-        ).drop("_k")
-        base = df.sparkSession.createDataFrame([(entity,)], "entity string")
-        row = base.join(row, "entity", "left")
-        out = row if out is None else out.unionByName(row)
+        part = df.select(F.lit(entity).alias("entity"), "extracted_at")
+        all_stamps = part if all_stamps is None else all_stamps.unionByName(part)
+    in_run = F.col("extracted_at").between(F.col("started_at"), F.coalesce(F.col("finished_at"), F.col("started_at")))
+    stored = (
+        all_stamps.join(F.broadcast(latest.select("entity", "started_at", "finished_at")), "entity")
+        .where(in_run)
+        .groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("stored"))
+    )
+    entities = spark.createDataFrame([(e,) for e in stamps], "entity string")
+    out = entities.join(latest.select("entity", "logged"), "entity", "left").join(stored, "entity", "left")
+    out = out.withColumn("stored", F.coalesce("stored", F.lit(0)))
     diff = F.col("logged") - F.col("stored")
     verdict = (
         F.when(F.col("logged").isNull(), "no_log")
@@ -427,7 +432,8 @@ def reconcile_run_counts(run_log: DataFrame, stamps: Mapping[str, DataFrame]) ->
         .when(diff > 5, "short")
         .otherwise("surplus")
     )
-    return out.select("entity", "logged", F.when(F.col("logged").isNotNull(), F.coalesce("stored", F.lit(0))).cast("bigint").alias("stored"), verdict.alias("verdict"))
+    stored_out = F.when(F.col("logged").isNotNull(), F.coalesce("stored", F.lit(0))).cast("bigint")
+    return out.select("entity", "logged", stored_out.alias("stored"), verdict.alias("verdict"))
 
 
 def quality_scorecard(keys: DataFrame, counts: DataFrame, freshness: DataFrame, orphans: DataFrame) -> DataFrame:

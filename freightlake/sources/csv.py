@@ -29,12 +29,16 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = True) -> None:
     """Write ``df`` in key order.
 
-    ``single_file`` writes one file: a single writer is inherent to one output file, so the
-    final ordered write runs in one task (the sort itself spills).  With
-    ``single_file=False`` the rows are range-partitioned and sorted in parallel, and the
-    part files, taken in name order, are the key-ordered export.
+    The rows are range-partitioned by the key in parallel.  ``single_file`` then writes
+    one file: a single writer is inherent to one output file, so the final write runs in
+    one task, which takes the sorted ranges one after another (each range is sorted on its
+    own, so memory is bounded by a range, not by the table).  With ``single_file=False``
+    every range is written by its own task, and the part files, taken in name order, are
+    the key-ordered export.
     """
-    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+    ordered = df.orderBy(*order_by)
+    if single_file:
+        ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
