@@ -772,3 +772,4 @@ def write_soft_deletes(
 RECEIVABLES_FACT_AS_OF_SQL = facts.RECEIVABLES_FACT_SQL.format(as_of=AS_OF)
 AGING_BUCKETS_AS_OF_SQL = kpis.AGING_BUCKETS_SQL.format(as_of=AS_OF)
 RECEIVABLES_KPIS_AS_OF_SQL = kpis.RECEIVABLES_KPIS_SQL.format(as_of=AS_OF)
+TRACKING_KPIS_AS_OF_SQL = serving.TRACKING_KPIS_SQL.replace("{as_of}", AS_OF_END.isoformat())

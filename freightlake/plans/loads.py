@@ -975,3 +975,85 @@ SELECT id, sequence_code, code AS status, status_at_utc AS status_at, action, it
 FROM current_pickups
 """
 )
+
+# Current tracking: update only on a newer or equal service time with changed content.
+CURRENT_TRACKING_CTE = """
+tracking_arrivals AS (
+  SELECT *, md5(CAST(to_json(t) AS VARCHAR)) AS content,
+    row_number() OVER (PARTITION BY sequence_number ORDER BY arrival_seq) AS k
+  FROM (SELECT d.*, d AS t FROM (SELECT DISTINCT * FROM tracking_feed) d)),
+tracking_fold AS (
+  SELECT sequence_number, k, arrival_seq, service_at AS svc, content, extracted_at AS e
+  FROM tracking_arrivals WHERE k = 1
+  UNION ALL
+  SELECT sequence_number, k, CASE WHEN rep THEN a_seq ELSE s_seq END, CASE WHEN rep THEN a_svc ELSE s_svc END,
+    CASE WHEN rep THEN a_content ELSE s_content END, CASE WHEN rep THEN ae ELSE greatest(se, ae) END
+  FROM (
+    SELECT s.sequence_number, a.k, s.arrival_seq AS s_seq, a.arrival_seq AS a_seq, s.svc AS s_svc,
+      a.service_at AS a_svc, s.content AS s_content, a.content AS a_content, s.e AS se, a.extracted_at AS ae,
+      (s.svc IS NULL OR coalesce(a.service_at >= s.svc, false)) AND a.content <> s.content AS rep
+    FROM tracking_fold s JOIN tracking_arrivals a ON a.sequence_number = s.sequence_number AND a.k = s.k + 1)),
+current_tracking AS (
+  SELECT r.* EXCLUDE (extracted_at, k, t, content), s.e AS extracted_at,
+    coalesce(nullif(regexp_replace(lower(trim(strip_accents(r.status))), '\\s+', '_', 'g'), ''), 'sem_status')
+      AS status_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY sequence_number ORDER BY k DESC) AS last FROM tracking_fold) s
+  JOIN tracking_arrivals r ON r.sequence_number = s.sequence_number AND r.arrival_seq = s.arrival_seq
+  WHERE s.last = 1)
+"""
+
+CURRENT_TRACKING_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_TRACKING_CTE
+    + """
+SELECT sequence_number, service_at, status_code,
+  CASE WHEN regexp_full_match(regexp_replace(taxed_weight_text, 'R\\$|\\s|,', '', 'g'), '-?[0-9]+(\\.[0-9]+)?')
+       THEN CAST(regexp_replace(taxed_weight_text, 'R\\$|\\s|,', '', 'g') AS DECIMAL(18,3)) END AS taxed_weight,
+  CASE WHEN regexp_full_match(regexp_replace(invoices_value_text, 'R\\$|\\s|,', '', 'g'), '-?[0-9]+(\\.[0-9]+)?')
+       THEN CAST(regexp_replace(invoices_value_text, 'R\\$|\\s|,', '', 'g') AS DECIMAL(18,2)) END AS invoices_value,
+  destination_branch, extracted_at
+FROM current_tracking
+"""
+)
+
+# Current scan lines: freshest arrival wins (ties keep the earlier); proof never reverts.
+CURRENT_SCAN_LINES_CTE = """
+scan_arrivals AS (
+  SELECT *, coalesce(performance_finished_at, finished_at, started_at) AS fresh,
+    row_number() OVER (PARTITION BY line_id ORDER BY arrival_seq) AS k
+  FROM (
+    SELECT *,
+      sha256(coalesce(CAST(order_number AS VARCHAR), '<null>') || '|' || coalesce(CAST(waybill AS VARCHAR), '<null>')
+             || '|' || coalesce(invoice_numbers, '<null>') || '|' || coalesce(started_at_text, '<null>')) AS line_id,
+      CASE WHEN regexp_full_match(trim(started_at_text), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+           THEN CAST(try_strptime(trim(started_at_text), '%m/%d/%Y %H:%M') + INTERVAL 3 HOUR AS TIMESTAMP)
+                AT TIME ZONE 'UTC'
+           ELSE try_strptime(regexp_replace(trim(started_at_text), 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END
+        AS started_at,
+      coalesce(regexp_matches(lower(strip_accents(last_occurrence)), 'comprovante.*entrega.*anexado'), false)
+        AS arrival_proof
+    FROM (SELECT DISTINCT * FROM scan_feed))),
+scan_fold AS (
+  SELECT line_id, k, arrival_seq, fresh, arrival_proof AS proof FROM scan_arrivals WHERE k = 1
+  UNION ALL
+  SELECT line_id, k, CASE WHEN rep THEN a_seq ELSE s_seq END, CASE WHEN rep THEN a_fresh ELSE s_fresh END,
+    CASE WHEN rep THEN s_proof OR a_proof ELSE s_proof END
+  FROM (
+    SELECT s.line_id, a.k, s.arrival_seq AS s_seq, a.arrival_seq AS a_seq, s.fresh AS s_fresh, a.fresh AS a_fresh,
+      s.proof AS s_proof, a.arrival_proof AS a_proof,
+      s.fresh IS NULL OR coalesce(a.fresh > s.fresh, false) AS rep
+    FROM scan_fold s JOIN scan_arrivals a ON a.line_id = s.line_id AND a.k = s.k + 1)),
+current_scan_lines AS (
+  SELECT r.* EXCLUDE (k), s.proof
+  FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY k DESC) AS last FROM scan_fold) s
+  JOIN scan_arrivals r ON r.line_id = s.line_id AND r.arrival_seq = s.arrival_seq
+  WHERE s.last = 1)
+"""
+
+CURRENT_SCAN_LINES_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SCAN_LINES_CTE
+    + """
+SELECT line_id, order_number, waybill, started_at, finished_at, proof, branch_nickname FROM current_scan_lines
+"""
+)

@@ -16,6 +16,8 @@ CASES = {
     "load_manifests": (jobs.load_manifests, loads.CURRENT_MANIFEST_LINES_SQL),
     "load_shipments": (jobs.load_shipments, loads.CURRENT_SHIPMENTS_SQL),
     "load_pickups": (jobs.load_pickups, loads.CURRENT_PICKUPS_SQL),
+    "load_tracking": (jobs.load_tracking, loads.CURRENT_TRACKING_SQL),
+    "load_scan_orders": (jobs.load_scan_orders, loads.CURRENT_SCAN_LINES_SQL),
     "tax_document": (jobs.tax_document, enrich.TAX_DOCUMENT_SQL),
     "delivery_delay_bands": (jobs.delivery_delay_bands, enrich.DELIVERY_DELAY_BANDS_SQL),
     "shipment_eligibility": (jobs.shipment_eligibility, enrich.SHIPMENT_ELIGIBILITY_SQL),
@@ -43,6 +45,12 @@ CASES = {
     "refresh_receivables_fact": (jobs.refresh_receivables_fact, jobs.RECEIVABLES_FACT_AS_OF_SQL),
     "aging_buckets": (jobs.aging_buckets, jobs.AGING_BUCKETS_AS_OF_SQL),
     "receivables_kpis": (jobs.receivables_kpis, jobs.RECEIVABLES_KPIS_AS_OF_SQL),
+    "serve_quotes": (jobs.serve_quotes, serving.SERVE_QUOTES_SQL),
+    "quote_funnel": (jobs.quote_funnel, serving.QUOTE_FUNNEL_SQL),
+    "serve_tracking": (jobs.serve_tracking, serving.SERVE_TRACKING_SQL),
+    "tracking_kpis": (jobs.tracking_kpis, jobs.TRACKING_KPIS_AS_OF_SQL),
+    "serve_scan_orders": (jobs.serve_scan_orders, serving.SERVE_SCAN_ORDERS_SQL),
+    "delivery_proof": (jobs.delivery_proof, serving.DELIVERY_PROOF_SQL),
 }
 
 
