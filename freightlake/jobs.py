@@ -773,3 +773,126 @@ RECEIVABLES_FACT_AS_OF_SQL = facts.RECEIVABLES_FACT_SQL.format(as_of=AS_OF)
 AGING_BUCKETS_AS_OF_SQL = kpis.AGING_BUCKETS_SQL.format(as_of=AS_OF)
 RECEIVABLES_KPIS_AS_OF_SQL = kpis.RECEIVABLES_KPIS_SQL.format(as_of=AS_OF)
 TRACKING_KPIS_AS_OF_SQL = serving.TRACKING_KPIS_SQL.replace("{as_of}", AS_OF_END.isoformat())
+
+EXPORT_CSV_SQL = (
+    "WITH RECURSIVE"
+    + loads.CURRENT_SHIPMENTS_CTE
+    + "\nSELECT id, waybill, status_n AS status, total_value FROM current_shipments\n"
+)
+
+DIM_BRANCHES_SQL = (
+    "WITH RECURSIVE"
+    + loads.CURRENT_SHIPMENTS_CTE
+    + ","
+    + loads.CURRENT_PICKUPS_CTE
+    + ","
+    + loads.CURRENT_MANIFEST_LINES_CTE
+    + ","
+    + loads.CURRENT_TRACKING_CTE
+    + """
+SELECT DISTINCT branch FROM (
+  SELECT trim(branch_name) AS branch FROM current_shipments
+  UNION ALL SELECT trim(branch_name) FROM current_pickups
+  UNION ALL SELECT trim(branch_nickname) FROM current_manifest_lines
+  UNION ALL SELECT trim(destination_branch) FROM current_tracking)
+WHERE length(branch) > 0
+"""
+)
+
+CHECK_FRESHNESS_SQL = f"""
+WITH expected AS (SELECT * FROM (VALUES {", ".join(f"('{e}')" for e in EXPECTED_ENTITIES)}) AS x(entity)),
+as_of AS (SELECT max(coalesce(finished_at, started_at)) AS t FROM run_log),
+last AS (SELECT entity, max(finished_at) AS last_run FROM run_log GROUP BY entity)
+SELECT e.entity, l.last_run,
+  CAST(greatest(floor((epoch(a.t) - epoch(l.last_run)) / 60), 0) AS BIGINT) AS lag_minutes,
+  CASE WHEN l.last_run IS NULL OR greatest(floor((epoch(a.t) - epoch(l.last_run)) / 60), 0) > 180
+       THEN 'fail' ELSE 'pass' END AS verdict
+FROM expected e CROSS JOIN as_of a LEFT JOIN last l ON l.entity = e.entity
+"""
+
+# With no current watermarks: an entity advances to its latest run's window end when
+# that run was complete.
+ADVANCE_WATERMARKS_SQL = """
+SELECT entity, CASE WHEN ok THEN window_end END AS watermark, coalesce(ok AND window_end IS NOT NULL, false) AS advanced
+FROM (
+  SELECT entity, window_end, coalesce(api_complete, false) AND status IN ('COMPLETO', 'RECONCILIADO') AS ok,
+    row_number() OVER (PARTITION BY entity
+                       ORDER BY started_at DESC NULLS LAST, finished_at DESC NULLS LAST, execution_uuid DESC) AS rn
+  FROM run_log)
+WHERE rn = 1
+"""
+
+STATUS_CATALOG_COVERAGE_SQL = f"""
+WITH catalog AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c, _label, _t in rules.PICKUP_STATUS_CATALOG)}) AS x(code)),
+arrivals AS (
+  SELECT nullif(replace(replace(lower(trim(status)), '-', '_'), ' ', '_'), '') AS code,
+    status_updated_text IS NOT NULL AND (
+      CASE WHEN regexp_full_match(trim(status_updated_text),
+                                  '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+           THEN try_strptime(trim(status_updated_text), '%d/%m/%Y %H:%M:%S')
+           ELSE timezone('UTC', try_strptime(trim(status_updated_text), '%Y-%m-%dT%H:%M:%S%z')) END) IS NULL
+      AS unparsed
+  FROM pickup_feed)
+SELECT measure, value FROM (
+  SELECT 'unknown_codes' AS measure,
+    CAST(count(DISTINCT code) FILTER (WHERE code NOT IN (SELECT code FROM catalog)) AS BIGINT) AS value FROM arrivals
+  UNION ALL
+  SELECT 'unknown_rows', CAST(count(*) FILTER (WHERE code NOT IN (SELECT code FROM catalog)) AS BIGINT) FROM arrivals
+  UNION ALL
+  SELECT 'unparsed_times', CAST(count(*) FILTER (WHERE unparsed) AS BIGINT) FROM arrivals
+  UNION ALL
+  SELECT 'missing_expected', CAST(count(*) AS BIGINT) FROM catalog
+  WHERE code NOT IN (SELECT code FROM arrivals WHERE code IS NOT NULL))
+"""
+
+
+def _date_sql(entity: str) -> str:
+    """Business (filter) date of an entity's arrivals in the reference SQL."""
+    local = "CAST(timezone('UTC', {c}) - INTERVAL 3 HOUR AS DATE)"
+    scan_start = (
+        "CASE WHEN regexp_full_match(trim(started_at_text), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') "
+        "THEN CAST(try_strptime(trim(started_at_text), '%m/%d/%Y %H:%M') AS DATE) "
+        "ELSE CAST(timezone('UTC', try_strptime(regexp_replace(trim(started_at_text), 'Z$', '+00:00'), "
+        "'%Y-%m-%dT%H:%M:%S%z')) - INTERVAL 3 HOUR AS DATE) END"
+    )
+    return {
+        "shipments": local.format(c="service_at"),
+        "pickups": "request_date",
+        "manifests": local.format(c="created_at"),
+        "tracking": local.format(c="service_at"),
+        "quotes": local.format(c="requested_at"),
+        "invoices": local.format(c="cte_issued_at"),
+        "payables": "issue_date",
+        "scan_orders": scan_start,
+        "claims": "opening_date",
+    }[entity]
+
+
+_ENTITY_TABLES = {
+    "shipments": "shipment_feed", "pickups": "pickup_feed", "manifests": "manifest_feed", "tracking": "tracking_feed",
+    "quotes": "quote_feed", "invoices": "invoice_feed", "payables": "payable_feed", "scan_orders": "scan_feed",
+    "claims": "claim_feed",
+}
+
+DATE_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{e}' AS entity, count(*) FILTER (WHERE d < DATE '{COVERAGE_WINDOW[0]}') AS before,
+  count(*) FILTER (WHERE d BETWEEN DATE '{COVERAGE_WINDOW[0]}' AND DATE '{COVERAGE_WINDOW[1]}') AS inside,
+  count(*) FILTER (WHERE d > DATE '{COVERAGE_WINDOW[1]}') AS after, count(*) FILTER (WHERE d IS NULL) AS null_dates,
+  min(d) AS min_date, max(d) AS max_date
+FROM (SELECT {_date_sql(e)} AS d FROM {_ENTITY_TABLES[e]})"""
+    for e in ("shipments", "pickups", "manifests", "quotes", "payables", "claims")
+)
+
+INCREMENTAL_SLICE_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{e}' AS entity, DATE '{AS_OF - dt.timedelta(days=7)}' AS window_start, DATE '{AS_OF}' AS window_end,
+  count(*) AS rows
+FROM (SELECT {_date_sql(e)} AS d FROM {t}) WHERE d BETWEEN DATE '{AS_OF - dt.timedelta(days=7)}' AND DATE '{AS_OF}'"""
+        for e, t in _ENTITY_TABLES.items()
+    ]
+    + [
+        f"""SELECT 'users', DATE '{AS_OF - dt.timedelta(days=90)}', DATE '{AS_OF}', count(*)
+FROM source_snapshots
+WHERE entity = 'users' AND CAST(taken_at AS DATE) BETWEEN DATE '{AS_OF - dt.timedelta(days=90)}' AND DATE '{AS_OF}'"""
+    ]
+)

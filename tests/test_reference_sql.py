@@ -51,6 +51,13 @@ CASES = {
     "tracking_kpis": (jobs.tracking_kpis, jobs.TRACKING_KPIS_AS_OF_SQL),
     "serve_scan_orders": (jobs.serve_scan_orders, serving.SERVE_SCAN_ORDERS_SQL),
     "delivery_proof": (jobs.delivery_proof, serving.DELIVERY_PROOF_SQL),
+    "export_csv": (jobs.export_csv, jobs.EXPORT_CSV_SQL),
+    "dim_branches": (jobs.dim_branches, jobs.DIM_BRANCHES_SQL),
+    "check_freshness": (jobs.check_freshness, jobs.CHECK_FRESHNESS_SQL),
+    "advance_watermarks": (jobs.advance_watermarks, jobs.ADVANCE_WATERMARKS_SQL),
+    "status_catalog_coverage": (jobs.status_catalog_coverage, jobs.STATUS_CATALOG_COVERAGE_SQL),
+    "date_coverage": (jobs.date_coverage, jobs.DATE_COVERAGE_SQL),
+    "incremental_slice": (jobs.incremental_slice, jobs.INCREMENTAL_SLICE_SQL),
 }
 
 
