@@ -896,3 +896,197 @@ FROM source_snapshots
 WHERE entity = 'users' AND CAST(taken_at AS DATE) BETWEEN DATE '{AS_OF - dt.timedelta(days=90)}' AND DATE '{AS_OF}'"""
     ]
 )
+
+STREAM_SHIPMENT_MERGE_SQL = (
+    "WITH RECURSIVE"
+    + loads.CURRENT_SHIPMENTS_CTE
+    + "\nSELECT id, status_n AS status, service_at, finished_at, total_value, extracted_at, arrival_seq"
+    + " FROM current_shipments\n"
+)
+
+STREAM_DAILY_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', service_at) - INTERVAL 3 HOUR AS DATE) AS day, count(*) AS arrivals,
+  CAST(sum(total_value) AS DECIMAL(18,2)) AS value
+FROM (SELECT DISTINCT * FROM shipment_feed)
+GROUP BY 1
+"""
+
+RECONCILE_RUN_COUNTS_SQL = (
+    "WITH stamps AS ("
+    + "\n  UNION ALL ".join(f"SELECT '{e}' AS entity, extracted_at FROM {t}" for e, t in _ENTITY_TABLES.items())
+    + "),\nentities AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{e}')" for e in _ENTITY_TABLES)
+    + """) AS x(entity)),
+latest AS (
+  SELECT entity, started_at, finished_at, CAST(written_count AS BIGINT) AS logged
+  FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY started_at DESC, execution_uuid DESC) AS rn
+        FROM run_log WHERE status = 'COMPLETO')
+  WHERE rn = 1),
+stored AS (
+  SELECT s.entity, count(*) AS stored FROM stamps s JOIN latest l ON l.entity = s.entity
+  WHERE s.extracted_at BETWEEN l.started_at AND coalesce(l.finished_at, l.started_at)
+  GROUP BY s.entity)
+SELECT e.entity, l.logged, CASE WHEN l.logged IS NOT NULL THEN CAST(coalesce(s.stored, 0) AS BIGINT) END AS stored,
+  CASE WHEN l.logged IS NULL THEN 'no_log'
+       WHEN l.logged - coalesce(s.stored, 0) = 0 THEN 'equal'
+       WHEN l.logged - coalesce(s.stored, 0) BETWEEN 1 AND 5 THEN 'short_small'
+       WHEN l.logged - coalesce(s.stored, 0) > 5 THEN 'short'
+       ELSE 'surplus' END AS verdict
+FROM entities e LEFT JOIN latest l ON l.entity = e.entity LEFT JOIN stored s ON s.entity = e.entity
+"""
+)
+
+ORPHAN_MANIFEST_LINES_SQL = (
+    "WITH"
+    + loads.CURRENT_MANIFEST_LINES_CTE
+    + """, counts AS (
+  SELECT count(*) FILTER (WHERE pick_sequence_code IS NOT NULL OR NOT pickup_known) AS children,
+    count(*) FILTER (WHERE NOT pickup_known) AS orphans
+  FROM current_manifest_lines),
+sample AS (
+  SELECT list(code ORDER BY code) AS sample
+  FROM (SELECT DISTINCT line_pickup AS code FROM current_manifest_lines WHERE NOT pickup_known ORDER BY code LIMIT 15))
+SELECT children, orphans,
+  CAST(CASE WHEN children > 0 THEN orphans / children ELSE 0 END AS DECIMAL(9,4)) AS share,
+  orphans <= 500 AND CAST(CASE WHEN children > 0 THEN orphans / children ELSE 0 END AS DECIMAL(9,4)) <= 0.35
+    AS tolerated,
+  coalesce(sample, []) AS sample
+FROM counts, sample
+"""
+)
+
+BACKFILL_PARENTS_SQL = (
+    "WITH"
+    + loads.CURRENT_MANIFEST_LINES_CTE
+    + """, orphan_days AS (
+  SELECT CAST(timezone('UTC', created_at) - INTERVAL 3 HOUR AS DATE) AS d
+  FROM current_manifest_lines WHERE NOT pickup_known),
+bounds AS (
+  SELECT CAST(greatest(min(d) - INTERVAL 7 DAY, max(d) - INTERVAL 30 DAY) AS DATE) AS reload_start,
+    max(d) AS reload_end, count(*) AS orphans
+  FROM orphan_days)
+SELECT reload_start, reload_end, CAST(orphans AS BIGINT) AS orphans,
+  CAST((SELECT count(*) FROM orphan_days WHERE d < reload_start) AS BIGINT) AS remainder
+FROM bounds
+"""
+)
+
+CHECK_KEYS_SQL = (
+    "WITH RECURSIVE"
+    + loads.CURRENT_SHIPMENTS_CTE
+    + ","
+    + loads.CURRENT_PICKUPS_CTE
+    + ","
+    + loads.CURRENT_MANIFEST_LINES_CTE
+    + """,
+ship AS (SELECT id IS NULL AS null_key, count(*) AS n FROM current_shipments GROUP BY id),
+pick AS (SELECT id IS NULL AS null_key, count(*) AS n FROM current_pickups GROUP BY id),
+man AS (
+  SELECT sequence_code IS NULL OR line_pickup IS NULL OR line_mdfe IS NULL AS null_key, count(*) AS n
+  FROM current_manifest_lines GROUP BY sequence_code, line_pickup, line_mdfe)
+SELECT 'shipments' AS table_name, 'null_keys' AS "check", CAST(coalesce(sum(n) FILTER (WHERE null_key), 0) AS BIGINT)
+  AS value FROM ship
+UNION ALL SELECT 'shipments', 'duplicate_groups', count(*) FILTER (WHERE n > 1) FROM ship
+UNION ALL SELECT 'pickups', 'null_keys', CAST(coalesce(sum(n) FILTER (WHERE null_key), 0) AS BIGINT) FROM pick
+UNION ALL SELECT 'pickups', 'duplicate_groups', count(*) FILTER (WHERE n > 1) FROM pick
+UNION ALL SELECT 'pickups', 'multi_identity', count(*) FROM (
+  SELECT sequence_code FROM current_pickups WHERE sequence_code IS NOT NULL
+  GROUP BY sequence_code HAVING count(DISTINCT id) > 1)
+UNION ALL SELECT 'manifests', 'null_keys', CAST(coalesce(sum(n) FILTER (WHERE null_key), 0) AS BIGINT) FROM man
+UNION ALL SELECT 'manifests', 'duplicate_groups', count(*) FILTER (WHERE n > 1) FROM man
+"""
+)
+
+CANONICAL_BRANCHES_SQL = (
+    "WITH aliases AS (SELECT lower(trim(strip_accents(a))) AS fa, min(b) AS branch FROM (VALUES "
+    + ", ".join("('" + a.replace("'", "''") + "', '" + b.replace("'", "''") + "')" for a, b in rules.BRANCH_ALIASES)
+    + """) AS x(a, b) GROUP BY 1),
+spellings AS (
+  SELECT branch_name AS raw FROM shipment_feed
+  UNION ALL SELECT branch_nickname FROM manifest_feed
+  UNION ALL SELECT destination_branch FROM tracking_feed
+  UNION ALL SELECT branch_nickname FROM scan_feed),
+counts AS (SELECT raw, count(*) AS rows FROM spellings GROUP BY raw)
+SELECT c.raw, coalesce(a.branch, nullif(trim(c.raw), ''), 'SEM FILIAL') AS canonical, c.rows
+FROM counts c LEFT JOIN aliases a ON a.fa = lower(trim(strip_accents(c.raw)))
+"""
+)
+
+_PICKUP_ABSENCES_CTE = """
+pickup_listings AS (
+  SELECT DISTINCT snapshot_id, taken_at, window_start, window_end, complete
+  FROM source_snapshots WHERE entity = 'pickups'),
+pickup_keys AS (SELECT DISTINCT id AS source_key, request_date AS d FROM pickup_feed),
+pickup_listed AS (SELECT DISTINCT snapshot_id, source_key FROM source_snapshots WHERE entity = 'pickups'),
+pickup_grid AS (
+  SELECT k.source_key, l.snapshot_id, l.taken_at, l.complete, x.source_key IS NOT NULL AS present
+  FROM pickup_keys k JOIN pickup_listings l ON k.d BETWEEN l.window_start AND l.window_end
+  LEFT JOIN pickup_listed x ON x.snapshot_id = l.snapshot_id AND x.source_key = k.source_key),
+pickup_last_present AS (
+  SELECT source_key, max(snapshot_id) FILTER (WHERE present) AS lp FROM pickup_grid GROUP BY source_key),
+pickup_absences AS (
+  SELECT g.source_key,
+    CAST(count(*) FILTER (WHERE NOT g.present AND g.complete AND g.snapshot_id > coalesce(p.lp, -1)) AS INTEGER)
+      AS absences,
+    min(g.taken_at) FILTER (WHERE NOT g.present AND g.complete AND g.snapshot_id > coalesce(p.lp, -1))
+      AS first_absent_at
+  FROM pickup_grid g JOIN pickup_last_present p USING (source_key)
+  GROUP BY g.source_key)
+"""
+
+CONFIRM_PICKUP_ABSENCES_SQL = (
+    "WITH"
+    + _PICKUP_ABSENCES_CTE
+    + "\nSELECT source_key, absences, first_absent_at, absences >= 2 AS deleted FROM pickup_absences\n"
+)
+
+DELETED_PICKUPS_SQL = (
+    "WITH RECURSIVE"
+    + _PICKUP_ABSENCES_CTE
+    + ","
+    + loads.CURRENT_PICKUPS_CTE
+    + """
+SELECT a.source_key AS pickup_id, p.code AS prior_status, a.first_absent_at, a.absences
+FROM pickup_absences a JOIN current_pickups p ON p.id = a.source_key
+WHERE a.absences >= 2
+"""
+)
+
+_SHIPMENT_LISTING_CTE = """
+shipment_listing AS (
+  SELECT snapshot_id, taken_at, window_start, window_end, complete, count(DISTINCT source_key) AS keys
+  FROM source_snapshots
+  WHERE entity = 'shipments' AND snapshot_id = (SELECT max(snapshot_id) FROM source_snapshots WHERE entity = 'shipments')
+  GROUP BY ALL),
+shipment_stored AS (
+  SELECT DISTINCT CAST(f.id AS VARCHAR) AS source_key, l.taken_at
+  FROM shipment_feed f, shipment_listing l
+  WHERE CAST(timezone('UTC', f.service_at) - INTERVAL 3 HOUR AS DATE) BETWEEN l.window_start AND l.window_end),
+shipment_listed AS (
+  SELECT DISTINCT source_key FROM source_snapshots
+  WHERE entity = 'shipments' AND snapshot_id = (SELECT snapshot_id FROM shipment_listing))
+"""
+
+SOFT_DELETE_MISSING_SQL = (
+    "WITH"
+    + _SHIPMENT_LISTING_CTE
+    + """
+SELECT 'shipments' AS entity, s.source_key, s.taken_at AS deleted_at
+FROM shipment_stored s
+WHERE s.source_key NOT IN (SELECT source_key FROM shipment_listed)
+  AND (SELECT complete FROM shipment_listing)
+  AND NOT ((SELECT keys FROM shipment_listing) = 0 AND (SELECT count(*) FROM shipment_stored) > 0)
+"""
+)
+
+DIFF_SOURCE_KEYS_SQL = (
+    "WITH"
+    + _SHIPMENT_LISTING_CTE
+    + """
+SELECT source_key, 'missing' AS side FROM shipment_listed
+WHERE source_key NOT IN (SELECT source_key FROM shipment_stored)
+UNION ALL
+SELECT DISTINCT source_key, 'extra' FROM shipment_stored
+WHERE source_key NOT IN (SELECT source_key FROM shipment_listed)
+"""
+)

@@ -58,6 +58,17 @@ CASES = {
     "status_catalog_coverage": (jobs.status_catalog_coverage, jobs.STATUS_CATALOG_COVERAGE_SQL),
     "date_coverage": (jobs.date_coverage, jobs.DATE_COVERAGE_SQL),
     "incremental_slice": (jobs.incremental_slice, jobs.INCREMENTAL_SLICE_SQL),
+    "stream_shipment_merge": (jobs.stream_shipment_merge, jobs.STREAM_SHIPMENT_MERGE_SQL),
+    "stream_daily_volume": (jobs.stream_daily_volume, jobs.STREAM_DAILY_VOLUME_SQL),
+    "reconcile_run_counts": (jobs.reconcile_run_counts, jobs.RECONCILE_RUN_COUNTS_SQL),
+    "orphan_manifest_lines": (jobs.orphan_manifest_lines, jobs.ORPHAN_MANIFEST_LINES_SQL),
+    "backfill_parents": (jobs.backfill_parents, jobs.BACKFILL_PARENTS_SQL),
+    "check_keys": (jobs.check_keys, jobs.CHECK_KEYS_SQL),
+    "canonical_branches": (jobs.canonical_branches, jobs.CANONICAL_BRANCHES_SQL),
+    "confirm_pickup_absences": (jobs.confirm_pickup_absences, jobs.CONFIRM_PICKUP_ABSENCES_SQL),
+    "deleted_pickups": (jobs.deleted_pickups, jobs.DELETED_PICKUPS_SQL),
+    "soft_delete_missing": (jobs.soft_delete_missing, jobs.SOFT_DELETE_MISSING_SQL),
+    "diff_source_keys": (jobs.diff_source_keys, jobs.DIFF_SOURCE_KEYS_SQL),
 }
 
 
