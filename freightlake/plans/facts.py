@@ -19,7 +19,13 @@ from freightlake.functions.times import local_date, micros
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import latest_by
 from freightlake.plans.enrich import documented, pickup_revenue
-from freightlake.plans.loads import CURRENT_INVOICES_CTE, invoice_freshness, scan_started_at
+from freightlake.plans.loads import (
+    CURRENT_INVOICES_CTE,
+    CURRENT_SHIPMENTS_CTE,
+    CURRENT_TRACKING_CTE,
+    invoice_freshness,
+    scan_started_at,
+)
 
 CANCELLED = ["cancelled", "canceled"]
 
@@ -423,3 +429,45 @@ RECEIVABLES_FACT_SQL = (
 SELECT unique_id, status, title_document, amount, month, customer_key FROM receivables
 """
 )
+
+# Delivery service fact: one promise (PE) and one billing (CB) row per waybill.
+SERVICE_FACT_CTE = (
+    CURRENT_SHIPMENTS_CTE
+    + ","
+    + CURRENT_TRACKING_CTE
+    + """,
+service_base AS (
+  SELECT s.waybill, s.id, s.extracted_at, s.finished_at, s.service_at, s.courtesy, s.cte_key, s.nfse_number,
+    s.total_value, s.status_n AS status,
+    coalesce(s.promised_date, CAST(timezone('UTC', t.predicted_delivery_at) - INTERVAL 3 HOUR AS DATE)) AS promise_date,
+    coalesce(nullif(trim(t.destination_branch), ''), nullif(trim(s.branch_name), '')) AS branch
+  FROM current_shipments s LEFT JOIN current_tracking t ON t.sequence_number = s.waybill
+  WHERE coalesce(upper(trim(s.freight_type)), '') <> 'COMPLEMENTAR' AND s.waybill IS NOT NULL),
+service_best AS (
+  SELECT *,
+    NOT coalesce(courtesy, false)
+      AND (length(trim(coalesce(cte_key, ''))) > 0 OR nfse_number IS NOT NULL OR coalesce(total_value > 0.01, false))
+      AS eligible,
+    coalesce(status IN ('cancelled', 'canceled'), false) AS cancelled,
+    coalesce(total_value > 0.01, false) AS value_ok,
+    CAST(CAST(timezone('UTC', finished_at) - INTERVAL 3 HOUR AS DATE) - promise_date AS INTEGER) AS delay_days
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY waybill
+      ORDER BY (CASE WHEN finished_at IS NOT NULL THEN 4 ELSE 0 END + CASE WHEN promise_date IS NOT NULL THEN 3 ELSE 0 END
+                + CASE WHEN branch IS NOT NULL THEN 2 ELSE 0 END + CASE WHEN extracted_at IS NOT NULL THEN 1 ELSE 0 END)
+               DESC, extracted_at DESC NULLS LAST, id DESC) AS rn
+    FROM service_base)
+  WHERE rn = 1),
+service_fact AS (
+  SELECT 'PE' AS indicator, waybill, promise_date AS indicator_date, delay_days, delay_days <= 0 AS on_time,
+    eligible AND NOT cancelled AND branch IS NOT NULL AS valid, branch, total_value
+  FROM service_best
+  UNION ALL
+  SELECT 'CB', waybill, CAST(timezone('UTC', service_at) - INTERVAL 3 HOUR AS DATE), delay_days, delay_days <= 0,
+    eligible AND value_ok AND NOT cancelled, branch, total_value
+  FROM service_best)
+"""
+)
+
+SERVICE_FACT_SQL = "WITH RECURSIVE" + SERVICE_FACT_CTE + "\nSELECT * FROM service_fact\n"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightlake.operators.dedupe import first_by
-from freightlake.plans.facts import RECEIVABLES_FACT_CTE
+from freightlake.plans.facts import RECEIVABLES_FACT_CTE, SERVICE_FACT_CTE
 from freightlake.plans.loads import CURRENT_CLAIMS_SQL, CURRENT_PAYABLES_SQL, CURRENT_PICKUPS_CTE
 
 
@@ -360,3 +360,17 @@ FROM (
   FROM receivables GROUP BY customer_key)
 """
 )
+
+ON_TIME_DELIVERY_SQL = (
+    "WITH RECURSIVE"
+    + SERVICE_FACT_CTE
+    + """
+SELECT branch, CAST(date_trunc('month', indicator_date) AS DATE) AS month,
+  count(*) FILTER (WHERE on_time) AS on_time, count(*) FILTER (WHERE NOT on_time) AS late,
+  count(*) FILTER (WHERE on_time IS NULL) AS open,
+  CASE WHEN count(*) FILTER (WHERE on_time IS NOT NULL) > 0
+       THEN count(*) FILTER (WHERE on_time) / count(*) FILTER (WHERE on_time IS NOT NULL) END AS rate
+FROM service_fact WHERE indicator = 'PE' AND valid
+GROUP BY 1, 2
+"""
+)

@@ -4,7 +4,7 @@ plain SQL beside its code computes with DuckDB over the same landed tables."""
 import pytest
 
 from freightlake import jobs
-from freightlake.plans import dims, enrich, kpis, loads, quality, serving
+from freightlake.plans import dims, enrich, facts, kpis, loads, quality, serving
 
 from sqlcheck import compare
 
@@ -69,6 +69,8 @@ CASES = {
     "deleted_pickups": (jobs.deleted_pickups, jobs.DELETED_PICKUPS_SQL),
     "soft_delete_missing": (jobs.soft_delete_missing, jobs.SOFT_DELETE_MISSING_SQL),
     "diff_source_keys": (jobs.diff_source_keys, jobs.DIFF_SOURCE_KEYS_SQL),
+    "refresh_service_fact": (jobs.refresh_service_fact, facts.SERVICE_FACT_SQL),
+    "on_time_delivery": (jobs.on_time_delivery, kpis.ON_TIME_DELIVERY_SQL),
 }
 
 
