@@ -21,6 +21,8 @@ from freightlake.operators.dedupe import latest_by
 from freightlake.plans.enrich import documented, pickup_revenue
 from freightlake.plans.loads import (
     CURRENT_INVOICES_CTE,
+    CURRENT_MANIFEST_LINES_CTE,
+    CURRENT_PICKUPS_CTE,
     CURRENT_SHIPMENTS_CTE,
     CURRENT_TRACKING_CTE,
     invoice_freshness,
@@ -471,3 +473,56 @@ service_fact AS (
 )
 
 SERVICE_FACT_SQL = "WITH RECURSIVE" + SERVICE_FACT_CTE + "\nSELECT * FROM service_fact\n"
+
+# Manifest fact: column-wise MAX over a manifest's current lines plus pickup revenue.
+MANIFEST_FACT_CTE = (
+    CURRENT_SHIPMENTS_CTE
+    + ","
+    + CURRENT_PICKUPS_CTE
+    + ","
+    + CURRENT_MANIFEST_LINES_CTE
+    + """,
+pickup_rev AS (
+  SELECT p.sequence_code AS psc, sum(s.total_value) AS rev
+  FROM (SELECT id, sequence_code, unnest(items) AS item FROM current_pickups) p
+  JOIN current_shipments s ON s.pick_item_id = p.item
+  GROUP BY p.id, p.sequence_code),
+manifest_kept AS (
+  SELECT * FROM current_manifest_lines
+  WHERE sequence_code NOT IN (
+    SELECT sequence_code FROM current_manifest_lines WHERE upper(trim(vehicle_plate)) = 'SEM PLACA')),
+manifest_agg AS (
+  SELECT k.sequence_code, max(k.departed_at) AS departed_at, max(k.created_at) AS created_at,
+    max(k.closed_at) AS closed_at,
+    max(CASE WHEN k.status = 'closed' THEN 3 WHEN k.status = 'in_transit' THEN 2 ELSE 1 END) AS st,
+    max(k.km) AS km, max(k.total_cost) AS total_cost, max(k.manifest_freights_total) AS freights_total,
+    max(k.vehicle_weight_capacity) AS vc, max(k.trailer1_weight_capacity) AS t1,
+    max(k.trailer2_weight_capacity) AS t2, max(k.total_taxed_weight) AS taxed_weight,
+    max(k.branch_nickname) AS branch, max(k.vehicle_owner) AS owner, max(k.contract_type) AS contract,
+    sum(r.rev) AS prev,
+    coalesce(list_sort(list_distinct(list(k.pick_sequence_code) FILTER (WHERE k.pick_sequence_code IS NOT NULL))), [])
+      AS pickups
+  FROM manifest_kept k LEFT JOIN pickup_rev r ON r.psc = k.pick_sequence_code
+  GROUP BY k.sequence_code),
+manifest_fact AS (
+  SELECT sequence_code,
+    CAST(timezone('UTC', coalesce(departed_at, created_at)) - INTERVAL 3 HOUR AS DATE) AS fact_date,
+    CASE st WHEN 3 THEN 'closed' WHEN 2 THEN 'in_transit' ELSE 'pending' END AS status,
+    CAST(km AS DECIMAL(18,2)) AS km,
+    CAST(coalesce(freights_total, 0) + coalesce(prev, 0) AS DECIMAL(18,2)) AS revenue,
+    CAST(coalesce(vc, 0) + coalesce(t1, 0) + coalesce(t2, 0) AS DECIMAL(18,2)) AS capacity,
+    pickups,
+    CASE WHEN coalesce(contains(lower(trim(strip_accents(owner))), 'frota'), false) THEN 'own'
+         WHEN coalesce(starts_with(lower(trim(contract)), 'agreg') OR lower(trim(contract)) = 'exclusivo', false)
+           THEN 'aggregated'
+         ELSE 'third_party' END AS fleet,
+    branch, total_cost, taxed_weight, departed_at, closed_at
+  FROM manifest_agg)
+"""
+)
+
+MANIFEST_FACT_SQL = (
+    "WITH RECURSIVE"
+    + MANIFEST_FACT_CTE
+    + "\nSELECT sequence_code, fact_date, status, km, revenue, capacity, pickups, fleet FROM manifest_fact\n"
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightlake.operators.dedupe import first_by
-from freightlake.plans.facts import RECEIVABLES_FACT_CTE, SERVICE_FACT_CTE
+from freightlake.plans.facts import MANIFEST_FACT_CTE, RECEIVABLES_FACT_CTE, SERVICE_FACT_CTE
 from freightlake.plans.loads import CURRENT_CLAIMS_SQL, CURRENT_PAYABLES_SQL, CURRENT_PICKUPS_CTE
 
 
@@ -374,3 +374,17 @@ FROM service_fact WHERE indicator = 'PE' AND valid
 GROUP BY 1, 2
 """
 )
+
+FLEET_KPIS_SQL = (
+    "WITH RECURSIVE"
+    + MANIFEST_FACT_CTE
+    + """
+SELECT branch, CAST(date_trunc('month', fact_date) AS DATE) AS month, count(*) AS manifests,
+  CASE WHEN sum(km) <> 0 THEN CAST(sum(total_cost) AS DOUBLE) / CAST(sum(km) AS DOUBLE) END AS cost_per_km,
+  CASE WHEN sum(capacity) <> 0 THEN CAST(sum(taxed_weight) AS DOUBLE) / CAST(sum(capacity) AS DOUBLE) END AS occupancy,
+  avg((epoch(closed_at) - epoch(departed_at)) / 3600.0) FILTER (WHERE departed_at IS NOT NULL AND closed_at IS NOT NULL)
+    AS cycle_hours
+FROM manifest_fact
+GROUP BY 1, 2
+"""
+)

@@ -71,6 +71,8 @@ CASES = {
     "diff_source_keys": (jobs.diff_source_keys, jobs.DIFF_SOURCE_KEYS_SQL),
     "refresh_service_fact": (jobs.refresh_service_fact, facts.SERVICE_FACT_SQL),
     "on_time_delivery": (jobs.on_time_delivery, kpis.ON_TIME_DELIVERY_SQL),
+    "refresh_manifest_fact": (jobs.refresh_manifest_fact, facts.MANIFEST_FACT_SQL),
+    "fleet_kpis": (jobs.fleet_kpis, kpis.FLEET_KPIS_SQL),
 }
 
 
