@@ -769,9 +769,10 @@ def write_soft_deletes(
 # --------------------------------------------------------------------------- reference SQL
 # Reference SQL of the jobs whose defaults are bound here (the as-of day).
 
-RECEIVABLES_FACT_AS_OF_SQL = facts.RECEIVABLES_FACT_SQL.format(as_of=AS_OF)
-AGING_BUCKETS_AS_OF_SQL = kpis.AGING_BUCKETS_SQL.format(as_of=AS_OF)
-RECEIVABLES_KPIS_AS_OF_SQL = kpis.RECEIVABLES_KPIS_SQL.format(as_of=AS_OF)
+RECEIVABLES_FACT_AS_OF_SQL = facts.RECEIVABLES_FACT_SQL.replace("{as_of}", AS_OF.isoformat())
+AGING_BUCKETS_AS_OF_SQL = kpis.AGING_BUCKETS_SQL.replace("{as_of}", AS_OF.isoformat())
+RECEIVABLES_KPIS_AS_OF_SQL = kpis.RECEIVABLES_KPIS_SQL.replace("{as_of}", AS_OF.isoformat())
+EXECUTIVE_SUMMARY_AS_OF_SQL = kpis.EXECUTIVE_SUMMARY_SQL.replace("{as_of}", AS_OF.isoformat())
 TRACKING_KPIS_AS_OF_SQL = serving.TRACKING_KPIS_SQL.replace("{as_of}", AS_OF_END.isoformat())
 
 EXPORT_CSV_SQL = (

@@ -403,9 +403,9 @@ def scanner_fact(lines: DataFrame, scan_lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB dialect) over the landed tables; ``{as_of}`` is the as-of date.
 
-RECEIVABLES_FACT_CTE = (
-    CURRENT_INVOICES_CTE
-    + """,
+# The receivables CTE over current_invoices (defined by CURRENT_INVOICES_CTE).
+RECEIVABLES_CTE = (
+    """,
 receivables AS (
   SELECT unique_id,
     CASE WHEN invoice_number IS NULL THEN 'no_invoice' WHEN settled_date IS NOT NULL THEN 'settled'
@@ -415,7 +415,7 @@ receivables AS (
       AS title_document,
     CAST(coalesce(title_value, invoice_value, freight_value, 0) AS DECIMAL(18,2)) AS amount,
     CAST(date_trunc('month', invoice_issue_date) AS DATE) AS month,
-    CASE WHEN regexp_full_match(doc, '[0-9]{{14}}') THEN 'cnpj:' || doc
+    CASE WHEN regexp_full_match(doc, '[0-9]{14}') THEN 'cnpj:' || doc
          WHEN length(trim(payer_name)) > 0 THEN 'nome:' || lower(trim(payer_name)) END AS customer_key,
     invoice_issue_date, due_date, settled_date
   FROM (
@@ -424,6 +424,8 @@ receivables AS (
 """
 )
 
+RECEIVABLES_FACT_CTE = CURRENT_INVOICES_CTE + RECEIVABLES_CTE
+
 RECEIVABLES_FACT_SQL = (
     "WITH"
     + RECEIVABLES_FACT_CTE
@@ -526,3 +528,85 @@ MANIFEST_FACT_SQL = (
     + MANIFEST_FACT_CTE
     + "\nSELECT sequence_code, fact_date, status, km, revenue, capacity, pickups, fleet FROM manifest_fact\n"
 )
+
+# Business calendar in SQL: weekends, fixed national holidays (20 November from 2024),
+# Good Friday, Carnival Monday and Tuesday and Corpus Christi are not business days.
+BUSINESS_CALENDAR_CTE = """
+cal_days AS (
+  SELECT CAST(d AS DATE) AS d, year(d) AS y
+  FROM range(DATE '2019-12-01', DATE '2033-01-01', INTERVAL 1 DAY) AS t(d)),
+cal_easter AS (
+  SELECT y, make_date(y, CAST(floor((h + l - 7 * m + 114) / 31) AS INTEGER),
+                      CAST((h + l - 7 * m + 114) % 31 + 1 AS INTEGER)) AS easter
+  FROM (
+    SELECT y, a, h, l, floor((a + 11 * h + 22 * l) / 451) AS m
+    FROM (
+      SELECT y, a, h, (32 + 2 * e + 2 * i - h - k) % 7 AS l
+      FROM (
+        SELECT y, a, e, i, k, (19 * a + b - d - g + 15) % 30 AS h
+        FROM (
+          SELECT y, y % 19 AS a, floor(y / 100) AS b, y % 100 AS c, floor(floor(y / 100) / 4) AS d,
+            floor(y / 100) % 4 AS e, floor((floor(y / 100) - floor((floor(y / 100) + 8) / 25) + 1) / 3) AS g,
+            floor((y % 100) / 4) AS i, (y % 100) % 4 AS k
+          FROM (SELECT DISTINCT y FROM cal_days)))))),
+business_calendar AS (
+  SELECT c.d,
+    NOT (dayofweek(c.d) IN (0, 6)
+         OR strftime(c.d, '%m-%d') IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25')
+         OR (strftime(c.d, '%m-%d') = '11-20' AND c.y >= 2024)
+         OR c.d IN (e.easter - 2, e.easter - 48, e.easter - 47, e.easter + 60)) AS business_day
+  FROM cal_days c JOIN cal_easter e USING (y)),
+rolled_calendar AS (
+  SELECT d, max(CASE WHEN business_day THEN d END) OVER (ORDER BY d) AS business_date FROM business_calendar)
+"""
+
+REVENUE_FACT_CTE = (
+    CURRENT_SHIPMENTS_CTE
+    + ","
+    + CURRENT_INVOICES_CTE
+    + ","
+    + BUSINESS_CALENDAR_CTE
+    + """,
+best_invoice AS (
+  SELECT cte_key, status_cte, status_cte_result
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY cte_key
+      ORDER BY length(trim(coalesce(status_cte, ''))) > 0 DESC, length(trim(coalesce(status_cte_result, ''))) > 0 DESC,
+        greatest(timezone('UTC', cte_issued_at),
+          CAST(invoice_issue_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+          CAST(due_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND,
+          CAST(settled_date AS TIMESTAMP) + INTERVAL 27 HOUR - INTERVAL 1 MILLISECOND) DESC NULLS LAST,
+        arrival_seq DESC) AS best_rank
+    FROM current_invoices WHERE cte_key IS NOT NULL)
+  WHERE best_rank = 1),
+revenue_base AS (
+  SELECT s.*, CAST(timezone('UTC', s.billing_at) - INTERVAL 3 HOUR AS DATE) AS day,
+    coalesce(contains(lower(trim(strip_accents(b.status_cte))), 'cancel'), false) AS by_status,
+    coalesce(contains(lower(trim(strip_accents(b.status_cte_result))), 'cancel'), false) AS by_result,
+    coalesce(s.status_n IN ('cancelled', 'canceled'), false) AND length(trim(coalesce(s.cte_key, ''))) > 0
+      AS by_shipment,
+    coalesce(contains(lower(trim(strip_accents(s.classification))), 'bloqueio')
+             AND (contains(lower(trim(strip_accents(s.classification))), 'anulacao')
+                  OR contains(lower(trim(strip_accents(s.classification))), 'isolamento')), false) AS blocked
+  FROM current_shipments s LEFT JOIN best_invoice b ON b.cte_key = s.cte_key),
+revenue_fact AS (
+  SELECT r.id, c.business_date, c.business_date <> r.day AS shifted, r.branch_name AS branch,
+    r.by_status OR r.by_result OR r.by_shipment AS cancelled,
+    CASE WHEN r.by_status THEN 'invoice_status' WHEN r.by_result THEN 'invoice_result'
+         WHEN r.by_shipment THEN 'shipment_status' END AS evidence,
+    r.blocked, r.total_value,
+    CAST(CASE WHEN r.by_status OR r.by_result OR r.by_shipment OR coalesce(r.courtesy, false) OR r.blocked THEN 0
+              ELSE r.total_value END AS DECIMAL(18,2)) AS revenue,
+    r.payer_doc_digits, r.origin_state, r.destination_state, r.cte_key, r.cte_number, r.cte_issued_at, r.nfse_number
+  FROM revenue_base r LEFT JOIN rolled_calendar c ON c.d = r.day)
+"""
+)
+
+REVENUE_FACT_SQL = (
+    "WITH RECURSIVE"
+    + REVENUE_FACT_CTE
+    + """
+SELECT id, business_date, shifted, branch, cancelled, evidence, blocked, total_value, revenue FROM revenue_fact
+"""
+)

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightlake.operators.dedupe import first_by
-from freightlake.plans.facts import MANIFEST_FACT_CTE, RECEIVABLES_FACT_CTE, SERVICE_FACT_CTE
-from freightlake.plans.loads import CURRENT_CLAIMS_SQL, CURRENT_PAYABLES_SQL, CURRENT_PICKUPS_CTE
+from freightlake.plans.facts import (
+    BUSINESS_CALENDAR_CTE,
+    MANIFEST_FACT_CTE,
+    RECEIVABLES_CTE,
+    RECEIVABLES_FACT_CTE,
+    REVENUE_FACT_CTE,
+    SERVICE_FACT_CTE,
+)
+from freightlake.plans.loads import CURRENT_CLAIMS_SQL, CURRENT_PAYABLES_SQL, CURRENT_PICKUPS_CTE, CURRENT_SHIPMENTS_CTE
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -388,3 +395,86 @@ FROM manifest_fact
 GROUP BY 1, 2
 """
 )
+
+ROLL_TO_BUSINESS_DAY_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + ","
+    + BUSINESS_CALENDAR_CTE
+    + """
+SELECT s.id, s.day, c.business_date AS business_day, c.business_date <> s.day AS shifted
+FROM (SELECT id, CAST(timezone('UTC', billing_at) - INTERVAL 3 HOUR AS DATE) AS day FROM current_shipments) s
+LEFT JOIN rolled_calendar c ON c.d = s.day
+"""
+)
+
+REVENUE_KPIS_SQL = (
+    "WITH RECURSIVE"
+    + REVENUE_FACT_CTE
+    + """
+SELECT payer_doc_digits AS payer, CAST(date_trunc('month', business_date) AS DATE) AS month,
+  CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, count(*) AS shipments,
+  CASE WHEN count(*) FILTER (WHERE revenue > 0) > 0
+       THEN CAST(sum(revenue) AS DOUBLE) / count(*) FILTER (WHERE revenue > 0) END AS ticket,
+  count(*) FILTER (WHERE length(trim(coalesce(cte_key, ''))) > 0 OR cte_number IS NOT NULL OR cte_issued_at IS NOT NULL)
+    / count(*) AS cte_share
+FROM revenue_fact
+GROUP BY 1, 2
+"""
+)
+
+# The ten payers with the largest revenue.
+TOP_PAYERS_SQL = (
+    "WITH RECURSIVE"
+    + REVENUE_FACT_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, payer) AS INTEGER) AS rank, payer, revenue
+FROM (SELECT payer_doc_digits AS payer, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
+      FROM revenue_fact GROUP BY payer_doc_digits)
+ORDER BY rank
+LIMIT 10
+"""
+)
+
+REVENUE_ROLLUP_SQL = (
+    "WITH RECURSIVE"
+    + REVENUE_FACT_CTE
+    + """
+SELECT origin_state AS origin, destination_state AS destination, 2 AS level,
+  CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, count(*) AS shipments
+FROM revenue_fact GROUP BY 1, 2
+UNION ALL
+SELECT origin_state, NULL, 1, CAST(sum(revenue) AS DECIMAL(18,2)), count(*) FROM revenue_fact GROUP BY 1
+UNION ALL
+SELECT NULL, NULL, 0, CAST(sum(revenue) AS DECIMAL(18,2)), count(*) FROM revenue_fact
+"""
+)
+
+# ``{as_of}`` is the as-of date of the receivables.
+EXECUTIVE_SUMMARY_SQL = (
+    "WITH RECURSIVE"
+    + REVENUE_FACT_CTE
+    + RECEIVABLES_CTE
+    + ","
+    + CURRENT_PICKUPS_CTE
+    + ", current_payables AS ("
+    + CURRENT_PAYABLES_SQL
+    + """),
+rev AS (SELECT CAST(date_trunc('month', business_date) AS DATE) AS month, sum(revenue) AS revenue
+        FROM revenue_fact GROUP BY 1),
+bill AS (SELECT month, sum(amount) AS billed, sum(amount) FILTER (WHERE status <> 'settled') AS receivable_open
+         FROM receivables GROUP BY 1),
+pay AS (SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month, sum(amount_due) AS payable_open
+        FROM current_payables WHERE payment_status <> 'PAGO' GROUP BY 1),
+back AS (SELECT CAST(date_trunc('month', request_date) AS DATE) AS month, count(*) AS backlog
+         FROM current_pickups WHERE action = 'pending' GROUP BY 1),
+months AS (SELECT month FROM rev UNION SELECT month FROM bill UNION SELECT month FROM pay UNION SELECT month FROM back)
+SELECT m.month, CAST(coalesce(rev.revenue, 0) AS DECIMAL(18,2)) AS revenue,
+  CAST(coalesce(bill.billed, 0) AS DECIMAL(18,2)) AS billed,
+  CAST(coalesce(bill.receivable_open, 0) AS DECIMAL(18,2)) AS receivable_open,
+  CAST(coalesce(pay.payable_open, 0) AS DECIMAL(18,2)) AS payable_open, coalesce(back.backlog, 0) AS backlog
+FROM months m LEFT JOIN rev USING (month) LEFT JOIN bill USING (month) LEFT JOIN pay USING (month)
+  LEFT JOIN back USING (month)
+WHERE m.month IS NOT NULL
+"""
+)

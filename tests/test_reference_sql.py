@@ -73,6 +73,12 @@ CASES = {
     "on_time_delivery": (jobs.on_time_delivery, kpis.ON_TIME_DELIVERY_SQL),
     "refresh_manifest_fact": (jobs.refresh_manifest_fact, facts.MANIFEST_FACT_SQL),
     "fleet_kpis": (jobs.fleet_kpis, kpis.FLEET_KPIS_SQL),
+    "refresh_revenue_fact": (jobs.refresh_revenue_fact, facts.REVENUE_FACT_SQL),
+    "roll_to_business_day": (jobs.roll_to_business_day, kpis.ROLL_TO_BUSINESS_DAY_SQL),
+    "revenue_kpis": (jobs.revenue_kpis, kpis.REVENUE_KPIS_SQL),
+    "top_payers": (jobs.top_payers, kpis.TOP_PAYERS_SQL),
+    "revenue_rollup": (jobs.revenue_rollup, kpis.REVENUE_ROLLUP_SQL),
+    "executive_summary": (jobs.executive_summary, jobs.EXECUTIVE_SUMMARY_AS_OF_SQL),
 }
 
 
