@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from freightlake import rules
 from freightlake.functions.text import blank_to_null, fold, split_names, strip_doc
 from freightlake.functions.times import local_date, parse_iso_offset, parse_local
 from freightlake.operators.calendar import roll_back_to_business_day
@@ -126,13 +127,14 @@ def latest_manifest_per_pickup(pickups: DataFrame, manifest_lines: DataFrame) ->
 
 
 def pickup_region(pickups: DataFrame, rules: DataFrame) -> DataFrame:
-    """Region from the postal range (highest start, lowest end, lowest id), else the exact
-    city and state (lowest id), else ``city - state``.
+    """Region from the postal range (highest start, lowest end, lowest id) for the digits of
+    the postal code when they are exactly eight, else the exact city and state (lowest id),
+    else ``city - state``.
 
     The range join runs on distinct postal codes against the broadcast rule table, so the
     theta join's work is bounded by the number of distinct codes, not of pickups.
     """
-    postal = F.regexp_replace(F.trim("postal_code"), r"[-. ]", "")
+    postal = F.regexp_replace("postal_code", r"[^0-9]", "")
     p = pickups.select(
         F.col("id").alias("pickup_id"),
         F.when(postal.rlike(r"^[0-9]{8}$"), postal).alias("postal"),
@@ -410,3 +412,47 @@ WHERE length(branch_key) > 0 AND branch_key <> 'null'
 GROUP BY sequence_code
 """
 )
+
+
+def _rule_values(rows) -> str:
+    def lit(v):
+        if v is None:
+            return "NULL"
+        return "'" + v.replace("'", "''") + "'" if isinstance(v, str) else repr(v)
+
+    return ", ".join("(" + ", ".join(lit(v) for v in r) + ")" for r in rows)
+
+
+PICKUP_REGION_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_PICKUPS_CTE
+    + ", region_rules AS (SELECT * FROM (VALUES "
+    + _rule_values(rules.REGION_RULES)
+    + """) AS r(id, cep_start, cep_end, city, state, region)),
+p AS (
+  SELECT id AS pickup_id,
+    CASE WHEN length(regexp_replace(postal_code, '[^0-9]', '', 'g')) = 8
+         THEN regexp_replace(postal_code, '[^0-9]', '', 'g') END AS postal,
+    nullif(trim(city), '') AS city, upper(nullif(trim(state), '')) AS state
+  FROM current_pickups),
+by_range AS (
+  SELECT postal, region AS range_region FROM (
+    SELECT c.postal, r.region,
+      row_number() OVER (PARTITION BY c.postal ORDER BY r.cep_start DESC, r.cep_end, r.id) AS rn
+    FROM (SELECT DISTINCT postal FROM p WHERE postal IS NOT NULL) c
+    JOIN region_rules r ON r.cep_start IS NOT NULL AND r.cep_end IS NOT NULL
+      AND c.postal BETWEEN r.cep_start AND r.cep_end)
+  WHERE rn = 1),
+by_city AS (
+  SELECT fcity, fstate, region AS city_region FROM (
+    SELECT lower(trim(strip_accents(city))) AS fcity, upper(trim(state)) AS fstate, region,
+      row_number() OVER (PARTITION BY lower(trim(strip_accents(city))), upper(trim(state)) ORDER BY id) AS rn
+    FROM region_rules WHERE city IS NOT NULL AND state IS NOT NULL)
+  WHERE rn = 1)
+SELECT p.pickup_id, coalesce(b.range_region, c.city_region, concat_ws(' - ', p.city, p.state)) AS region,
+  CASE WHEN b.range_region IS NOT NULL THEN 'postal_range' WHEN c.city_region IS NOT NULL THEN 'city_state'
+       ELSE 'fallback' END AS source
+FROM p LEFT JOIN by_range b ON b.postal = p.postal
+LEFT JOIN by_city c ON c.fcity = lower(trim(strip_accents(p.city))) AND c.fstate = p.state
+"""
+)

@@ -23,6 +23,7 @@ from freightlake.plans.loads import (
     CURRENT_INVOICES_CTE,
     CURRENT_MANIFEST_LINES_CTE,
     CURRENT_PICKUPS_CTE,
+    CURRENT_SCAN_LINES_CTE,
     CURRENT_SHIPMENTS_CTE,
     CURRENT_TRACKING_CTE,
     invoice_freshness,
@@ -610,3 +611,50 @@ REVENUE_FACT_SQL = (
 SELECT id, business_date, shifted, branch, cancelled, evidence, blocked, total_value, revenue FROM revenue_fact
 """
 )
+
+SCANNER_FACT_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_MANIFEST_LINES_CTE
+    + ","
+    + CURRENT_SCAN_LINES_CTE
+    + """,
+issued AS (
+  SELECT CAST(timezone('UTC', departed_at) - INTERVAL 3 HOUR AS DATE) AS day,
+    lower(trim(strip_accents(branch_nickname))) AS branch_key, count(DISTINCT sequence_code) AS issued
+  FROM current_manifest_lines
+  WHERE departed_at IS NOT NULL
+    AND NOT coalesce(starts_with(upper(strip_accents(trim(classification))), 'DEVOL')
+                     OR starts_with(upper(strip_accents(trim(classification))), 'AVULSO'), false)
+  GROUP BY 1, 2),
+recipients AS (
+  SELECT sequence_code,
+    lower(trim(strip_accents(unnest(regexp_split_to_array(coalesce(unloading_recipients, ''), '[,;\\r\\n]')))))
+      AS branch_key
+  FROM current_manifest_lines),
+per_manifest AS (
+  SELECT m.sequence_code, m.departed_at, r.branch_key
+  FROM (SELECT sequence_code, max(departed_at) AS departed_at FROM current_manifest_lines GROUP BY 1) m
+  JOIN (SELECT sequence_code, min(branch_key) AS branch_key FROM recipients
+        WHERE length(branch_key) > 0 AND branch_key <> 'null' GROUP BY 1) r USING (sequence_code)),
+unloaded AS (
+  SELECT CAST(timezone('UTC', departed_at) - INTERVAL 3 HOUR AS DATE) AS day, branch_key, count(*) AS unloaded
+  FROM per_manifest WHERE departed_at IS NOT NULL GROUP BY 1, 2),
+scanned AS (
+  SELECT CAST(timezone('UTC', started_at) - INTERVAL 3 HOUR AS DATE) AS day,
+    lower(trim(strip_accents(branch_nickname))) AS branch_key, count(DISTINCT order_number) AS scanned
+  FROM current_scan_lines
+  WHERE started_at IS NOT NULL
+    AND lower(trim(strip_accents(type))) IN ('descarga', 'carregamento', 'conferencia', 'transferencia', 'entrega')
+  GROUP BY 1, 2),
+joined AS (
+  SELECT coalesce(i.day, u.day, s.day) AS day, coalesce(i.branch_key, u.branch_key, s.branch_key) AS branch_key,
+    coalesce(i.issued, 0) AS issued, coalesce(u.unloaded, 0) AS unloaded, coalesce(s.scanned, 0) AS scanned
+  FROM issued i
+  FULL JOIN unloaded u ON u.day = i.day AND u.branch_key = i.branch_key
+  FULL JOIN scanned s ON s.day = coalesce(i.day, u.day) AND s.branch_key = coalesce(i.branch_key, u.branch_key))
+SELECT day, branch_key, issued, unloaded, scanned,
+  CAST(CASE WHEN issued + unloaded = 0 THEN 0 ELSE 100.0 * scanned / (issued + unloaded) END AS DECIMAL(9,4))
+    AS use_pct
+FROM joined
+"""
+)

@@ -79,6 +79,8 @@ CASES = {
     "top_payers": (jobs.top_payers, kpis.TOP_PAYERS_SQL),
     "revenue_rollup": (jobs.revenue_rollup, kpis.REVENUE_ROLLUP_SQL),
     "executive_summary": (jobs.executive_summary, jobs.EXECUTIVE_SUMMARY_AS_OF_SQL),
+    "pickup_region": (jobs.pickup_region, enrich.PICKUP_REGION_SQL),
+    "refresh_scanner_fact": (jobs.refresh_scanner_fact, facts.SCANNER_FACT_SQL),
 }
 
 
