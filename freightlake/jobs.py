@@ -1091,3 +1091,75 @@ SELECT DISTINCT source_key, 'extra' FROM shipment_stored
 WHERE source_key NOT IN (SELECT source_key FROM shipment_listed)
 """
 )
+
+# Volume guardrail over every listing size of shipments and pickups: the upper median of
+# the last seven complete runs with the same window length is the baseline.
+_GUARDRAIL_CTE = """
+guard_listings AS (
+  SELECT entity, snapshot_id, complete, count(DISTINCT source_key) AS keys,
+    date_diff('day', window_start, window_end) AS window_days
+  FROM source_snapshots WHERE entity IN ('shipments', 'pickups')
+  GROUP BY entity, snapshot_id, taken_at, window_start, window_end, complete),
+guard_history AS (
+  SELECT entity, window_days, unique_count FROM (
+    SELECT entity, date_diff('day', CAST(window_start AS DATE), CAST(window_end AS DATE)) AS window_days,
+      unique_count,
+      row_number() OVER (PARTITION BY entity, date_diff('day', CAST(window_start AS DATE), CAST(window_end AS DATE))
+                         ORDER BY started_at DESC) AS rn
+    FROM run_log WHERE status IN ('COMPLETO', 'RECONCILIADO') AND api_complete)
+  WHERE rn <= 7),
+guard_base AS (
+  SELECT entity, window_days,
+    CAST(list_sort(list(unique_count))[CAST(floor(count(*) / 2) AS INTEGER) + 1] AS BIGINT) AS baseline
+  FROM guard_history GROUP BY entity, window_days),
+guard_verdicts AS (
+  SELECT r.entity, r.current, r.window_days, b.baseline,
+    CAST(CASE WHEN b.baseline > 0 THEN r.current / b.baseline END AS DECIMAL(19,4)) AS ratio,
+    CASE WHEN coalesce(b.baseline >= 100 AND (r.current = 0
+                       OR CAST(CASE WHEN b.baseline > 0 THEN r.current / b.baseline END AS DECIMAL(19,4)) < 0.30),
+                       false)
+         THEN 'block' ELSE 'allow' END AS verdict
+  FROM (SELECT DISTINCT entity, CAST(keys AS BIGINT) AS current, window_days FROM guard_listings) r
+  LEFT JOIN guard_base b ON b.entity = r.entity AND b.window_days = r.window_days)
+"""
+
+VOLUME_GUARDRAIL_SQL = (
+    "WITH" + _GUARDRAIL_CTE + "\nSELECT entity, current, baseline, ratio, verdict FROM guard_verdicts\n"
+)
+
+QUARANTINE_SHIPMENT_ABSENCES_SQL = (
+    "WITH"
+    + _GUARDRAIL_CTE
+    + """,
+ship_listings AS (
+  SELECT DISTINCT snapshot_id, window_start, window_end FROM source_snapshots WHERE entity = 'shipments'),
+ship_blocked AS (
+  SELECT l.snapshot_id, NOT l.complete OR coalesce(v.verdict = 'block', false) AS blocked
+  FROM guard_listings l
+  LEFT JOIN guard_verdicts v ON v.entity = l.entity AND v.current = l.keys AND v.window_days = l.window_days
+  WHERE l.entity = 'shipments'),
+ship_keys AS (
+  SELECT DISTINCT CAST(id AS VARCHAR) AS source_key, CAST(timezone('UTC', service_at) - INTERVAL 3 HOUR AS DATE) AS d
+  FROM shipment_feed),
+ship_listed AS (SELECT DISTINCT snapshot_id, source_key FROM source_snapshots WHERE entity = 'shipments'),
+ship_grid AS (
+  SELECT k.source_key, l.snapshot_id, x.source_key IS NOT NULL AS present
+  FROM ship_keys k JOIN ship_listings l ON k.d BETWEEN l.window_start AND l.window_end
+  LEFT JOIN ship_listed x ON x.snapshot_id = l.snapshot_id AND x.source_key = k.source_key),
+per_key AS (
+  SELECT source_key, max(snapshot_id) FILTER (WHERE present) AS lp, max(snapshot_id) AS last_sid,
+    count(*) FILTER (WHERE NOT present) AS missing
+  FROM ship_grid GROUP BY source_key),
+key_hits AS (
+  SELECT g.source_key,
+    CAST(count(*) FILTER (WHERE NOT g.present AND NOT coalesce(b.blocked, false)
+                          AND g.snapshot_id > coalesce(p.lp, -1)) AS INTEGER) AS hits
+  FROM ship_grid g JOIN per_key p USING (source_key) LEFT JOIN ship_blocked b USING (snapshot_id)
+  GROUP BY g.source_key)
+SELECT p.source_key, CASE WHEN p.lp = p.last_sid THEN 0 ELSE h.hits END AS hits,
+  CASE WHEN p.lp = p.last_sid THEN 'released' WHEN h.hits >= 2 THEN 'deleted' ELSE 'quarantined' END AS state,
+  p.last_sid AS last_snapshot_id
+FROM per_key p JOIN key_hits h USING (source_key)
+WHERE p.missing > 0
+"""
+)

@@ -81,6 +81,8 @@ CASES = {
     "executive_summary": (jobs.executive_summary, jobs.EXECUTIVE_SUMMARY_AS_OF_SQL),
     "pickup_region": (jobs.pickup_region, enrich.PICKUP_REGION_SQL),
     "refresh_scanner_fact": (jobs.refresh_scanner_fact, facts.SCANNER_FACT_SQL),
+    "volume_guardrail": (jobs.volume_guardrail, jobs.VOLUME_GUARDRAIL_SQL),
+    "quarantine_shipment_absences": (jobs.quarantine_shipment_absences, jobs.QUARANTINE_SHIPMENT_ABSENCES_SQL),
 }
 
 
