@@ -1163,3 +1163,84 @@ FROM per_key p JOIN key_hits h USING (source_key)
 WHERE p.missing > 0
 """
 )
+
+# User listings replayed in order: events per user from window functions over the user's
+# listings from its first appearance on.
+_USER_EVENTS_CTE = """
+user_rows AS (
+  SELECT snapshot_id, source_key, max(trim(label)) AS name, max(active) AS active
+  FROM source_snapshots WHERE entity = 'users' GROUP BY snapshot_id, source_key),
+user_lists AS (SELECT DISTINCT snapshot_id, taken_at, complete FROM source_snapshots WHERE entity = 'users'),
+user_grid AS (
+  SELECT f.source_key, l.snapshot_id, l.taken_at, l.complete, u.source_key IS NOT NULL AS present, u.name, u.active
+  FROM (SELECT source_key, min(snapshot_id) AS first_id FROM user_rows GROUP BY source_key) f
+  JOIN user_lists l ON l.snapshot_id >= f.first_id
+  LEFT JOIN user_rows u ON u.source_key = f.source_key AND u.snapshot_id = l.snapshot_id),
+user_seq AS (
+  SELECT *,
+    lag(present) OVER w AS prev_present, lag(name) OVER w AS prev_name, lag(active) OVER w AS prev_active,
+    max(CASE WHEN present THEN snapshot_id END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp
+  FROM user_grid WINDOW w AS (PARTITION BY source_key ORDER BY snapshot_id)),
+user_absent AS (
+  SELECT s.*, u.name AS state_name,
+    row_number() OVER (PARTITION BY s.source_key, s.lp ORDER BY s.snapshot_id) AS absent_rank
+  FROM user_seq s JOIN user_rows u ON u.source_key = s.source_key AND u.snapshot_id = s.lp
+  WHERE NOT s.present AND s.complete),
+user_events AS (
+  SELECT snapshot_id, source_key AS user_id,
+    CASE WHEN prev_present IS NULL THEN 'INSERTED' WHEN NOT prev_present THEN 'REACTIVATED' ELSE 'UPDATED' END
+      AS change,
+    name, active, taken_at AS observed_at
+  FROM user_seq
+  WHERE present AND (prev_present IS NULL OR NOT prev_present
+                     OR name IS DISTINCT FROM prev_name OR active IS DISTINCT FROM prev_active)
+  UNION ALL
+  SELECT snapshot_id, source_key, 'DEACTIVATED', state_name, false, taken_at
+  FROM user_absent WHERE absent_rank = 1)
+"""
+
+APPLY_USER_SNAPSHOTS_SQL = "WITH" + _USER_EVENTS_CTE + "\nSELECT * FROM user_events\n"
+
+DIM_USERS_SQL = (
+    "WITH"
+    + _USER_EVENTS_CTE
+    + """
+SELECT user_id, name, active,
+  user_id IN (SELECT source_key FROM user_rows WHERE snapshot_id = (SELECT max(snapshot_id) FROM user_rows)) AS listed
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_id DESC) AS event_rank FROM user_events)
+WHERE event_rank = 1
+"""
+)
+
+SERVE_PICKUPS_SQL = (
+    "WITH RECURSIVE"
+    + _USER_EVENTS_CTE
+    + ","
+    + _PICKUP_ABSENCES_CTE
+    + ","
+    + loads.CURRENT_PICKUPS_CTE
+    + ","
+    + loads.CURRENT_MANIFEST_LINES_CTE
+    + ", status_catalog AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{c}', '{label}')" for c, label, _t in rules.PICKUP_STATUS_CATALOG)
+    + """) AS x(code, label)),
+user_names AS (
+  SELECT user_id, name
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_id DESC) AS event_rank FROM user_events)
+  WHERE event_rank = 1),
+top_manifest AS (
+  SELECT pick_sequence_code, max(sequence_code) AS manifest
+  FROM current_manifest_lines WHERE pick_sequence_code IS NOT NULL GROUP BY pick_sequence_code)
+SELECT p.id AS pickup_id, p.sequence_code,
+  CASE WHEN coalesce(a.absences >= 2, false) THEN 'Excluída' ELSE coalesce(c.label, p.code) END AS status_label,
+  m.manifest,
+  coalesce(cu.name, CAST(p.created_by_user_id AS VARCHAR)) AS created_by,
+  coalesce(xu.name, CAST(p.cancellation_user_id AS VARCHAR)) AS cancelled_by
+FROM current_pickups p
+LEFT JOIN status_catalog c ON c.code = p.code
+LEFT JOIN pickup_absences a ON a.source_key = p.id
+LEFT JOIN top_manifest m ON m.pick_sequence_code = p.sequence_code
+LEFT JOIN user_names cu ON cu.user_id = CAST(p.created_by_user_id AS VARCHAR)
+LEFT JOIN user_names xu ON xu.user_id = CAST(p.cancellation_user_id AS VARCHAR)
+"""
+)

@@ -83,6 +83,9 @@ CASES = {
     "refresh_scanner_fact": (jobs.refresh_scanner_fact, facts.SCANNER_FACT_SQL),
     "volume_guardrail": (jobs.volume_guardrail, jobs.VOLUME_GUARDRAIL_SQL),
     "quarantine_shipment_absences": (jobs.quarantine_shipment_absences, jobs.QUARANTINE_SHIPMENT_ABSENCES_SQL),
+    "apply_user_snapshots": (jobs.apply_user_snapshots, jobs.APPLY_USER_SNAPSHOTS_SQL),
+    "dim_users": (jobs.dim_users, jobs.DIM_USERS_SQL),
+    "serve_pickups": (jobs.serve_pickups, jobs.SERVE_PICKUPS_SQL),
 }
 
 
