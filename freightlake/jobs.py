@@ -1244,3 +1244,25 @@ LEFT JOIN user_names cu ON cu.user_id = CAST(p.created_by_user_id AS VARCHAR)
 LEFT JOIN user_names xu ON xu.user_id = CAST(p.cancellation_user_id AS VARCHAR)
 """
 )
+
+# Absence events of pickup keys over complete listings from each key's first listing on.
+STREAM_ABSENCE_STATE_SQL = """
+WITH listed AS (SELECT DISTINCT snapshot_id, source_key FROM source_snapshots WHERE entity = 'pickups'),
+lists AS (SELECT snapshot_id, bool_and(complete) AS complete FROM source_snapshots WHERE entity = 'pickups'
+          GROUP BY snapshot_id),
+obs AS (
+  SELECT f.source_key, l.snapshot_id, x.source_key IS NOT NULL AS present
+  FROM (SELECT source_key, min(snapshot_id) AS first_id FROM listed GROUP BY source_key) f
+  JOIN lists l ON l.snapshot_id >= f.first_id AND l.complete
+  LEFT JOIN listed x ON x.snapshot_id = l.snapshot_id AND x.source_key = f.source_key),
+seq AS (
+  SELECT *, lag(present) OVER w AS prev_present,
+    max(CASE WHEN present THEN snapshot_id END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp
+  FROM obs WINDOW w AS (PARTITION BY source_key ORDER BY snapshot_id)),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY source_key, lp, present ORDER BY snapshot_id) AS n FROM seq)
+SELECT source_key, snapshot_id,
+  CASE WHEN present THEN 'revived' WHEN n = 1 THEN 'candidate' ELSE 'deleted' END AS event
+FROM runs
+WHERE (present AND prev_present = false) OR (NOT present AND n <= 2)
+"""

@@ -86,6 +86,7 @@ CASES = {
     "apply_user_snapshots": (jobs.apply_user_snapshots, jobs.APPLY_USER_SNAPSHOTS_SQL),
     "dim_users": (jobs.dim_users, jobs.DIM_USERS_SQL),
     "serve_pickups": (jobs.serve_pickups, jobs.SERVE_PICKUPS_SQL),
+    "stream_absence_state": (jobs.stream_absence_state, jobs.STREAM_ABSENCE_STATE_SQL),
 }
 
 
