@@ -1057,3 +1057,44 @@ CURRENT_SCAN_LINES_SQL = (
 SELECT line_id, order_number, waybill, started_at, finished_at, proof, branch_nickname FROM current_scan_lines
 """
 )
+
+# Current trips from telemetry envelopes: the copy of the latest envelope wins.
+CURRENT_TRIPS_CTE = """
+trip_bodies AS (
+  SELECT arrival_seq, CAST(body AS JSON) AS j FROM trip_payloads WHERE json_valid(body)),
+trip_holders AS (
+  SELECT arrival_seq,
+    coalesce(coalesce(j -> 'result', j) -> 'Viagens', coalesce(j -> 'result', j) -> 'viagens',
+             coalesce(j -> 'result', j) -> 'VIAGENS', coalesce(j -> 'result', j)) AS holder
+  FROM trip_bodies),
+trip_lists AS (
+  SELECT arrival_seq,
+    CASE WHEN json_type(holder) = 'ARRAY' THEN CAST(holder AS JSON[])
+         WHEN json_type(holder) = 'OBJECT' THEN [holder] END AS trips
+  FROM trip_holders),
+trip_rows AS (
+  SELECT arrival_seq, t.trip, t.pos
+  FROM trip_lists, unnest(trips) WITH ORDINALITY AS t(trip, pos)),
+typed_trips AS (
+  SELECT arrival_seq, pos,
+    TRY_CAST(json_extract(trip, '$.CodSolicitacao') AS BIGINT) AS trip_id,
+    json_extract_string(trip, '$.RotaDescricao') AS route,
+    json_extract_string(trip, '$.PlacaVeiculo') AS plate,
+    CASE WHEN NOT starts_with(json_extract_string(trip, '$.DataHoraPrevIni'), '1900-01-01')
+         THEN CAST(try_strptime(json_extract_string(trip, '$.DataHoraPrevIni'), '%Y-%m-%dT%H:%M:%S')
+                   + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' END AS planned_start,
+    CASE WHEN NOT starts_with(json_extract_string(trip, '$.DataHoraPrevFim'), '1900-01-01')
+         THEN CAST(try_strptime(json_extract_string(trip, '$.DataHoraPrevFim'), '%Y-%m-%dT%H:%M:%S')
+                   + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' END AS planned_end,
+    TRY_CAST(json_extract(trip, '$.TempoTotalViagemMin') AS INTEGER) AS minutes,
+    CASE WHEN json_type(trip -> 'Paradas') = 'ARRAY' THEN json_array_length(trip -> 'Paradas') ELSE 0 END AS stops
+  FROM trip_rows),
+current_trips AS (
+  SELECT trip_id, route, plate, planned_start, planned_end,
+    CASE WHEN minutes BETWEEN 0 AND 43200 THEN minutes END AS reported_minutes, CAST(stops AS INTEGER) AS stops
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY arrival_seq DESC, pos) AS rn
+        FROM typed_trips WHERE trip_id IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+CURRENT_TRIPS_SQL = "WITH" + CURRENT_TRIPS_CTE + "\nSELECT * FROM current_trips\n"

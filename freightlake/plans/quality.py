@@ -15,7 +15,7 @@ from freightlake.functions.hashing import hex_prefix_value, sha_fields
 from freightlake.functions.jsonpaths import flatten_json, generic_path
 from freightlake.functions.text import customer_key, status_code, strip_doc
 from freightlake.functions.times import local_date, local_time_of_day
-from freightlake.plans.loads import pickup_status_at, scan_started_at
+from freightlake.plans.loads import CURRENT_SHIPMENTS_CTE, pickup_status_at, scan_started_at
 
 MIN_DATE = dt.date(2000, 1, 1)
 MAX_DATE = dt.date(2100, 12, 31)
@@ -653,3 +653,100 @@ SELECT batch_id, page_cursor, rows, min_id, max_id, CASE
     WHEN page_cursor IN (SELECT page_cursor FROM repeated) THEN 'repeated_cursor' END AS fault
 FROM pages
 """
+
+# Row rules: tax IDs are 14 or 11 digits after removing . - / spaces and tabs; dates lie in
+# 2000-01-01..2100-12-31 (instants by their local date).
+_DOC_BAD = (
+    "({c} IS NOT NULL AND NOT regexp_full_match(regexp_replace({c}, '[./ \\t' || chr(160) || '-]', '', 'g'), "
+    "'[0-9]{{14}}|[0-9]{{11}}'))"
+)
+_LOCAL = "CAST(timezone('UTC', {c}) - INTERVAL 3 HOUR AS DATE)"
+
+
+def _dates_bad(instants: list[str], days: list[str]) -> str:
+    parts = [_LOCAL.format(c=c) for c in instants] + [f"CAST({c} AS DATE)" for c in days]
+    return "coalesce(" + " OR ".join(f"({p} NOT BETWEEN DATE '2000-01-01' AND DATE '2100-12-31')" for p in parts) + ", false)"
+
+
+_AMOUNT_DUE = (
+    "CASE WHEN regexp_full_match(regexp_replace(amount_due_text, 'R\\$|\\s|,', '', 'g'), '-?[0-9]+(\\.[0-9]+)?') "
+    "THEN CAST(regexp_replace(amount_due_text, 'R\\$|\\s|,', '', 'g') AS DECIMAL(18,2)) END"
+)
+
+_SHIPMENT_RULES = [
+    ("required_key", "id IS NULL"),
+    ("positive_key", "coalesce(id <= 0, false)"),
+    ("non_negative_amount", "coalesce(total_value < 0, false)"),
+    ("tax_id", _DOC_BAD.format(c="payer_doc")),
+    (
+        "date_range",
+        _dates_bad(
+            ["service_at", "created_at", "finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at"],
+            ["promised_date", "extracted_at"],
+        ),
+    ),
+]
+_INVOICE_RULES = [
+    ("required_key", "coalesce(CAST(nfse_number AS VARCHAR), cte_key, invoice_number, CAST(billing_id AS VARCHAR)) IS NULL"),
+    ("positive_key", "coalesce(billing_id <= 0 OR nfse_number <= 0 OR cte_number <= 0, false)"),
+    ("non_negative_amount", "coalesce(title_value < 0 OR invoice_value < 0 OR freight_value < 0, false)"),
+    ("tax_id", _DOC_BAD.format(c="payer_doc")),
+    ("date_range", _dates_bad(["cte_issued_at"], ["invoice_issue_date", "due_date", "settled_date", "extracted_at"])),
+]
+_PAYABLE_RULES = [
+    ("required_key", "sequence_code IS NULL"),
+    ("positive_key", "coalesce(sequence_code <= 0, false)"),
+    ("non_negative_amount", f"coalesce({_AMOUNT_DUE} < 0, false)"),
+    ("date_range", _dates_bad(["created_at"], ["issue_date", "settled_date", "transaction_date", "extracted_at"])),
+]
+
+
+def _rejects_sql(table: str, key: str, rule_list) -> str:
+    return "\nUNION\n".join(
+        f"SELECT '{table}' AS table_name, arrival_seq, '{name}' AS rule, {key} AS key FROM {table} WHERE {cond}"
+        for name, cond in rule_list
+    )
+
+
+VALIDATE_ROWS_SQL = "\nUNION\n".join(
+    [
+        _rejects_sql("shipment_feed", "CAST(id AS VARCHAR)", _SHIPMENT_RULES),
+        _rejects_sql(
+            "invoice_feed",
+            "coalesce(CAST(nfse_number AS VARCHAR), cte_key, invoice_number, CAST(billing_id AS VARCHAR))",
+            _INVOICE_RULES,
+        ),
+        _rejects_sql("payable_feed", "CAST(sequence_code AS VARCHAR)", _PAYABLE_RULES),
+    ]
+).replace("{{", "{").replace("}}", "}")
+
+SUMMARIZE_LOAD_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + ", bad AS (SELECT DISTINCT key FROM ("
+    + _rejects_sql("shipment_feed", "CAST(id AS VARCHAR)", _SHIPMENT_RULES).replace("{{", "{").replace("}}", "}")
+    + """)),
+counts AS (
+  SELECT (SELECT count(*) FROM shipment_feed) AS raw, (SELECT count(DISTINCT id) FROM shipment_feed) AS unique_ids,
+    (SELECT count(*) FROM bad) AS invalid,
+    (SELECT count(*) FROM current_shipments WHERE CAST(id AS VARCHAR) NOT IN (SELECT key FROM bad WHERE key IS NOT NULL))
+      AS written)
+SELECT raw, unique_ids, written, unique_ids - written - invalid AS noop, invalid,
+  CASE WHEN invalid > 500 OR invalid > unique_ids * 0.025 THEN 'bad_data' ELSE 'complete' END AS status
+FROM counts
+"""
+)
+
+REPAIR_AMBIGUOUS_DATES_SQL = """
+SELECT arrival_seq, CASE WHEN NOT slash THEN iso WHEN use_d THEN d ELSE m END AS started_at, use_d AS day_first
+FROM (
+  SELECT *, coalesce(slash AND (m IS NULL OR m > finished_at) AND d IS NOT NULL AND NOT (d > finished_at), false)
+    AS use_d
+  FROM (
+    SELECT arrival_seq, finished_at,
+      regexp_full_match(trim(started_at_text), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') AS slash,
+      CAST(try_strptime(trim(started_at_text), '%m/%d/%Y %H:%M') + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' AS m,
+      CAST(try_strptime(trim(started_at_text), '%d/%m/%Y %H:%M') + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' AS d,
+      try_strptime(regexp_replace(trim(started_at_text), 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') AS iso
+    FROM scan_feed))
+"""

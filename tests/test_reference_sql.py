@@ -87,6 +87,11 @@ CASES = {
     "dim_users": (jobs.dim_users, jobs.DIM_USERS_SQL),
     "serve_pickups": (jobs.serve_pickups, jobs.SERVE_PICKUPS_SQL),
     "stream_absence_state": (jobs.stream_absence_state, jobs.STREAM_ABSENCE_STATE_SQL),
+    "validate_rows": (jobs.validate_rows, quality.VALIDATE_ROWS_SQL),
+    "summarize_load": (jobs.summarize_load, quality.SUMMARIZE_LOAD_SQL),
+    "repair_ambiguous_dates": (jobs.repair_ambiguous_dates, quality.REPAIR_AMBIGUOUS_DATES_SQL),
+    "load_trips": (jobs.load_trips, loads.CURRENT_TRIPS_SQL),
+    "transit_times": (jobs.transit_times, serving.TRANSIT_TIMES_SQL),
 }
 
 
