@@ -44,12 +44,15 @@ def ordered_fold(
     finish: Callable[[Row], Row | list[Row] | None],
     schema: StructType,
     single: Callable[[DataFrame], DataFrame] | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Fold ``step`` over each key's rows in ``order``; ``finish`` turns the final state
     into zero, one or several output rows matching ``schema``.
 
     ``single``, when given, maps the rows of keys with exactly one arrival to their output
-    rows (``finish(step(None, row))``) with Spark expressions."""
+    rows (``finish(step(None, row))``) with Spark expressions.  ``partitioned`` says the
+    rows are already hash-partitioned by ``keys`` (for instance by the caller's own
+    shuffle of the full rows), so no shuffle is added here."""
     names = [f.name for f in schema.fields]
 
     def emit(out: list[Row], state: Row) -> None:
@@ -82,7 +85,7 @@ def ordered_fold(
                 yield pd.DataFrame(out, columns=names)
 
     ship_package(df.sparkSession)
-    clustered = df.repartition(*[F.col(k) for k in keys])
+    clustered = df if partitioned else df.repartition(*[F.col(k) for k in keys])
     if single is None:
         return clustered.sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
     # one sort by (keys, order) serves both the arrival count and the fold's order

@@ -93,11 +93,11 @@ def _shipment_finish(s):
 
 
 def prepare_shipments(feed: DataFrame) -> DataFrame:
-    """Distinct arrivals with the normalized status and its terminal flag."""
+    """Arrivals with the normalized status and its terminal flag (copies are dropped by
+    the merge, inside the partitions it already uses)."""
     status = F.lower(F.trim("status"))
     return (
-        distinct_arrivals(feed)
-        .withColumn("status_raw", F.col("status"))
+        feed.withColumn("status_raw", F.col("status"))
         .withColumn("status", status)
         .withColumn("terminal", F.coalesce(status.isin(SHIPMENT_TERMINAL), F.lit(False)))
     )
@@ -109,11 +109,16 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
     With ``state`` (rows of a previous merge, same columns as ``prepared``), each stored row
     is the starting point of its id's fold, so merging batches one after another equals
     merging their union at once.
+
+    The full rows are shuffled once, by id.  Dropping identical copies, the fold and the
+    join of each id's surviving arrival back to its full row all run inside those
+    partitions; only the compact fold output moves again.
     """
     src = prepared.withColumn("_src", F.lit(1))
     if state is not None:
         src = state.select(*prepared.columns).withColumn("_src", F.lit(0)).unionByName(src)
-    compact = src.select(
+    by_id = src.repartition("id").dropDuplicates()
+    compact = by_id.select(
         "id",
         "arrival_seq",
         "_src",
@@ -128,10 +133,20 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
     )
     survivors = ordered_fold(
         compact, ["id"], ["_src", "arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA,
-        single=project_to(_SHIPMENT_FOLD_SCHEMA),
+        single=project_to(_SHIPMENT_FOLD_SCHEMA), partitioned=True,
+    ).select(
+        F.col("id").alias("_sid"), F.col("arrival_seq").alias("_sseq"), F.col("_src").alias("_ssrc"),
+        "f", "p", "c1", "c2", "e",
+    )
+    rows = by_id.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
+    # id is the only join key; the arrival match is a residual condition, so the full rows
+    # keep their id partitioning and are not shuffled again
+    match = (
+        (rows["id"] == survivors["_sid"])
+        & ((rows["arrival_seq"] - survivors["_sseq"]) == 0)
+        & ((rows["_src"] - survivors["_ssrc"]) == 0)
     )
-    rows = src.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
-    return rows.join(survivors, ["id", "arrival_seq", "_src"], "inner").select(
+    return rows.join(survivors, match, "inner").select(
         *[c for c in rows.columns if c != "_src"],
         _ts("f").alias("finished_at"),
         _ts("p").alias("performance_finished_at"),
