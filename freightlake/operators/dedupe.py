@@ -42,8 +42,3 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
         .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order_struct).alias("_r"))
         .select("_r.*")
     )
-
-
-def distinct_arrivals(df: DataFrame) -> DataFrame:
-    """Drop rows that are identical in every column (a page landed twice)."""
-    return df.dropDuplicates()

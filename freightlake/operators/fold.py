@@ -101,6 +101,24 @@ def ordered_fold(
     return once.unionByName(several)
 
 
+def join_survivors(rows: DataFrame, survivors: DataFrame, keys: Sequence[str], match: Sequence[str]) -> DataFrame:
+    """Full rows that survived a fold, with the fold's other output columns added.
+
+    The join key is ``keys`` alone; the numeric ``match`` columns (the surviving arrival)
+    are compared as a residual condition, so rows already hash-partitioned by ``keys`` are
+    not shuffled again; only the compact survivors move.
+    """
+    s = survivors.select(*[F.col(c).alias(f"_s_{c}") for c in survivors.columns])
+    cond = None
+    for k in keys:
+        c = rows[k] == s[f"_s_{k}"]
+        cond = c if cond is None else cond & c
+    for m in match:
+        cond = cond & ((rows[m] - s[f"_s_{m}"]) == 0)
+    extra = [c for c in survivors.columns if c not in keys and c not in match]
+    return rows.join(s, cond, "inner").select(*rows.columns, *[F.col(f"_s_{c}").alias(c) for c in extra])
+
+
 def project_to(schema: StructType) -> Callable[[DataFrame], DataFrame]:
     """A ``single`` for folds whose one-row result is the row itself: keep the schema's
     columns, cast to its types."""

@@ -29,8 +29,8 @@ from freightlake.functions.times import (
     parse_iso_offset,
     parse_local,
 )
-from freightlake.operators.dedupe import distinct_arrivals, latest_by
-from freightlake.operators.fold import first_present, ge, ordered_fold, project_to
+from freightlake.operators.dedupe import latest_by
+from freightlake.operators.fold import first_present, ge, join_survivors, ordered_fold, project_to
 
 # Shipment statuses that end a shipment's life cycle.
 SHIPMENT_TERMINAL = ["finished", "delivered", "cancelled", "canceled"]
@@ -222,8 +222,10 @@ def _pickup_finish(s):
 def current_pickups(feed: DataFrame) -> DataFrame:
     """Current pickups; a terminal arrival replaces an open stored row even when older."""
     code = status_code("status")
+    # one shuffle of the full rows by id; copies are dropped and the fold runs in place
     prepared = (
-        distinct_arrivals(feed)
+        feed.repartition("id")
+        .dropDuplicates()
         .withColumn("status_raw", F.col("status"))
         .withColumn("status", code)
         .withColumn("terminal", F.coalesce(code.isin(PICKUP_TERMINAL), F.lit(False)))
@@ -238,7 +240,7 @@ def current_pickups(feed: DataFrame) -> DataFrame:
     compact = prepared.select("id", "arrival_seq", "terminal", fresh.alias("fresh"), ntz_micros("extracted_at").alias("e"))
     survivors = ordered_fold(
         compact, ["id"], ["arrival_seq"], _pickup_step, _pickup_finish, _PICKUP_FOLD_SCHEMA,
-        single=project_to(_PICKUP_FOLD_SCHEMA),
+        single=project_to(_PICKUP_FOLD_SCHEMA), partitioned=True,
     )
     rows = prepared.drop("extracted_at")
     cancelled = F.col("status").isin("cancelled", "canceled")
@@ -250,7 +252,7 @@ def current_pickups(feed: DataFrame) -> DataFrame:
         .otherwise(F.lit("pending"))
     )
     return (
-        rows.join(survivors, ["id", "arrival_seq"], "inner")
+        join_survivors(rows, survivors, ["id"], ["arrival_seq"])
         .withColumn("extracted_at", micros_to_ntz("e"))
         .drop("e")
         .withColumn("action", action)
@@ -361,7 +363,7 @@ def _tracking_finish(s):
 
 def current_tracking(feed: DataFrame) -> DataFrame:
     """Current tracking rows: update only on a newer (or equal) service time with changed content."""
-    prepared = distinct_arrivals(feed)
+    prepared = feed.repartition("sequence_number").dropDuplicates()
     content = sha_fields(*[c for c in prepared.columns if c not in ("arrival_seq", "extracted_at")], empty_token=True)
     compact = prepared.select(
         "sequence_number",
@@ -372,11 +374,10 @@ def current_tracking(feed: DataFrame) -> DataFrame:
     )
     survivors = ordered_fold(
         compact, ["sequence_number"], ["arrival_seq"], _tracking_step, _tracking_finish, _TRACKING_FOLD_SCHEMA,
-        single=project_to(_TRACKING_FOLD_SCHEMA),
+        single=project_to(_TRACKING_FOLD_SCHEMA), partitioned=True,
     )
     return (
-        prepared.drop("extracted_at")
-        .join(survivors, ["sequence_number", "arrival_seq"], "inner")
+        join_survivors(prepared.drop("extracted_at"), survivors, ["sequence_number"], ["arrival_seq"])
         .withColumn("extracted_at", micros_to_ntz("e"))
         .drop("e")
         .withColumn("status_code", tracking_status_code("status"))
@@ -569,8 +570,9 @@ def _scan_finish(s):
 def current_scan_lines(feed: DataFrame) -> DataFrame:
     """Current scan lines; the delivery-proof flag never reverts once set."""
     prepared = (
-        distinct_arrivals(feed)
-        .withColumn("line_id", sha_fields("order_number", "waybill", "invoice_numbers", "started_at_text"))
+        feed.withColumn("line_id", sha_fields("order_number", "waybill", "invoice_numbers", "started_at_text"))
+        .repartition("line_id")
+        .dropDuplicates()
         .withColumn("started_at", scan_started_at("started_at_text"))
         .withColumn("arrival_proof", delivery_proof("last_occurrence"))
     )
@@ -578,9 +580,9 @@ def current_scan_lines(feed: DataFrame) -> DataFrame:
     compact = prepared.select("line_id", "arrival_seq", fresh.alias("fresh"), F.col("arrival_proof").alias("proof"))
     survivors = ordered_fold(
         compact, ["line_id"], ["arrival_seq"], _scan_step, _scan_finish, _SCAN_FOLD_SCHEMA,
-        single=project_to(_SCAN_FOLD_SCHEMA),
+        single=project_to(_SCAN_FOLD_SCHEMA), partitioned=True,
     )
-    return prepared.join(survivors, ["line_id", "arrival_seq"], "inner")
+    return join_survivors(prepared.drop("proof"), survivors, ["line_id"], ["arrival_seq"])
 
 
 def load_scan_orders(feed: DataFrame) -> DataFrame:
