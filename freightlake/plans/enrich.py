@@ -34,16 +34,23 @@ def shipment_eligibility(shipments: DataFrame, own_docs: Sequence[str] = ()) ->
     return shipments.select("id", (~ineligible).alias("eligible"), ((~ineligible) & value_ok).alias("eligible_with_value"))
 
 
-def tax_document(shipments: DataFrame) -> DataFrame:
-    """Freight document when any of its fields is set, else service invoice, else pending."""
+def tax_document_columns() -> tuple[Column, Column]:
+    """(kind, number) of the tax document identifying a shipment row: the freight document
+    when any of its fields is set, else the service invoice, else pending."""
     has_cte = (
         (F.length(F.trim(F.coalesce(F.col("cte_key"), F.lit("")))) > 0)
         | F.col("cte_number").isNotNull()
         | F.col("cte_issued_at").isNotNull()
     )
     kind = F.when(has_cte, F.lit("cte")).when(F.col("nfse_number").isNotNull(), F.lit("nfse")).otherwise(F.lit("pending"))
-    number = F.when(kind == "cte", F.col("cte_number")).when(kind == "nfse", F.col("nfse_number"))
-    return shipments.select("id", kind.alias("kind"), number.cast("bigint").alias("number"))
+    number = F.when(kind == "cte", F.col("cte_number")).when(kind == "nfse", F.col("nfse_number")).cast("bigint")
+    return kind, number
+
+
+def tax_document(shipments: DataFrame) -> DataFrame:
+    """Freight document when any of its fields is set, else service invoice, else pending."""
+    kind, number = tax_document_columns()
+    return shipments.select("id", kind.alias("kind"), number.alias("number"))
 
 
 def delay_band(days: Column) -> Column:
@@ -82,12 +89,20 @@ def attach_completion(shipments: DataFrame) -> DataFrame:
     )
 
 
+def proof_waybills(scan_lines: DataFrame) -> DataFrame:
+    """Distinct waybills with an active scan line carrying delivery proof, flagged."""
+    return (
+        scan_lines.where(F.col("proof") & F.col("waybill").isNotNull())
+        .select("waybill")
+        .distinct()
+        .withColumn("_proof", F.lit(True))
+    )
+
+
 def flag_delivery_proof(shipments: DataFrame, scan_lines: DataFrame) -> DataFrame:
     """``has_proof`` per shipment: any current scan line of its waybill carries proof.
     Scan lines are reduced to one row per waybill first, so shipments never fan out."""
-    proofs = scan_lines.where(F.col("proof") & F.col("waybill").isNotNull()).select("waybill").distinct()
-    proofs = proofs.withColumn("_proof", F.lit(True))
-    return shipments.join(proofs, "waybill", "left").select(
+    return shipments.join(proof_waybills(scan_lines), "waybill", "left").select(
         "id", F.coalesce(F.col("_proof"), F.lit(False)).alias("has_proof")
     )
 
