@@ -1266,3 +1266,11 @@ SELECT source_key, snapshot_id,
 FROM runs
 WHERE (present AND prev_present = false) OR (NOT present AND n <= 2)
 """
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, r.rows, r.rows - filled AS nulls,
+  CASE WHEN r.rows > 0 THEN (r.rows - filled) / r.rows END AS share
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE filled),
+  (SELECT count(*) AS rows FROM {t}) r"""
+    for t in FEED_TABLES
+)

@@ -92,6 +92,7 @@ CASES = {
     "repair_ambiguous_dates": (jobs.repair_ambiguous_dates, quality.REPAIR_AMBIGUOUS_DATES_SQL),
     "load_trips": (jobs.load_trips, loads.CURRENT_TRIPS_SQL),
     "transit_times": (jobs.transit_times, serving.TRANSIT_TIMES_SQL),
+    "profile_nulls": (jobs.profile_nulls, jobs.PROFILE_NULLS_SQL),
 }
 
 
