@@ -658,3 +658,19 @@ SELECT day, branch_key, issued, unloaded, scanned,
 FROM joined
 """
 )
+
+RECONCILE_MANIFEST_MEASURES_SQL = (
+    "WITH RECURSIVE"
+    + MANIFEST_FACT_CTE
+    + """
+SELECT f.sequence_code, f.capacity IS NOT DISTINCT FROM r.capacity AS capacity_match,
+  f.fact_date IS NOT DISTINCT FROM r.fact_date AS date_match
+FROM manifest_fact f
+LEFT JOIN (
+  SELECT sequence_code,
+    CAST(coalesce(max(vehicle_weight_capacity), 0) + coalesce(max(trailer1_weight_capacity), 0)
+         + coalesce(max(trailer2_weight_capacity), 0) AS DECIMAL(18,2)) AS capacity,
+    CAST(timezone('UTC', coalesce(max(departed_at), max(created_at))) - INTERVAL 3 HOUR AS DATE) AS fact_date
+  FROM current_manifest_lines GROUP BY sequence_code) r USING (sequence_code)
+"""
+)

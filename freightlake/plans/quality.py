@@ -750,3 +750,13 @@ FROM (
       try_strptime(regexp_replace(trim(started_at_text), 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') AS iso
     FROM scan_feed))
 """
+
+CHECK_PROMOTED_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT arrival_seq, '{f}' AS field, payload_value FROM (
+  SELECT arrival_seq, {f},
+    CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.{f}') AS DECIMAL(18,2)) END
+      AS payload_value
+  FROM manifest_feed)
+WHERE payload_value <> 0 AND coalesce({f}, 0) = 0"""
+    for f in PROMOTED_FIELDS
+)

@@ -93,6 +93,8 @@ CASES = {
     "load_trips": (jobs.load_trips, loads.CURRENT_TRIPS_SQL),
     "transit_times": (jobs.transit_times, serving.TRANSIT_TIMES_SQL),
     "profile_nulls": (jobs.profile_nulls, jobs.PROFILE_NULLS_SQL),
+    "check_promoted_fields": (jobs.check_promoted_fields, quality.CHECK_PROMOTED_FIELDS_SQL),
+    "reconcile_manifest_measures": (jobs.reconcile_manifest_measures, facts.RECONCILE_MANIFEST_MEASURES_SQL),
 }
 
 
