@@ -68,10 +68,26 @@ def replay_slice(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return feed.where(local_date("service_at").between(F.lit(start), F.lit(end)))
 
 
-def replay_period(state: DataFrame | None, feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Re-merge the shipment arrivals of ``start..end`` into a merged state.  Stored rows
-    start each id's fold, so replaying the same period again changes nothing."""
-    return merge_shipments(prepare_shipments(replay_slice(feed, start, end)), state)
+def replay_into(state: DataFrame, feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Next merged state after replaying ``start..end``.
+
+    Only ids with arrivals in the period are re-folded, each starting from its stored row;
+    every other stored row passes through untouched, so a replay rewrites only the state
+    it affects.  An arrival at or before the stored row's arrival is already reflected in
+    that row and is not applied again, so replaying a period twice changes nothing.
+    """
+    sliced = replay_slice(feed, start, end)
+    stored_seq = state.select("id", F.col("arrival_seq").alias("_stored_seq"))
+    pending = (
+        sliced.join(stored_seq, "id", "left")
+        .where(F.col("_stored_seq").isNull() | (F.col("arrival_seq") > F.col("_stored_seq")))
+        .drop("_stored_seq")
+    )
+    ids = pending.select("id").distinct()
+    touched = state.join(ids, "id", "left_semi")
+    untouched = state.join(ids, "id", "left_anti")
+    merged = merge_shipments(prepare_shipments(pending), touched)
+    return untouched.unionByName(merged.select(*state.columns))
 
 
 def replay_blocks(feed: DataFrame, start: dt.date, end: dt.date, days: int = REPLAY_BLOCK_DAYS) -> DataFrame:

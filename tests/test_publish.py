@@ -63,3 +63,26 @@ def test_revenue_fact_refresh_is_idempotent(spark, tiny, tmp_path):
     assert first["inserted"] == jobs.refresh_revenue_fact(spark, tiny).count() and first["updated"] == 0
     again = jobs.write_revenue_fact(spark, tiny, v2, previous=v1).first()
     assert (again["inserted"], again["updated"], again["deleted"]) == (0, 0, 0)
+
+
+def test_replay_twice_equals_once(spark, small, tmp_path):
+    from freightlake.plans import incremental
+
+    feed = Feeds(spark, small).shipment_feed
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 6, 30)
+    # a state loaded before the period's later arrivals: everything up to the median arrival
+    cut = feed.agg(F.percentile_approx("arrival_seq", 0.5)).first()[0]
+    state0 = loads.merge_shipments(loads.prepare_shipments(feed.where(F.col("arrival_seq") <= cut)))
+    p0, p1, p2 = (str(tmp_path / f"s{i}") for i in range(3))
+    state0.write.parquet(p0)
+    incremental.replay_into(spark.read.parquet(p0), feed, start, end).write.parquet(p1)
+    once = spark.read.parquet(p1)
+    incremental.replay_into(once, feed, start, end).write.parquet(p2)
+    twice = spark.read.parquet(p2)
+    assert once.count() == twice.count() == once.select("id").distinct().count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    # ids without arrivals in the period keep their stored row
+    outside = spark.read.parquet(p0).join(
+        incremental.replay_slice(feed, start, end).select("id").distinct(), "id", "left_anti"
+    )
+    assert outside.exceptAll(once.join(outside.select("id"), "id", "left_semi")).count() == 0
