@@ -1274,3 +1274,33 @@ FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column
   (SELECT count(*) AS rows FROM {t}) r"""
     for t in FEED_TABLES
 )
+
+REPLAY_PERIOD_SQL = f"""
+SELECT CAST(DATE '{REPLAY_WINDOW[0]}' + INTERVAL (b * 30) DAY AS DATE) AS block_start,
+  CAST(least(DATE '{REPLAY_WINDOW[0]}' + INTERVAL (b * 30 + 29) DAY, DATE '{REPLAY_WINDOW[1]}') AS DATE) AS block_end,
+  count(*) AS rows, count(DISTINCT id) AS ids
+FROM (
+  SELECT id, CAST(floor((d - DATE '{REPLAY_WINDOW[0]}') / 30) AS INTEGER) AS b
+  FROM (SELECT id, CAST(timezone('UTC', service_at) - INTERVAL 3 HOUR AS DATE) AS d FROM shipment_feed)
+  WHERE d BETWEEN DATE '{REPLAY_WINDOW[0]}' AND DATE '{REPLAY_WINDOW[1]}')
+GROUP BY b
+"""
+
+QUALITY_SCORECARD_SQL = f"""
+WITH key_checks AS ({CHECK_KEYS_SQL}),
+run_counts AS ({RECONCILE_RUN_COUNTS_SQL}),
+freshness AS ({CHECK_FRESHNESS_SQL}),
+orphans AS ({ORPHAN_MANIFEST_LINES_SQL}),
+checks AS (
+  SELECT table_name AS entity, "check", value = 0 AS passed FROM key_checks
+  UNION ALL
+  SELECT entity, 'completeness',
+    coalesce(verdict = 'equal' OR (verdict = 'short_small' AND logged - stored <= 1), false) FROM run_counts
+  UNION ALL
+  SELECT entity, 'freshness', verdict <> 'fail' FROM freshness
+  UNION ALL
+  SELECT 'manifests', 'references', tolerated FROM orphans)
+SELECT entity, "check", passed FROM checks
+UNION ALL
+SELECT entity, 'overall', bool_and(passed) FROM checks GROUP BY entity
+"""

@@ -95,6 +95,8 @@ CASES = {
     "profile_nulls": (jobs.profile_nulls, jobs.PROFILE_NULLS_SQL),
     "check_promoted_fields": (jobs.check_promoted_fields, quality.CHECK_PROMOTED_FIELDS_SQL),
     "reconcile_manifest_measures": (jobs.reconcile_manifest_measures, facts.RECONCILE_MANIFEST_MEASURES_SQL),
+    "replay_period": (jobs.replay_period, jobs.REPLAY_PERIOD_SQL),
+    "quality_scorecard": (jobs.quality_scorecard, jobs.QUALITY_SCORECARD_SQL),
 }
 
 
