@@ -674,3 +674,21 @@ LEFT JOIN (
   FROM current_manifest_lines GROUP BY sequence_code) r USING (sequence_code)
 """
 )
+
+SERVE_MANIFESTS_SQL = (
+    "WITH RECURSIVE"
+    + MANIFEST_FACT_CTE
+    + """
+SELECT f.sequence_code, f.fact_date, CAST(date_trunc('month', f.fact_date) AS DATE) AS month, f.branch,
+  p.plate,
+  CASE f.status WHEN 'closed' THEN 'Encerrado' WHEN 'in_transit' THEN 'Em trânsito' WHEN 'pending' THEN 'Pendente'
+    ELSE f.status END AS status_label,
+  CASE f.fleet WHEN 'own' THEN 'Frota própria' WHEN 'aggregated' THEN 'Agregado' WHEN 'third_party' THEN 'Terceiro'
+    ELSE f.fleet END AS fleet_label,
+  f.km, f.revenue, f.capacity,
+  CASE WHEN f.km > 0 THEN CAST(f.total_cost / f.km AS DECIMAL(18,4)) END AS cost_per_km,
+  CAST(len(f.pickups) AS INTEGER) AS pickups
+FROM manifest_fact f
+JOIN (SELECT sequence_code, max(vehicle_plate) AS plate FROM manifest_kept GROUP BY sequence_code) p USING (sequence_code)
+"""
+)

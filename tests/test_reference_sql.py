@@ -97,6 +97,7 @@ CASES = {
     "reconcile_manifest_measures": (jobs.reconcile_manifest_measures, facts.RECONCILE_MANIFEST_MEASURES_SQL),
     "replay_period": (jobs.replay_period, jobs.REPLAY_PERIOD_SQL),
     "quality_scorecard": (jobs.quality_scorecard, jobs.QUALITY_SCORECARD_SQL),
+    "serve_manifests": (jobs.serve_manifests, facts.SERVE_MANIFESTS_SQL),
 }
 
 
