@@ -29,11 +29,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only when it is
-    unset (a local test session) is a fresh folder made and registered for the session.
+    On a cluster this setting names storage every executor can reach, and it must be set.
+    Only in a local session with the setting unset is a fresh folder made and registered.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage that every executor can reach")
         path = tempfile.mkdtemp(prefix="freightlake-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
