@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.times import local_date
 from freightlake.operators.dedupe import latest_by
-from freightlake.plans.loads import merge_shipments, prepare_shipments
+from freightlake.plans.loads import merge_into_state, prepare_shipments
 
 LOOKBACK_DAYS = 7
 USERS_DEFAULT_LOOKBACK_DAYS = 90
@@ -83,11 +83,7 @@ def replay_into(state: DataFrame, feed: DataFrame, start: dt.date, end: dt.date)
         .where(F.col("_stored_seq").isNull() | (F.col("arrival_seq") > F.col("_stored_seq")))
         .drop("_stored_seq")
     )
-    ids = pending.select("id").distinct()
-    touched = state.join(ids, "id", "left_semi")
-    untouched = state.join(ids, "id", "left_anti")
-    merged = merge_shipments(prepare_shipments(pending), touched)
-    return untouched.unionByName(merged.select(*state.columns))
+    return merge_into_state(prepare_shipments(pending), state)
 
 
 def replay_blocks(feed: DataFrame, start: dt.date, end: dt.date, days: int = REPLAY_BLOCK_DAYS) -> DataFrame:

@@ -156,6 +156,21 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
     )
 
 
+def merge_into_state(prepared: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Next state after merging a batch of arrivals into a stored state.
+
+    Only ids with arrivals in the batch are re-folded (each from its stored row); every
+    other stored row passes through unchanged, so the fold's work follows the batch, not
+    the whole state.
+    """
+    if state is None:
+        return merge_shipments(prepared)
+    ids = prepared.select("id").distinct()
+    touched = state.join(ids, "id", "left_semi")
+    untouched = state.join(ids, "id", "left_anti")
+    return untouched.unionByName(merge_shipments(prepared, touched).select(*state.columns))
+
+
 def with_shipment_columns(merged: DataFrame) -> DataFrame:
     """Derived columns of current shipments: ``payer_doc_digits`` and ``billing_at``."""
     return merged.withColumn("payer_doc_digits", digits("payer_doc")).withColumn(

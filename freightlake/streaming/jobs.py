@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from freightlake.functions.times import local_date
-from freightlake.plans.loads import merge_shipments, prepare_shipments, with_shipment_columns
+from freightlake.plans.loads import merge_into_state, prepare_shipments, with_shipment_columns
 from freightlake.session import scratch_path, ship_package
 
 
@@ -64,9 +64,10 @@ def stream_shipment_merge(
 ) -> DataFrame:
     """Merge the landed shipment feed, read as a stream, into current shipments.
 
-    Each micro-batch continues every id's fold from the stored state (the previous batch's
-    folder), with the same freshness guard and carry-forward as the batch load, so the
-    final state equals the batch load of the same feed.  Re-running the query with the
+    Each micro-batch continues the fold of every id it touches from the stored state (the
+    previous batch's folder), with the same freshness guard and carry-forward as the batch
+    load, so the final state equals the batch load of the same feed; untouched ids are
+    copied to the batch's folder without being re-folded.  Re-running the query with the
     same ``work_dir`` resumes from its checkpoint.
     """
     state_root = f"{work_dir.rstrip('/')}/state"
@@ -82,7 +83,7 @@ def stream_shipment_merge(
             if path.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
                 prev = spark.read.parquet(f"{state_root}/batch={older}")
                 break
-        merged = merge_shipments(prepare_shipments(batch), prev)
+        merged = merge_into_state(prepare_shipments(batch), prev)
         merged.write.mode("overwrite").parquet(target)
 
     stream = read_landed_stream(spark, feed_path, max_files)
