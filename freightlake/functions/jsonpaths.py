@@ -1,30 +1,69 @@
-"""JSON payload expressions on Spark's VARIANT type (JVM-side, no Python).
+"""JSON payload expressions.
 
-``parse_json`` stores object fields sorted by key, so ``to_json(parse_json(x))`` is a
-canonical text independent of the key order of ``x``.
+Flattening runs on Spark's VARIANT type (JVM-side).  The canonical text used for payload
+fingerprints must keep every number exactly as written (``295.0`` stays ``295.0``), which
+VARIANT does not do (it prints ``295``), so it is a small Arrow-batched pandas UDF: each
+payload is parsed with its number literals kept as text and written back with keys sorted
+at every depth and compact separators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.functions.text import col_
+from freightlake.session import ship_package
 
 MAX_DEPTH = 8
 
 
+class _Number(str):
+    """A JSON number literal kept exactly as written."""
+
+
+def _write(o) -> str:
+    if isinstance(o, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _write(o[k]) for k in sorted(o)) + "}"
+    if isinstance(o, list):
+        return "[" + ",".join(_write(v) for v in o) + "]"
+    if isinstance(o, _Number):
+        return str(o)
+    return json.dumps(o, ensure_ascii=False)
+
+
+def canonical_text(text: str | None, drop_top_level=()) -> str | None:
+    """Keys sorted at every depth, array order kept, numbers and strings as written,
+    compact separators; top-level keys in ``drop_top_level`` removed.  NULL when the text
+    is not JSON."""
+    if text is None:
+        return None
+    try:
+        o = json.loads(text, parse_float=_Number, parse_int=_Number)
+    except ValueError:
+        return None
+    if isinstance(o, dict):
+        for k in drop_top_level:
+            o.pop(k, None)
+    return _write(o)
+
+
 def canonical_json(text, drop_top_level=()) -> Column:
-    """Canonical JSON text (keys sorted at every depth, array order kept), or NULL when the
-    text is not JSON.  Top-level keys in ``drop_top_level`` are removed first."""
-    v = F.try_parse_json(col_(text))
-    if not drop_top_level:
-        return F.to_json(v)
-    as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, _v: ~k.isin(list(drop_top_level)))
-    entries = F.array_sort(F.map_entries(kept), lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
-    sorted_obj = F.to_json(F.map_from_entries(entries))
-    return F.when(as_map.isNotNull(), sorted_obj).otherwise(F.to_json(v))
+    """Canonical JSON text of a text column (see ``canonical_text``), or NULL when the
+    text is not JSON."""
+    drop = tuple(drop_top_level)
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        ship_package(session)
+
+    @F.pandas_udf("string")
+    def canon(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: canonical_text(t, drop))
+
+    return canon(col_(text))
 
 
 def fingerprint(text, drop_top_level=()) -> Column:

@@ -1304,3 +1304,13 @@ SELECT entity, "check", passed FROM checks
 UNION ALL
 SELECT entity, 'overall', bool_and(passed) FROM checks GROUP BY entity
 """
+
+FLATTEN_PAYLOADS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, s.arrival_seq,
+  CASE WHEN j.fullkey = '$' THEN '$' ELSE regexp_replace(j.fullkey, '^\\$\\.?', '') END AS path, j.value AS value
+FROM {t} s, json_tree(s.payload) j
+WHERE json_valid(s.payload) AND (j.type NOT IN ('OBJECT', 'ARRAY') OR CAST(j.value AS VARCHAR) IN ('{{}}', '[]'))
+UNION ALL
+SELECT '{t}', arrival_seq, '$raw', payload FROM {t} WHERE NOT coalesce(json_valid(payload), false)"""
+    for t in ("manifest_feed", "claim_feed")
+)

@@ -98,6 +98,7 @@ CASES = {
     "replay_period": (jobs.replay_period, jobs.REPLAY_PERIOD_SQL),
     "quality_scorecard": (jobs.quality_scorecard, jobs.QUALITY_SCORECARD_SQL),
     "serve_manifests": (jobs.serve_manifests, facts.SERVE_MANIFESTS_SQL),
+    "flatten_payloads": (jobs.flatten_payloads, jobs.FLATTEN_PAYLOADS_SQL),
 }
 
 
