@@ -1,10 +1,10 @@
 """JSON payload expressions.
 
-Flattening runs on Spark's VARIANT type (JVM-side).  The canonical text used for payload
-fingerprints must keep every number exactly as written (``295.0`` stays ``295.0``), which
-VARIANT does not do (it prints ``295``), so it is a small Arrow-batched pandas UDF: each
-payload is parsed with its number literals kept as text and written back with keys sorted
-at every depth and compact separators.
+Fingerprints and flattening must keep every number exactly as written (``295.0`` stays
+``295.0``), which Spark's VARIANT type does not do (it prints ``295``).  So both are small
+Arrow-batched pandas UDFs: each payload is parsed once with its number literals kept as
+text; fingerprints write it back with keys sorted at every depth and compact separators,
+flattening lists its leaves, which Spark then explodes.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from freightlake.functions.text import col_
 from freightlake.session import ship_package
 
-MAX_DEPTH = 8
-
-
 class _Number(str):
     """A JSON number literal kept exactly as written."""
 
@@ -72,50 +69,48 @@ def fingerprint(text, drop_top_level=()) -> Column:
     return F.sha2(F.coalesce(canon, F.trim(col_(text))), 256)
 
 
-def flatten_json(df: DataFrame, text_col: str, keep: list[str], max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per leaf of the JSON in ``text_col``: ``keep`` columns plus ``path`` and ``value``.
+def leaves(text: str | None) -> list[tuple[str, str | None]]:
+    """(path, JSON text) of every leaf: keys joined with '.', array positions as ``[i]``,
+    NULLs and empty arrays or objects kept as leaves, numbers as written.  A root scalar
+    has path ``$``; text that is not JSON gives one leaf ``$raw`` with the text."""
+    if text is None:
+        return [("$raw", None)]
+    try:
+        root = json.loads(text, parse_float=_Number, parse_int=_Number)
+    except ValueError:
+        return [("$raw", text)]
+    out: list[tuple[str, str | None]] = []
+    stack = [("", root)]
+    while stack:
+        path, v = stack.pop()
+        if isinstance(v, dict) and v:
+            prefix = f"{path}." if path else ""
+            stack.extend((prefix + k, v[k]) for k in reversed(list(v)))
+        elif isinstance(v, list) and v:
+            stack.extend((f"{path}[{i}]", v[i]) for i in reversed(range(len(v))))
+        else:
+            out.append((path or "$", _write(v)))
+    return out
+
+
+def flatten_json(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """One row per leaf of the JSON in ``text_col``: ``keep`` columns plus ``path`` and
+    ``value`` (see ``leaves``).
+
+    Each payload is walked once by an Arrow-batched pandas UDF that returns its leaves as
+    an array, exploded on the executors; numbers keep their written form, which Spark's
+    VARIANT type would normalize (``0.0`` to ``0``).
+    """
+    session = df.sparkSession
+    ship_package(session)
 
-    Paths join object keys with '.' and array positions as ``[i]``; values are JSON text.
-    NULL leaves and empty arrays or objects are leaves.  Unparseable text gives one row with
-    path ``$raw`` and the text itself.
+    @F.pandas_udf("array<struct<path:string,value:string>>")
+    def walk(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"path": p, "value": v} for p, v in leaves(t)])
 
-    The walk is one chain of ``max_depth`` explodes over a single scan: each step replaces
-    a non-empty object or array by its children and passes leaves through unchanged, so
-    the whole flattening runs in one stage without re-reading the input per level.
-    Anything deeper than ``max_depth`` is emitted as JSON text.
-    """
-    parsed = F.try_parse_json(text_col)
-    frontier = df.select(
-        *keep,
-        F.lit("").alias("path"),
-        parsed.alias("v"),
-        parsed.isNull().alias("raw"),
-        F.col(text_col).alias("_text"),
+    return df.select(*keep, F.explode(walk(F.col(text_col))).alias("_leaf")).select(
+        *keep, F.col("_leaf.path").alias("path"), F.col("_leaf.value").alias("value")
     )
-    for _ in range(max_depth):
-        obj = F.try_variant_get("v", "$", "map<string,variant>")
-        arr = F.try_variant_get("v", "$", "array<variant>")
-        is_container = ~F.col("raw") & F.coalesce((F.size(obj) > 0) | (F.size(arr) > 0), F.lit(False))
-        prefix = F.when(F.col("path") == "", F.lit("")).otherwise(F.concat(F.col("path"), F.lit(".")))
-        children = F.coalesce(
-            F.transform(
-                F.map_entries(obj),
-                lambda e: F.struct(F.concat(prefix, e["key"]).alias("path"), e["value"].alias("v")),
-            ),
-            F.transform(
-                arr,
-                lambda x, i: F.struct(
-                    F.concat(F.col("path"), F.lit("["), i.cast("string"), F.lit("]")).alias("path"), x.alias("v")
-                ),
-            ),
-        )
-        itself = F.array(F.struct(F.col("path").alias("path"), F.col("v").alias("v")))
-        frontier = frontier.select(
-            *keep, "raw", "_text", F.explode(F.when(is_container, children).otherwise(itself)).alias("_c")
-        ).select(*keep, "_c.path", "_c.v", "raw", "_text")
-    path = F.when(F.col("raw"), F.lit("$raw")).when(F.col("path") == "", F.lit("$")).otherwise(F.col("path"))
-    value = F.when(F.col("raw"), F.col("_text")).otherwise(F.to_json("v"))
-    return frontier.select(*keep, path.alias("path"), value.alias("value"))
 
 
 def generic_path(path) -> Column:
