@@ -1314,3 +1314,26 @@ UNION ALL
 SELECT '{t}', arrival_seq, '$raw', payload FROM {t} WHERE NOT coalesce(json_valid(payload), false)"""
     for t in ("manifest_feed", "claim_feed")
 )
+
+PAYLOAD_SCHEMA_DRIFT_SQL = (
+    "WITH seen AS ("
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{t}' AS table_name,
+  regexp_replace(CASE WHEN j.fullkey = '$' THEN '$' ELSE regexp_replace(j.fullkey, '^\\$\\.?', '') END,
+                 '\\[[0-9]+\\]', '[*]', 'g') AS path,
+  count(DISTINCT s.arrival_seq) AS rows
+FROM {t} s, json_tree(s.payload) j
+WHERE json_valid(s.payload) AND (j.type NOT IN ('OBJECT', 'ARRAY') OR CAST(j.value AS VARCHAR) IN ('{{}}', '[]'))
+GROUP BY 1, 2"""
+        for t in REQUIRED_PAYLOAD_PATHS
+    )
+    + "),\nrequired AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}', '{p}')" for t, paths in REQUIRED_PAYLOAD_PATHS.items() for p in paths)
+    + """) AS x(table_name, path))
+SELECT coalesce(s.table_name, r.table_name) AS table_name, coalesce(s.path, r.path) AS path,
+  CAST(coalesce(s.rows, 0) AS BIGINT) AS rows, r.path IS NOT NULL AS required,
+  CASE WHEN r.path IS NOT NULL AND s.rows IS NULL THEN 'missing' WHEN r.path IS NULL THEN 'unexpected' ELSE 'ok' END
+    AS status
+FROM seen s FULL JOIN required r ON r.table_name = s.table_name AND r.path = s.path
+"""
+)

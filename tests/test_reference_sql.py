@@ -99,6 +99,7 @@ CASES = {
     "quality_scorecard": (jobs.quality_scorecard, jobs.QUALITY_SCORECARD_SQL),
     "serve_manifests": (jobs.serve_manifests, facts.SERVE_MANIFESTS_SQL),
     "flatten_payloads": (jobs.flatten_payloads, jobs.FLATTEN_PAYLOADS_SQL),
+    "payload_schema_drift": (jobs.payload_schema_drift, jobs.PAYLOAD_SCHEMA_DRIFT_SQL),
 }
 
 
