@@ -255,12 +255,19 @@ def revenue_rollup(revenue_fact: DataFrame) -> DataFrame:
     return g.select("origin", "destination", level.alias("level"), "revenue", "shipments")
 
 
-def daily_distinct_payers_approx(shipment_feed: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_distinct_payers_approx(shipment_feed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct payer tax IDs (digits) per local service day.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): partial sketches combine on the map
+    side, so only one small sketch per day and partition is shuffled.  Small counts are
+    kept exactly (the sketch stores coupons until it fills), and with ``lg_config_k`` 14
+    the relative standard error of large counts is under 1%.
+    """
     from freightlake.functions.text import digits
     from freightlake.functions.times import local_date
 
     return shipment_feed.groupBy(local_date("service_at").alias("day")).agg(
-        F.approx_count_distinct(digits("payer_doc"), rsd).alias("payers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(digits("payer_doc"), lg_config_k)).alias("payers")
     )
 
 
