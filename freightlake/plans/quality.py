@@ -760,3 +760,17 @@ CHECK_PROMOTED_FIELDS_SQL = "\nUNION ALL\n".join(
 WHERE payload_value <> 0 AND coalesce({f}, 0) = 0"""
     for f in PROMOTED_FIELDS
 )
+
+# Secrets masked in run errors: bearer tokens, token/password/user parameters, and tax IDs
+# of 14 or 11 digits (punctuated or not) not touching other digits.
+REDACT_RUN_ERRORS_SQL = r"""
+SELECT execution_uuid,
+  regexp_replace(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(error_message, '(?i)(\bBearer\s+)[A-Za-z0-9\-._~+/]+=*', '\1***', 'g'),
+        '(?i)(\b(?:token|password|user)\s*=\s*)[^\s&,;]+', '\1***', 'g'),
+      '(^|[^0-9])[0-9]{2}\.?[0-9]{3}\.?[0-9]{3}/?[0-9]{4}-?[0-9]{2}($|[^0-9])', '\1***\2', 'g'),
+    '(^|[^0-9])[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}($|[^0-9])', '\1***\2', 'g') AS error_message
+FROM run_log
+"""

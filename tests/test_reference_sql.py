@@ -100,6 +100,7 @@ CASES = {
     "serve_manifests": (jobs.serve_manifests, facts.SERVE_MANIFESTS_SQL),
     "flatten_payloads": (jobs.flatten_payloads, jobs.FLATTEN_PAYLOADS_SQL),
     "payload_schema_drift": (jobs.payload_schema_drift, jobs.PAYLOAD_SCHEMA_DRIFT_SQL),
+    "redact_run_errors": (jobs.redact_run_errors, quality.REDACT_RUN_ERRORS_SQL),
 }
 
 
