@@ -1337,3 +1337,25 @@ SELECT coalesce(s.table_name, r.table_name) AS table_name, coalesce(s.path, r.pa
 FROM seen s FULL JOIN required r ON r.table_name = s.table_name AND r.path = s.path
 """
 )
+
+# Tokens of the fingerprinted shipment columns: text, instants as epoch microseconds.
+_FINGERPRINT_TOKENS = ", ".join(
+    "CASE WHEN v IS NULL THEN '<null>' WHEN v = '' THEN '<empty>' ELSE v END".replace("v", expr)
+    for expr in [
+        "CAST(id AS VARCHAR)", "CAST(waybill AS VARCHAR)", "status_n", "CAST(epoch_us(service_at) AS VARCHAR)",
+        "CAST(epoch_us(finished_at) AS VARCHAR)", "CAST(epoch_us(cte_issued_at) AS VARCHAR)",
+        "CAST(promised_date AS VARCHAR)", "payer_doc_digits", "CAST(total_value AS VARCHAR)",
+        "CAST(epoch_us(billing_at) AS VARCHAR)", "CAST(epoch_us(extracted_at) AS VARCHAR)", "CAST(arrival_seq AS VARCHAR)",
+    ]
+)
+
+FINGERPRINT_TABLE_SQL = (
+    "WITH RECURSIVE"
+    + loads.CURRENT_SHIPMENTS_CTE
+    + f"""
+SELECT count(*) AS rows,
+  CAST(coalesce(sum(CAST(('0x' || left(sha256(concat_ws('|', {_FINGERPRINT_TOKENS})), 15)) AS BIGINT)), 0)
+       AS DECIMAL(38,0)) AS digest
+FROM current_shipments
+"""
+)

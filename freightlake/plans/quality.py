@@ -14,7 +14,7 @@ from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import hex_prefix_value, sha_fields
 from freightlake.functions.jsonpaths import flatten_json, generic_path
 from freightlake.functions.text import customer_key, status_code, strip_doc
-from freightlake.functions.times import local_date, local_time_of_day
+from freightlake.functions.times import local_date, local_time_of_day, micros, ntz_micros
 from freightlake.plans.loads import CURRENT_SHIPMENTS_CTE, pickup_status_at, scan_started_at
 
 MIN_DATE = dt.date(2000, 1, 1)
@@ -488,8 +488,20 @@ def reconcile_manifest_measures(fact: DataFrame, lines: DataFrame) -> DataFrame:
 
 def fingerprint_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Row count and an order-independent digest: the exact sum of the first 15 hex digits
-    of each row's SHA-256.  Partial sums combine on the map side; no sort is needed."""
-    h = sha_fields(key, *columns, empty_token=True)
+    of each row's SHA-256.  Partial sums combine on the map side; no sort is needed.
+
+    Instants and zoneless timestamps enter the hash as epoch microseconds, so the digest
+    does not depend on the session time zone."""
+    types = dict(df.dtypes)
+
+    def stable(c: str) -> Column:
+        if types[c] == "timestamp":
+            return micros(c)
+        if types[c] == "timestamp_ntz":
+            return ntz_micros(c)
+        return F.col(c)
+
+    h = sha_fields(*[stable(c) for c in [key, *columns]], empty_token=True)
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(hex_prefix_value(h)), F.lit(0)).cast("decimal(38,0)").alias("digest"),

@@ -101,6 +101,7 @@ CASES = {
     "flatten_payloads": (jobs.flatten_payloads, jobs.FLATTEN_PAYLOADS_SQL),
     "payload_schema_drift": (jobs.payload_schema_drift, jobs.PAYLOAD_SCHEMA_DRIFT_SQL),
     "redact_run_errors": (jobs.redact_run_errors, quality.REDACT_RUN_ERRORS_SQL),
+    "fingerprint_table": (jobs.fingerprint_table, jobs.FINGERPRINT_TABLE_SQL),
 }
 
 
