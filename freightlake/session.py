@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -51,30 +53,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers: zip it once per SparkContext into
-    the shared checkpoint folder and register it with ``addPyFile``."""
+    """Make this package importable by Python workers: zip it once per application on the
+    driver and let Spark send the archive to every executor (``addPyFile``)."""
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import os
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    target = scratch_path(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        # Remote storage: workers are expected to have the package installed.
-        _SHIPPED.add(app)
-        return
-    local_dir = target.replace("file:", "", 1)
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, "freightlake.zip")
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="freightlake-package-")) / "freightlake.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for dirpath, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    z.write(full, os.path.relpath(full, root))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+        for module in sorted(package.rglob("*.py")):
+            z.write(module, module.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
