@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from freightlake.llm.common import fold_of, landed, read_table
+from freightlake.llm.common import fold_of, landed, prepare_workers, read_table
 from freightlake.llm.pieces import MARKER, default_model
-from freightlake.session import ship_package
 
 FREQUENT_WORDS = 50_000
-KNOWN_WORDS = 200_000
-WORDS_AT_ONCE = 200_000
+KNOWN_WORDS = 150_000
+WORDS_AT_ONCE = 150_000
 
 ROW = pa.schema(
     [
@@ -147,7 +146,7 @@ def score_texts(docs: DataFrame, learn: DataFrame, model: str | None = None) ->
     and one end for each text; a NULL or empty text is its end alone. Where nothing was
     learned, all words are equally unknown.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counts = landed(count_words(learn), "word-counts")
     texts = learn.count()
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()

@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from freightlake.llm.common import read_table
-from freightlake.session import ship_package
+from freightlake.llm.common import prepare_workers, read_table
 
-TABLE_CHARACTERS = 4_000_000
+TABLE_CHARACTERS = 1_000_000
 MARKER = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 
@@ -64,45 +63,35 @@ class WordTable:
         return next(ends) + b"".join(map(self.ids.__getitem__, words)) + next(ends)
 
 
-def encode(text: Column | str, model: str | None = None) -> Column:
-    """Token ids of a text, begin and end included, as packed little-endian 32-bit numbers.
+    def decode(self, tokens: bytes) -> str:
+        return self.library.decode(np.frombuffer(tokens, "<u4").tolist())
 
-    A NULL or empty text has the begin and the end id only. The model file is read by the
-    caller and sent along, so executors need no copy of it.
+
+def encode(text: Column, model: str | None = None) -> Column:
+    """struct(tokens, decoded) of a text.
+
+    ``tokens`` are its ids, begin and end included, as packed little-endian 32-bit numbers;
+    ``decoded`` is the text that the library decodes from them. A NULL or empty text has the
+    begin and the end id only. The model file is read by the caller and sent along, so
+    executors need no copy of it.
     """
     content = Path(model or default_model()).read_bytes()
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<tokens: binary, decoded: string>")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = WordTable(content)
         for texts in batches:
-            yield pd.Series([table.encode(text) for text in texts], dtype=object)
-
-    return packed(text)
-
+            tokens = [table.encode(text) for text in texts]
+            yield pd.DataFrame({"tokens": tokens, "decoded": [table.decode(t) for t in tokens]}, dtype=object)
 
-def decode(tokens: Column | str, model: str | None = None) -> Column:
-    """The text that the library decodes from packed ids; NULL for NULL."""
-    content = Path(model or default_model()).read_bytes()
-
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = SentencePieceProcessor(model_proto=content)
-        for packed in batches:
-            yield pd.Series(
-                [None if ids is None else library.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed], dtype=object
-            )
-
-    return texts(tokens)
+    return coded(text)
 
 
 def tokenize(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, tokens, decoded) for every row of ``docs``."""
-    ship_package(docs.sparkSession)
-    encoded = docs.select("doc_id", encode(F.col("text"), model).alias("tokens"))
-    return encoded.select(
-        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", decode(F.col("tokens"), model).alias("decoded")
-    )
+    prepare_workers(docs.sparkSession)
+    coded = docs.select("doc_id", encode(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.tokens") / 4).cast("long").alias("n_tokens"), "coded.tokens", "coded.decoded")
 
 
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:

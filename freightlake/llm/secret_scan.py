@@ -22,8 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm.common import any_order, read_table
-from freightlake.session import ship_package
+from freightlake.llm.common import any_order, prepare_workers, read_table
 
 #: The kinds of fixed patterns, in report order, with the group and length that a match needs.
 PATTERNS = {
@@ -40,7 +39,7 @@ TRIGGER = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|(?-i)AKIA[A-
 #: Training documents with and without a trigger, at most, of either kind.
 TRAINING_DOCUMENTS = 500
 WINDOW = 15
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 QUOTES = "\"'`.,;:()[]{}<>!?"
 
@@ -282,7 +281,7 @@ def secrets(text: Column, tagger: Tagger) -> Column:
 
 def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of secrets by pattern, and all spans, for every document."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, base_dir, "documents")
     found = docs.select("doc_id", secrets(F.col("text"), train(docs)).alias("spans"))
     fixed = F.filter("spans", lambda s: s["kind"] != "tagged")

@@ -25,9 +25,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm.common import landed, read_table
+from freightlake.llm.common import landed, prepare_workers, read_table
 from freightlake.llm.components import connected_components
-from freightlake.session import ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -66,7 +65,7 @@ def text_hash() -> Column:
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, text_hash, fp) for every row of ``docs``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,15 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm.common import any_order, fold_of, read_table
-from freightlake.session import ship_package
+from freightlake.llm.common import any_order, fold_of, prepare_workers, read_table
 
 #: Labelled documents that the classifier is fitted on, at most, of either label.
-TRAINING_DOCUMENTS = 2500
+TRAINING_DOCUMENTS = 1500
 FEATURES = 4096
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n+")
 EDGES = ".,;:!?\"'()[]{}<>*#$%&"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 
 
 def word_features(word: str) -> set[str]:
@@ -155,7 +154,7 @@ def toxicity(text: Column, model: Model) -> Column:
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that a fifth of the documents had no part in."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     held_out = fold_of(F.col("doc_id"), 5) == 0
     model = train(docs, labels.filter(~held_out))
