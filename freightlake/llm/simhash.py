@@ -198,7 +198,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, node_size:
         a, b = spanning_links(node["fp"].to_numpy(np.int64).view(np.uint64), max_bits)
         return pd.DataFrame({"a": a, "b": b})
 
-    nodes = shared_patterns(distinct, max_bits, node_size)
+    # Small rows, but much work: a fixed number of partitions keeps them from being merged.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = shared_patterns(distinct, max_bits, node_size).repartition(parts, "mask", "pattern")
     return nodes.groupBy("mask", "pattern").applyInPandas(links, "a long, b long")
 
 
@@ -228,11 +230,13 @@ def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BI
     NULL ids come last, and equal ids by a hash of the text. All columns are kept. The groups
     are settled on ids and hashes; texts are only joined to the rows that stay.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), "text_hash")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = near_duplicates(docs, words, max_bits).groupBy("group").agg(F.min(place).alias("first")).select("first.*")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_hash().alias("own_hash"))
-    kept = rows.join(first, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
-    return kept.dropDuplicates(["own_id", "own_hash"]).select("row.*")
+    # Rows with the same text are in one group, so a NULL id may pass for an empty one here.
+    # Plain equality lets the join and the last step share one shuffle of the texts.
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("name")
+    rows = docs.select(F.struct("*").alias("row"), name, text_hash().alias("text_hash"))
+    return rows.join(first.select(name, "text_hash"), ["name", "text_hash"]).dropDuplicates(["name", "text_hash"]).select("row.*")
 
 
 def group_documents(spark: SparkSession, base_dir: str) -> DataFrame:
