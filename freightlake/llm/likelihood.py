@@ -3,12 +3,13 @@
 The pieces of an existing vocabulary get probabilities from the corpus. A text's probability
 is the sum over every way to cut it into pieces, computed by a forward recursion in log space.
 Pieces do not cross blanks, so a text's lattice is a chain of its words' lattices, and a word
-is summed once wherever it occurs.
+is summed once for the whole corpus.
 
-Beside it stands a plain word model with add-one smoothing. Its counts grow with the corpus
-and are joined, not broadcast. The most frequent words, which hold most of the text and would
-crowd single tasks of that join, are the exception: a list of bounded length goes to every
-task, and only the other words are shuffled.
+Beside it stands a plain word model with add-one smoothing. The table of words grows with the
+corpus and is joined, not broadcast. Frequent words, which hold most of the text and would
+crowd single tasks of that join, are the exception: those with at least one in
+``FREQUENT_WORDS`` tokens, which can't be more than that many, go to every task, and only the
+other words are shuffled.
 """
 
 from __future__ import annotations
@@ -19,15 +20,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from freightlake.llm.common import fold_of, landed, prepare_workers, read_table
 from freightlake.llm.pieces import MARKER, default_model
 
-FREQUENT_WORDS = 50_000
-KNOWN_WORDS = 150_000
+FREQUENT_WORDS = 200_000
 WORDS_AT_ONCE = 150_000
 
 ROW = pa.schema(
@@ -46,35 +46,38 @@ def text_words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts of ``docs``; each task adds up what it reads before the shuffle."""
+def count_words(docs: DataFrame, learn: Column) -> DataFrame:
+    """(word, n): every word of ``docs``, and how often texts with ``learn`` hold it.
+
+    Each task adds up what it reads before the shuffle.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
 
         def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()).cast(pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            words, numbers = pa.array(list(seen), pa.binary()).cast(pa.string()), pa.array(list(seen.values()), pa.int64())
             seen.clear()
-            return batch
+            return pa.RecordBatch.from_arrays([words, numbers], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                seen.update(text_words(text.as_py()))
+            for text, learned in zip(batch.column("text"), batch.column("learn").to_pylist(), strict=True):
+                words = text_words(text.as_py())
+                seen.update(words if learned else dict.fromkeys(words, 0))
                 if len(seen) > WORDS_AT_ONCE:
                     yield flush()
         yield flush()
 
-    counts = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(counted, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col("text").cast("binary").alias("text"), learn.alias("learn"))
+    return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Lattice:
-    """Log10 probabilities of words under a unigram model of pieces."""
+    """Probabilities of marked words under a unigram model of pieces."""
 
     def __init__(self, pieces: dict[str, float], unseen_byte: float):
         self.pieces, self.unseen_byte = pieces, unseen_byte
         self.longest = max(map(len, pieces), default=1)
-        self.known: dict[bytes, float] = {}
 
     def sum_paths(self, text: str) -> float:
         """Natural log of the summed probability of all segmentations of a marked text.
@@ -98,16 +101,6 @@ class Lattice:
                 forward.append(forward[end - 1] + self.unseen_byte * len(text[end - 1].encode()))
         return forward[-1]
 
-    def word(self, word: bytes) -> float:
-        value = self.known.get(word)
-        if value is None:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            value = self.sum_paths(MARKER + word.decode()) / math.log(10)
-            if len(word) < 100:
-                self.known[word] = value
-        return value
-
 
 def piece_weights(words: DataFrame, texts: int, model: str) -> tuple[dict[str, float], float, float]:
     """Natural-log weights of the vocabulary's pieces, of a byte, and of the end of a text.
@@ -139,33 +132,44 @@ def piece_weights(words: DataFrame, texts: int, model: str) -> tuple[dict[str, f
     )
 
 
-def score_texts(docs: DataFrame, learn: DataFrame, model: str | None = None) -> DataFrame:
+def word_table(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """(word, n) counts with ``log_p``, the log10 probability of the word's pieces."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [lattice.sum_paths(MARKER + word) / math.log(10) for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths, pa.float64())], ["word", "n", "log_p"])
+
+    return words.mapInArrow(summed, "word string, n long, log_p double")
+
+
+def score_texts(docs: DataFrame, learn: Column, model: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
-    Scores are log10 probabilities under models of the texts in ``learn``. Tokens are words
+    Scores are log10 probabilities under models of the rows with ``learn``. Tokens are words
     and one end for each text; a NULL or empty text is its end alone. Where nothing was
     learned, all words are equally unknown.
     """
     prepare_workers(docs.sparkSession)
-    counts = landed(count_words(learn), "word-counts")
-    texts = learn.count()
-    distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = {r["word"].encode(): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
-    pieces, unseen_byte, end = piece_weights(counts, texts, model or default_model())
-    end /= math.log(10)
+    counts = landed(count_words(docs, learn), "word-counts")
+    texts = docs.filter(learn).count()
+    distinct, total = counts.filter("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    pieces, unseen_byte, end = piece_weights(counts.filter("n > 0"), texts, model or default_model())
+    table = landed(word_table(counts, Lattice(pieces, unseen_byte)), "word-table")
+    often = table.filter(F.col("n") * FREQUENT_WORDS >= max(total, 1)).collect()
+    frequent = {r["word"].encode(): (r["n"], math.log10(r["n"] + 1), r["log_p"]) for r in often}
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(pieces, unseen_byte)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 words = Counter(text_words(text.as_py()))
-                known, base, score, rare = 0, 0.0, end, []
+                known, base, score, rare = 0, 0.0, end / math.log(10), []
                 for word, n in words.items():
-                    score += n * lattice.word(word)
-                    if count := frequent.get(word):
+                    if found := frequent.get(word):
                         known += n
-                        base += n * math.log10(count + 1)
+                        base += n * found[1]
+                        score += n * found[2]
                     else:
                         rare.append((word.decode(), n))
                 rows.append({"words": words.total(), "known": known, "base": base, "score": score, "rare": rare})
@@ -179,9 +183,13 @@ def score_texts(docs: DataFrame, learn: DataFrame, model: str | None = None) ->
     rest = (
         first.select("line", F.explode("rare").alias("rare"))
         .select("line", "rare.word", F.col("rare.n").alias("times"))
-        .join(counts, "word")
+        .join(table, "word")
         .groupBy("line")
-        .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"))
+        .agg(
+            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more"),
+            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"),
+            F.sum(F.col("times") * F.col("log_p")).alias("more_score"),
+        )
     )
     tokens = F.col("words") + 1
     spread = math.log10(total + texts + distinct + (texts > 0) + 1)
@@ -191,7 +199,7 @@ def score_texts(docs: DataFrame, learn: DataFrame, model: str | None = None) ->
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(total + texts).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + math.log10(texts + 1) - tokens * spread).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 
@@ -199,5 +207,5 @@ def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probabilities of every document, learned from six sevenths of them."""
     docs = read_table(spark, base_dir, "documents")
     held_out = fold_of(F.col("doc_id"), 7) == 2
-    scores = score_texts(docs, docs.filter(~held_out))
+    scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
