@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.common import any_order, landed, read_table
-from freightlake.llm.vectors import best_of, matrix, search_blocks, top, usable
+from freightlake.llm.vectors import answers, best_of, matrix, search_blocks, top, usable
 from freightlake.session import ship_package
 
 PIVOTS = 48
@@ -67,8 +67,8 @@ def nearest(candidates: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
                 best, scores = np.append(best, ids[new]), np.append(scores, exact_products(rows[new], query))
                 kept = top(scores, best, k)
                 best, scores = best[kept], scores[kept]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": best, "score": scores}))
-    return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
+            found.append((query_id, best, scores))
+    return answers(found, np.int64)
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:

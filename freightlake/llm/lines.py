@@ -60,7 +60,8 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     covered = landed(repeated_lines(docs, size), "line-repeats")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    joined = rows.join(covered, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
+    # Documents and covered lines both grow with the corpus, so neither is broadcast at any size.
+    joined = rows.join(covered.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
     lines = F.split("row.text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered")
     return joined.select(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.common import any_order, landed, read_table
-from freightlake.llm.vectors import BLOCK_ROWS, LEAST_BLOCKS, QUERY_ROWS, best_of, block_of, matrix, top, usable
+from freightlake.llm.vectors import BLOCK_ROWS, LEAST_BLOCKS, QUERY_ROWS, answers, best_of, block_of, matrix, top, usable
 from freightlake.session import ship_package
 
 #: Vectors that the centroids are fitted on, at most.
@@ -30,6 +30,8 @@ MOST_LISTS = 2048
 #: How much farther than the nearest centroid a list may be to hold a vector, and to be searched.
 STORE_RATIO, STORE_LISTS = 1.08, 4
 SEARCH_RATIO = 1.3
+#: Vectors that the lists opened by a query hold together, at least.
+LEAST_SCORED = 4096
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -107,17 +109,26 @@ def score_block(postings: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
     """The best ``k`` of each query among the lists of this block that it opens."""
     found = []
     if len(postings) and len(queries):
-        postings = postings.sort_values(["list", "vec_id"], kind="stable")
         width = max(postings["v"].map(len).max(), queries["v"].map(len).max())
         rows, ids, lists = matrix(postings["v"], width), postings["vec_id"].to_numpy(), postings["list"].to_numpy()
-        for query_id, query, opened in zip(queries["vec_id"], matrix(queries["v"], width), queries["lists"], strict=True):
-            at = np.flatnonzero(np.isin(lists, opened) & (ids != query_id))
-            at = at[np.unique(ids[at], return_index=True)[1]]
-            # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            scores = (rows[at] * query).sum(1)
-            best = top(scores, ids[at], k)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
+        asked, names, opened = matrix(queries["v"], width), queries["vec_id"].to_numpy(), queries["lists"].tolist()
+        enough = min(len(ids), STORE_LISTS * (k + 1))  # a vector may be in several lists, and the query in them too
+        for first in range(0, len(asked), step := max(1, 2_000_000 // len(ids))):
+            part = asked[first : first + step]
+            is_open = np.zeros((len(part), lists.max() + 1), bool)
+            for row, open_lists in zip(is_open, opened[first : first + step], strict=True):
+                row[[i for i in open_lists if i < is_open.shape[1]]] = True
+            rough = np.where(is_open[:, lists], part @ rows.T, -np.inf)
+            least = np.partition(rough, -enough, axis=1)[:, -enough]
+            for query_id, query, scores, bound in zip(names[first : first + step], part, rough, least, strict=True):
+                bound = bound - 1e-9 * (1 + abs(bound)) if np.isfinite(bound) else np.finfo(float).min
+                at = np.flatnonzero((scores >= bound) & (ids != query_id))
+                at = at[np.unique(ids[at], return_index=True)[1]]
+                # Summed row by row, so that equal vectors get equal scores wherever they lie.
+                exact = (rows[at] * query).sum(1)
+                best = top(exact, ids[at], k)
+                found.append((query_id, ids[at][best], exact[best]))
+    return answers(found, np.float64)
 
 
 def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, search_ratio: float = SEARCH_RATIO) -> DataFrame:
@@ -148,7 +159,7 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, search_
         visits = []
         for row in directions(matrix(batch, centroids.points.shape[1])):
             by_block: dict[int, list[int]] = {}
-            for at in centroids.walk(row, search_ratio, held, STORE_LISTS * (k + 1)):
+            for at in centroids.walk(row, search_ratio, held, max(LEAST_SCORED, STORE_LISTS * (k + 1))):
                 for block in {int(first[at] + n) % blocks for n in range(slices[at])}:
                     by_block.setdefault(block, []).append(at)
             visits.append([{"block": b, "lists": x} for b, x in by_block.items()])

@@ -61,6 +61,18 @@ def best_of(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def answers(found: list[tuple[int, np.ndarray, np.ndarray]], kind: type) -> pd.DataFrame:
+    """(query_id, vec_id, score) rows from (query, ids, scores)."""
+    queries, ids, scores = zip(*found, strict=True) if found else ((), (), ())
+    return pd.DataFrame(
+        {
+            "query_id": np.repeat(np.array(queries, np.int64), [len(x) for x in ids]),
+            "vec_id": np.concatenate([np.empty(0, np.int64), *ids]),
+            "score": np.concatenate([np.empty(0, kind), *scores]),
+        }
+    )
+
+
 def top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores, ties to the smaller id."""
     if len(scores) > k:
