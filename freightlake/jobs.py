@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightlake import rules
 from freightlake.functions.times import local_date
-from freightlake.operators.calendar import dim_calendar
+from freightlake.operators.calendar import calendar_covering
 from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, publish, quality, reconcile, serving
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
@@ -221,8 +221,13 @@ def delivery_proof(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.flag_delivery_proof(c.shipments, c.scan_lines)
 
 
+def billing_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar of every date on which a landed shipment can be billed."""
+    return calendar_covering(Feeds(spark, base_dir).shipment_feed, "cte_issued_at", "service_at")
+
+
 def roll_to_business_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.roll_to_business_day(current(spark, base_dir).shipments, dim_calendar(spark))
+    return enrich.roll_to_business_day(current(spark, base_dir).shipments, billing_calendar(spark, base_dir))
 
 
 def sequence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +313,7 @@ def refresh_service_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _revenue_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     c = current(spark, base_dir)
-    return facts.revenue_fact(c.shipments, c.invoices, dim_calendar(spark), rules.payer_branch_rules(spark))
+    return facts.revenue_fact(c.shipments, c.invoices, billing_calendar(spark, base_dir), rules.payer_branch_rules(spark))
 
 
 def refresh_revenue_fact(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from freightlake.functions.times import local_date
+
 # Fixed national holidays as (month, day, first year it applies, name).
 FIXED_HOLIDAYS = [
     (1, 1, None, "Confraternização Universal"),
@@ -62,9 +64,20 @@ CALENDAR_END = dt.date(2032, 12, 31)
 def dim_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per date in ``start..end``: ISO parts, holiday and optional-day flags and
     ``business_day`` (false on weekends, holidays and optional days)."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("date")
-    )
+    return describe_days(spark.range(1).select(F.lit(start).alias("first"), F.lit(end).alias("last")))
+
+
+def calendar_covering(table: DataFrame, *instants: str) -> DataFrame:
+    """The calendar of all local dates that the ``instants`` columns of ``table`` hold, and of
+    the month before them, so that every date has a business day at or before it."""
+    bounds = [b for c in instants for b in (F.min(local_date(c)), F.max(local_date(c)))]
+    span = table.agg(F.array_compact(F.array(*bounds)).alias("dates")).filter(F.size("dates") > 0)
+    return describe_days(span.select(F.date_sub(F.array_min("dates"), 31).alias("first"), F.array_max("dates").alias("last")))
+
+
+def describe_days(span: DataFrame) -> DataFrame:
+    """The calendar rows of one (first, last) range."""
+    days = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("date"))
     year = F.year("date")
     fixed = F.lit(False)
     for month, day, since, _name in FIXED_HOLIDAYS:

@@ -53,14 +53,14 @@ def merge_by_hash(
     src = source.withColumn("row_hash", sha_fields(*value_cols, empty_token=True))
     if target is None:
         return src.withColumn("action", F.lit("insert")).withColumn("deleted", F.lit(False))
-    tgt = target.select(*keys, F.col("row_hash").alias("_old_hash"), F.col("deleted").alias("_old_deleted"), *[F.col(c).alias(f"_old_{c}") for c in value_cols])
+    tgt = target.select(*keys, F.lit(True).alias("_stored"), F.col("row_hash").alias("_old_hash"), F.col("deleted").alias("_old_deleted"), *[F.col(c).alias(f"_old_{c}") for c in value_cols])
     joined = src.join(tgt, list(keys), "full_outer")
     in_src = F.col("row_hash").isNotNull()
     in_window = F.lit(True)
     if window is not None and date_col is not None:
         in_window = F.col(f"_old_{date_col}").between(window[0], window[1])
     action = (
-        F.when(in_src & F.col("_old_hash").isNull(), "insert")
+        F.when(in_src & F.col("_stored").isNull(), "insert")
         .when(in_src & ((F.col("row_hash") != F.col("_old_hash")) | F.coalesce(F.col("_old_deleted"), F.lit(False))), "update")
         .when(in_src, "unchanged")
         .when(F.lit(mark_absent) & in_window & ~F.coalesce(F.col("_old_deleted"), F.lit(False)), "deleted")

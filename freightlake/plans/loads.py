@@ -634,25 +634,32 @@ TRIP_TRUNCATION_LIMIT = 500
 MAX_REPORTED_MINUTES = 43200
 
 
-def _trip_list(body: Column) -> Column:
-    """The trips of an envelope as ``array<variant>``.
+def _field(value: Column, name: str) -> Column:
+    """The field of a JSON object under ``name`` in any casing; NULL for other values."""
+    fields = F.try_variant_get(value, "$", "map<string,variant>")
+    return F.get(F.map_values(F.map_filter(fields, lambda key, _: F.lower(key) == name)), F.lit(0))
 
-    Accepted shapes: ``{"result": {"Viagens": [...]}}``, ``Viagens`` at the top, the key in
-    any of its usual casings, a list or a single object under it, a bare list, a bare trip.
-    """
-    v = F.try_parse_json(body)
-    root = F.coalesce(F.try_variant_get(v, "$.result", "variant"), v)
-    holder = F.coalesce(
-        F.try_variant_get(root, "$.Viagens", "variant"),
-        F.try_variant_get(root, "$.viagens", "variant"),
-        F.try_variant_get(root, "$.VIAGENS", "variant"),
-        root,
-    )
+
+def _as_trips(value: Column) -> Column:
+    """The trips of one object or list: those under ``Viagens``, or else the value itself."""
+    holder = F.coalesce(_field(value, "viagens"), value)
     as_list = F.try_variant_get(holder, "$", "array<variant>")
     is_object = F.try_variant_get(holder, "$", "map<string,variant>").isNotNull()
     return F.when(as_list.isNotNull(), as_list).when(is_object, F.array(holder))
 
 
+def _trip_list(body: Column) -> Column:
+    """The trips of an envelope as ``array<variant>``.
+
+    Accepted shapes: ``{"result": {"Viagens": [...]}}``, ``Viagens`` at the top, ``result`` as
+    a list of trips or of such objects, a single object in place of a list, a bare list, a
+    bare trip. Keys count in any casing.
+    """
+    value = F.try_parse_json(body)
+    found = _as_trips(F.coalesce(_field(value, "result"), value))
+    return F.flatten(F.filter(F.transform(found, _as_trips), lambda trips: trips.isNotNull()))
+
+
 def parse_trip_payloads(payloads: DataFrame) -> DataFrame:
     """One row per trip found in each envelope, with ``arrival_seq``, ``position`` and the trip."""
     with_list = payloads.select("arrival_seq", "fetched_at", _trip_list(F.col("body")).alias("trips"))

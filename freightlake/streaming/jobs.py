@@ -59,8 +59,24 @@ def _latest_batch_dir(spark: SparkSession, root: str) -> str | None:
 # --------------------------------------------------------------------------- shipment merge
 
 
+def merge_batch(batch: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Next state, with ``applied_seq``: the last arrival of each id that it reflects.
+
+    Arrivals up to that one were applied by an earlier batch. When they land again they are
+    skipped, or an old copy could undo a newer row.
+    """
+    applied = batch.select("id", F.col("arrival_seq").alias("applied_seq"))
+    if state is not None:
+        known = state.select("id", "applied_seq")
+        applied = applied.unionByName(known)
+        batch = batch.join(known, "id", "left").where(F.coalesce(F.col("arrival_seq") > F.col("applied_seq"), F.lit(True))).drop("applied_seq")
+        state = state.drop("applied_seq")
+    merged = merge_into_state(prepare_shipments(batch), state)
+    return merged.join(applied.groupBy("id").agg(F.max("applied_seq").alias("applied_seq")), "id")
+
+
 def stream_shipment_merge(
-    spark: SparkSession, feed_path: str, work_dir: str, max_files: int | None = None, timeout_s: int = 600
+    spark: SparkSession, feed_path: str, work_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Merge the landed shipment feed, read as a stream, into current shipments.
 
@@ -83,8 +99,7 @@ def stream_shipment_merge(
             if path.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
                 prev = spark.read.parquet(f"{state_root}/batch={older}")
                 break
-        merged = merge_into_state(prepare_shipments(batch), prev)
-        merged.write.mode("overwrite").parquet(target)
+        merge_batch(batch, prev).write.mode("overwrite").parquet(target)
 
     stream = read_landed_stream(spark, feed_path, max_files)
     q = (
@@ -93,21 +108,19 @@ def stream_shipment_merge(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
+    q.awaitTermination()
     latest = _latest_batch_dir(spark, state_root)
     if latest is None:
         empty = prepare_shipments(spark.read.parquet(feed_path)).limit(0)
         return with_shipment_columns(empty)
-    return with_shipment_columns(spark.read.parquet(latest))
+    return with_shipment_columns(spark.read.parquet(latest).drop("applied_seq"))
 
 
 # --------------------------------------------------------------------------- daily volume
 
 
 def stream_daily_volume(
-    spark: SparkSession, feed_path: str, work_dir: str, max_files: int | None = None, timeout_s: int = 600
+    spark: SparkSession, feed_path: str, work_dir: str, max_files: int | None = None
 ) -> DataFrame:
     """Arrivals and value per local service day from the feed read as a stream.
 
@@ -135,9 +148,7 @@ def stream_daily_volume(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
+    q.awaitTermination()
     emitted = spark.read.parquet(out_root)
     latest = emitted.groupBy("day").agg(F.max_by(F.struct("arrivals", "value"), "batch").alias("_r"))
     return latest.select(
@@ -197,7 +208,7 @@ def absence_observations(snapshots: DataFrame, entity: str = "pickups") -> DataF
 
 
 def stream_absence_state(
-    spark: SparkSession, observations_path: str, work_dir: str, max_files: int | None = 1, timeout_s: int = 600
+    spark: SparkSession, observations_path: str, work_dir: str, max_files: int | None = 1
 ) -> DataFrame:
     """Keyed streaming state over presence observations, emitting candidate, deleted and
     revived events.  State is checkpointed; nothing is inferred from elapsed time."""
@@ -219,9 +230,7 @@ def stream_absence_state(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
+    q.awaitTermination()
     return spark.read.schema(_EVENT_SCHEMA).parquet(out)
 
 

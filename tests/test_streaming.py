@@ -24,14 +24,18 @@ def _land_in_chunks(df, path, chunks):
 
 
 def test_stream_merge_equals_batch_load_with_restart(spark, small):
+    """Copies of early arrivals land again in a later file, after a restart."""
     work = tempfile.mkdtemp(prefix="stream-merge-")
     feed = Feeds(spark, small).shipment_feed
     landing = os.path.join(work, "landing")
-    _land_in_chunks(feed, landing, 4)
     cols = ["id", "status", "service_at", "finished_at", "total_value", "extracted_at", "arrival_seq"]
-    # first run consumes two files, the second run resumes from the checkpoint
-    streaming.stream_shipment_merge(spark, landing, os.path.join(work, "job"), max_files=1, timeout_s=5)
-    out = streaming.stream_shipment_merge(spark, landing, os.path.join(work, "job"), max_files=2).select(*cols)
+    half = feed.agg(F.percentile_approx("arrival_seq", 0.5)).first()[0]
+    _land_in_chunks(feed.where(F.col("arrival_seq") <= half), landing, 2)
+    streaming.stream_shipment_merge(spark, landing, os.path.join(work, "job"), max_files=1)
+    _land_in_chunks(feed.where(F.col("arrival_seq") > half), landing, 2)
+    first = feed.groupBy("id").agg(F.min("arrival_seq").alias("arrival_seq"))
+    feed.join(first, ["id", "arrival_seq"]).select(*feed.columns).coalesce(1).write.mode("append").parquet(landing)
+    out = streaming.stream_shipment_merge(spark, landing, os.path.join(work, "job"), max_files=1).select(*cols)
     batch = loads.load_shipments(feed).select(*cols)
     assert out.count() == batch.count()
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
