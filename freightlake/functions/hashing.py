@@ -24,11 +24,6 @@ def sha_fields(*cols, empty_token: bool = False) -> Column:
     return F.sha2(F.concat_ws("|", *[token(c, empty_token) for c in cols]), 256)
 
 
-def row_hash(df, exclude=()) -> Column:
-    """SHA-256 over every column of ``df`` except ``exclude``; NULL is distinct from empty."""
-    return sha_fields(*[F.col(c) for c in df.columns if c not in set(exclude)], empty_token=True)
-
-
 def hex_prefix_value(hex_col, digits: int = 15) -> Column:
     """Integer value of the first ``digits`` hex digits (fits a long for up to 15 digits)."""
     return F.conv(F.substring(col_(hex_col), 1, digits), 16, 10).cast("decimal(38,0)")

@@ -42,11 +42,6 @@ def strip_doc(c) -> Column:
     return F.regexp_replace(col_(c), "[.\\-/ \\t\u00a0]", "")
 
 
-def is_company_id(c) -> Column:
-    """True when the stripped text is a 14-digit company tax ID."""
-    return strip_doc(c).rlike(r"^[0-9]{14}$")
-
-
 def customer_key(doc, name) -> Column:
     """``cnpj:<14 digits>`` from the tax ID, else ``nome:<lower trimmed name>``, else NULL."""
     stripped = strip_doc(doc)

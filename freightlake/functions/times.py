@@ -7,6 +7,8 @@ and local texts are parsed with an explicit offset appended.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def local_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(secs / DAY_SECONDS).cast("int"))
 
 
+def on_local_dates(ts, start: dt.date, end: dt.date) -> Column:
+    """Whether an instant falls on the local dates ``start..end``.
+
+    Both bounds are constants compared with the instant itself, so Parquet can skip row
+    groups outside them; a comparison of ``local_date`` reads everything.
+    """
+    midnight = dt.datetime.combine(start, dt.time(), dt.timezone(dt.timedelta(seconds=LOCAL_OFFSET_SECONDS)))
+    after = midnight + (end - start) + dt.timedelta(days=1)
+    return (col_(ts) >= F.lit(midnight)) & (col_(ts) < F.lit(after))
+
+
 def local_time_of_day(ts) -> Column:
     """Local HH:mm:ss of an instant."""
     secs = F.pmod(F.unix_seconds(col_(ts)) + F.lit(LOCAL_OFFSET_SECONDS), F.lit(DAY_SECONDS))

@@ -640,14 +640,24 @@ def diff_source_keys(spark: SparkSession, base_dir: str, entity: str = "shipment
     )
 
 
-def soft_delete_missing(spark: SparkSession, base_dir: str, entity: str = "shipments") -> DataFrame:
+def _missing_keys(spark: SparkSession, base_dir: str, entity: str) -> tuple[DataFrame, str]:
     f = _f(spark, base_dir)
     snaps = f.source_snapshots
     keys = reconcile.stored_keys(entity, f.shipment_feed, f.pickup_feed)
-    rows, _verdict = reconcile.soft_delete_missing(
+    return reconcile.soft_delete_missing(
         entity, keys, reconcile.listings(snaps, entity), reconcile.listed_keys(snaps, entity), _latest_listing(snaps, entity)
     )
-    return rows
+
+
+def soft_delete_missing(spark: SparkSession, base_dir: str, entity: str = "shipments") -> DataFrame:
+    return _missing_keys(spark, base_dir, entity)[0]
+
+
+def rekey_invoice_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What becomes of receivables stored under legacy keys: renamed or soft-deleted."""
+    f = _f(spark, base_dir)
+    lines = loads.invoice_identity(f.invoice_feed).select("unique_id", loads.invoice_aliases().alias("aliases"))
+    return reconcile.rekey_aliases(f.stored_receivables, lines)
 
 
 def confirm_pickup_absences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -688,7 +698,7 @@ def quarantine_shipment_absences(spark: SparkSession, base_dir: str) -> DataFram
 
 def incremental_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     f = _f(spark, base_dir)
-    return incremental.incremental_slice(quality.entity_business_dates(_entity_feeds(f)), f.source_snapshots, AS_OF)
+    return incremental.incremental_slice(_entity_feeds(f), f.source_snapshots, AS_OF)
 
 
 def advance_watermarks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -729,18 +739,78 @@ def stream_absence_state(spark: SparkSession, base_dir: str) -> DataFrame:
 # cluster, shared storage); the query functions above only return DataFrames.
 
 
+def _write_load(feed: DataFrame, table: DataFrame, feed_name: str, root: str, run_id: str) -> DataFrame:
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return publish.write_current_table(feed, table, quality.reject_rows(feed_name, feed), root, run_id, started)
+
+
 def write_shipment_load(spark: SparkSession, base_dir: str, out_root: str, run_id: str) -> DataFrame:
     """Write current shipments, their rejects and one run-audit row; returns the audit row."""
-    f = _f(spark, base_dir)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return publish.write_current_table(
-        f.shipment_feed,
-        current(spark, base_dir).shipments,
-        quality.reject_rows("shipment_feed", f.shipment_feed),
-        f"{out_root.rstrip('/')}/shipments",
-        run_id,
-        started,
-    )
+    feed = _f(spark, base_dir).shipment_feed
+    return _write_load(feed, loads.current_shipments(feed), "shipment_feed", f"{out_root.rstrip('/')}/shipments", run_id)
+
+
+def write_pickup_load(spark: SparkSession, base_dir: str, out_root: str, run_id: str) -> DataFrame:
+    """Write current pickups, their rejects and one run-audit row; returns the audit row."""
+    feed = _f(spark, base_dir).pickup_feed
+    return _write_load(feed, loads.current_pickups(feed), "pickup_feed", f"{out_root.rstrip('/')}/pickups", run_id)
+
+
+def write_manifest_load(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
+    """Write current manifest lines and, for later repair, the pickup references among them
+    that no pickup has yet; returns these references."""
+    root = f"{out_root.rstrip('/')}/manifests"
+    current(spark, base_dir).manifest_lines.write.mode("overwrite").parquet(f"{root}/current")
+    orphans = spark.read.parquet(f"{root}/current").where(~F.col("pickup_known"))
+    orphans.select("sequence_code", "line_pickup", "line_mdfe", "orphan_pick_sequence_code").write.mode("overwrite").parquet(f"{root}/orphans")
+    return spark.read.parquet(f"{root}/orphans")
+
+
+def write_trip_load(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
+    """Write current trips and their stops; returns how many landed bodies there were, could
+    not be parsed or were truncated."""
+    root, payloads = f"{out_root.rstrip('/')}/trips", _f(spark, base_dir).trip_payloads
+    loads.current_trips(payloads).write.mode("overwrite").parquet(f"{root}/current")
+    loads.current_stops(spark.read.parquet(f"{root}/current")).write.mode("overwrite").parquet(f"{root}/stops")
+    return loads.payload_health(payloads)
+
+
+def write_user_load(spark: SparkSession, base_dir: str, out_root: str, after: int | None = None) -> DataFrame:
+    """Write current users and append the changes of listings later than ``after``, the last
+    one in the stored history; without it the history is written anew. Returns the users."""
+    root, history = f"{out_root.rstrip('/')}/users", _user_history(spark, base_dir)
+    new = history if after is None else history.where(F.col("snapshot_id") > after)
+    new.write.mode("overwrite" if after is None else "append").parquet(f"{root}/history")
+    users = reconcile.dim_users(spark.read.parquet(f"{root}/history"), _f(spark, base_dir).source_snapshots)
+    users.write.mode("overwrite").parquet(f"{root}/current")
+    return spark.read.parquet(f"{root}/current")
+
+
+def write_replay(spark: SparkSession, base_dir: str, stored: str, target: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Merge the arrivals of ``start..end`` again into the shipments stored at ``stored`` and
+    write the next version to ``target``; returns rows and ids per block."""
+    feed = _f(spark, base_dir).shipment_feed
+    state = spark.read.parquet(stored).drop("payer_doc_digits", "billing_at")
+    loads.with_shipment_columns(incremental.replay_into(state, feed, start, end)).write.parquet(target)
+    return incremental.replay_blocks(feed, start, end)
+
+
+def write_rekeyed_receivables(spark: SparkSession, base_dir: str, target: str, at: dt.datetime) -> DataFrame:
+    """Write the next version of stored receivables, keyed by present identities; returns it."""
+    actions = rekey_invoice_aliases(spark, base_dir)
+    reconcile.apply_rekey(_f(spark, base_dir).stored_receivables, actions, at).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_soft_deletes(
+    spark: SparkSession, base_dir: str, stored: str, target: str, entity: str = "shipments", dry_run: bool = False
+) -> DataFrame:
+    """Mark the rows at ``stored`` that the latest safe listing no longer has, as the next
+    version at ``target``, unless ``dry_run``; returns (entity, verdict, missing)."""
+    missing, verdict = _missing_keys(spark, base_dir, entity)
+    if not dry_run:
+        reconcile.apply_tombstones(spark.read.parquet(stored), "id", missing).write.parquet(target)
+    return missing.agg(F.count("*").alias("missing")).select(F.lit(entity).alias("entity"), F.lit(verdict).alias("verdict"), "missing")
 
 
 def write_revenue_fact(spark: SparkSession, base_dir: str, target: str, previous: str | None = None) -> DataFrame:
@@ -764,13 +834,6 @@ def write_service_fact(
     )
 
 
-def write_soft_deletes(
-    spark: SparkSession, base_dir: str, tombstones: str, entity: str = "shipments", dry_run: bool = False
-) -> DataFrame:
-    """Append tombstones for stored keys the latest safe listing no longer has."""
-    return publish.write_tombstones(soft_delete_missing(spark, base_dir, entity), tombstones, dry_run)
-
-
 # --------------------------------------------------------------------------- reference SQL
 # Reference SQL of the jobs whose defaults are bound here (the as-of day).
 

@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_low(c: Column) -> list[Column]:
-    """Ordering parts that rank NULL below every value."""
-    return [c.isNotNull(), c]
-
-
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The row with the greatest ``order`` (compared as a struct, left to right) per key.
 

@@ -125,10 +125,6 @@ def project_to(schema: StructType) -> Callable[[DataFrame], DataFrame]:
     return lambda d: d.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def as_int(v) -> int | None:
-    return None if v is None else int(v)
-
-
 def ge(a, b) -> bool:
     """``a >= b`` where NULL compares false."""
     return a is not None and b is not None and a >= b

@@ -191,12 +191,6 @@ def pickup_region(pickups: DataFrame, rules: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- branches
 
 
-def canonical_branch(raw: Column, aliases: DataFrame) -> tuple[DataFrame, Column]:
-    """Alias table keyed by folded spelling (one branch per folded alias)."""
-    keyed = first_by(aliases.select(fold("alias").alias("falias"), "branch"), ["falias"], [F.col("branch")])
-    return keyed, raw
-
-
 def canonical_branches(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every raw branch spelling (NULL included) with its canonical name and row count.
 

@@ -18,6 +18,7 @@ from freightlake.functions.text import blank_to_null, customer_key, fold, split_
 from freightlake.functions.times import local_date, micros
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import latest_by
+from freightlake.operators.joins import left_join_keyed
 from freightlake.plans.enrich import documented, pickup_revenue
 from freightlake.plans.loads import (
     CURRENT_INVOICES_CTE,
@@ -209,10 +210,13 @@ def revenue_fact(
     with a document), courtesy and blocked shipments; the original value is kept.
     """
     best = best_invoice_per_document(invoices)
-    s = shipments.join(best, "cte_key", "left")
+    s = left_join_keyed(shipments, best, "cte_key", ["id"])
     if payer_rules is not None:
-        rules = payer_rules.where(F.coalesce(F.col("active"), F.lit(True))).select(
-            F.col("payer_doc_digits").alias("_rule_doc"), F.col("branch").alias("_rule_branch")
+        # of several active rules for one payer, the first branch by name counts
+        rules = (
+            payer_rules.where(F.coalesce(F.col("active"), F.lit(True)))
+            .groupBy(F.col("payer_doc_digits").alias("_rule_doc"))
+            .agg(F.min("branch").alias("_rule_branch"))
         )
         s = s.join(F.broadcast(rules), s["payer_doc_digits"] == rules["_rule_doc"], "left")
         branch = F.coalesce(F.col("_rule_branch"), F.col("branch_name"))
@@ -293,7 +297,7 @@ def manifest_fact(lines: DataFrame, pickups: DataFrame, shipments: DataFrame) ->
     prev = pickup_revenue(pickups, shipments).join(
         pickups.select(F.col("id").alias("pickup_id"), F.col("sequence_code").alias("pick_sequence_code")), "pickup_id"
     ).select("pick_sequence_code", F.col("revenue").alias("pickup_revenue"))
-    with_rev = kept.join(prev, "pick_sequence_code", "left")
+    with_rev = left_join_keyed(kept, prev, "pick_sequence_code", ["sequence_code", "line_pickup", "line_mdfe"])
     agg = with_rev.groupBy("sequence_code").agg(
         F.max("departed_at").alias("departed_at"),
         F.max("created_at").alias("created_at"),

@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.functions.times import local_date
+from freightlake.functions.times import local_date, on_local_dates
 from freightlake.operators.dedupe import latest_by
 from freightlake.plans.loads import merge_into_state, prepare_shipments
+from freightlake.plans.quality import in_business_window
 
 LOOKBACK_DAYS = 7
 USERS_DEFAULT_LOOKBACK_DAYS = 90
@@ -21,7 +22,7 @@ REPLAY_BLOCK_DAYS = 30
 
 
 def incremental_slice(
-    dates: Mapping[str, DataFrame],
+    feeds: Mapping[str, DataFrame],
     users: DataFrame,
     as_of: dt.date,
     user_watermark: dt.datetime | None = None,
@@ -30,8 +31,8 @@ def incremental_slice(
     D-7..D whatever the watermark; users from their watermark, else D-90."""
     start = as_of - dt.timedelta(days=LOOKBACK_DAYS)
     out = None
-    for entity, df in dates.items():
-        row = df.where(F.col("d").between(F.lit(start), F.lit(as_of))).agg(F.count(F.lit(1)).alias("rows")).select(
+    for entity, df in feeds.items():
+        row = df.where(in_business_window(entity, start, as_of)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(entity).alias("entity"), F.lit(start).alias("window_start"), F.lit(as_of).alias("window_end"), "rows"
         )
         out = row if out is None else out.unionByName(row)
@@ -65,7 +66,7 @@ def advance_watermarks(run_log: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def replay_slice(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return feed.where(local_date("service_at").between(F.lit(start), F.lit(end)))
+    return feed.where(on_local_dates("service_at", start, end))
 
 
 def replay_into(state: DataFrame, feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -87,15 +88,15 @@ def replay_into(state: DataFrame, feed: DataFrame, start: dt.date, end: dt.date)
 
 
 def replay_blocks(feed: DataFrame, start: dt.date, end: dt.date, days: int = REPLAY_BLOCK_DAYS) -> DataFrame:
-    """Rows read and distinct ids per block of ``days`` counted from ``start``."""
-    d = local_date("service_at")
-    block = F.floor(F.datediff(d, F.lit(start)) / days).cast("int")
-    sliced = feed.where(d.between(F.lit(start), F.lit(end))).withColumn("_b", block)
-    g = sliced.groupBy("_b").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids"))
-    bstart = F.date_add(F.lit(start), F.col("_b") * days)
-    return g.select(
-        bstart.alias("block_start"),
-        F.least(F.date_add(bstart, days - 1), F.lit(end)).alias("block_end"),
-        "rows",
-        "ids",
+    """Rows read and distinct ids per block of ``days`` counted from ``start``; blocks
+    without rows count zero."""
+    block = F.floor(F.datediff(local_date("service_at"), F.lit(start)) / days)
+    found = replay_slice(feed, start, end).groupBy(block.alias("id")).agg(F.count("*").alias("rows"), F.countDistinct("id").alias("ids"))
+    blocks = feed.sparkSession.range((end - start).days // days + 1).join(found, "id", "left")
+    first = F.date_add(F.lit(start), (F.col("id") * days).cast("int"))
+    return blocks.select(
+        first.alias("block_start"),
+        F.least(F.date_add(first, days - 1), F.lit(end)).alias("block_end"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("ids", F.lit(0)).cast("long").alias("ids"),
     )

@@ -31,6 +31,7 @@ from freightlake.functions.times import (
 )
 from freightlake.operators.dedupe import latest_by
 from freightlake.operators.fold import first_present, ge, join_survivors, ordered_fold, project_to
+from freightlake.operators.joins import left_join_keyed
 
 # Shipment statuses that end a shipment's life cycle.
 SHIPMENT_TERMINAL = ["finished", "delivered", "cancelled", "canceled"]
@@ -316,8 +317,10 @@ def current_manifest_lines(feed: DataFrame, pickup_feed: DataFrame) -> DataFrame
     out = merged.select("_r.*", *[f"_fill_{m}" for m in MANIFEST_METRICS])
     for m in MANIFEST_METRICS:
         out = out.withColumn(m, F.coalesce(F.col(f"_fill_{m}"), F.col(m))).drop(f"_fill_{m}")
-    known_codes = pickup_feed.select(F.col("sequence_code").alias("_known")).distinct()
-    out = out.join(known_codes, out["pick_sequence_code"] == known_codes["_known"], "left")
+    known_codes = pickup_feed.select(F.col("sequence_code").alias("pick_sequence_code")).distinct()
+    out = left_join_keyed(
+        out, known_codes.withColumn("_known", F.lit(True)), "pick_sequence_code", ["sequence_code", "line_pickup", "line_mdfe"]
+    )
     pickup_known = F.col("pick_sequence_code").isNull() | F.col("_known").isNotNull()
     return (
         out.withColumn("status", F.lower(F.trim("status")))
@@ -514,6 +517,18 @@ def load_invoices(feed: DataFrame) -> DataFrame:
     )
 
 
+def invoice_aliases() -> Column:
+    """Keys under which earlier releases stored an invoice line, in order of preference."""
+
+    def named(prefix: str, column: str) -> Column:
+        value = F.trim(F.col(column).cast("string"))
+        return F.when(value != "", F.concat(F.lit(prefix), value))
+
+    return F.array_compact(
+        F.array(named("NFSE-", "nfse_number"), named("", "cte_key"), named("FATURA-", "invoice_number"), named("BILLING-", "billing_id"))
+    )
+
+
 # --------------------------------------------------------------------------- payables
 
 
@@ -726,25 +741,6 @@ def current_stops(trips: DataFrame) -> DataFrame:
     )
 
 
-def invoice_aliases(unique_id: Column) -> Column:
-    """Up to four legacy identities of an invoice line, in order of preference, as written
-    by earlier identity rules: without the payer, with the raw payer text, without the
-    NULL/empty distinction, and without the identity kind.  The canonical id is excluded."""
-    kind = F.col("identity_kind")
-    value = F.when(kind == "nfse", F.col("nfse_number").cast("string")).when(kind == "cte", F.col("cte_key")).when(
-        kind == "invoice", F.col("invoice_number")
-    ).when(kind == "billing", F.col("billing_id").cast("string"))
-    payer = digits("payer_doc")
-    legacy = [
-        sha_fields(kind, value),
-        sha_fields(kind, value, F.col("payer_doc")),
-        F.sha2(F.concat_ws("|", kind, F.coalesce(value, F.lit("")), F.coalesce(payer, F.lit(""))), 256),
-        sha_fields(value, payer, empty_token=True),
-    ]
-    aliases = F.array_distinct(F.array_compact(F.array(*[F.when(value.isNotNull(), a) for a in legacy])))
-    return F.filter(aliases, lambda a: a != unique_id)
-
-
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB dialect) over the landed tables stating what some loads return; the
 # tests compare the jobs with it.  Instants are compared in UTC; the business zone is UTC-3.

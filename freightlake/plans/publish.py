@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.plans.facts import action_counts, merge_by_hash, write_partitioned
-from freightlake.plans.quality import summarize_load
+from freightlake.plans.quality import invalid_tolerated, summarize_load
+
+
+class TooManyInvalidRows(RuntimeError):
+    """A load was refused; its current table is as it was before."""
 
 
 def write_current_table(
@@ -26,17 +30,27 @@ def write_current_table(
     run_id: str,
     started_at: dt.datetime,
 ) -> DataFrame:
-    """Write a load's current table, its rejects (reason, key, payload) and append one
-    run-audit row with raw, unique, written, no-op and invalid counts.  Returns the audit
-    row as written."""
-    base = root.rstrip("/")
-    current.write.mode("overwrite").parquet(f"{base}/current")
+    """Write a load's rejects (reason, key, payload), its current table without the rejected
+    ids, and one run-audit row that counts what was written.  Returns the audit row.
+
+    A load with too many invalid ids leaves the current table alone, is audited as
+    ``bad_data`` and raises ``TooManyInvalidRows``.
+    """
+    spark, base = feed.sparkSession, root.rstrip("/")
     rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-    audit = summarize_load(feed, current, rejects).select(
-        F.lit(run_id).alias("run_id"), F.lit(started_at).alias("started_at"), "*"
-    )
-    audit.write.mode("append").parquet(f"{base}/run_audit")
-    return audit
+    rejects = spark.read.parquet(f"{base}/rejects")
+    bad = rejects.select("key").distinct()
+    invalid, ids = bad.count(), feed.agg(F.countDistinct("id")).first()[0]
+    accepted = invalid_tolerated(invalid, ids)
+    if accepted:
+        valid = current.where(F.col("id").isNotNull()).join(bad, current["id"].cast("string") == bad["key"], "left_anti")
+        valid.write.mode("overwrite").parquet(f"{base}/current")
+    written = spark.read.parquet(f"{base}/current") if accepted else current.limit(0)
+    audit = summarize_load(feed, written, rejects)
+    audit.select(F.lit(run_id).alias("run_id"), F.lit(started_at).alias("started_at"), "*").write.mode("append").parquet(f"{base}/run_audit")
+    if not accepted:
+        raise TooManyInvalidRows(f"{invalid} of {ids} ids are invalid")
+    return spark.read.parquet(f"{base}/run_audit").where(F.col("run_id") == run_id)
 
 
 def refresh_fact_table(

@@ -14,7 +14,7 @@ from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import hex_prefix_value, sha_fields
 from freightlake.functions.jsonpaths import flatten_json, generic_path
 from freightlake.functions.text import customer_key, status_code, strip_doc
-from freightlake.functions.times import local_date, local_time_of_day, micros, ntz_micros
+from freightlake.functions.times import local_date, local_time_of_day, micros, ntz_micros, on_local_dates
 from freightlake.plans.loads import CURRENT_SHIPMENTS_CTE, pickup_status_at, scan_started_at
 
 MIN_DATE = dt.date(2000, 1, 1)
@@ -73,6 +73,9 @@ def reject_rows(table_name: str, df: DataFrame) -> DataFrame:
             ("tax_id", _tax_id_rule(F.col("payer_doc"))),
         ]
         key_text = F.coalesce(*[i.cast("string") for i in ids])
+    elif table_name == "pickup_feed":
+        rules = [("required_key", F.coalesce(F.trim("id"), F.lit("")) == "")]
+        key_text = F.col("id")
     elif table_name == "payable_feed":
         key = F.col("sequence_code")
         rules = [
@@ -138,10 +141,20 @@ def customer_keys(invoice_feed: DataFrame) -> DataFrame:
     return invoice_feed.select("arrival_seq", customer_key("payer_doc", "payer_name").alias("customer_key"))
 
 
+# Fields whose values are secret. Longer names that end in one, such as access_token, count too.
+SECRET_FIELD = r"(?:token|password|passwd|senha|secret|api[_-]?key)"
+USER_FIELD = r"\b(?:user(?:_?name|_?id)?|login)"
 # Patterns that reveal secrets in run messages, applied in order; each keeps its prefix.
+# An unquoted value ends at white space or '&'. It may hold commas and semicolons, so text that
+# follows one without a blank is masked with it.
 SECRET_PATTERNS = [
+    (rf'(?i)((?:{SECRET_FIELD}|{USER_FIELD}|authorization)["\']?\s*[:=]\s*")(?:[^"\\]|\\.)*+', "$1***"),
+    (rf"(?i)((?:{SECRET_FIELD}|{USER_FIELD}|authorization)[\"']?\s*[:=]\s*')(?:[^'\\]|\\.)*+", "$1***"),
     (r"(?i)(\bBearer\s+)[A-Za-z0-9\-._~+/]+=*", "$1***"),
-    (r"(?i)(\b(?:token|password|user)\s*=\s*)[^\s&,;]+", "$1***"),
+    (r"(?i)(\bauthorization\s*[:=]\s*(?:(?:bearer|basic|digest|token|apikey)\s+)?+)(?![\"'*])[^\s&]+", "$1***"),
+    (r"(\b[Bb]asic\s+)(?=[A-Za-z+/]*[0-9A-Z=])[A-Za-z0-9+/]{8,}=*", "$1***"),
+    (rf"(?i)({SECRET_FIELD}\s*[:=]\s*)(?![\"'*])[^\s&]*[^\s&,;.)\]}}]", "$1***"),
+    (rf"(?i)({USER_FIELD}\s*=\s*)(?![\"'*])[^\s&]*[^\s&,;.)\]}}]", "$1***"),
     (r"(?<![0-9])[0-9]{2}\.?[0-9]{3}\.?[0-9]{3}/?[0-9]{4}-?[0-9]{2}(?![0-9])", "***"),
     (r"(?<![0-9])[0-9]{3}\.?[0-9]{3}\.?[0-9]{3}-?[0-9]{2}(?![0-9])", "***"),
 ]
@@ -218,20 +231,34 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Columns that hold each entity's business date, as an instant or as a date.
+BUSINESS_INSTANTS = {
+    "shipments": "service_at",
+    "manifests": "created_at",
+    "tracking": "service_at",
+    "quotes": "requested_at",
+    "invoices": "cte_issued_at",
+}
+BUSINESS_DATES = {"pickups": "request_date", "payables": "issue_date", "claims": "opening_date"}
+
+
 def entity_business_dates(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Per entity, a one-column frame ``d`` with each arrival's business (filter) date."""
-    rules = {
-        "shipments": lambda df: local_date("service_at"),
-        "pickups": lambda df: F.col("request_date"),
-        "manifests": lambda df: local_date("created_at"),
-        "tracking": lambda df: local_date("service_at"),
-        "quotes": lambda df: local_date("requested_at"),
-        "invoices": lambda df: local_date("cte_issued_at"),
-        "payables": lambda df: F.col("issue_date"),
-        "scan_orders": lambda df: local_date(scan_started_at("started_at_text")),
-        "claims": lambda df: F.col("opening_date"),
-    }
-    return {e: feeds[e].select(rules[e](feeds[e]).alias("d")) for e in rules if e in feeds}
+    rules = {e: local_date(c) for e, c in BUSINESS_INSTANTS.items()} | {e: F.col(c) for e, c in BUSINESS_DATES.items()}
+    rules["scan_orders"] = local_date(scan_started_at("started_at_text"))
+    return {e: feeds[e].select(rules[e].alias("d")) for e in rules if e in feeds}
+
+
+def in_business_window(entity: str, start: dt.date, end: dt.date) -> Column:
+    """Whether a feed row's business date is in ``start..end``, as bounds on the stored column.
+
+    Scan orders keep their start as text, which has to be parsed first.
+    """
+    if entity in BUSINESS_DATES:
+        return F.col(BUSINESS_DATES[entity]).between(F.lit(start), F.lit(end))
+    if entity in BUSINESS_INSTANTS:
+        return on_local_dates(BUSINESS_INSTANTS[entity], start, end)
+    return on_local_dates(scan_started_at("started_at_text"), start, end)
 
 
 def date_coverage(dates: Mapping[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:

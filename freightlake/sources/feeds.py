@@ -17,21 +17,9 @@ FEED_TABLES = (
     "trip_payloads",
     "source_snapshots",
     "run_log",
+    "stored_receivables",
 )
 
-# Feed of each business entity, as the run log and key listings name them.
-ENTITY_FEEDS = {
-    "shipments": "shipment_feed",
-    "pickups": "pickup_feed",
-    "manifests": "manifest_feed",
-    "tracking": "tracking_feed",
-    "quotes": "quote_feed",
-    "invoices": "invoice_feed",
-    "payables": "payable_feed",
-    "scan_orders": "scan_feed",
-    "claims": "claim_feed",
-}
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and projections push into the scan."""

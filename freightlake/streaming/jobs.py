@@ -255,7 +255,3 @@ def land_observations(observations: DataFrame, path: str, per_listing: bool = Fa
         # partition pruning: each append reads only its listing's folder
         staged.where(F.col("snapshot_id") == sid).select(*observations.columns).write.mode("append").parquet(path)
         time.sleep(0.02)
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)

@@ -3,20 +3,25 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from freightlake.plans import loads, publish, quality
+from freightlake import jobs
+from freightlake.plans import loads, publish, quality, reconcile
 from freightlake.sources.feeds import Feeds
 
 
 def test_write_current_table_with_rejects_and_audit(spark, tiny, tmp_path):
     feed = Feeds(spark, tiny).shipment_feed
+    rejected = [r["key"] for r in quality.reject_rows("shipment_feed", feed).select("key").distinct().limit(2).collect()]
+    feed = feed.where(F.col("id").isNotNull())
     current = loads.current_shipments(feed)
-    rejects = quality.reject_rows("shipment_feed", feed)
+    rejects = quality.reject_rows("shipment_feed", feed).where(F.col("key").isin(rejected))
     root = str(tmp_path / "shipments")
     audit = publish.write_current_table(feed, current, rejects, root, "run-1", dt.datetime(2026, 7, 1, 3))
     row = audit.first()
-    assert spark.read.parquet(os.path.join(root, "current")).count() == current.count()
+    stored_ids = {str(r["id"]) for r in spark.read.parquet(os.path.join(root, "current")).select("id").collect()}
+    assert len(stored_ids) == row["written"] == current.count() - row["invalid"] and not stored_ids & set(rejected)
     assert spark.read.parquet(os.path.join(root, "rejects")).columns[:3] == ["table_name", "arrival_seq", "rule"]
     stored = spark.read.parquet(os.path.join(root, "run_audit")).first()
     assert stored["raw"] == feed.count() and stored["run_id"] == "run-1"
@@ -56,8 +61,6 @@ def test_tombstones_honor_dry_run(spark, tmp_path):
 
 
 def test_revenue_fact_refresh_is_idempotent(spark, tiny, tmp_path):
-    from freightlake import jobs
-
     v1, v2 = str(tmp_path / "v1"), str(tmp_path / "v2")
     first = jobs.write_revenue_fact(spark, tiny, v1).first()
     assert first["inserted"] == jobs.refresh_revenue_fact(spark, tiny).count() and first["updated"] == 0
@@ -86,3 +89,91 @@ def test_replay_twice_equals_once(spark, small, tmp_path):
         incremental.replay_slice(feed, start, end).select("id").distinct(), "id", "left_anti"
     )
     assert outside.exceptAll(once.join(outside.select("id"), "id", "left_semi")).count() == 0
+
+
+def test_bad_load_fails_and_keeps_the_table(spark, tiny, tmp_path):
+    feed = Feeds(spark, tiny).shipment_feed.where(F.col("id").isNotNull())
+    current = loads.current_shipments(feed)
+    none, root = quality.reject_rows("shipment_feed", feed).limit(0), str(tmp_path / "shipments")
+    publish.write_current_table(feed, current, none, root, "good", dt.datetime(2026, 7, 1))
+    broken = feed.withColumn("total_value", F.lit(-1).cast("decimal(18,2)"))
+    with pytest.raises(publish.TooManyInvalidRows):
+        publish.write_current_table(broken, current, quality.reject_rows("shipment_feed", broken), root, "bad", dt.datetime(2026, 7, 2))
+    assert spark.read.parquet(f"{root}/current").count() == current.count()
+    audit = {r["run_id"]: r for r in spark.read.parquet(f"{root}/run_audit").collect()}
+    assert audit["bad"]["status"] == "bad_data" and audit["bad"]["written"] == 0 and audit["good"]["status"] == "complete"
+
+
+def test_loads_write_what_they_return(spark, tiny, tmp_path):
+    out = str(tmp_path)
+    assert jobs.write_pickup_load(spark, tiny, out, "run").first()["written"] == spark.read.parquet(f"{out}/pickups/current").count()
+    orphans = jobs.write_manifest_load(spark, tiny, out)
+    assert orphans.count() == jobs.load_manifests(spark, tiny).where("not pickup_known").count()
+    assert orphans.where("orphan_pick_sequence_code is null").count() == 0
+    assert jobs.write_trip_load(spark, tiny, out).first()["bodies"] == Feeds(spark, tiny).trip_payloads.count()
+    stops = spark.read.parquet(f"{out}/trips/current").agg(F.sum("stops")).first()[0]
+    assert spark.read.parquet(f"{out}/trips/stops").count() == stops
+    history = jobs.apply_user_snapshots(spark, tiny)
+    assert jobs.write_user_load(spark, tiny, out).count() == history.select("user_id").distinct().count()
+    last = history.agg(F.max("snapshot_id")).first()[0]
+    jobs.write_user_load(spark, tiny, out, after=last)
+    assert spark.read.parquet(f"{out}/users/history").count() == history.count()
+
+
+def test_replay_job_writes_a_stable_state(spark, tiny, tmp_path):
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 6, 30)
+    first, second, third = (str(tmp_path / n) for n in ("first", "second", "third"))
+    loads.current_shipments(Feeds(spark, tiny).shipment_feed).write.parquet(first)
+    jobs.write_replay(spark, tiny, first, second, start, end)
+    blocks = jobs.write_replay(spark, tiny, second, third, start, end)
+    twice = spark.read.parquet(third)
+    assert spark.read.parquet(second).exceptAll(twice).count() == 0 and twice.count() == spark.read.parquet(first).count()
+    assert [r["block_start"] for r in blocks.orderBy("block_start").collect()] == [start + dt.timedelta(days=30 * i) for i in range(4)]
+
+
+def test_legacy_keys_are_renamed_or_deleted(spark):
+    # made-up keys: "new1" isn't stored, "new2" is, and both share one billing id
+    columns = "unique_id string, is_deleted boolean, deleted_at timestamp_ntz"
+    before = dt.datetime(2025, 1, 1)
+    stored = spark.createDataFrame(
+        [("NFSE-1", True, before), ("FATURA-1", None, None), ("BILLING-9", False, None), ("new2", None, None),
+         ("NFSE-2", None, None), ("FATURA-2", True, before), ("NFSE-77", None, None)], columns,
+    )
+    lines = spark.createDataFrame(
+        [("new1", ["NFSE-1", "FATURA-1", "BILLING-9"]), ("new2", ["NFSE-2", "FATURA-2", "BILLING-9"]), ("new3", [])],
+        "unique_id string, aliases array<string>",
+    )
+    actions = reconcile.rekey_aliases(stored, lines)
+    assert {tuple(r) for r in actions.collect()} == {
+        ("NFSE-1", "new1", "rename"), ("FATURA-1", "new1", "soft_delete"), ("BILLING-9", "new1", "soft_delete"), ("NFSE-2", "new2", "soft_delete"),
+    }
+    at = dt.datetime(2026, 1, 1)
+    assert {tuple(r) for r in reconcile.apply_rekey(stored, actions, at).collect()} == {
+        ("new1", False, None), ("FATURA-1", True, at), ("BILLING-9", True, at), ("new2", None, None),
+        ("NFSE-2", True, at), ("FATURA-2", True, before), ("NFSE-77", None, None),
+    }
+
+
+def test_rekeyed_receivables_have_unique_keys(spark, tiny, tmp_path):
+    after = jobs.write_rekeyed_receivables(spark, tiny, str(tmp_path / "next"), dt.datetime(2026, 7, 1))
+    assert after.count() == after.select("unique_id").distinct().count() == Feeds(spark, tiny).stored_receivables.count()
+    assert jobs.rekey_invoice_aliases(spark, tiny).where("action = 'rename'").count() > 0
+
+
+def test_soft_deletes_mark_the_stored_table(spark, tiny, tmp_path):
+    stored, target = str(tmp_path / "stored"), str(tmp_path / "next")
+    loads.current_pickups(Feeds(spark, tiny).pickup_feed).write.parquet(stored)
+    dry = jobs.write_soft_deletes(spark, tiny, stored, target, "pickups", dry_run=True).first()
+    assert not os.path.exists(target)
+    done = jobs.write_soft_deletes(spark, tiny, stored, target, "pickups").first()
+    assert done == dry and spark.read.parquet(target).where("is_deleted").count() == done["missing"]
+
+
+def test_date_windows_reach_the_scan(spark, tiny, capsys):
+    from freightlake.plans import incremental
+
+    feed = Feeds(spark, tiny).shipment_feed
+    start, end = dt.date(2026, 4, 1), dt.date(2026, 4, 30)
+    incremental.replay_slice(feed, start, end).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(service_at" in plan and "LessThan(service_at" in plan
