@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import hex_prefix_value, sha_fields
 from freightlake.functions.jsonpaths import flatten_json, generic_path
-from freightlake.functions.text import customer_key, status_code, strip_doc
+from freightlake.functions.text import customer_key, status_code
 from freightlake.functions.times import local_date, local_time_of_day, micros, ntz_micros, on_local_dates
 from freightlake.plans.loads import CURRENT_SHIPMENTS_CTE, pickup_status_at, scan_started_at
 
