@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlake import rules
 from freightlake.functions.times import local_date
 from freightlake.operators.calendar import calendar_covering
-from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, publish, quality, reconcile, serving
+from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, serving
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
@@ -28,6 +28,8 @@ AS_OF = dt.date(2026, 6, 30)
 AS_OF_END = dt.datetime(2026, 7, 1, 3, 0, tzinfo=dt.timezone.utc)
 COVERAGE_WINDOW = (dt.date(2026, 1, 1), dt.date(2026, 3, 31))
 REPLAY_WINDOW = (dt.date(2026, 4, 1), dt.date(2026, 6, 30))
+# Rows extracted from this time on are merged into the stored tables.
+NEW_SINCE = dt.datetime(2026, 6, 1)
 TOP_K = 10
 AGING_EDGES = (30, 60, 90)
 EXPECTED_ENTITIES = (
@@ -140,6 +142,11 @@ def load_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.load_trips(_f(spark, base_dir).trip_payloads)
 
 
+def load_trip_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned stops of all current trips; ``write_trip_load`` stores them."""
+    return loads.current_stops(loads.current_trips(_f(spark, base_dir).trip_payloads))
+
+
 # --------------------------------------------------------------------------- cleaning
 
 
@@ -322,6 +329,22 @@ def refresh_revenue_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def order_to_cash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shipment from pickup request to payment."""
+    c = current(spark, base_dir)
+    return facts.order_to_cash(c.shipments, c.pickups, c.invoices)
+
+
+def _revenue_after_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    grid, blocked = _shipment_listings(spark, base_dir)
+    return facts.revenue_after_deletions(_revenue_fact(spark, base_dir), reconcile.deletion_times(grid, blocked))
+
+
+def revenue_after_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The revenue fact in step with shipments deleted at the source."""
+    return _revenue_after_deletions(spark, base_dir).drop("business_date")
+
+
 def _receivables(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.receivables_fact(current(spark, base_dir).invoices, AS_OF)
 
@@ -480,8 +503,7 @@ def fleet_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = current(spark, base_dir)
-    return kpis.revenue_kpis(_revenue_fact(spark, base_dir), enrich.tax_document(c.shipments))
+    return kpis.revenue_kpis(_revenue_fact(spark, base_dir))
 
 
 def receivables_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -678,7 +700,8 @@ def volume_guardrail(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.volume_guardrail(f.run_log, req).select("entity", "current", "baseline", "ratio", "verdict")
 
 
-def quarantine_shipment_absences(spark: SparkSession, base_dir: str) -> DataFrame:
+def _shipment_listings(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored shipments against the listings of their dates, and which listings don't count."""
     f = _f(spark, base_dir)
     snaps = f.source_snapshots
     lists = reconcile.listings(snaps, "shipments")
@@ -689,8 +712,11 @@ def quarantine_shipment_absences(spark: SparkSession, base_dir: str) -> DataFram
         .select("snapshot_id", (~F.col("complete") | (F.col("verdict") == "block")).alias("blocked"))
     )
     keys = reconcile.stored_keys("shipments", shipments_feed=f.shipment_feed)
-    grid = reconcile.key_listing_grid(keys, lists, reconcile.listed_keys(snaps, "shipments"))
-    return reconcile.quarantine_absences(grid, blocked)
+    return reconcile.key_listing_grid(keys, lists, reconcile.listed_keys(snaps, "shipments")), blocked
+
+
+def quarantine_shipment_absences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reconcile.quarantine_absences(*_shipment_listings(spark, base_dir))
 
 
 # --------------------------------------------------------------------------- incremental
@@ -795,6 +821,47 @@ def write_replay(spark: SparkSession, base_dir: str, stored: str, target: str, s
     return incremental.replay_blocks(feed, start, end)
 
 
+def write_new_arrivals(
+    spark: SparkSession, base_dir: str, target: str, stored: str | None = None, since: dt.datetime = NEW_SINCE
+) -> DataFrame:
+    """Merge the rows extracted from ``since`` on into the stored table of every feed.
+
+    Tables are read from ``stored``, the ``target`` of an earlier merge, or else built from the
+    rows before ``since``. The next tables go to ``target``, with one audit row per entity that
+    says what its merge changed; returns these rows. Arrivals that earlier merges have applied
+    are skipped, so merging a batch again changes nothing.
+    """
+    f, root = _f(spark, base_dir), target.rstrip("/")
+    applied = {r["entity"]: r["last_arrival"] for r in spark.read.parquet(f"{stored}/merge_audit").collect()} if stored else {}
+    for entity, table in merges.stored_tables(f.pickup_feed).items():
+        feed = getattr(f, table.feed)
+        is_new = F.coalesce(F.col("extracted_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
+        if stored:
+            before = spark.read.parquet(f"{stored}/{entity}")
+        else:
+            table.current(feed.where(~is_new)).write.parquet(f"{root}/before/{entity}")
+            before = spark.read.parquet(f"{root}/before/{entity}")
+        last = applied.get(entity)
+        batch = feed.where(is_new if last is None else is_new & (F.col("arrival_seq") > last))
+        merges.merge_arrivals(table, before, batch).write.parquet(f"{root}/{entity}")
+        counts = merges.merge_counts(table, before, batch, spark.read.parquet(f"{root}/{entity}"))
+        audit = counts.withColumn("last_arrival", F.coalesce("last_arrival", F.lit(last).cast("long")))
+        audit.select(F.lit(entity).alias("entity"), "*").write.mode("append").parquet(f"{root}/merge_audit")
+    return spark.read.parquet(f"{root}/merge_audit")
+
+
+def merge_new_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What merging the latest rows into the stored table of every feed changed."""
+    return write_new_arrivals(spark, base_dir, scratch_path(spark, "new-arrivals")).drop("last_arrival")
+
+
+def write_revenue_after_deletions(spark: SparkSession, base_dir: str, target: str, previous: str | None = None) -> DataFrame:
+    """Refresh the revenue fact with its deleted rows into ``target`` from the version stored at
+    ``previous``; returns inserted, updated and deleted counts."""
+    prev = spark.read.parquet(previous).drop("month", "action") if previous else None
+    return publish.refresh_fact_table(_revenue_after_deletions(spark, base_dir), prev, target, ["id"], "business_date")
+
+
 def write_rekeyed_receivables(spark: SparkSession, base_dir: str, target: str, at: dt.datetime) -> DataFrame:
     """Write the next version of stored receivables, keyed by present identities; returns it."""
     actions = rekey_invoice_aliases(spark, base_dir)
@@ -1184,7 +1251,7 @@ guard_verdicts AS (
   SELECT r.entity, r.current, r.window_days, b.baseline,
     CAST(CASE WHEN b.baseline > 0 THEN r.current / b.baseline END AS DECIMAL(19,4)) AS ratio,
     CASE WHEN coalesce(b.baseline >= 100 AND (r.current = 0
-                       OR CAST(CASE WHEN b.baseline > 0 THEN r.current / b.baseline END AS DECIMAL(19,4)) < 0.30),
+                       OR r.current < b.baseline * 0.30),
                        false)
          THEN 'block' ELSE 'allow' END AS verdict
   FROM (SELECT DISTINCT entity, CAST(keys AS BIGINT) AS current, window_days FROM guard_listings) r
@@ -1195,9 +1262,8 @@ VOLUME_GUARDRAIL_SQL = (
     "WITH" + _GUARDRAIL_CTE + "\nSELECT entity, current, baseline, ratio, verdict FROM guard_verdicts\n"
 )
 
-QUARANTINE_SHIPMENT_ABSENCES_SQL = (
-    "WITH"
-    + _GUARDRAIL_CTE
+_SHIPMENT_GRID_CTE = (
+    _GUARDRAIL_CTE
     + """,
 ship_listings AS (
   SELECT DISTINCT snapshot_id, window_start, window_end FROM source_snapshots WHERE entity = 'shipments'),
@@ -1213,7 +1279,14 @@ ship_listed AS (SELECT DISTINCT snapshot_id, source_key FROM source_snapshots WH
 ship_grid AS (
   SELECT k.source_key, l.snapshot_id, x.source_key IS NOT NULL AS present
   FROM ship_keys k JOIN ship_listings l ON k.d BETWEEN l.window_start AND l.window_end
-  LEFT JOIN ship_listed x ON x.snapshot_id = l.snapshot_id AND x.source_key = k.source_key),
+  LEFT JOIN ship_listed x ON x.snapshot_id = l.snapshot_id AND x.source_key = k.source_key)
+"""
+)
+
+QUARANTINE_SHIPMENT_ABSENCES_SQL = (
+    "WITH"
+    + _SHIPMENT_GRID_CTE
+    + """,
 per_key AS (
   SELECT source_key, max(snapshot_id) FILTER (WHERE present) AS lp, max(snapshot_id) AS last_sid,
     count(*) FILTER (WHERE NOT present) AS missing
@@ -1232,6 +1305,33 @@ WHERE p.missing > 0
 """
 )
 
+# Deletions replayed listing by listing: (hits since the last presence, deletion time, deleted before).
+REVENUE_AFTER_DELETIONS_SQL = (
+    "WITH RECURSIVE"
+    + _SHIPMENT_GRID_CTE
+    + ","
+    + facts.REVENUE_FACT_CTE
+    + """,
+ship_steps AS (
+  SELECT g.source_key, g.present, NOT coalesce(b.blocked, false) AS counts, t.taken_at,
+    row_number() OVER (PARTITION BY g.source_key ORDER BY g.snapshot_id) AS n
+  FROM (SELECT DISTINCT * FROM ship_grid) g LEFT JOIN ship_blocked b USING (snapshot_id)
+  JOIN (SELECT DISTINCT snapshot_id, taken_at FROM source_snapshots) t USING (snapshot_id)),
+replayed AS (
+  SELECT source_key, 0 AS n, 0 AS hits, CAST(NULL AS TIMESTAMP) AS deleted_at, false AS once
+  FROM (SELECT DISTINCT source_key FROM ship_steps)
+  UNION ALL
+  SELECT r.source_key, s.n, CASE WHEN s.present THEN 0 WHEN s.counts THEN r.hits + 1 ELSE r.hits END,
+    CASE WHEN s.present THEN NULL WHEN s.counts AND r.hits = 1 THEN s.taken_at ELSE r.deleted_at END,
+    r.once OR (NOT s.present AND s.counts AND r.hits = 1)
+  FROM replayed r JOIN ship_steps s ON s.source_key = r.source_key AND s.n = r.n + 1),
+last_state AS (SELECT * FROM replayed QUALIFY row_number() OVER (PARTITION BY source_key ORDER BY n DESC) = 1)
+SELECT f.id, d.deleted_at IS NOT NULL AS is_deleted, d.deleted_at, coalesce(d.once AND d.deleted_at IS NULL, false) AS returned,
+  f.total_value, CASE WHEN d.deleted_at IS NULL THEN f.revenue ELSE 0 END AS revenue
+FROM revenue_fact f LEFT JOIN last_state d ON d.source_key = CAST(f.id AS VARCHAR)
+"""
+)
+
 # User listings replayed in order: events per user from window functions over the user's
 # listings from its first appearance on.
 _USER_EVENTS_CTE = """

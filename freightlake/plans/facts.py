@@ -19,7 +19,7 @@ from freightlake.functions.times import local_date
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import latest_by
 from freightlake.operators.joins import left_join_keyed
-from freightlake.plans.enrich import documented, pickup_revenue
+from freightlake.plans.enrich import documented, pickup_revenue, tax_document_columns
 from freightlake.plans.loads import (
     CURRENT_INVOICES_CTE,
     CURRENT_MANIFEST_LINES_CTE,
@@ -48,7 +48,9 @@ def merge_by_hash(
     """Next state of a fact with an ``action`` column: insert, update, unchanged, deleted.
 
     Rows are compared by a SHA-256 over their non-key columns.  With ``mark_absent``, stored
-    rows inside ``window`` (on ``date_col``) missing from the source are tombstoned.
+    rows inside ``window`` (on ``date_col``) missing from the source are tombstoned. A source
+    that marks deleted rows itself, as ``is_deleted``, has them counted as deleted when they
+    become so, and as updated when they return.
     """
     value_cols = [c for c in source.columns if c not in keys]
     src = source.withColumn("row_hash", sha_fields(*value_cols, empty_token=True))
@@ -60,8 +62,12 @@ def merge_by_hash(
     in_window = F.lit(True)
     if window is not None and date_col is not None:
         in_window = F.col(f"_old_{date_col}").between(window[0], window[1])
+    marked = F.lit(False)
+    if "is_deleted" in value_cols:
+        marked = F.col("is_deleted") & ~F.col("_old_is_deleted")
     action = (
         F.when(in_src & F.col("_stored").isNull(), "insert")
+        .when(in_src & marked, "deleted")
         .when(in_src & ((F.col("row_hash") != F.col("_old_hash")) | F.coalesce(F.col("_old_deleted"), F.lit(False))), "update")
         .when(in_src, "unchanged")
         .when(F.lit(mark_absent) & in_window & ~F.coalesce(F.col("_old_deleted"), F.lit(False)), "deleted")
@@ -119,11 +125,12 @@ def service_fact(
     """Two rows per waybill: PE (dated by promise) and CB (dated by local service date).
 
     One shipment represents each waybill: the most informative (finished, promise known,
-    branch known, extracted), then the latest extracted, then the highest id.
+    branch known, extracted), then the latest extracted, then the highest id. Complementary
+    shipments and those without a freight type are no deliveries of their own and stay out,
+    and so do rows without a date.
     """
-    base = shipments.where(
-        (F.coalesce(F.upper(F.trim("freight_type")), F.lit("")) != "COMPLEMENTAR") & F.col("waybill").isNotNull()
-    )
+    freight_type = F.upper(blank_to_null("freight_type"))
+    base = shipments.where((freight_type != "COMPLEMENTAR") & F.col("waybill").isNotNull())
     trk = tracking.select(
         F.col("sequence_number").alias("waybill"),
         F.col("predicted_delivery_at").alias("trk_predicted_at"),
@@ -132,22 +139,23 @@ def service_fact(
     j = base.join(trk, "waybill", "left")
     promise = F.coalesce(F.col("promised_date"), local_date("trk_predicted_at"))
     branch = F.coalesce(blank_to_null("trk_branch"), blank_to_null("branch_name"))
-    j = j.withColumn("promise_date", promise).withColumn("branch", branch)
+    finish = local_date(F.coalesce("performance_finished_at", "finished_at"))
+    j = j.withColumn("promise_date", promise).withColumn("branch", branch).withColumn("finish_date", finish)
     score = (
-        F.when(F.col("finished_at").isNotNull(), 4).otherwise(0)
+        F.when(F.col("finish_date").isNotNull(), 4).otherwise(0)
         + F.when(F.col("promise_date").isNotNull(), 3).otherwise(0)
         + F.when(F.col("branch").isNotNull(), 2).otherwise(0)
         + F.when(F.col("extracted_at").isNotNull(), 1).otherwise(0)
     )
     best = latest_by(
         j.select(
-            "waybill", "id", "extracted_at", "finished_at", "promise_date", "branch", "service_at",
+            "waybill", "id", "extracted_at", "finish_date", "promise_date", "branch", "service_at",
             "courtesy", "cte_key", "nfse_number", "total_value", "status",
         ),
         ["waybill"],
         [score, F.col("extracted_at").isNotNull(), F.col("extracted_at"), F.col("id")],
     )
-    delay = F.datediff(local_date("finished_at"), F.col("promise_date"))
+    delay = F.datediff("finish_date", "promise_date")
     courtesy = F.coalesce(F.col("courtesy"), F.lit(False))
     value_ok = F.coalesce(F.col("total_value") > F.lit(0.01), F.lit(False))
     eligible = ~courtesy & (documented() | value_ok)
@@ -175,7 +183,7 @@ def service_fact(
         "valid",
         "branch",
         "total_value",
-    )
+    ).where(F.col("indicator_date").isNotNull())
     if window is not None:
         out = out.where(F.col("indicator_date").between(F.lit(window[0]), F.lit(window[1])))
     return out
@@ -219,9 +227,9 @@ def revenue_fact(
             .agg(F.min("branch").alias("_rule_branch"))
         )
         s = s.join(F.broadcast(rules), s["payer_doc_digits"] == rules["_rule_doc"], "left")
-        branch = F.coalesce(F.col("_rule_branch"), F.col("branch_name"))
+        branch = F.coalesce(F.col("_rule_branch"), blank_to_null("branch_name"))
     else:
-        branch = F.col("branch_name")
+        branch = blank_to_null("branch_name")
     by_status = F.coalesce(fold("inv_status").contains("cancel"), F.lit(False))
     by_result = F.coalesce(fold("inv_result").contains("cancel"), F.lit(False))
     has_doc = F.length(F.trim(F.coalesce(F.col("cte_key"), F.lit("")))) > 0
@@ -247,6 +255,60 @@ def revenue_fact(
         "payer_doc_digits",
         "origin_state",
         "destination_state",
+        tax_document_columns()[0].alias("document_kind"),
+    )
+
+
+def revenue_after_deletions(revenue: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The revenue fact with rows deleted at the source kept, but without revenue.
+
+    ``deletions`` has (source_key, deleted_at, returned); see ``reconcile.deletion_times``.
+    """
+    marked = revenue.join(deletions, revenue["id"].cast("string") == deletions["source_key"], "left")
+    is_deleted = F.col("deleted_at").isNotNull()
+    return marked.select(
+        "id",
+        "business_date",
+        is_deleted.alias("is_deleted"),
+        "deleted_at",
+        F.coalesce("returned", F.lit(False)).alias("returned"),
+        "total_value",
+        F.when(is_deleted, F.lit(0)).otherwise(F.col("revenue")).cast("decimal(18,2)").alias("revenue"),
+    )
+
+
+def order_to_cash(shipments: DataFrame, pickups: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Dates of each shipment's pickup request, delivery, invoice and payment, and the days between.
+
+    The pickup is the earliest requested one that holds the shipment's item, the invoice line the
+    earliest issued one with its freight document, or with its service invoice if it has no
+    freight document. Stages without a match are NULL.
+    """
+    requests = pickups.select(F.explode("items").alias("pick_item_id"), "request_date")
+    requests = requests.groupBy("pick_item_id").agg(F.min("request_date").alias("requested_on"))
+    document = F.coalesce(
+        F.concat(F.lit("cte "), F.col("cte_number").cast("string")), F.concat(F.lit("nfse "), F.col("nfse_number").cast("string"))
+    )
+    first_issued = F.struct(F.col("invoice_issue_date").isNull().alias("undated"), "invoice_issue_date", "unique_id")
+    bills = (
+        invoices.withColumn("document", document)
+        .where(F.col("document").isNotNull())
+        .groupBy("document")
+        .agg(F.min_by(F.struct("invoice_issue_date", "settled_date"), first_issued).alias("bill"))
+    )
+    stages = left_join_keyed(shipments.withColumn("document", document), bills, "document", ["id"])
+    stages = left_join_keyed(stages, requests, "pick_item_id", ["id"]).select(
+        "id",
+        "requested_on",
+        local_date(F.coalesce("performance_finished_at", "finished_at")).alias("delivered_on"),
+        F.col("bill.invoice_issue_date").alias("invoiced_on"),
+        F.col("bill.settled_date").alias("paid_on"),
+    )
+    return stages.select(
+        "*",
+        F.datediff("delivered_on", "requested_on").alias("days_to_deliver"),
+        F.datediff("invoiced_on", "delivered_on").alias("days_to_invoice"),
+        F.datediff("paid_on", "invoiced_on").alias("days_to_pay"),
     )
 
 
@@ -446,12 +508,13 @@ SERVICE_FACT_CTE = (
     + CURRENT_TRACKING_CTE
     + """,
 service_base AS (
-  SELECT s.waybill, s.id, s.extracted_at, s.finished_at, s.service_at, s.courtesy, s.cte_key, s.nfse_number,
+  SELECT s.waybill, s.id, s.extracted_at, s.service_at,
+    CAST(timezone('UTC', coalesce(s.performance_finished_at, s.finished_at)) - INTERVAL 3 HOUR AS DATE) AS finish_date, s.courtesy, s.cte_key, s.nfse_number,
     s.total_value, s.status_n AS status,
     coalesce(s.promised_date, CAST(timezone('UTC', t.predicted_delivery_at) - INTERVAL 3 HOUR AS DATE)) AS promise_date,
     coalesce(nullif(trim(t.destination_branch), ''), nullif(trim(s.branch_name), '')) AS branch
   FROM current_shipments s LEFT JOIN current_tracking t ON t.sequence_number = s.waybill
-  WHERE coalesce(upper(trim(s.freight_type)), '') <> 'COMPLEMENTAR' AND s.waybill IS NOT NULL),
+  WHERE upper(trim(s.freight_type)) NOT IN ('COMPLEMENTAR', '') AND s.waybill IS NOT NULL),
 service_best AS (
   SELECT *,
     NOT coalesce(courtesy, false)
@@ -459,11 +522,11 @@ service_best AS (
       AS eligible,
     coalesce(status IN ('cancelled', 'canceled'), false) AS cancelled,
     coalesce(total_value > 0.01, false) AS value_ok,
-    CAST(CAST(timezone('UTC', finished_at) - INTERVAL 3 HOUR AS DATE) - promise_date AS INTEGER) AS delay_days
+    CAST(finish_date - promise_date AS INTEGER) AS delay_days
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY waybill
-      ORDER BY (CASE WHEN finished_at IS NOT NULL THEN 4 ELSE 0 END + CASE WHEN promise_date IS NOT NULL THEN 3 ELSE 0 END
+      ORDER BY (CASE WHEN finish_date IS NOT NULL THEN 4 ELSE 0 END + CASE WHEN promise_date IS NOT NULL THEN 3 ELSE 0 END
                 + CASE WHEN branch IS NOT NULL THEN 2 ELSE 0 END + CASE WHEN extracted_at IS NOT NULL THEN 1 ELSE 0 END)
                DESC, extracted_at DESC NULLS LAST, id DESC) AS rn
     FROM service_base)
@@ -471,11 +534,11 @@ service_best AS (
 service_fact AS (
   SELECT 'PE' AS indicator, waybill, promise_date AS indicator_date, delay_days, delay_days <= 0 AS on_time,
     eligible AND NOT cancelled AND branch IS NOT NULL AS valid, branch, total_value
-  FROM service_best
+  FROM service_best WHERE promise_date IS NOT NULL
   UNION ALL
   SELECT 'CB', waybill, CAST(timezone('UTC', service_at) - INTERVAL 3 HOUR AS DATE), delay_days, delay_days <= 0,
     eligible AND value_ok AND NOT cancelled, branch, total_value
-  FROM service_best)
+  FROM service_best WHERE service_at IS NOT NULL)
 """
 )
 
@@ -596,7 +659,7 @@ revenue_base AS (
                   OR contains(lower(trim(strip_accents(s.classification))), 'isolamento')), false) AS blocked
   FROM current_shipments s LEFT JOIN best_invoice b ON b.cte_key = s.cte_key),
 revenue_fact AS (
-  SELECT r.id, c.business_date, c.business_date <> r.day AS shifted, r.branch_name AS branch,
+  SELECT r.id, c.business_date, c.business_date <> r.day AS shifted, nullif(trim(r.branch_name), '') AS branch,
     r.by_status OR r.by_result OR r.by_shipment AS cancelled,
     CASE WHEN r.by_status THEN 'invoice_status' WHEN r.by_result THEN 'invoice_result'
          WHEN r.by_shipment THEN 'shipment_status' END AS evidence,
@@ -616,6 +679,29 @@ SELECT id, business_date, shifted, branch, cancelled, evidence, blocked, total_v
 """
 )
 
+ORDER_TO_CASH_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_SHIPMENTS_CTE
+    + ","
+    + CURRENT_PICKUPS_CTE
+    + ","
+    + CURRENT_INVOICES_CTE
+    + """,
+stages AS (
+  SELECT s.id,
+    (SELECT min(p.request_date) FROM current_pickups p WHERE list_contains(p.pick_item_ids, s.pick_item_id)) AS requested_on,
+    CAST(timezone('UTC', coalesce(s.performance_finished_at, s.finished_at)) - INTERVAL 3 HOUR AS DATE) AS delivered_on,
+    i.invoice_issue_date AS invoiced_on, i.settled_date AS paid_on
+  FROM current_shipments s
+  LEFT JOIN current_invoices i
+    ON i.cte_number = s.cte_number OR (s.cte_number IS NULL AND i.nfse_number = s.nfse_number)
+  QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY i.invoice_issue_date NULLS LAST, i.unique_id) = 1)
+SELECT *, delivered_on - requested_on AS days_to_deliver, invoiced_on - delivered_on AS days_to_invoice,
+  paid_on - invoiced_on AS days_to_pay
+FROM stages
+"""
+)
+
 SCANNER_FACT_SQL = (
     "WITH RECURSIVE"
     + CURRENT_MANIFEST_LINES_CTE

@@ -74,13 +74,12 @@ def fleet_kpis(manifest_fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_kpis(revenue_fact: DataFrame, documents: DataFrame) -> DataFrame:
-    j = revenue_fact.join(documents.select("id", "kind"), "id", "left")
-    g = j.groupBy(F.col("payer_doc_digits").alias("payer"), F.trunc("business_date", "month").alias("month")).agg(
+def revenue_kpis(revenue_fact: DataFrame) -> DataFrame:
+    g = revenue_fact.groupBy(F.col("payer_doc_digits").alias("payer"), F.trunc("business_date", "month").alias("month")).agg(
         F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(F.col("revenue") > 0).alias("_paid"),
-        F.count_if(F.col("kind") == "cte").alias("_cte"),
+        F.count_if(F.col("document_kind") == "cte").alias("_cte"),
     )
     return g.select(
         "payer",

@@ -6,16 +6,18 @@ column plus derived ones) and is what facts, serving tables and audits build on;
 
 Closed-form rules (newest wins, with a total tie-break) run as partial aggregations
 (``max_by``/``min_by``).  Rules where an arrival is tested against the row stored before it
-(freshness guard with carry-forward, terminal status beating a newer open one, content
-change, sticky proof) run as a streamed ordered fold over compact columns; the surviving
-arrival is then joined back to its full row on the JVM side.
+(freshness guard with carry-forward, terminal status beating a newer open one) run as a
+streamed ordered fold over compact columns; the surviving arrival is then joined back to its
+full row on the JVM side. Where the stored row only ever moves forward (content change,
+sticky proof), running maxima over a key's arrivals take the fold's place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import sha_fields
@@ -356,48 +358,28 @@ def tracking_status_code(c: Column | str) -> Column:
     return F.when(F.length(code) > 0, code).otherwise(F.lit("sem_status"))
 
 
-def _tracking_step(s, a):
-    if s is None:
-        return a
-    if (s["svc"] is None or ge(a["svc"], s["svc"])) and a["h"] != s["h"]:
-        return a
-    s = dict(s)
-    s["e"] = _max_or_none(s["e"], a["e"])
-    return s
-
-
-_TRACKING_FOLD_SCHEMA = StructType(
-    [StructField("sequence_number", LongType()), StructField("arrival_seq", LongType()), StructField("e", LongType())]
-)
-
-
-def _tracking_finish(s):
-    return {
-        "sequence_number": int(s["sequence_number"]),
-        "arrival_seq": int(s["arrival_seq"]),
-        "e": None if s["e"] is None else int(s["e"]),
-    }
-
-
 def current_tracking(feed: DataFrame) -> DataFrame:
-    """Current tracking rows: update only on a newer (or equal) service time with changed content."""
-    prepared = feed.repartition("sequence_number").dropDuplicates()
-    content = sha_fields(*[c for c in prepared.columns if c not in ("arrival_seq", "extracted_at")], empty_token=True)
-    compact = prepared.select(
-        "sequence_number",
-        "arrival_seq",
-        micros("service_at").alias("svc"),
-        content.alias("h"),
-        ntz_micros("extracted_at").alias("e"),
-    )
-    survivors = ordered_fold(
-        compact, ["sequence_number"], ["arrival_seq"], _tracking_step, _tracking_finish, _TRACKING_FOLD_SCHEMA,
-        single=project_to(_TRACKING_FOLD_SCHEMA), partitioned=True,
+    """Current tracking rows: update only on a newer (or equal) service time with changed content.
+
+    The stored service time is always the latest one so far, so an arrival is recent enough if
+    none before it is later, and it changes the row if the recent one before it differs. The
+    last change survives; arrivals after it only advance ``extracted_at``.
+    """
+    content = sha_fields(*[c for c in feed.columns if c not in ("arrival_seq", "extracted_at")], empty_token=True)
+    arrivals = Window.partitionBy("sequence_number").orderBy("arrival_seq")
+    earlier = arrivals.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("service_at").over(earlier)
+    recent = feed.withColumn("_recent", latest.isNull() | F.coalesce(F.col("service_at") >= latest, F.lit(False)))
+    recent = recent.withColumn("_content", F.when(F.col("_recent"), content))
+    stored = F.last("_content", ignorenulls=True).over(earlier)
+    changed = recent.withColumn("_changed", F.col("_recent") & (stored.isNull() | (F.col("_content") != stored)))
+    versions = changed.withColumn("_version", F.count_if("_changed").over(arrivals.rowsBetween(Window.unboundedPreceding, 0)))
+    last = versions.groupBy("sequence_number").agg(
+        F.max_by(F.struct(*[c for c in feed.columns if c != "extracted_at"]), F.when(F.col("_changed"), F.col("_version"))).alias("row"),
+        F.max(F.struct("_version", "extracted_at")).alias("seen"),
     )
     return (
-        join_survivors(prepared.drop("extracted_at"), survivors, ["sequence_number"], ["arrival_seq"])
-        .withColumn("extracted_at", micros_to_ntz("e"))
-        .drop("e")
+        last.select("row.*", "seen.extracted_at")
         .withColumn("status_code", tracking_status_code("status"))
         .withColumn("taxed_weight", parse_amount("taxed_weight_text", 3))
         .withColumn("invoices_value", parse_amount("invoices_value_text", 2))
@@ -578,41 +560,27 @@ def scan_started_at(text: Column | str) -> Column:
     ).otherwise(parse_iso_offset(t))
 
 
-def _scan_step(s, a):
-    if s is None:
-        return a
-    if s["fresh"] is None or (a["fresh"] is not None and a["fresh"] > s["fresh"]):
-        a = dict(a)
-        a["proof"] = bool(s["proof"]) or bool(a["proof"])
-        return a
-    return s
-
-
-_SCAN_FOLD_SCHEMA = StructType(
-    [StructField("line_id", StringType()), StructField("arrival_seq", LongType()), StructField("proof", BooleanType())]
-)
-
-
-def _scan_finish(s):
-    return {"line_id": s["line_id"], "arrival_seq": int(s["arrival_seq"]), "proof": bool(s["proof"])}
+def scan_line_key(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("line_id", sha_fields("order_number", "waybill", "invoice_numbers", "started_at_text"))
 
 
 def current_scan_lines(feed: DataFrame) -> DataFrame:
-    """Current scan lines; the delivery-proof flag never reverts once set."""
-    prepared = (
-        feed.withColumn("line_id", sha_fields("order_number", "waybill", "invoice_numbers", "started_at_text"))
-        .repartition("line_id")
-        .dropDuplicates()
-        .withColumn("started_at", scan_started_at("started_at_text"))
-        .withColumn("arrival_proof", delivery_proof("last_occurrence"))
-    )
-    fresh = F.coalesce(micros("performance_finished_at"), micros("finished_at"), micros("started_at"))
-    compact = prepared.select("line_id", "arrival_seq", fresh.alias("fresh"), F.col("arrival_proof").alias("proof"))
-    survivors = ordered_fold(
-        compact, ["line_id"], ["arrival_seq"], _scan_step, _scan_finish, _SCAN_FOLD_SCHEMA,
-        single=project_to(_SCAN_FOLD_SCHEMA), partitioned=True,
-    )
-    return join_survivors(prepared.drop("proof"), survivors, ["line_id"], ["arrival_seq"])
+    """Current scan lines: the latest of the arrivals that are each newer than all before them.
+
+    The delivery-proof flag never reverts once one of these arrivals has set it. Rows of a
+    stored table, which have ``proof`` already, keep it.
+    """
+    proof = delivery_proof("last_occurrence")
+    if "proof" in feed.columns:
+        proof = proof | F.coalesce("proof", F.lit(False))
+    lines = scan_line_key(feed).withColumn("started_at", scan_started_at("started_at_text")).withColumn("proof", proof)
+    lines = lines.withColumn("_fresh", F.coalesce("performance_finished_at", "finished_at", "started_at"))
+    earlier = Window.partitionBy("line_id").orderBy("arrival_seq").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("_fresh").over(earlier)
+    applied = lines.withColumn("_latest", latest).where(F.col("_latest").isNull() | (F.col("_fresh") > F.col("_latest")))
+    columns = [c for c in lines.columns if c not in ("_fresh", "proof")]
+    last = applied.groupBy("line_id").agg(F.max_by(F.struct(*columns), "arrival_seq").alias("row"), F.bool_or("proof").alias("proof"))
+    return last.select("row.*", "proof")
 
 
 def load_scan_orders(feed: DataFrame) -> DataFrame:
@@ -624,17 +592,20 @@ def load_scan_orders(feed: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- claims
 
 
-def current_claims(feed: DataFrame) -> DataFrame:
-    """Current claim lines: latest treatment wins, ties to the earlier arrival."""
+def claim_key(feed: DataFrame) -> DataFrame:
     all_null = F.col("claim_number").isNull() & F.col("occurrence_number").isNull() & F.col("waybill").isNull()
-    keyed = feed.withColumn(
+    return feed.withColumn(
         "claim_id",
         F.when(all_null, F.sha2(F.trim("payload"), 256)).otherwise(
             sha_fields("claim_number", "occurrence_number", "waybill")
         ),
     )
+
+
+def current_claims(feed: DataFrame) -> DataFrame:
+    """Current claim lines: latest treatment wins, ties to the earlier arrival."""
     t = micros("treatment_at")
-    return latest_by(keyed, ["claim_id"], [t.isNotNull(), F.coalesce(t, F.lit(0)), -F.col("arrival_seq")])
+    return latest_by(claim_key(feed), ["claim_id"], [t.isNotNull(), F.coalesce(t, F.lit(0)), -F.col("arrival_seq")])
 
 
 def load_claims(feed: DataFrame) -> DataFrame:
@@ -693,6 +664,12 @@ def payload_health(payloads: DataFrame) -> DataFrame:
     )
 
 
+def stop_list(stops: Column) -> Column:
+    """Stops as ``array<variant>``: those of a list, or a single object."""
+    is_object = F.try_variant_get(stops, "$", "map<string,variant>").isNotNull()
+    return F.coalesce(F.try_variant_get(stops, "$", "array<variant>"), F.when(is_object, F.array(stops)))
+
+
 def _local_text(v: Column, path: str) -> Column:
     t = F.try_variant_get(v, path, "string")
     ts = parse_local(F.regexp_replace(t, "T", " "), "yyyy-MM-dd HH:mm:ss")
@@ -700,7 +677,7 @@ def _local_text(v: Column, path: str) -> Column:
 
 
 def current_trips(payloads: DataFrame) -> DataFrame:
-    """Current trips: the copy from the latest envelope wins (trips always overwrite)."""
+    """Current trips: the last copy in the latest envelope wins (trips always overwrite)."""
     trips = parse_trip_payloads(payloads)
     v = F.col("trip")
     minutes = F.try_variant_get(v, "$.TempoTotalViagemMin", "int")
@@ -711,12 +688,12 @@ def current_trips(payloads: DataFrame) -> DataFrame:
         _local_text(v, "$.DataHoraPrevIni").alias("planned_start"),
         _local_text(v, "$.DataHoraPrevFim").alias("planned_end"),
         F.when((minutes >= 0) & (minutes <= MAX_REPORTED_MINUTES), minutes).alias("reported_minutes"),
-        F.coalesce(F.size(F.try_variant_get(v, "$.Paradas", "array<variant>")), F.lit(0)).alias("stops"),
+        F.coalesce(F.size(stop_list(F.try_variant_get(v, "$.Paradas", "variant"))), F.lit(0)).alias("stops"),
         F.to_json(F.try_variant_get(v, "$.Paradas", "variant")).alias("stops_json"),
         "arrival_seq",
         "position",
     )
-    return latest_by(typed, ["trip_id"], [F.col("arrival_seq"), -F.col("position")])
+    return latest_by(typed, ["trip_id"], [F.col("arrival_seq"), F.col("position")])
 
 
 def load_trips(payloads: DataFrame) -> DataFrame:
@@ -726,19 +703,20 @@ def load_trips(payloads: DataFrame) -> DataFrame:
 
 
 def current_stops(trips: DataFrame) -> DataFrame:
-    """Stops of current trips; a missing stop order is the 1-based position."""
-    stops = trips.select(
-        "trip_id", F.posexplode(F.try_variant_get(F.parse_json("stops_json"), "$", "array<variant>")).alias("pos", "s")
-    )
-    s = F.col("s")
-    return stops.select(
+    """Stops of current trips. A missing stop order is the 1-based position; of two stops with
+    the same order the later one counts."""
+    stops = trips.select("trip_id", F.posexplode(stop_list(F.try_parse_json("stops_json"))).alias("position", "stop"))
+    stop = F.col("stop")
+    typed = stops.select(
         "trip_id",
-        F.coalesce(F.try_variant_get(s, "$.Ordem", "int"), F.col("pos") + 1).alias("stop_order"),
-        F.try_variant_get(s, "$.CodIBGECidade", "bigint").alias("city_code"),
-        _local_text(s, "$.DataHoraPrevChegada").alias("planned_arrival"),
-        F.try_variant_get(s, "$.Latitude", "decimal(18,8)").alias("latitude"),
-        F.try_variant_get(s, "$.Longitude", "decimal(18,8)").alias("longitude"),
+        F.coalesce(F.try_variant_get(stop, "$.Ordem", "int"), F.col("position") + 1).alias("stop_order"),
+        F.try_variant_get(stop, "$.CodIBGECidade", "bigint").alias("city_code"),
+        _local_text(stop, "$.DataHoraPrevChegada").alias("planned_arrival"),
+        F.try_variant_get(stop, "$.Latitude", "decimal(18,8)").alias("latitude"),
+        F.try_variant_get(stop, "$.Longitude", "decimal(18,8)").alias("longitude"),
+        "position",
     )
+    return latest_by(typed, ["trip_id", "stop_order"], [F.col("position")]).drop("position")
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -1122,14 +1100,33 @@ typed_trips AS (
          THEN CAST(try_strptime(json_extract_string(trip, '$.DataHoraPrevFim'), '%Y-%m-%dT%H:%M:%S')
                    + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' END AS planned_end,
     TRY_CAST(json_extract(trip, '$.TempoTotalViagemMin') AS INTEGER) AS minutes,
-    CASE WHEN json_type(trip -> 'Paradas') = 'ARRAY' THEN json_array_length(trip -> 'Paradas') ELSE 0 END AS stops
+    CASE json_type(trip -> 'Paradas') WHEN 'ARRAY' THEN CAST(trip -> 'Paradas' AS JSON[])
+      WHEN 'OBJECT' THEN [trip -> 'Paradas'] ELSE [] END AS stop_list
   FROM trip_rows),
 current_trips AS (
   SELECT trip_id, route, plate, planned_start, planned_end,
-    CASE WHEN minutes BETWEEN 0 AND 43200 THEN minutes END AS reported_minutes, CAST(stops AS INTEGER) AS stops
-  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY arrival_seq DESC, pos) AS rn
+    CASE WHEN minutes BETWEEN 0 AND 43200 THEN minutes END AS reported_minutes, CAST(len(stop_list) AS INTEGER) AS stops,
+    stop_list
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY arrival_seq DESC, pos DESC) AS rn
         FROM typed_trips WHERE trip_id IS NOT NULL)
   WHERE rn = 1)
 """
 
-CURRENT_TRIPS_SQL = "WITH" + CURRENT_TRIPS_CTE + "\nSELECT * FROM current_trips\n"
+CURRENT_TRIPS_SQL = "WITH" + CURRENT_TRIPS_CTE + "\nSELECT * EXCLUDE (stop_list) FROM current_trips\n"
+
+CURRENT_STOPS_SQL = (
+    "WITH"
+    + CURRENT_TRIPS_CTE
+    + """,
+stops AS (
+  SELECT trip_id, t.pos, t.stop, CAST(coalesce(TRY_CAST(json_extract(t.stop, '$.Ordem') AS INTEGER), t.pos) AS INTEGER) AS stop_order,
+    json_extract_string(t.stop, '$.DataHoraPrevChegada') AS arrival
+  FROM current_trips, unnest(stop_list) WITH ORDINALITY AS t(stop, pos))
+SELECT trip_id, stop_order, TRY_CAST(json_extract(stop, '$.CodIBGECidade') AS BIGINT) AS city_code,
+  CASE WHEN NOT starts_with(arrival, '1900-01-01')
+       THEN CAST(try_strptime(arrival, '%Y-%m-%dT%H:%M:%S') + INTERVAL 3 HOUR AS TIMESTAMP) AT TIME ZONE 'UTC' END AS planned_arrival,
+  TRY_CAST(json_extract_string(stop, '$.Latitude') AS DECIMAL(18,8)) AS latitude,
+  TRY_CAST(json_extract_string(stop, '$.Longitude') AS DECIMAL(18,8)) AS longitude
+FROM stops QUALIFY row_number() OVER (PARTITION BY trip_id, stop_order ORDER BY pos DESC) = 1
+"""
+)

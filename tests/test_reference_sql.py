@@ -91,6 +91,9 @@ CASES = {
     "summarize_load": (jobs.summarize_load, quality.SUMMARIZE_LOAD_SQL),
     "repair_ambiguous_dates": (jobs.repair_ambiguous_dates, quality.REPAIR_AMBIGUOUS_DATES_SQL),
     "load_trips": (jobs.load_trips, loads.CURRENT_TRIPS_SQL),
+    "load_trip_stops": (jobs.load_trip_stops, loads.CURRENT_STOPS_SQL),
+    "order_to_cash": (jobs.order_to_cash, facts.ORDER_TO_CASH_SQL),
+    "revenue_after_deletions": (jobs.revenue_after_deletions, jobs.REVENUE_AFTER_DELETIONS_SQL),
     "transit_times": (jobs.transit_times, serving.TRANSIT_TIMES_SQL),
     "profile_nulls": (jobs.profile_nulls, jobs.PROFILE_NULLS_SQL),
     "check_promoted_fields": (jobs.check_promoted_fields, quality.CHECK_PROMOTED_FIELDS_SQL),
