@@ -45,6 +45,7 @@ REQUIRED_PAYLOAD_PATHS = {
 DRIFT_TOLERANCES = [
     ("shipments", 0.01, 5, 500, 1, 50),
     ("pickups", 0.01, 5, 500, 1, 50),
+    ("users", 0.01, 5, 500, 1, 50),
 ]
 
 
@@ -643,7 +644,8 @@ def judge_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     tol = spark.createDataFrame(
         DRIFT_TOLERANCES, "entity string, pct double, min_limit long, max_limit long, per_10min long, age_cap long"
     )
-    return quality.judge_drift(_f(spark, base_dir).source_snapshots, tol)
+    f = _f(spark, base_dir)
+    return quality.judge_drift(f.source_snapshots, f.run_log, tol)
 
 
 # --------------------------------------------------------------------------- reconciliation

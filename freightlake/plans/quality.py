@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import hex_prefix_value, sha_fields
@@ -427,8 +428,6 @@ def reconcile_run_counts(run_log: DataFrame, stamps: Mapping[str, DataFrame]) ->
     stamps of all entities are scanned once as one union and joined to the latest run of
     their entity (one row per entity, so that side is broadcast), filtered to the run's
     interval and counted per entity in one aggregation."""
-    from pyspark.sql.window import Window
-
     spark = run_log.sparkSession
     order = Window.partitionBy("entity").orderBy(F.col("started_at").desc(), F.col("execution_uuid").desc())
     latest = (
@@ -591,45 +590,57 @@ def diff_fields(manifest_feed: DataFrame, current_lines: DataFrame) -> DataFrame
     return j.groupBy(generic_path("path").alias("path"), cls.alias("class")).agg(F.count(F.lit(1)).alias("fields"))
 
 
-def judge_drift(snapshots: DataFrame, tolerances: DataFrame, entities: Sequence[str] = ("shipments", "pickups")) -> DataFrame:
-    """Key drift between consecutive complete listings of an entity against tolerances:
-    limit = clamp(ceil(pct x larger count), min, max) plus ``per_10min`` for each ten minutes
-    of data age (listing time minus the window end), capped at ``age_cap``."""
-    from pyspark.sql.window import Window
-
-    from freightlake.plans.reconcile import listed_keys, listings
+def judge_drift(snapshots: DataFrame, run_log: DataFrame, tolerances: DataFrame) -> DataFrame:
+    """Differences of each complete listing from the one before it, against tolerances.
 
-    out = None
-    for entity in entities:
-        lists = listings(snapshots, entity).where("complete")
-        prev = lists.select("snapshot_id", F.lag("snapshot_id").over(Window.orderBy("snapshot_id")).alias("prev_id"))
-        keys = listed_keys(snapshots, entity)
-        pairs = prev.where(F.col("prev_id").isNotNull())
-        cur = keys.join(F.broadcast(pairs), "snapshot_id")
-        before = keys.select(F.col("snapshot_id").alias("prev_id"), "source_key").withColumn("_in_prev", F.lit(True))
-        both = cur.withColumn("_in_cur", F.lit(True)).select("snapshot_id", "prev_id", "source_key", "_in_cur").join(
-            before.join(F.broadcast(pairs.select("prev_id", "snapshot_id")), "prev_id"), ["snapshot_id", "prev_id", "source_key"], "full_outer"
-        )
-        diffs = both.groupBy("snapshot_id", "prev_id").agg(
-            F.count_if(F.col("_in_cur").isNull()).alias("missing"), F.count_if(F.col("_in_prev").isNull()).alias("extra")
-        )
-        d = diffs.join(lists.select("snapshot_id", "keys", "taken_at", "window_end"), "snapshot_id").withColumn(
-            "entity", F.lit(entity)
-        )
-        out = d if out is None else out.unionByName(d)
-    t = out.join(F.broadcast(tolerances), "entity", "left")
-    larger = F.col("keys")
-    base_limit = F.least(F.greatest(F.ceil(F.col("pct") * larger), F.col("min_limit")), F.col("max_limit"))
-    age_min = F.greatest(F.timestamp_diff("MINUTE", F.col("window_end").cast("timestamp_ntz"), F.col("taken_at")), F.lit(0))
-    allowance = F.least(F.floor(age_min / 10) * F.col("per_10min"), F.col("age_cap"))
-    limit = (base_limit + allowance).cast("bigint")
-    return t.select(
-        "entity", "snapshot_id", "prev_id", "missing", "extra", limit.alias("limit"),
-        F.when((F.col("missing") + F.col("extra")) <= limit, "ok").otherwise("drift").alias("verdict"),
+    Compared are listings of one entity whose windows have the same length: keys ``missing``
+    since the earlier one, ``extra`` keys, and keys whose label or flag ``changed``. The limit,
+    for keys and for changes alike, is clamp(ceil(pct x the larger count), min, max), plus
+    ``per_10min`` for each ten minutes since the entity's last complete run, up to ``age_cap``;
+    without such a run it is the whole ``age_cap``.
+    """
+    rows = snapshots.where("complete").join(F.broadcast(tolerances.select("entity")), "entity")
+    lists = rows.groupBy("entity", "snapshot_id", "taken_at", F.datediff("window_end", "window_start").alias("days")).agg(
+        F.countDistinct("source_key").alias("keys")
+    )
+    # Windows over one row per listing and per run.
+    earlier = Window.partitionBy("entity", "days").orderBy("snapshot_id")
+    finished = run_log.where(F.col("status").isin("COMPLETO", "RECONCILIADO") & F.col("api_complete")).select(
+        "entity", F.col("finished_at").alias("at"), F.col("finished_at").alias("last_run")
+    )
+    pairs = (
+        lists.withColumn("previous", F.lag(F.struct("snapshot_id", "keys")).over(earlier))
+        .withColumn("at", F.col("taken_at"))
+        .unionByName(finished, allowMissingColumns=True)
+        .withColumn("last_run", F.max("last_run").over(Window.partitionBy("entity").orderBy("at")))
+        .where("previous is not null")
+        .select("entity", "snapshot_id", "taken_at", "last_run", F.greatest("keys", "previous.keys").alias("keys"), "previous.snapshot_id")
+        .toDF("entity", "snapshot_id", "taken_at", "last_run", "keys", "prev_id")
+    )
+
+    value = F.struct(F.trim("label").alias("label"), "active")
+    later = pairs.select("entity", F.col("snapshot_id").alias("of"), F.col("prev_id").alias("snapshot_id"))
+    now = rows.join(F.broadcast(pairs.select("entity", "snapshot_id")), ["entity", "snapshot_id"]).select(
+        "entity", F.col("snapshot_id").alias("of"), "source_key", value.alias("now")
+    )
+    was = rows.join(F.broadcast(later), ["entity", "snapshot_id"]).select("entity", "of", "source_key", value.alias("was"))
+    by_key = now.unionByName(was, allowMissingColumns=True).groupBy("entity", "of", "source_key").agg(F.max("now").alias("now"), F.max("was").alias("was"))
+    drift = by_key.groupBy("entity", F.col("of").alias("snapshot_id")).agg(
+        F.count_if(F.col("now").isNull()).alias("missing"),
+        F.count_if(F.col("was").isNull()).alias("extra"),
+        F.count_if(F.col("now").isNotNull() & F.col("was").isNotNull() & ~F.col("now").eqNullSafe(F.col("was"))).alias("changed"),
+    )
+    judged = drift.join(F.broadcast(pairs), ["entity", "snapshot_id"]).join(F.broadcast(tolerances), "entity")
+    by_count = F.least(F.greatest(F.ceil(F.col("pct") * F.col("keys")), F.col("min_limit")), F.col("max_limit"))
+    minutes = F.timestamp_diff("MINUTE", F.col("last_run"), F.col("taken_at"))
+    by_age = F.least(F.coalesce(F.floor(minutes / 10) * F.col("per_10min"), F.col("age_cap")), F.col("age_cap"))
+    limit = (by_count + by_age).cast("bigint")
+    within = (F.col("missing") + F.col("extra") <= limit) & (F.col("changed") <= limit)
+    return judged.select(
+        "entity", "snapshot_id", "prev_id", "missing", "extra", "changed", limit.alias("limit"), F.when(within, "ok").otherwise("drift").alias("verdict")
     )
 
 
-
 # --------------------------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB dialect) over the landed tables stating what some jobs return.
 
