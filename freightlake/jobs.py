@@ -438,7 +438,7 @@ def serve_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.serve_pickups(
         c.pickups,
         rules.pickup_status_catalog(spark),
-        enrich.latest_manifest_per_pickup(c.pickups, c.manifest_lines),
+        enrich.latest_manifests(c.manifest_lines),
         dim_users(spark, base_dir),
         _pickup_absences(spark, base_dir),
     )

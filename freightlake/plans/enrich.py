@@ -129,13 +129,18 @@ def pickup_revenue(pickups: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def latest_manifest_per_pickup(pickups: DataFrame, manifest_lines: DataFrame) -> DataFrame:
-    """The highest manifest naming each pickup; one row per pickup, never multiplied."""
-    top = (
+def latest_manifests(manifest_lines: DataFrame) -> DataFrame:
+    """(pick_sequence_code, manifest): the highest manifest that names each pickup."""
+    return (
         manifest_lines.where(F.col("pick_sequence_code").isNotNull())
         .groupBy("pick_sequence_code")
         .agg(F.max("sequence_code").alias("manifest"))
     )
+
+
+def latest_manifest_per_pickup(pickups: DataFrame, manifest_lines: DataFrame) -> DataFrame:
+    """The highest manifest naming each pickup; one row per pickup, never multiplied."""
+    top = latest_manifests(manifest_lines)
     return pickups.join(top, pickups["sequence_code"] == top["pick_sequence_code"], "left").select(
         F.col("id").alias("pickup_id"), "manifest"
     )
