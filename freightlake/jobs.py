@@ -837,11 +837,12 @@ def write_new_arrivals(
     applied = {r["entity"]: r["last_arrival"] for r in spark.read.parquet(f"{stored}/merge_audit").collect()} if stored else {}
     for entity, table in merges.stored_tables(f.pickup_feed).items():
         feed = getattr(f, table.feed)
-        is_new = F.coalesce(F.col("extracted_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
+        start = F.lit(since).cast("timestamp_ntz")
+        is_new = (F.col("extracted_at") >= start) | F.col("extracted_at").isNull()
         if stored:
             before = spark.read.parquet(f"{stored}/{entity}")
         else:
-            table.current(feed.where(~is_new)).write.parquet(f"{root}/before/{entity}")
+            table.current(feed.where(F.col("extracted_at") < start)).write.parquet(f"{root}/before/{entity}")
             before = spark.read.parquet(f"{root}/before/{entity}")
         last = applied.get(entity)
         batch = feed.where(is_new if last is None else is_new & (F.col("arrival_seq") > last))

@@ -81,6 +81,7 @@ def merge_counts(table: StoredTable, stored: DataFrame, batch: DataFrame, merged
         F.count_if(F.col("old") != F.col("new")).alias("updated"),
     )
     raw = batch.agg(F.countDistinct("arrival_seq").alias("raw"), F.max("arrival_seq").alias("last_arrival"))
+    both = raw.unionByName(counts, allowMissingColumns=True)
+    both = both.agg(*[F.max(c).alias(c) for c in both.columns])
     unchanged = F.col("row_keys") - F.col("inserted") - F.col("updated")
-    # Both sides are single rows.
-    return raw.join(F.broadcast(counts)).select("raw", "row_keys", "inserted", "updated", unchanged.alias("unchanged"), "last_arrival")
+    return both.select("raw", "row_keys", "inserted", "updated", unchanged.alias("unchanged"), "last_arrival")
