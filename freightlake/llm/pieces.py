@@ -62,7 +62,6 @@ class WordTable:
         ends = (np.asarray(x, "<u4").tobytes() for x in (self.start, self.end))
         return next(ends) + b"".join(map(self.ids.__getitem__, words)) + next(ends)
 
-
     def decode(self, tokens: bytes) -> str:
         return self.library.decode(np.frombuffer(tokens, "<u4").tolist())
 

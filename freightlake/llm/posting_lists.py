@@ -4,8 +4,8 @@ Centroids fitted on a bounded sample stand for posting lists. They are linked in
 of neighbours that each task holds in memory and walks best-first. A vector goes into the
 list of its nearest centroid and, near a boundary, into those hardly farther. A query opens
 the lists whose distance is within a ratio of the nearest one, so an easy query opens few and
-a hard one many, and always enough to fill its answer. Lists longer than a block are cut into slices that are all searched, which
-keeps tasks even when one vector is very common.
+a hard one many, and always enough to fill its answer. Lists longer than a block are cut into
+slices that are all searched, which keeps tasks even when one vector is very common.
 """
 
 from __future__ import annotations
