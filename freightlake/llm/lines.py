@@ -4,7 +4,8 @@ Texts are cut at line breaks and at the ends of sentences, so that a passage is
 it stands in a line. Every window of three sentences is hashed. A window found more than once in
 the corpus keeps its first occurrence, by document and position; the sentences that later ones
 cover are removed. Windows overlap, so a repeated passage goes as a whole, while a single
-sentence that many documents share stays. Where a passage repeats itself, its later turns go,
+sentence that many documents share stays. A text of fewer than three sentences is one window, so
+that only copies of it as a whole go. Where a passage repeats itself, its later turns go,
 even if they overlap the first.
 """
 
@@ -38,9 +39,9 @@ def sentences(line: bytes) -> Iterator[bytes]:
 
 
 def window_hashes(text: bytes | None, size: int) -> list[bytes]:
-    """128-bit hashes of each run of ``size`` trimmed sentences that aren't blank."""
+    """128-bit hashes of each run of ``size`` trimmed sentences that aren't blank; fewer are one run."""
     filled = [s for line in (text or b"").split(b"\n") for part in sentences(line) if (s := part.strip())]
-    return [blake2b(b"\n".join(filled[i : i + size]), digest_size=16).digest() for i in range(len(filled) - size + 1)]
+    return [blake2b(b"\n".join(filled[i : i + size]), digest_size=16).digest() for i in range(max(len(filled) - size + 1, bool(filled)))]
 
 
 def without_windows(text: bytes, starts: Iterable[int], size: int) -> tuple[bytes, int]:
@@ -100,10 +101,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """(row, text, n_lines, n_removed): each row of ``docs``, as ``row``, with its text without repeats.
 
-    ``n_removed`` counts the lines that lost text, wholly or in part. Documents of fewer than
-    ``size`` sentences have no window and stay as they are. NULL texts stay NULL, blank lines and
-    the text between removed passages stay as they are, and a document that only repeats others
-    is left with an empty text. Rows equal in id and text are one document and keep the same.
+    ``n_removed`` counts the lines that lost text, wholly or in part. NULL texts stay
+    NULL, blank lines and the text between removed passages stay as they are, and a document that
+    only repeats others is left with an empty text. Rows equal in id and text are one document and keep the same.
     """
     prepare_workers(docs.sparkSession)
 
