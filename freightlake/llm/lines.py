@@ -94,6 +94,8 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     repeated = (
         windows.groupBy("window").agg(F.count("*").alias("times"), F.min(place).alias("kept")).filter("times > 1").select("window", "kept")
     )
+    # Landed, and joined by sorting, so that a very common window is split over several tasks.
+    repeated = landed(repeated, "repeated-windows").hint("merge")
     later = windows.join(repeated, "window").filter(place != F.col("kept"))
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("first").alias("starts"))
 
