@@ -6,7 +6,9 @@ score from its words, and a document is toxic unless all of its sentences are ha
 settle on the sentences that matter, so the same scores point them out.
 
 Words count once a sentence, by themselves and by their runs of five characters, so that
-inflected forms and compounds of a known word are recognised.
+inflected forms and compounds of a known word are recognised. Passages without blanks, as in
+Chinese or Thai, are one word each and count with all their runs; what punctuation joins also
+counts part by part.
 """
 
 from __future__ import annotations
@@ -27,13 +29,22 @@ TRAINING_DOCUMENTS = 1500
 FEATURES = 4096
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n+")
 EDGES = ".,;:!?\"'()[]{}<>*#$%&"
+#: Signs between words: those of ASCII, of typography, and of scripts without blanks.
+PUNCTUATION = re.compile(
+    r"[!-/:-@\[-`{-~¡«·»¿\u2010-\u2027\u2030-\u205e"
+    r"\u3001-\u3003\u3008-\u3011\u3014-\u301f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+"
+)
 KNOWN_WORDS = 100_000
 
 
 def word_features(word: str) -> set[str]:
     word = word.strip(EDGES)
-    marked = f"<{word[:40]}>"
-    return {word[:40], *(marked[i : i + 5] for i in range(len(marked) - 4))} if word else set()
+    features = set()
+    for part in {word, *PUNCTUATION.split(word)} - {""}:
+        marked = f"<{part}>"
+        features.add(part)
+        features.update([marked[i : i + 5] for i in range(len(marked) - 4)])
+    return features
 
 
 def sentences(text: str) -> Iterator[tuple[int, int]]:
