@@ -255,10 +255,13 @@ def count_csv_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds = {
         "shipments": f.shipment_feed, "pickups": f.pickup_feed, "manifests": f.manifest_feed,
         "quotes": f.quote_feed, "payables": f.payable_feed, "claims": f.claim_feed,
+        "tracking": f.tracking_feed, "invoices": f.invoice_feed, "scan_orders": f.scan_feed,
     }
     dates = {
         "shipments": local_date("service_at"), "pickups": F.col("request_date"), "manifests": local_date("created_at"),
         "quotes": local_date("requested_at"), "payables": F.col("issue_date"), "claims": F.col("opening_date"),
+        "tracking": local_date("service_at"), "invoices": local_date("cte_issued_at"),
+        "scan_orders": local_date(loads.scan_started_at("started_at_text")),
     }
     for entity, df in feeds.items():
         csv_io.export_windows(df, entity, dates[entity], path)

@@ -6,6 +6,10 @@ The page bodies below are made up for the tests; they mimic the shapes fetchers
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from freightlake import jobs
+from freightlake.sources.feeds import Feeds
 from freightlake.sources.pages import read_connection_pages, read_report_pages, read_windowed_table
 
 
@@ -66,3 +70,13 @@ def test_windowed_table_hides_deleted_rows(spark, tmp_path):
     spark.createDataFrame(rows, "id int, day date, is_deleted boolean").write.parquet(path)
     out = read_windowed_table(spark, path, "day", dt.date(2026, 1, 1), dt.date(2026, 1, 2))
     assert sorted(r["id"] for r in out.collect()) == [1, 2]
+
+
+def test_exports_hold_every_feed(spark, tiny):
+    feeds = Feeds(spark, tiny)
+    names = {
+        "shipments": "shipment", "pickups": "pickup", "manifests": "manifest", "quotes": "quote", "payables": "payable",
+        "claims": "claim", "tracking": "tracking", "invoices": "invoice", "scan_orders": "scan",
+    }
+    got = {r["entity"]: r["n"] for r in jobs.count_csv_exports(spark, tiny).groupBy("entity").agg(F.sum("rows").alias("n")).collect()}
+    assert got == {entity: getattr(feeds, f"{name}_feed").count() for entity, name in names.items()}
