@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTable:
     """Ids of marked words as little-endian 32-bit numbers."""
 
@@ -48,22 +52,22 @@ class WordTable:
     def learn(self, words: set[str]) -> None:
         # The library puts a marker before each text, so a word goes in without its first one.
         # A marker alone would be an empty text, which gets none; there it is a piece itself.
-        new = [w for w in words if w not in self.ids]
-        for word, ids in zip(new, self.library.encode([w[1:] for w in new]), strict=True):
-            ids = ids if len(word) > 1 else [self.library.piece_to_id(MARKER)]
-            self.ids[word] = np.asarray(ids, "<u4").tobytes()
+        new = list(words - self.ids.keys())
+        for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1), strict=True):
+            self.ids[word] = packed(ids if len(word) > 1 else [self.library.piece_to_id(MARKER)])
             self.characters += len(word)
 
-    def encode(self, text: str | None) -> bytes:
-        words = MARKED_WORD.findall(" " + text.replace(MARKER, " ")) if text else []
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The tokens of each text. Words that are new to the table are segmented in one call."""
+        marked = [MARKED_WORD.findall(" " + text.replace(MARKER, " ")) if text else [] for text in texts]
         if self.characters > TABLE_CHARACTERS:
             self.ids, self.characters = {}, 0
-        self.learn(set(words))
-        ends = (np.asarray(x, "<u4").tobytes() for x in (self.start, self.end))
-        return next(ends) + b"".join(map(self.ids.__getitem__, words)) + next(ends)
+        self.learn(set().union(*marked))
+        start, end = packed(self.start), packed(self.end)
+        return [start + b"".join(map(self.ids.__getitem__, words)) + end for words in marked]
 
-    def decode(self, tokens: bytes) -> str:
-        return self.library.decode(np.frombuffer(tokens, "<u4").tolist())
+    def decode(self, tokens: Iterable[bytes]) -> list[str]:
+        return [self.library.decode(list(struct.unpack(f"<{len(t) // 4}I", t))) for t in tokens]
 
 
 def encode(text: Column, model: str | None = None) -> Column:
@@ -80,8 +84,8 @@ def encode(text: Column, model: str | None = None) -> Column:
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = WordTable(content)
         for texts in batches:
-            tokens = [table.encode(text) for text in texts]
-            yield pd.DataFrame({"tokens": tokens, "decoded": [table.decode(t) for t in tokens]}, dtype=object)
+            tokens = table.encode(texts)
+            yield pd.DataFrame({"tokens": tokens, "decoded": table.decode(tokens)}, dtype=object)
 
     return coded(text)
 
