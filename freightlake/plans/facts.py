@@ -124,7 +124,7 @@ def service_fact(
 ) -> DataFrame:
     """Two rows per waybill: PE (dated by promise) and CB (dated by local service date).
 
-    One shipment represents each waybill: the most informative (finished, promise known,
+    One shipment represents each waybill: the most informative (finished, delay known,
     branch known, extracted), then the latest extracted, then the highest id. Complementary
     shipments and those without a freight type are no deliveries of their own and stay out,
     and so do rows without a date.
@@ -143,7 +143,7 @@ def service_fact(
     j = j.withColumn("promise_date", promise).withColumn("branch", branch).withColumn("finish_date", finish)
     score = (
         F.when(F.col("finish_date").isNotNull(), 4).otherwise(0)
-        + F.when(F.col("promise_date").isNotNull(), 3).otherwise(0)
+        + F.when(F.col("finish_date").isNotNull() & F.col("promise_date").isNotNull(), 3).otherwise(0)
         + F.when(F.col("branch").isNotNull(), 2).otherwise(0)
         + F.when(F.col("extracted_at").isNotNull(), 1).otherwise(0)
     )
@@ -526,7 +526,7 @@ service_best AS (
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY waybill
-      ORDER BY (CASE WHEN finish_date IS NOT NULL THEN 4 ELSE 0 END + CASE WHEN promise_date IS NOT NULL THEN 3 ELSE 0 END
+      ORDER BY (CASE WHEN finish_date IS NOT NULL THEN 4 ELSE 0 END + CASE WHEN finish_date - promise_date IS NOT NULL THEN 3 ELSE 0 END
                 + CASE WHEN branch IS NOT NULL THEN 2 ELSE 0 END + CASE WHEN extracted_at IS NOT NULL THEN 1 ELSE 0 END)
                DESC, extracted_at DESC NULLS LAST, id DESC) AS rn
     FROM service_base)
