@@ -1,5 +1,6 @@
 """Personal data of texts made up for these tests; no address or number in them is real."""
 
+import hashlib
 import random
 import re
 
@@ -117,3 +118,22 @@ def test_odd_rows(spark, field):
     assert got[7][0] == ("email", 200_000, 200_011)
     nothing = personal_data.train(docs.limit(0))
     assert next(personal_data.find_spans(["call 843-555-4223 or a@b.c"], nothing)) == [(21, 26, "email")]
+
+
+def test_counts_and_digests_of_a_table(spark, tmp_path):
+    rows = [*corpus(), (-1, None), (-2, "a@b.c 1.2.3.4 a@b.c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in personal_data.scan_documents(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for doc_id, text in rows:
+        spans = [
+            (m.start(), kind, m.end())
+            for kind, (pattern, fits) in enumerate(PLAIN)
+            for m in re.finditer(pattern, text or "")
+            if fits(m[0], re.sub("[^0-9]", "", m[0]))
+        ]
+        written = [f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
+        row = got[doc_id]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[1] == kind for s in spans) for kind in range(4)]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row.spans.split(",") if row.spans else [])
