@@ -93,6 +93,16 @@ def leaves(text: str | None) -> list[tuple[str, str | None]]:
     return out
 
 
+def leaf_list(text) -> Column:
+    """The leaves of a JSON text as ``array<struct<path, value>>`` (see ``leaves``)."""
+
+    @F.pandas_udf("array<struct<path:string,value:string>>")
+    def walk(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"path": p, "value": v} for p, v in leaves(t)])
+
+    return walk(col_(text))
+
+
 def flatten_json(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """One row per leaf of the JSON in ``text_col``: ``keep`` columns plus ``path`` and
     ``value`` (see ``leaves``).
@@ -101,14 +111,8 @@ def flatten_json(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     an array, exploded on the executors; numbers keep their written form, which Spark's
     VARIANT type would normalize (``0.0`` to ``0``).
     """
-    session = df.sparkSession
-    ship_package(session)
-
-    @F.pandas_udf("array<struct<path:string,value:string>>")
-    def walk(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"path": p, "value": v} for p, v in leaves(t)])
-
-    return df.select(*keep, F.explode(walk(F.col(text_col))).alias("_leaf")).select(
+    ship_package(df.sparkSession)
+    return df.select(*keep, F.explode(leaf_list(text_col)).alias("_leaf")).select(
         *keep, F.col("_leaf.path").alias("path"), F.col("_leaf.value").alias("value")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlake import rules
 from freightlake.functions.times import local_date
 from freightlake.operators.calendar import calendar_covering
-from freightlake.plans import dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, serving
+from freightlake.plans import audits, dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, restate, serving
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
@@ -300,6 +300,12 @@ def unloading_branch(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.unloading_branch(current(spark, base_dir).manifest_lines)
 
 
+def last_scan_before_departure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last warehouse scan before each manifest's departure, and how long the load waited."""
+    c = current(spark, base_dir)
+    return enrich.last_scan_before_departure(c.manifest_lines, c.scan_lines)
+
+
 def fleet_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.fleet_classification(
         current(spark, base_dir).manifest_lines, rules.OWN_FLEET_DOCS, rules.OWNER_DOC_PATHS
@@ -643,6 +649,17 @@ def diff_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.diff_fields(f.manifest_feed, current(spark, base_dir).manifest_lines)
 
 
+def changed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that are missing, left over or different in the store, per audit."""
+    return audits.changed_records(_f(spark, base_dir).audit_records)
+
+
+def trace_rows_to_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every load run against the rows it brought, and the rows that no run accounts for."""
+    f = _f(spark, base_dir)
+    return audits.trace_rows_to_runs(f.run_log, _entity_feeds(f))
+
+
 def judge_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     tol = spark.createDataFrame(
         DRIFT_TOLERANCES, "entity string, pct double, min_limit long, max_limit long, per_10min long, age_cap long"
@@ -893,6 +910,44 @@ def write_revenue_fact(spark: SparkSession, base_dir: str, target: str, previous
     return publish.refresh_fact_table(refresh_revenue_fact(spark, base_dir), prev, target, ["id"], "business_date")
 
 
+def publish_revenue_fact(spark: SparkSession, base_dir: str, target: str, until: dt.datetime) -> None:
+    """Write the revenue fact of the rows extracted before ``until`` to ``target``, by month."""
+    f = _f(spark, base_dir)
+    early = F.col("extracted_at") < F.lit(until).cast("timestamp_ntz")
+    shipments, invoices = loads.current_shipments(f.shipment_feed.where(early)), loads.current_invoices(f.invoice_feed.where(early))
+    fact = facts.revenue_fact(shipments, invoices, billing_calendar(spark, base_dir), rules.payer_branch_rules(spark))
+    facts.write_partitioned(fact.select(*restate.FACT_COLUMNS), target, "business_date")
+
+
+def write_restated_revenue(
+    spark: SparkSession, base_dir: str, published: str, target: str, since: dt.datetime = NEW_SINCE
+) -> tuple[DataFrame, DataFrame]:
+    """Bring the revenue fact at ``published`` up to date with the rows extracted from ``since`` on.
+
+    The next version goes to ``target``/fact, by month; the rows of shipments that no new row
+    affects are taken over as they are. Returns the shipments whose rows changed and the revenue
+    of both versions per month, which are stored beside the fact.
+    """
+    f, root = _f(spark, base_dir), target.rstrip("/")
+    is_new = F.col("extracted_at") >= F.lit(since).cast("timestamp_ntz")
+    restate.affected_shipments(f.shipment_feed, f.invoice_feed, is_new).write.parquet(f"{root}/affected")
+    ids = spark.read.parquet(f"{root}/affected")
+    calendar = billing_calendar(spark, base_dir)
+    restate.recompute(ids, f.shipment_feed, f.invoice_feed, calendar, rules.payer_branch_rules(spark)).write.parquet(f"{root}/fresh")
+    before, fresh = spark.read.parquet(published), spark.read.parquet(f"{root}/fresh")
+    facts.write_partitioned(restate.restated(before, fresh, ids), f"{root}/fact", "business_date")
+    restate.changes(before, fresh).write.parquet(f"{root}/changes")
+    restate.monthly_revenue(before, spark.read.parquet(f"{root}/fact")).write.parquet(f"{root}/monthly_revenue")
+    return spark.read.parquet(f"{root}/changes"), spark.read.parquet(f"{root}/monthly_revenue")
+
+
+def restate_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments whose revenue figures changed with the rows landed since the fact was published."""
+    root = scratch_path(spark, "restated-revenue")
+    publish_revenue_fact(spark, base_dir, f"{root}/published", NEW_SINCE)
+    return write_restated_revenue(spark, base_dir, f"{root}/published", f"{root}/next")[0]
+
+
 def write_service_fact(
     spark: SparkSession, base_dir: str, target: str, previous: str | None = None,
     window: tuple[dt.date, dt.date] | None = None,
@@ -1016,6 +1071,9 @@ _ENTITY_TABLES = {
     "claims": "claim_feed",
 }
 
+TRACE_ROWS_TO_RUNS_SQL = audits.trace_rows_sql(_ENTITY_TABLES)
+RESTATE_REVENUE_SQL = restate.restate_revenue_sql(str(NEW_SINCE))
+
 DATE_COVERAGE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{e}' AS entity, count(*) FILTER (WHERE d < DATE '{COVERAGE_WINDOW[0]}') AS before,
   count(*) FILTER (WHERE d BETWEEN DATE '{COVERAGE_WINDOW[0]}' AND DATE '{COVERAGE_WINDOW[1]}') AS inside,

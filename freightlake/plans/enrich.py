@@ -12,9 +12,10 @@ from pyspark.sql.window import Window
 from freightlake import rules
 from freightlake.functions.text import blank_to_null, fold, split_names, strip_doc
 from freightlake.functions.times import local_date, parse_iso_offset, parse_local
+from freightlake.operators.asof import asof_join
 from freightlake.operators.calendar import roll_back_to_business_day
 from freightlake.operators.dedupe import first_by, latest_by
-from freightlake.plans.loads import CURRENT_MANIFEST_LINES_CTE, CURRENT_PICKUPS_CTE, CURRENT_SHIPMENTS_CTE
+from freightlake.plans.loads import CURRENT_MANIFEST_LINES_CTE, CURRENT_PICKUPS_CTE, CURRENT_SCAN_LINES_CTE, CURRENT_SHIPMENTS_CTE
 
 # --------------------------------------------------------------------------- shipments
 
@@ -209,6 +210,27 @@ def canonical_branches(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.select("raw", canonical.alias("canonical"), "rows")
 
 
+def last_scan_before_departure(manifest_lines: DataFrame, scan_lines: DataFrame) -> DataFrame:
+    """For each manifest the last scan at its branch up to its departure, and the wait after it.
+
+    Branches compare without case and accents. Of scans at one time the higher order number
+    counts, then the greater line id. A manifest without a departure, a branch or a scan stays.
+    """
+
+    def branch(name: str) -> Column:
+        return blank_to_null(fold(name)).alias("branch_key")
+
+    manifests = manifest_lines.groupBy("sequence_code").agg(F.max("departed_at").alias("departed_at"), F.max("branch_nickname").alias("branch"))
+    scans = scan_lines.select(branch("branch_nickname"), "started_at", F.coalesce("order_number", F.lit(-1)).alias("order_number"), "line_id")
+    found = asof_join(
+        manifests.select("sequence_code", "departed_at", branch("branch")),
+        scans.where("branch_key is not null"),
+        ["branch_key"], "departed_at", "started_at", ["order_number", "line_id"],
+    )
+    wait = F.floor((F.unix_micros("departed_at") - F.unix_micros("match.started_at")) / 60_000_000).alias("wait_minutes")
+    return found.select("sequence_code", "departed_at", F.col("match.line_id"), F.col("match.started_at").alias("scanned_at"), wait)
+
+
 def unloading_branch(manifest_lines: DataFrame) -> DataFrame:
     """One unloading branch per manifest: the alphabetically first folded recipient."""
     names = manifest_lines.select("sequence_code", F.explode(split_names("unloading_recipients")).alias("name"))
@@ -470,3 +492,23 @@ FROM p LEFT JOIN by_range b ON b.postal = p.postal
 LEFT JOIN by_city c ON c.fcity = lower(trim(strip_accents(p.city))) AND c.fstate = p.state
 """
 )
+
+LAST_SCAN_BEFORE_DEPARTURE_SQL = (
+    "WITH RECURSIVE"
+    + CURRENT_MANIFEST_LINES_CTE
+    + ","
+    + CURRENT_SCAN_LINES_CTE
+    + """,
+manifests AS (
+  SELECT sequence_code, max(departed_at) AS departed_at, lower(trim(strip_accents(max(branch_nickname)))) AS branch
+  FROM current_manifest_lines GROUP BY sequence_code),
+ranked AS (
+  SELECT m.sequence_code, s.line_id, s.started_at, row_number() OVER (
+    PARTITION BY m.sequence_code ORDER BY s.started_at DESC, s.order_number DESC NULLS LAST, s.line_id DESC) AS place
+  FROM manifests m JOIN current_scan_lines s
+  ON lower(trim(strip_accents(s.branch_nickname))) = m.branch AND m.branch <> '' AND s.started_at <= m.departed_at)
+SELECT m.sequence_code, m.departed_at, r.line_id, r.started_at AS scanned_at,
+  CAST(floor((epoch_us(m.departed_at) - epoch_us(r.started_at)) / 60000000) AS BIGINT) AS wait_minutes
+FROM manifests m LEFT JOIN ranked r ON r.sequence_code = m.sequence_code AND r.place = 1
+"""
+)

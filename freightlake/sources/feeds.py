@@ -18,6 +18,7 @@ FEED_TABLES = (
     "source_snapshots",
     "run_log",
     "stored_receivables",
+    "audit_records",
 )
 
 

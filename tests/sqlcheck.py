@@ -31,6 +31,7 @@ LANDED_TABLES = (
     "trip_payloads",
     "source_snapshots",
     "run_log",
+    "audit_records",
 )
 
 

@@ -4,7 +4,7 @@ plain SQL beside its code computes with DuckDB over the same landed tables."""
 import pytest
 
 from freightlake import jobs
-from freightlake.plans import dims, enrich, facts, kpis, loads, quality, serving
+from freightlake.plans import audits, dims, enrich, facts, kpis, loads, quality, serving
 
 from sqlcheck import compare
 
@@ -105,6 +105,10 @@ CASES = {
     "payload_schema_drift": (jobs.payload_schema_drift, jobs.PAYLOAD_SCHEMA_DRIFT_SQL),
     "redact_run_errors": (jobs.redact_run_errors, quality.REDACT_RUN_ERRORS_SQL),
     "fingerprint_table": (jobs.fingerprint_table, jobs.FINGERPRINT_TABLE_SQL),
+    "changed_records": (jobs.changed_records, audits.CHANGED_RECORDS_SQL),
+    "trace_rows_to_runs": (jobs.trace_rows_to_runs, jobs.TRACE_ROWS_TO_RUNS_SQL),
+    "last_scan_before_departure": (jobs.last_scan_before_departure, enrich.LAST_SCAN_BEFORE_DEPARTURE_SQL),
+    "restate_revenue": (jobs.restate_revenue, jobs.RESTATE_REVENUE_SQL),
 }
 
 
