@@ -21,6 +21,7 @@ from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
 from freightlake.streaming import jobs as streaming
+from freightlake.streaming import stalled
 
 # Default "as of" day: the last day of the landed span.
 AS_OF = dt.date(2026, 6, 30)
@@ -782,6 +783,13 @@ def stream_absence_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.stream_absence_state(spark, obs_path, work, max_files=None)
 
 
+def stream_stalled_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open shipments that had no news for days, from the tracking feed read as a stream."""
+    return stalled.stream_stalled_shipments(
+        spark, f"{base_dir.rstrip('/')}/tracking_feed.parquet", scratch_path(spark, "stream-stalled-shipments")
+    )
+
+
 # --------------------------------------------------------------------------- writing runs
 # These run a job and write its results under an output folder the caller names (on a
 # cluster, shared storage); the query functions above only return DataFrames.
