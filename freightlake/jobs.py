@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from freightlake import rules
 from freightlake.functions.times import local_date
 from freightlake.operators.calendar import calendar_covering
-from freightlake.plans import audits, dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, restate, serving
+from freightlake.plans import audits, dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, restate, serving, summaries
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
 from freightlake.streaming import jobs as streaming
-from freightlake.streaming import stalled
+from freightlake.streaming import scans, stalled
 
 # Default "as of" day: the last day of the landed span.
 AS_OF = dt.date(2026, 6, 30)
@@ -403,6 +403,12 @@ def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unify_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payer names and tax IDs with the customer each belongs to."""
+    f = _f(spark, base_dir)
+    return dims.unify_customers(f.shipment_feed, f.invoice_feed)
+
+
 def dim_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.dim_vehicles(current(spark, base_dir).manifest_lines)
 
@@ -558,6 +564,20 @@ def daily_distinct_payers_approx(spark: SparkSession, base_dir: str) -> DataFram
     return kpis.daily_distinct_payers_approx(_f(spark, base_dir).shipment_feed)
 
 
+def delivery_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and tail delivery times per branch, by month and, from the monthly summaries, by quarter."""
+    path = scratch_path(spark, "monthly-delivery-times")
+    summaries.monthly_delivery_times(current(spark, base_dir).shipments).write.parquet(path)
+    return summaries.delivery_time_percentiles(spark.read.parquet(path))
+
+
+def returning_payers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payers per month, and those that shipped in each of the two months before too."""
+    path = scratch_path(spark, "monthly-payers")
+    summaries.monthly_payers(_f(spark, base_dir).shipment_feed).write.parquet(path)
+    return summaries.returning_payers(spark.read.parquet(path))
+
+
 # --------------------------------------------------------------------------- audits
 
 
@@ -783,6 +803,12 @@ def stream_absence_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.stream_absence_state(spark, obs_path, work, max_files=None)
 
 
+def scan_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work sessions of each branch's warehouse scans, from the scan feed read as a stream."""
+    path = f"{base_dir.rstrip('/')}/scan_feed.parquet"
+    return scans.stream_scan_sessions(spark, path, scratch_path(spark, "stream-scan-sessions"))
+
+
 def stream_stalled_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open shipments that had no news for days, from the tracking feed read as a stream."""
     return stalled.stream_stalled_shipments(

@@ -5,7 +5,7 @@ import pytest
 
 from freightlake import jobs
 from freightlake.plans import audits, dims, enrich, facts, kpis, loads, quality, serving
-from freightlake.streaming import stalled
+from freightlake.streaming import scans, stalled
 
 from sqlcheck import compare
 
@@ -110,6 +110,7 @@ CASES = {
     "trace_rows_to_runs": (jobs.trace_rows_to_runs, jobs.TRACE_ROWS_TO_RUNS_SQL),
     "last_scan_before_departure": (jobs.last_scan_before_departure, enrich.LAST_SCAN_BEFORE_DEPARTURE_SQL),
     "stream_stalled_shipments": (jobs.stream_stalled_shipments, stalled.STALLED_SHIPMENTS_SQL),
+    "scan_sessions": (jobs.scan_sessions, scans.SCAN_SESSIONS_SQL),
     "restate_revenue": (jobs.restate_revenue, jobs.RESTATE_REVENUE_SQL),
 }
 
