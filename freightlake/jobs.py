@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlake import rules
 from freightlake.functions.times import local_date
 from freightlake.operators.calendar import calendar_covering
-from freightlake.plans import audits, dims, enrich, facts, incremental, kpis, loads, merges, publish, quality, reconcile, restate, serving, summaries
+from freightlake.plans import audits, dims, enrich, facts, incremental, kpis, loads, margins, merges, publish, quality, reconcile, restate, serving, summaries
 from freightlake.session import scratch_path
 from freightlake.sources import csv as csv_io
 from freightlake.sources.feeds import Feeds
@@ -375,6 +375,22 @@ def refresh_manifest_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def write_shipment_margins(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """Write each shipment's margin and the costs that no known shipment bears; returns the margins."""
+    c, root = current(spark, base_dir), target.rstrip("/")
+    margins.carried_shipments(c.manifest_lines, c.pickups, c.shipments).write.parquet(f"{root}/carried")
+    _manifest_fact(spark, base_dir).select("sequence_code", "total_cost").write.parquet(f"{root}/manifests")
+    carried, manifests = spark.read.parquet(f"{root}/carried"), spark.read.parquet(f"{root}/manifests")
+    margins.unshared_costs(manifests, carried).write.parquet(f"{root}/unshared")
+    margins.shipment_margins(_revenue_fact(spark, base_dir), margins.cost_shares(manifests, carried)).write.parquet(f"{root}/margins")
+    return spark.read.parquet(f"{root}/margins")
+
+
+def shipment_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, shared cost and margin of every shipment."""
+    return write_shipment_margins(spark, base_dir, scratch_path(spark, "shipment-margins"))
+
+
 def on_time_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """On-time delivery rate per branch and month from valid promise rows of the service fact."""
     return kpis.on_time_delivery(refresh_service_fact(spark, base_dir))

@@ -352,14 +352,10 @@ def manifest_fact(lines: DataFrame, pickups: DataFrame, shipments: DataFrame) ->
     """One row per manifest from its current lines (column-wise MAX), skipping manifests
     with the placeholder plate.  Revenue adds each line's pickup revenue to the manifest's
     largest freight total; a pickup on two lines counts twice."""
-    plates = lines.groupBy("sequence_code").agg(
-        F.max(F.when(F.upper(F.trim("vehicle_plate")) == PLACEHOLDER_PLATE, 1).otherwise(0)).alias("_placeholder")
-    )
-    kept = lines.join(plates.where(F.col("_placeholder") == 0).select("sequence_code"), "sequence_code", "left_semi")
     prev = pickup_revenue(pickups, shipments).join(
         pickups.select(F.col("id").alias("pickup_id"), F.col("sequence_code").alias("pick_sequence_code")), "pickup_id"
     ).select("pick_sequence_code", F.col("revenue").alias("pickup_revenue"))
-    with_rev = left_join_keyed(kept, prev, "pick_sequence_code", ["sequence_code", "line_pickup", "line_mdfe"])
+    with_rev = left_join_keyed(lines, prev, "pick_sequence_code", ["sequence_code", "line_pickup", "line_mdfe"])
     agg = with_rev.groupBy("sequence_code").agg(
         F.max("departed_at").alias("departed_at"),
         F.max("created_at").alias("created_at"),
@@ -380,7 +376,8 @@ def manifest_fact(lines: DataFrame, pickups: DataFrame, shipments: DataFrame) ->
         F.max("contract_type").alias("contract_type"),
         F.sum("pickup_revenue").alias("_pickup_rev"),
         F.array_sort(F.collect_set("pick_sequence_code")).alias("pickups"),
-    )
+        F.bool_or(F.upper(F.trim("vehicle_plate")) == PLACEHOLDER_PLATE).alias("_placeholder"),
+    ).where(~F.coalesce("_placeholder", F.lit(False)))
     contract = F.lower(F.trim("contract_type"))
     fleet = (
         F.when(F.coalesce(fold("vehicle_owner").contains("frota"), F.lit(False)), "own")

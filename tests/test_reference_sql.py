@@ -4,7 +4,7 @@ plain SQL beside its code computes with DuckDB over the same landed tables."""
 import pytest
 
 from freightlake import jobs
-from freightlake.plans import audits, dims, enrich, facts, kpis, loads, quality, serving
+from freightlake.plans import audits, dims, enrich, facts, kpis, loads, margins, quality, serving
 from freightlake.streaming import scans, stalled
 
 from sqlcheck import compare
@@ -111,6 +111,7 @@ CASES = {
     "last_scan_before_departure": (jobs.last_scan_before_departure, enrich.LAST_SCAN_BEFORE_DEPARTURE_SQL),
     "stream_stalled_shipments": (jobs.stream_stalled_shipments, stalled.STALLED_SHIPMENTS_SQL),
     "scan_sessions": (jobs.scan_sessions, scans.SCAN_SESSIONS_SQL),
+    "shipment_margins": (jobs.shipment_margins, margins.SHIPMENT_MARGINS_SQL),
     "restate_revenue": (jobs.restate_revenue, jobs.RESTATE_REVENUE_SQL),
 }
 
