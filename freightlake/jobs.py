@@ -673,7 +673,10 @@ def check_promoted_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_manifest_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.reconcile_manifest_measures(_manifest_fact(spark, base_dir), current(spark, base_dir).manifest_lines)
+    """The manifest fact as it was written, against measures recomputed from current lines."""
+    path = scratch_path(spark, "manifest-fact")
+    _manifest_fact(spark, base_dir).write.parquet(path)
+    return quality.reconcile_manifest_measures(spark.read.parquet(path), current(spark, base_dir).manifest_lines)
 
 
 def fingerprint_table(spark: SparkSession, base_dir: str) -> DataFrame:

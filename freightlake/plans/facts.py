@@ -94,26 +94,16 @@ def action_counts(merged: DataFrame) -> DataFrame:
     )
 
 
-def write_partitioned(
-    df: DataFrame, path: str, date_col: str, mode: str = "overwrite", files_per_month: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by the month of ``date_col``; with dynamic
     partition overwrite only the months present in ``df`` are replaced.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of the whole row,
-    so a busy month is written by several tasks rather than one, and a retried task
-    rebuilds exactly the same files.
+    Rows are rebalanced by month: adaptive execution splits a month over as many writers as its
+    size needs, and writes small months together.
     """
     month = F.date_format(F.trunc(F.col(date_col), "month"), "yyyy-MM")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
-    (
-        df.withColumn("month", month)
-        .repartition(F.col("month"), spread)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    by_month = df.withColumn("month", month).hint("rebalance", "month")
+    by_month.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 # --------------------------------------------------------------------------- service fact

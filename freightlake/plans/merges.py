@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ class StoredTable:
     current: Callable[[DataFrame], DataFrame]
     load: Callable[[DataFrame], DataFrame]
     with_keys: Callable[[DataFrame], DataFrame] = lambda feed: feed
+    #: Stored rows that are looked at again without an arrival of their key.
+    unsettled: str = "false"
 
 
 def stored_tables(pickup_feed: DataFrame) -> dict[str, StoredTable]:
@@ -37,7 +39,7 @@ def stored_tables(pickup_feed: DataFrame) -> dict[str, StoredTable]:
     return {
         "shipments": StoredTable("shipment_feed", ("id",), loads.current_shipments, loads.load_shipments),
         "pickups": StoredTable("pickup_feed", ("id",), loads.current_pickups, loads.load_pickups),
-        "manifests": StoredTable("manifest_feed", ("sequence_code", "line_pickup", "line_mdfe"), *manifests, loads.manifest_line_key),
+        "manifests": StoredTable("manifest_feed", ("sequence_code", "line_pickup", "line_mdfe"), *manifests, loads.manifest_line_key, "not pickup_known"),
         "tracking": StoredTable("tracking_feed", ("sequence_number",), loads.current_tracking, loads.load_tracking),
         "quotes": StoredTable("quote_feed", ("sequence_code",), loads.current_quotes, loads.load_quotes),
         "invoices": StoredTable("invoice_feed", ("unique_id",), loads.current_invoices, loads.load_invoices, loads.invoice_identity),
@@ -57,10 +59,18 @@ def as_arrivals(stored: DataFrame, feed_columns: list[str]) -> DataFrame:
 
 
 def merge_arrivals(table: StoredTable, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next state of ``stored`` after the arrivals of ``batch``."""
-    merged = table.current(as_arrivals(stored, batch.columns).unionByName(batch, allowMissingColumns=True))
+    """The next state of ``stored`` after the arrivals of ``batch``.
+
+    Only rows whose key arrived, and unsettled ones, are merged; all others pass through.
+    """
+    arrived = table.with_keys(batch).select(*[F.col(k).alias(f"_{k}") for k in table.keys]).distinct().withColumn("_arrived", F.lit(True))
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.keys])
+    marked = stored.join(arrived, same_key, "left").withColumn("_touched", F.coalesce("_arrived", F.expr(table.unsettled)))
+    touched, settled = marked.where("_touched").select(*stored.columns), marked.where("not _touched").select(*stored.columns)
+    merged = table.current(as_arrivals(touched, batch.columns).unionByName(batch, allowMissingColumns=True))
     number = F.col("arrival_seq")
-    return merged.withColumn("arrival_seq", F.when(number < 0, number + STORED_FIRST).otherwise(number))
+    merged = merged.withColumn("arrival_seq", F.when(number < 0, number + STORED_FIRST).otherwise(number))
+    return settled.unionByName(merged.select(*stored.columns))
 
 
 def merge_counts(table: StoredTable, stored: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:

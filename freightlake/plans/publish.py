@@ -61,13 +61,12 @@ def refresh_fact_table(
     date_col: str,
     window: tuple[Column, Column] | None = None,
     mark_absent: bool = False,
-    files_per_month: int = 8,
 ) -> DataFrame:
     """Merge ``source`` into the previous version of a fact by change hash and write the
     next version to ``target_path`` partitioned by month, each row with the action that
     produced it.  Returns one row with the inserted, updated and deleted counts."""
     merged = merge_by_hash(previous, source, keys, window=window, date_col=date_col, mark_absent=mark_absent)
-    write_partitioned(merged, target_path, date_col, files_per_month=files_per_month)
+    write_partitioned(merged, target_path, date_col)
     # counted from the written version (one column scan), so the merge runs once
     return action_counts(source.sparkSession.read.parquet(target_path).select("action"))
 

@@ -13,10 +13,11 @@ from pyspark.sql.window import Window
 
 from freightlake.functions.amounts import parse_amount
 from freightlake.functions.hashing import hex_prefix_value, sha_fields
-from freightlake.functions.jsonpaths import flatten_json, generic_path
+from freightlake.functions.jsonpaths import generic_path, leaf_list
 from freightlake.functions.text import customer_key, status_code
 from freightlake.functions.times import local_date, local_time_of_day, micros, ntz_micros, on_local_dates
 from freightlake.plans.loads import CURRENT_SHIPMENTS_CTE, pickup_status_at, scan_started_at
+from freightlake.session import ship_package
 
 MIN_DATE = dt.date(2000, 1, 1)
 MAX_DATE = dt.date(2100, 12, 31)
@@ -298,12 +299,14 @@ def check_freshness(
 
 def payload_schema_drift(payloads: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]]) -> DataFrame:
     spark = next(iter(payloads.values())).sparkSession
+    ship_package(spark)
     seen = None
     for table, df in payloads.items():
-        flat = flatten_json(df.select("arrival_seq", "payload"), "payload", ["arrival_seq"])
+        # A path counts once per payload, so a long list sends on one row.
+        paths = F.array_distinct(F.transform(leaf_list("payload"), lambda leaf: generic_path(leaf["path"])))
         s = (
-            flat.where(F.col("path") != "$raw")
-            .select(F.lit(table).alias("table_name"), generic_path("path").alias("path"), "arrival_seq")
+            df.select(F.lit(table).alias("table_name"), F.explode(paths).alias("path"), "arrival_seq")
+            .where(F.col("path") != "$raw")
             .groupBy("table_name", "path")
             .agg(F.countDistinct("arrival_seq").alias("rows"))
         )
@@ -568,10 +571,14 @@ def diff_fields(manifest_feed: DataFrame, current_lines: DataFrame) -> DataFrame
     source = latest_by(keyed, ["sequence_code", "line_pickup", "line_mdfe"], [F.col("arrival_seq")]).select(
         "sequence_code", "line_pickup", "line_mdfe", "payload"
     )
+    ship_package(manifest_feed.sparkSession)
     keep = ["sequence_code", "line_pickup", "line_mdfe"]
-    s = flatten_json(source, "payload", keep).withColumnRenamed("value", "src")
-    t = flatten_json(current_lines.select(*keep, "payload"), "payload", keep).withColumnRenamed("value", "dst")
-    j = s.join(t, keep + ["path"], "left")
+    stored = current_lines.select(*keep, F.col("payload").alias("stored"))
+    both = source.join(stored, keep, "left").select(leaf_list("payload").alias("source"), leaf_list("stored").alias("stored"))
+    # Both payloads of a line are compared where they meet, field by field.
+    j = both.select(F.explode("source").alias("leaf"), "stored").select(
+        "leaf.path", F.col("leaf.value").alias("src"), F.expr("get(filter(stored, other -> other.path = leaf.path), 0).value").alias("dst")
+    )
     src_txt = F.regexp_replace(F.col("src"), r'^"|"$', "")
     dst_txt = F.regexp_replace(F.col("dst"), r'^"|"$', "")
     src_num, dst_num = src_txt.try_cast("decimal(38,10)"), dst_txt.try_cast("decimal(38,10)")
