@@ -2,8 +2,10 @@
 
 The patterns are exact. The tagger is a linear-chain CRF over words with the tags outside,
 begin and inside. It sees a word's shape, the words beside it and how much the document looks
-like a configuration file, is trained on what the patterns match, and is decoded by Viterbi.
-It adds secrets that look and stand like known ones but have no known form.
+like a configuration file, and is decoded by Viterbi. It learns from what the patterns match, and
+from copies in which other names, separators and spellings stand in for these matches, so that it
+finds secrets the patterns have no form for. Names, versions, dates and paths put in for plain
+words teach it what isn't secret.
 
 Most words are certain to be outside: their score leads by more than any transition could make
 up for. Viterbi runs on the stretches between them, which gives the same path as running over
@@ -12,7 +14,10 @@ the whole text.
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,14 +41,23 @@ PATTERNS = {
 }
 #: What a text that any pattern can match contains; chooses training documents.
 TRIGGER = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|(?-i)AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
-#: Training documents with and without a trigger, at most, of either kind.
+#: Training documents with and without a trigger, at most, of either kind, and windows taken from them.
 TRAINING_DOCUMENTS = 500
+TRAINING_WINDOWS = 6000
+#: Everyday identifiers put in for words of a training document, at most.
+IDENTIFIERS = 8
 WINDOW = 15
 KNOWN_WORDS = 100_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 QUOTES = "\"'`.,;:()[]{}<>!?"
 
 
+def secret_values(text: str) -> list[tuple[int, int, int]]:
+    """(start of the match, start of the secret, end) of all matches: an assigned secret follows its name."""
+    found = [(m, group, least) for pattern, group, least in PATTERNS.values() for m in pattern.finditer(text)]
+    return sorted((m.start(), m.start(group), m.end()) for m, group, least in found if m.end(group) - m.start(group) >= least)
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the pattern matches, by start and then kind."""
     spans = []
@@ -56,7 +70,7 @@ def shape_of(core: str) -> str:
     """Letters as a or A, digits as 9, repeats once: ``Abc-123`` is ``Aa-9``."""
     if core.isalpha():
         return "a" if core.islower() else "A" if core.isupper() else "Aa" if core.istitle() else "aA"
-    kinds = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", core[:200]))
+    kinds = re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "9", core))
     return re.sub(r"(.)\1+", r"\1", kinds)
 
 
@@ -171,26 +185,78 @@ class Tagger:
         return path[::-1]
 
 
-def training_windows(text: str) -> list[tuple[list[list[str]], list[int]]]:
-    """Windows of features and tags around matches, around other unusual words, and elsewhere."""
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ALPHABETS = [LETTERS + LETTERS.upper() + "0123456789", LETTERS + "0123456789", LETTERS + LETTERS.upper() + "0123456789-_", "0123456789abcdef"]
+
+
+def disguised(value: str, name: str) -> tuple[str, str]:
+    """What stands before a secret and the secret, in a form that the patterns don't match; the same
+    for the same value. Its characters come from a digest of the value."""
+    digest = hashlib.sha512(value.encode()).digest()
+    alphabet = ALPHABETS[digest[0] % len(ALPHABETS)]
+    length = 14 + digest[1] % (9 if alphabet is ALPHABETS[-1] else 28)
+    secret = "".join(alphabet[n % len(alphabet)] for n in digest[8 : 8 + length])
+    sign = [" = ", "=", ": ", " : ", " => ", " := ", " ", " is "][digest[2] % 8]
+    quote = ["", "", '"', "'"][digest[3] % 4]
+    return f"{name}{sign}{quote}", secret + quote
+
+
+def ordinary(word: str, other: str) -> str:
+    """An everyday identifier made of two words, the same for the same words."""
+    n = zlib.crc32(f"{word} {other}".encode())
+    number, both = n // 32 % 10_000, word.capitalize() + other.capitalize()
+    forms = [
+        f"{word}{number % 100}", f"{word}_{other}", f"{word}_{other} = {number}", both, f"{word}{both}", f"{word}: {other}", f"v{n % 9}.{n % 7}.{n % 5}",
+        f"https://{word}.example/{other}/{number}", f"#{n % 2**24:06x}", f"20{n % 30:02}-{1 + n % 12:02}-{1 + n % 28:02}", f"{word.upper()}-{number}",
+        f"{other}@{word}.example", f"/{word}/{other}/{word}.txt", f"{word}({other})", f"{word}={other}", f"{n % 24:02}:{n % 60:02}:{n % 59:02}",
+    ]
+    return forms[n % len(forms)]
+
+
+def lessons(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Texts to learn from, each with the (start, end) of its secrets."""
+    plain = re.findall(r"\b[^\W\d_]{2,}", text[: 100 * IDENTIFIERS])[: 5 * IDENTIFIERS + 1]
+    yield " ".join(w if i % 5 else ordinary(w, o) for i, (w, o) in enumerate(itertools.pairwise(plain))), []
+    known = secret_values(text)
+    yield text, [(start, end) for _, start, end in known]
+    parts, spans, done, length = [], [], 0, 0
+    for start, value, end in known:
+        if start >= done and plain:
+            choice = zlib.crc32(text[start:end].encode())
+            before, secret = disguised(text[value:end], plain[choice % len(plain)] + ["", "_" + plain[0], "Key"][choice % 3])
+            parts += [text[done:start], before, secret]
+            length += start - done + len(before)
+            spans.append((length, length + len(secret)))
+            length, done = length + len(secret), end
+    if spans:
+        yield "".join(parts) + text[done:], spans
+
+
+def training_windows(text: str, secrets: list[tuple[int, int]]) -> Iterator[tuple[list[list[str]], list[int]]]:
+    """Windows of features and tags around secrets, around other unusual words, and elsewhere."""
     places = [m.span() for m in re.finditer(r"\S+", text)]
     words = [text[s:e] for s, e in places]
     tags, starts = [OUTSIDE] * len(words), np.array([s for s, _ in places])
-    for start, end, _ in fixed_spans(text):
+    for start, end in secrets:
         first, last = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, end) - 1
         if tags[first] == OUTSIDE:
             tags[first : last + 1] = [BEGIN] + [INSIDE] * int(last - first)
-    centres = [i for i, tag in enumerate(tags) if tag == BEGIN][:4]
+    centres = [i for i, tag in enumerate(tags) if tag == BEGIN]
     unusual = [i for i, w in enumerate(words) if tags[i] == OUTSIDE and not w.strip(QUOTES).isalpha()]
     centres += unusual[:: max(1, len(unusual) // 4)]
     centres += range(WINDOW, len(words), max(WINDOW, len(words) // 2))
-    windows = []
     for first in sorted({max(0, min(c - WINDOW // 2, len(words) - WINDOW)) for c in centres}):
         part = slice(max(0, first - 1), first + WINDOW + 1)
         features = all_features(words[part], text)[first - part.start :][:WINDOW]
         if len(features) == WINDOW:
-            windows.append((features, tags[first : first + WINDOW]))
-    return windows
+            yield features, tags[first : first + WINDOW]
+
+
+def document_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            rows = [window for part, secrets in lessons(text or "") for window in training_windows(part, secrets)]
+            yield pd.DataFrame([(str(doc_id), at, *window) for at, window in enumerate(rows)], columns=["doc_id", "at", "features", "tags"])
 
 
 def log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -198,9 +264,8 @@ def log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(most, axis) + np.log(np.exp(values - most).sum(axis))
 
 
-def fit(texts: list[str], rounds: int = 100, rate: float = 0.2, decay: float = 1e-4) -> Tagger:
+def fit(windows: list[tuple[list[list[str]], list[int]]], rounds: int = 80, rate: float = 0.2, decay: float = 1e-4) -> Tagger:
     """Gradient descent (Adam) on the likelihood of the windows' tags."""
-    windows = [w for text in texts for w in training_windows(text)]
     if not any(BEGIN in tags for _, tags in windows):
         return Tagger({}, np.array([[0.0, -60, -60]] * 3))
     seen = Counter(f for rows, _ in windows for row in rows for f in row)
@@ -233,14 +298,19 @@ def fit(texts: list[str], rounds: int = 100, rate: float = 0.2, decay: float = 1
     return Tagger({f: values[n] for f, n in names.items()}, values[count:])
 
 
-def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Tagger:
-    """A tagger from at most ``most`` documents with a trigger and ``most`` of all."""
+def train(docs: DataFrame, most: int = TRAINING_DOCUMENTS, windows: int = TRAINING_WINDOWS) -> Tagger:
+    """A tagger from at most ``most`` documents with a trigger and ``most`` of all, of any length.
+
+    They are read in tasks; the driver gets at most ``windows`` windows of features.
+    """
     order = any_order("doc_id")
     triggered = docs.filter(F.col("text").rlike(TRIGGER)).select("doc_id").distinct().orderBy(order, "doc_id").limit(most)
     others = docs.select("doc_id").distinct().orderBy(order, "doc_id").limit(most)
     # A bounded list of ids: small enough for every executor, so the texts stay where they are.
-    sample = docs.filter(F.length("text") < 50_000).select("doc_id", "text").join(F.broadcast(triggered.union(others).distinct()), "doc_id")
-    return fit([r["text"] for r in sorted(sample.toArrow().to_pylist(), key=lambda r: (r["doc_id"], r["text"]))])
+    sample = docs.select("doc_id", "text").join(F.broadcast(triggered.union(others).distinct()), "doc_id").dropDuplicates(["doc_id"])
+    found = sample.mapInPandas(document_windows, "doc_id string, at int, features array<array<string>>, tags array<int>")
+    rows = found.orderBy(any_order("doc_id", "at"), "doc_id", "at").limit(windows).toArrow().to_pylist()
+    return fit([(r["features"], r["tags"]) for r in rows])
 
 
 def find_spans(text: str | None, tagger: Tagger) -> list[tuple[int, int, str]]:
