@@ -6,12 +6,18 @@ list of its nearest centroid and, near a boundary, into those hardly farther. A
 the lists whose distance is within a ratio of the nearest one, so an easy query opens few and
 a hard one many, and always enough to fill its answer. Lists longer than a block are cut into
 slices that are all searched, which keeps tasks even when one vector is very common.
+
+Nearness is the inner product, so a long vector may be near to a query that points elsewhere. Each
+centroid therefore has one list for every doubling of length, and a list's distance is that of the
+best one's vectors with the same inner product: long vectors come nearer, short ones go farther.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.llm.common import any_order, landed, read_table
-from freightlake.llm.vectors import BLOCK_ROWS, LEAST_BLOCKS, QUERY_ROWS, answers, best_of, block_of, matrix, top, usable
+from freightlake.llm.vectors import BLOCK_ROWS, LEAST_BLOCKS, QUERY_ROWS, answers, best_of, matrix, top, usable
 from freightlake.session import ship_package
 
 #: Vectors that the centroids are fitted on, at most.
@@ -28,9 +34,15 @@ SAMPLE = 20_000
 MOST_LISTS = 2048
 #: How much farther than the nearest centroid a list may be to hold a vector, and to be searched.
 STORE_RATIO, STORE_LISTS = 1.08, 4
-SEARCH_RATIO = 1.3
+SEARCH_RATIO = 1.5
+#: Share of the nearest list's score that a list must promise: distances near a right angle tell little.
+SEARCH_SHARE = 0.4
+#: Centroids that a query looks at beyond the best one found, at least.
+PATIENCE = 40
 #: Vectors that the lists opened by a query hold together, at least.
 LEAST_SCORED = 4096
+#: More than there can be doublings between the shortest and the longest vector.
+SHELLS = 4096
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -63,45 +75,88 @@ class Centroids:
         ring = (np.arange(len(points)) + 1) % len(points)
         return cls(points, np.column_stack([near, ring]))
 
-    def walk(self, row: np.ndarray, ratio: float, held: np.ndarray | None = None, least: int = 0) -> list[int]:
-        """Lists within ``ratio`` times the distance of the nearest one found, nearest first.
-
-        With ``held``, the sizes of the lists, it goes on until they hold ``least`` vectors.
-        """
+    def nearest_first(self, row: np.ndarray) -> Iterator[tuple[float, int]]:
+        """(distance, centroid) in the order in which a best-first walk of the graph meets them."""
         seen = np.zeros(len(self.points), bool)
         seen[0] = True
         ahead = [(float(np.linalg.norm(self.points[0] - row)), 0)]
-        passed: list[tuple[float, int]] = []
-        nearest, idle, gathered = math.inf, 0, 0
         while ahead:
             distance, at = heapq.heappop(ahead)
-            passed.append((distance, at))
-            nearest, idle = (distance, 0) if distance < nearest else (nearest, idle + 1)
-            gathered += 0 if held is None else held[at]
-            if distance > ratio * nearest and idle > 8 and gathered >= least:
-                break
+            yield distance, at
             new = self.links[at][~seen[self.links[at]]]
             seen[new] = True
             for away, i in zip(np.sqrt(((self.points[new] - row) ** 2).sum(1)).tolist(), new.tolist(), strict=True):
                 heapq.heappush(ahead, (away, i))
-        chosen, gathered = [], 0
-        for distance, i in sorted(passed):
-            if distance > ratio * nearest and gathered >= least:
+
+    def close_to(self, row: np.ndarray, ratio: float) -> list[int]:
+        """Centroids within ``ratio`` times the distance of the nearest one found, nearest first."""
+        passed: list[tuple[float, int]] = []
+        nearest, idle = math.inf, 0
+        for distance, at in self.nearest_first(row):
+            passed.append((distance, at))
+            nearest, idle = (distance, 0) if distance < nearest else (nearest, idle + 1)
+            if distance > ratio * nearest and idle > 8:
+                break
+        return [at for distance, at in sorted(passed) if distance <= ratio * nearest]
+
+
+@dataclass
+class Lists:
+    """The posting lists: their centroids and shells of length, sizes and longest vectors."""
+
+    centroids: Centroids
+    at: np.ndarray
+    shell: np.ndarray
+    held: np.ndarray
+    length: np.ndarray
+
+    def __post_init__(self):
+        order = np.argsort(self.at, kind="stable")
+        ends = np.searchsorted(self.at[order], np.arange(len(self.centroids.points) + 1))
+        self.of_centroid = [order[a:b] for a, b in itertools.pairwise(ends)]
+
+    def opened(self, row: np.ndarray, ratio: float, least: int) -> np.ndarray:
+        """Lists within ``ratio`` times the distance of the nearest one, and more until they hold
+        ``least`` vectors, nearest first."""
+        longest = self.length.max(initial=0)
+        found: list[np.ndarray] = []
+        best, scale, gathered, idle = -math.inf, 1.0, 0, 0
+        for distance, centroid in self.centroids.nearest_first(row):
+            cosine = 1 - distance**2 / 2
+            lists = self.of_centroid[centroid]
+            found.append(np.column_stack([self.length[lists] * cosine, lists]))
+            gathered += self.held[lists].sum()
+            idle += 1
+            if len(lists) and (most := self.length[lists].max() * cosine) > best:
+                best, scale, idle = most, self.length[lists].max(), 0
+            # Not even the longest vectors would bring a list at this distance near enough.
+            if idle > PATIENCE and gathered >= least and not self.near(longest * cosine, best, scale, ratio):
                 break
-            chosen.append(i)
-            gathered += 0 if held is None else held[i]
-        return chosen
+        scores, lists = np.concatenate(found).T
+        order = np.argsort(-scores, kind="stable")
+        lists = lists[order].astype(np.int64)
+        near = self.near(scores[order], best, scale, ratio)
+        return lists[near | (np.cumsum(self.held[lists]) - self.held[lists] < least)]
+
+    @staticmethod
+    def near(score, best: float, scale: float, ratio: float):
+        """Whether vectors of length ``scale`` with this score are hardly farther than with the ``best``."""
+        apart, least = np.sqrt(np.maximum(0, 2 - 2 * score / scale)), math.sqrt(max(0, 2 - 2 * best / scale))
+        return (apart <= ratio * least) & (score >= SEARCH_SHARE * best)
 
 
 def posting_lists(vectors: DataFrame, centroids: Centroids) -> DataFrame:
-    """(vec_id, v, list): every vector, in each list that holds it."""
+    """(vec_id, v, length, centroid, shell): every vector, in each list that holds it."""
 
     @F.pandas_udf("array<int>")
-    def lists(batch: pd.Series) -> pd.Series:
+    def close(batch: pd.Series) -> pd.Series:
         rows = directions(matrix(batch, centroids.points.shape[1]))
-        return pd.Series([centroids.walk(row, STORE_RATIO)[:STORE_LISTS] for row in rows], dtype=object)
+        return pd.Series([centroids.close_to(row, STORE_RATIO)[:STORE_LISTS] for row in rows], dtype=object)
 
-    return vectors.select("vec_id", "v", F.explode(lists("v")).alias("list"))
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    placed = vectors.select("vec_id", "v", length.alias("length"), F.explode(close("v")).alias("centroid"))
+    # The small addition keeps rounded lengths of a power of two together.
+    return placed.withColumn("shell", F.floor(F.log2("length") + 0.01).cast("int"))
 
 
 def score_block(postings: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -133,9 +188,9 @@ def score_block(postings: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
 def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, search_ratio: float = SEARCH_RATIO) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` nearest vectors found, by inner product.
 
-    Every row of (vec_id, v) is indexed; every row but the query's own is a candidate. Lists
-    are chosen by direction, scores use the vectors as they are. Zero vectors take no part,
-    and an empty table gives an empty result.
+    Every row of (vec_id, v) is indexed; every row but the query's own is a candidate. Scores
+    use the vectors as they are. Zero vectors take no part, and an empty table gives an empty
+    result.
     """
     ship_package(vectors.sparkSession)
     vectors = landed(vectors.filter(F.exists("v", lambda x: x != 0)), "index-vectors")
@@ -144,13 +199,13 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, search_
     centroids = Centroids.fit(matrix(sample) if total else np.zeros((1, 1)), min(MOST_LISTS, max(16, 2 * math.isqrt(total))))
 
     postings = landed(posting_lists(vectors, centroids), "index-postings")
-    held = np.zeros(len(centroids.points), np.int64)
-    for row in postings.groupBy("list").count().collect():  # one row per centroid
-        held[row["list"]] = row["count"]
-    slices = np.maximum(1, -(-held // BLOCK_ROWS))
+    # One row per list: as many as centroids times doublings of length.
+    about = postings.groupBy("centroid", "shell").agg(F.count("*").alias("held"), F.max("length").alias("length"))
+    about = about.orderBy("centroid", "shell").toPandas()
+    index = Lists(centroids, *(about[c].to_numpy() for c in ("centroid", "shell", "held", "length")))
+    slices = np.maximum(1, -(-index.held // BLOCK_ROWS))
     blocks = max(LEAST_BLOCKS, math.ceil(sum(slices) / 4))
     first = np.cumsum(slices) - slices
-    parts = max(1, math.ceil(vectors.filter(is_query).count() / QUERY_ROWS))
 
     @F.pandas_udf("array<struct<block: int, lists: array<int>>>")
     def opened(batch: pd.Series) -> pd.Series:
@@ -158,23 +213,25 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, search_
         visits = []
         for row in directions(matrix(batch, centroids.points.shape[1])):
             by_block: dict[int, list[int]] = {}
-            for at in centroids.walk(row, search_ratio, held, max(LEAST_SCORED, STORE_LISTS * (k + 1))):
+            for at in index.opened(row, search_ratio, max(LEAST_SCORED, STORE_LISTS * (k + 1))).tolist():
                 for block in {int(first[at] + n) % blocks for n in range(slices[at])}:
                     by_block.setdefault(block, []).append(at)
             visits.append([{"block": b, "lists": x} for b, x in by_block.items()])
         return pd.Series(visits, dtype=object)
 
     queries = vectors.filter(is_query).withColumn("visit", F.explode(opened("v")))
-    queries = queries.select("vec_id", "v", "visit.block", "visit.lists", block_of("vec_id", parts).alias("part"))
-
-    @F.pandas_udf("int")
-    def home(ids: pd.Series, lists: pd.Series) -> pd.Series:
-        at = lists.to_numpy()
-        return pd.Series((first[at] + ids.to_numpy() % slices[at]) % blocks)
-
-    placed = postings.withColumn("block", home(F.xxhash64("vec_id"), "list")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    )
+    queries = landed(queries.select("vec_id", "v", "visit.block", "visit.lists"), "index-queries")
+    # A block is copied once for every QUERY_ROWS queries that open it, and not at all without any.
+    parts = queries.groupBy("block").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("parts"))
+    queries = queries.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
+
+    @F.pandas_udf("struct<list: int, block: int>")
+    def home(ids: pd.Series, centroid: pd.Series, shell: pd.Series) -> pd.DataFrame:
+        at = np.searchsorted(index.at * SHELLS + index.shell, centroid.to_numpy(np.int64) * SHELLS + shell.to_numpy())
+        return pd.DataFrame({"list": at, "block": (first[at] + ids.to_numpy() % slices[at]) % blocks}).astype("int32")
+
+    placed = postings.select("vec_id", "v", home(F.xxhash64("vec_id"), "centroid", "shell").alias("home")).select("vec_id", "v", "home.*")
+    placed = placed.join(parts, "block").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def find(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return score_block(left, right, k)
