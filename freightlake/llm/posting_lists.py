@@ -36,7 +36,7 @@ MOST_LISTS = 2048
 STORE_RATIO, STORE_LISTS = 1.08, 4
 SEARCH_RATIO = 1.5
 #: Share of the nearest list's score that a list must promise: distances near a right angle tell little.
-SEARCH_SHARE = 0.2
+SEARCH_SHARE = 0.1
 #: Centroids that a query looks at beyond the best one found, at least.
 PATIENCE = 40
 #: Vectors that the lists opened by a query hold together, at least.
