@@ -72,3 +72,43 @@ def test_stream_absence_events(spark):
     events = streaming.stream_absence_state(spark, path, work, max_files=1)
     got = sorted((r["source_key"], r["snapshot_id"], r["event"]) for r in events.collect())
     assert got == [("k1", 2, "candidate"), ("k1", 3, "deleted"), ("k1", 4, "revived")]
+
+
+def test_stalled_shipments_with_late_news_and_restart(spark, tmp_path):
+    """Made-up news: late rows split a reported wait, take a report back, and end another."""
+    import datetime as dt
+
+    from freightlake.streaming.stalled import stream_stalled_shipments
+
+    def at(day):
+        return dt.datetime(2026, 1, 1) + dt.timedelta(days=day)
+
+    def land(*rows):
+        news = [(number, status, at(day)) for number, status, day in rows]
+        spark.createDataFrame(news, "sequence_number long, status string, extracted_at timestamp_ntz").coalesce(1).write.mode("append").parquet(feed)
+
+    def stalled():
+        found = stream_stalled_shipments(spark, feed, str(tmp_path / "job"), days=3, max_files=1)
+        return {(r.sequence_number, r.last_news_at, r.resumed_at) for r in found.collect()}
+
+    feed = str(tmp_path / "feed")
+    land((1, "Em trânsito", 0), (2, "Em trânsito", 0), (3, "Finalizado", 0), (4, "pendente", 0), (5, None, 3))
+    assert stalled() == set()
+    land((9, "x", 3.5), (2, "x", 3))
+    assert stalled() == {(1, at(0), None), (4, at(0), None)}
+    land((1, "x", 2), (4, "x", 9), (9, "x", 3.5))
+    assert stalled() == {(1, at(2), None), (2, at(3), None), (4, at(0), at(9)), (5, at(3), None), (9, at(3.5), None)}
+    land((4, "finalizado", 3), (9, "cancelado", 3.5))
+    assert stalled() == {(1, at(2), None), (2, at(3), None), (5, at(3), None)}
+
+
+def test_scan_sessions_over_batches_equal_one_read(spark, small, tmp_path):
+    from freightlake.streaming import scans
+
+    feed = Feeds(spark, small).scan_feed
+    landing, job = str(tmp_path / "landing"), str(tmp_path / "job")
+    for part in (1, 0, 2):
+        feed.where(F.col("arrival_seq") % 3 == part).coalesce(1).write.mode("append").parquet(landing)
+        out = scans.stream_scan_sessions(spark, landing, job, max_files=1)
+    whole = scans.scan_sessions(scans.branch_scans(feed))
+    assert out.count() == whole.count() > 0 and out.exceptAll(whole).isEmpty()
