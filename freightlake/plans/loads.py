@@ -67,7 +67,8 @@ def _ts(c: str) -> Column:
 # --------------------------------------------------------------------------- shipments
 
 
-def _shipment_step(s, a):
+def merge_shipment(s, a):
+    """The stored row of a shipment after one more arrival; both as dicts of ``fold_columns``."""
     if s is None:
         return a
     if not s["terminal"] and a["terminal"]:
@@ -95,6 +96,25 @@ def _shipment_finish(s):
     }
 
 
+CARRIED_TIMES = ["finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at"]
+
+
+def fold_columns() -> list[Column]:
+    """What the shipment merge needs of an arrival."""
+    return [
+        F.col("id"),
+        F.col("arrival_seq"),
+        F.col("terminal"),
+        micros("cte_created_at").alias("c1"),
+        micros("cte_issued_at").alias("c2"),
+        micros("created_at").alias("c3"),
+        micros("service_at").alias("c4"),
+        micros("finished_at").alias("f"),
+        micros("performance_finished_at").alias("p"),
+        ntz_micros("extracted_at").alias("e"),
+    ]
+
+
 def prepare_shipments(feed: DataFrame) -> DataFrame:
     """Arrivals with the normalized status and its terminal flag (copies are dropped by
     the merge, inside the partitions it already uses)."""
@@ -121,27 +141,15 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
     if state is not None:
         src = state.select(*prepared.columns).withColumn("_src", F.lit(0)).unionByName(src)
     by_id = src.repartition("id").dropDuplicates()
-    compact = by_id.select(
-        "id",
-        "arrival_seq",
-        "_src",
-        "terminal",
-        micros("cte_created_at").alias("c1"),
-        micros("cte_issued_at").alias("c2"),
-        micros("created_at").alias("c3"),
-        micros("service_at").alias("c4"),
-        micros("finished_at").alias("f"),
-        micros("performance_finished_at").alias("p"),
-        ntz_micros("extracted_at").alias("e"),
-    )
+    compact = by_id.select("_src", *fold_columns())
     survivors = ordered_fold(
-        compact, ["id"], ["_src", "arrival_seq"], _shipment_step, _shipment_finish, _SHIPMENT_FOLD_SCHEMA,
+        compact, ["id"], ["_src", "arrival_seq"], merge_shipment, _shipment_finish, _SHIPMENT_FOLD_SCHEMA,
         single=project_to(_SHIPMENT_FOLD_SCHEMA), partitioned=True,
     ).select(
         F.col("id").alias("_sid"), F.col("arrival_seq").alias("_sseq"), F.col("_src").alias("_ssrc"),
         "f", "p", "c1", "c2", "e",
     )
-    rows = by_id.drop("finished_at", "performance_finished_at", "cte_created_at", "cte_issued_at", "extracted_at")
+    rows = by_id.drop(*CARRIED_TIMES)
     # id is the only join key; the arrival match is a residual condition, so the full rows
     # keep their id partitioning and are not shuffled again
     match = (
@@ -149,8 +157,13 @@ def merge_shipments(prepared: DataFrame, state: DataFrame | None = None) -> Data
         & ((rows["arrival_seq"] - survivors["_sseq"]) == 0)
         & ((rows["_src"] - survivors["_ssrc"]) == 0)
     )
-    return rows.join(survivors, match, "inner").select(
-        *[c for c in rows.columns if c != "_src"],
+    return with_carried_times(rows.join(survivors, match, "inner"), [c for c in rows.columns if c != "_src"])
+
+
+def with_carried_times(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of surviving arrivals, with the times that the fold carried forward."""
+    return joined.select(
+        *columns,
         _ts("f").alias("finished_at"),
         _ts("p").alias("performance_finished_at"),
         _ts("c1").alias("cte_created_at"),

@@ -1,28 +1,51 @@
 """Structured Streaming jobs over landed feeds.
 
 Landed files are read with the file source; progress lives in a checkpoint under the
-shared checkpoint folder.  Merges run in ``foreachBatch``: each batch's next state goes to
-a new folder named by batch id, so a batch re-run after a failure rewrites the same folder
-from the same previous state and is never applied twice.  Nothing is dropped as late:
-there are no watermarks on these merge paths.
+shared checkpoint folder.  Results go through ``foreachBatch`` to a folder named by batch id, so
+a batch re-run after a failure replaces its own.  Nothing is dropped as late: there are no
+watermarks on these merge paths.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from freightlake.functions.times import local_date
-from freightlake.plans.loads import merge_into_state, prepare_shipments, with_shipment_columns
+from freightlake.plans.loads import (
+    CARRIED_TIMES,
+    fold_columns,
+    merge_shipment,
+    prepare_shipments,
+    with_carried_times,
+    with_shipment_columns,
+)
 from freightlake.session import ship_package
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which state by key needs; others are left as they are."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
 def glob_of(path: str) -> str:
     """A glob matching exactly ``path``; lets the file source take a single landed file."""
     path = path.rstrip("/")
@@ -37,42 +60,35 @@ def read_landed_stream(spark: SparkSession, path: str, max_files: int | None = N
     return reader.parquet(glob_of(path))
 
 
-def _latest_batch_dir(spark: SparkSession, root: str) -> str | None:
-    """The newest committed batch folder under ``root`` (folders ``batch=<id>`` with a
-    ``_SUCCESS`` marker); listing goes through Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if best is None or n > best[0]:
-                best = (n, st.getPath().toString())
-    return None if best is None else best[1]
+# --------------------------------------------------------------------------- shipment merge
 
 
-# --------------------------------------------------------------------------- shipment merge
+_MERGE_STATE = "arrival_seq long, terminal boolean, c1 long, c2 long, c3 long, c4 long, f long, p long, e long"
+_MERGED = "id long, arrival_seq long, f long, p long, c1 long, c2 long, e long"
 
 
-def merge_batch(batch: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Next state, with ``applied_seq``: the last arrival of each id that it reflects.
+class ShipmentMerge(StatefulProcessor):
+    """Keeps the stored row of each shipment as far as merging needs it, and its last applied arrival.
 
-    Arrivals up to that one were applied by an earlier batch. When they land again they are
-    skipped, or an old copy could undo a newer row.
+    Arrivals up to that one were applied by an earlier batch. When they land again they are skipped,
+    or an old copy could undo a newer row.
     """
-    applied = batch.select("id", F.col("arrival_seq").alias("applied_seq"))
-    if state is not None:
-        known = state.select("id", "applied_seq")
-        applied = applied.unionByName(known)
-        batch = batch.join(known, "id", "left").where(F.coalesce(F.col("arrival_seq") > F.col("applied_seq"), F.lit(True))).drop("applied_seq")
-        state = state.drop("applied_seq")
-    merged = merge_into_state(prepare_shipments(batch), state)
-    return merged.join(applied.groupBy("id").agg(F.max("applied_seq").alias("applied_seq")), "id")
+
+    def init(self, handle) -> None:
+        self.names = [field.split()[0] for field in _MERGE_STATE.split(", ")]
+        self.stored = handle.getValueState("stored", f"{_MERGE_STATE}, applied long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        *values, applied = self.stored.get() if self.stored.exists() else (-1,)
+        row = dict(zip(self.names, values, strict=True)) if values else None
+        for arrival in sorted(rows, key=lambda r: r.arrival_seq):
+            if arrival.arrival_seq > applied:
+                row, applied = merge_shipment(row, arrival.asDict()), arrival.arrival_seq
+        self.stored.update((*[row[name] for name in self.names], applied))
+        yield Row(id=key[0], **{name: row[name] for name in ("arrival_seq", "f", "p", "c1", "c2", "e")})
+
+    def close(self) -> None:
+        pass
 
 
 def stream_shipment_merge(
@@ -80,40 +96,31 @@ def stream_shipment_merge(
 ) -> DataFrame:
     """Merge the landed shipment feed, read as a stream, into current shipments.
 
-    Each micro-batch continues the fold of every id it touches from the stored state (the
-    previous batch's folder), with the same freshness guard and carry-forward as the batch
-    load, so the final state equals the batch load of the same feed; untouched ids are
-    copied to the batch's folder without being re-folded.  Re-running the query with the
-    same ``work_dir`` resumes from its checkpoint.
+    State holds a few numbers per shipment, and a batch reads and writes those of its own ids only.
+    The merge follows the freshness guard and carry-forward of the batch load, so the final state
+    equals the batch load of the same feed. Each batch writes which arrival its ids now stand at;
+    the full rows are looked up in the landed feed. Running again with the same ``work_dir``
+    resumes from its checkpoint.
     """
-    state_root = f"{work_dir.rstrip('/')}/state"
-    checkpoint = f"{work_dir.rstrip('/')}/checkpoint"
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{state_root}/batch={batch_id}"
-        prev = None
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for older in range(batch_id - 1, -1, -1):
-            path = jvm.org.apache.hadoop.fs.Path(f"{state_root}/batch={older}")
-            if path.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                prev = spark.read.parquet(f"{state_root}/batch={older}")
-                break
-        merge_batch(batch, prev).write.mode("overwrite").parquet(target)
-
-    stream = read_landed_stream(spark, feed_path, max_files)
-    q = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    latest = _latest_batch_dir(spark, state_root)
-    if latest is None:
-        empty = prepare_shipments(spark.read.parquet(feed_path)).limit(0)
-        return with_shipment_columns(empty)
-    return with_shipment_columns(spark.read.parquet(latest).drop("applied_seq"))
+    merged = f"{work_dir.rstrip('/')}/merged"
+    ship_package(spark)
+    arrivals = prepare_shipments(read_landed_stream(spark, feed_path, max_files)).select(*fold_columns())
+    changes = arrivals.groupBy("id").transformWithState(ShipmentMerge(), _MERGED, "update", "none")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{merged}/batch={batch_id}")
+
+    with rocksdb_state(spark):
+        started = changes.writeStream.outputMode("update").foreachBatch(write)
+        query = started.option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    written = spark.read.schema(f"{_MERGED}, batch long").parquet(merged)
+    values = F.struct(*[c for c in written.columns if c not in ("id", "batch")])
+    latest = written.groupBy("id").agg(F.max_by(values, "batch").alias("now")).select("id", "now.*")
+    rows = prepare_shipments(spark.read.parquet(feed_path)).drop(*CARRIED_TIMES)
+    joined = rows.join(latest, ["id", "arrival_seq"]).distinct()
+    return with_shipment_columns(with_carried_times(joined, rows.columns))
 
 
 # --------------------------------------------------------------------------- daily volume

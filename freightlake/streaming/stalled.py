@@ -12,7 +12,6 @@ clock by ``LATEST_BY`` days, more than any row can be late, and timers are set a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,11 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from freightlake.functions.times import micros_to_ntz, ntz_micros
 from freightlake.plans.loads import tracking_status_code
 from freightlake.session import ship_package
-from freightlake.streaming.jobs import read_landed_stream
+from freightlake.streaming.jobs import read_landed_stream, rocksdb_state
 
 LATEST_BY = 7300
 DAY = 86_400_000_000
 FINAL = ["finalizado", "cancelado"]
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHANGE = "sequence_number long, last_news long, resumed long, withdrawn boolean"
 
 
@@ -91,17 +88,6 @@ class StalledShipments(StatefulProcessor):
         pass
 
 
-@contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB, which timers need; others are left as they are."""
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(PROVIDER, before)
-
-
 def stream_stalled_shipments(spark: SparkSession, feed_path: str, work_dir: str, days: int = 3, max_files: int | None = None) -> DataFrame:
     """Open shipments without news for more than ``days``, from the tracking feed read as a stream.
 
