@@ -74,6 +74,23 @@ def test_stream_absence_events(spark):
     assert got == [("k1", 2, "candidate"), ("k1", 3, "deleted"), ("k1", 4, "revived")]
 
 
+def test_absence_state_is_kept_for_groups_of_keys(spark, tmp_path, monkeypatch):
+    """Made-up listings: all keys share one group and its state, also after a restart."""
+    monkeypatch.setattr(streaming, "KEY_GROUPS", 1)
+    path, work = str(tmp_path / "obs"), str(tmp_path / "job")
+
+    def land(listing, **present):
+        rows = [(listing, key, here, True) for key, here in present.items()]
+        obs = spark.createDataFrame(rows, "snapshot_id long, source_key string, present boolean, complete boolean")
+        streaming.land_observations(obs, path)
+        events = streaming.stream_absence_state(spark, path, work, max_files=None)
+        return sorted((r["source_key"], r["event"]) for r in events.where(F.col("snapshot_id") == listing).collect())
+
+    assert land(1, a=True, b=True, c=False) == [("c", "candidate")]
+    assert land(2, a=False, b=True, c=False) == [("a", "candidate"), ("c", "deleted")]
+    assert land(3, a=True, b=False) == [("a", "revived"), ("b", "candidate")]
+
+
 def test_stalled_shipments_with_late_news_and_restart(spark, tmp_path):
     """Made-up news: late rows split a reported wait, take a report back, and end another."""
     import datetime as dt
