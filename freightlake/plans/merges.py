@@ -58,24 +58,41 @@ def as_arrivals(stored: DataFrame, feed_columns: list[str]) -> DataFrame:
     return stored.select(*[values.get(c, F.col(c)).alias(c) for c in kept])
 
 
+def _same_key(table: StoredTable) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.keys])
+
+
+def arrived_keys(table: StoredTable, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keys of ``stored`` that arrived again in ``batch``, as ``_<key>``; reads and moves keys only."""
+    arrived = table.with_keys(batch).select(*[F.col(k).alias(f"_{k}") for k in table.keys]).distinct()
+    return arrived.join(stored.select(*table.keys), _same_key(table), "left_semi")
+
+
+def split_stored(table: StoredTable, stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stored`` that a merge has to look at, those of ``arrived`` keys and unsettled ones, and all others.
+
+    When ``arrived`` is read from storage, Spark knows its size, and the stored rows stay in place if it is small.
+    """
+    marked = stored.join(arrived.withColumn("_arrived", F.lit(True)), _same_key(table), "left")
+    marked = marked.withColumn("_touched", F.coalesce("_arrived", F.expr(table.unsettled)))
+    return marked.where("_touched").select(*stored.columns), marked.where("not _touched").select(*stored.columns)
+
+
 def merge_arrivals(table: StoredTable, stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next state of ``stored`` after the arrivals of ``batch``.
+    """The next state of the ``stored`` rows after the arrivals of ``batch``.
 
-    Only rows whose key arrived, and unsettled ones, are merged; all others pass through.
+    Of a large table, pass only the rows that ``split_stored`` finds touched; the others stay as they are.
     """
-    arrived = table.with_keys(batch).select(*[F.col(k).alias(f"_{k}") for k in table.keys]).distinct().withColumn("_arrived", F.lit(True))
-    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.keys])
-    marked = stored.join(arrived, same_key, "left").withColumn("_touched", F.coalesce("_arrived", F.expr(table.unsettled)))
-    touched, settled = marked.where("_touched").select(*stored.columns), marked.where("not _touched").select(*stored.columns)
-    merged = table.current(as_arrivals(touched, batch.columns).unionByName(batch, allowMissingColumns=True))
+    merged = table.current(as_arrivals(stored, batch.columns).unionByName(batch, allowMissingColumns=True))
     number = F.col("arrival_seq")
     merged = merged.withColumn("arrival_seq", F.when(number < 0, number + STORED_FIRST).otherwise(number))
-    return settled.unionByName(merged.select(*stored.columns))
+    return merged.select(*stored.columns)
 
 
 def merge_counts(table: StoredTable, stored: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:
     """One row: raw arrivals, keys among them, and how many of these were inserted, updated or
-    left as they were. Extraction times and arrival numbers alone are no update."""
+    left as they were. Extraction times and arrival numbers alone are no update. Only rows of keys
+    in ``batch`` count, so ``stored`` and ``merged`` may lack others."""
     published = [c for c in table.load(batch).columns if c not in ("extracted_at", "arrival_seq")]
     nothing = F.lit(None).cast("string")
 

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from freightlake.plans import loads
 from freightlake.sources.feeds import Feeds
@@ -139,3 +140,16 @@ def test_load_trips_latest_envelope_wins(spark, small):
     out = loads.load_trips(Feeds(spark, small).trip_payloads)
     assert out.count() == out.select("trip_id").distinct().count()
     assert out.where("reported_minutes < 0 or reported_minutes > 43200").count() == 0
+
+
+@pytest.mark.parametrize("load, feed", [(loads.current_shipments, "shipment_feed"), (loads.current_pickups, "pickup_feed")])
+def test_folds_shuffle_full_rows_once(spark, small, capsys, load, feed):
+    """The fold and the join back to the full rows share one shuffle of these."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        load(getattr(Feeds(spark, small), feed)).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" not in line for line in shuffles) == 1

@@ -50,6 +50,18 @@ def test_stored_rows_keep_what_later_arrivals_lack(spark, small):
     assert (counts["raw"], counts["row_keys"], counts["updated"]) == (0, 0, 0)
 
 
+def test_merging_touched_rows_equals_load(spark, small):
+    """Stored rows are split by the keys that arrived again; merging these alone gives the whole next table."""
+    f = Feeds(spark, small)
+    table = merges.stored_tables(f.pickup_feed)["quotes"]
+    is_new = F.col("extracted_at") >= F.expr("timestamp_ntz'2026-06-01'")
+    stored, batch = table.current(f.quote_feed.where(~is_new)), f.quote_feed.where(is_new)
+    touched, settled = merges.split_stored(table, stored, merges.arrived_keys(table, stored, batch))
+    assert 0 < touched.count() < batch.count() and touched.count() + settled.count() == stored.count()
+    loaded, after = table.current(f.quote_feed), settled.unionByName(merges.merge_arrivals(table, touched, batch))
+    assert after.count() == loaded.count() and after.exceptAll(loaded).isEmpty()
+
+
 @pytest.mark.parametrize(
     "listings, deleted_at, returned",
     [("pap", None, None), ("paap", None, True), ("aaa", 2, False), ("aapaa", 5, False), ("abba", 4, False), ("aapa", None, True)],
