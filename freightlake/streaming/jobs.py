stream_stalled_shipments: keep state for blocks of neighbouring waybills

Symptom: The stream of stalled shipments spent most of its time in Python, far more than its rules need.
Evidence: For each waybill, Python made four or more calls to the JVM for state and timers and sent one Arrow batch back. On 292,161 rows, the task with the rows took 106 s of task time and the one with the timers 33 s, of which the JVM used 2 s.
Fix: 64 consecutive waybill numbers share one state and one timer for the first of them that is due. A block never outgrows its 64 numbers. The reports and withdrawals of every batch are the same as before. Checkpoints written with state by waybill can't be resumed; start those streams with a new work folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2001 -> 923 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9530 -> 2493 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 1951 -> 868 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -46,6 +46,16 @@ def rocksdb_state(spark: SparkSession):
         spark.conf.set(PROVIDER, before)
 
 
+def key_block(key: str) -> Column:
+    """The block of 64 consecutive numbers that ``key`` lies in.
+
+    Python reaches state by calls to the JVM. With a state for each key they cost more than the work itself, so
+    neighbours, which often arrive together, share one. A block never outgrows its 64 keys, however many there are.
+    Fixed for the life of a checkpoint.
+    """
+    return F.shiftright(key, 6)
+
+
 def glob_of(path: str) -> str:
     """A glob matching exactly ``path``; lets the file source take a single landed file."""
     path = path.rstrip("/")

@@ -1,9 +1,9 @@
 """Watch the tracking feed for open shipments without news.
 
-State is kept by waybill: the moments of its news and whether each was final. A timer goes off
-when the feed's clock, the latest extraction time read so far, has passed the limit of the last
-open moment. News corrects earlier reports at any time, however late it comes, so a batch costs
-what its own waybills cost.
+State holds the moments of each waybill's news and whether each was final, together for a small
+block of neighbouring waybills. A timer goes off when the feed's clock, the latest extraction time
+read so far, has passed the limit of a last open moment. News corrects earlier reports at any
+time, however late it comes, so a batch costs what its own blocks cost.
 
 Spark fires timers by the watermark and drops rows behind it. The watermark therefore trails the
 clock by ``LATEST_BY`` days, more than any row can be late, and timers are set as much earlier.
@@ -20,12 +20,13 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from freightlake.functions.times import micros_to_ntz, ntz_micros
 from freightlake.plans.loads import tracking_status_code
 from freightlake.session import ship_package
-from freightlake.streaming.jobs import read_landed_stream, rocksdb_state
+from freightlake.streaming.jobs import key_block, read_landed_stream, rocksdb_state
 
 LATEST_BY = 7300
 DAY = 86_400_000_000
 FINAL = ["finalizado", "cancelado"]
 CHANGE = "sequence_number long, last_news long, resumed long, withdrawn boolean"
+CHANGED = Row("sequence_number", "last_news", "resumed", "withdrawn")
 
 
 def waits(moments: dict[int, bool], limit: int, told: bool) -> dict[int, int | None]:
@@ -39,50 +40,69 @@ def waits(moments: dict[int, bool], limit: int, told: bool) -> dict[int, int | N
 
 
 class StalledShipments(StatefulProcessor):
-    """Emits a row for each report, and one marked as withdrawn when news takes it back."""
+    """Emits a row for each report, and one marked as withdrawn when news takes it back.
+
+    Handles the waybills of one block, each as its moments and whether the last one's timer has told.
+    """
 
     def __init__(self, days: int):
         self.limit = days * DAY
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.news = handle.getValueState("news", "times array<long>, final array<boolean>, told boolean")
+        columns = "number array<long>, times array<array<long>>, final array<array<boolean>>, told array<boolean>"
+        self.news = handle.getValueState("news", columns)
 
-    def load(self) -> tuple[dict[int, bool], bool]:
-        if not self.news.exists():
-            return {}, False
-        times, final, told = self.news.get()
-        return dict(zip(times, final, strict=True)), told
+    def load(self) -> dict[int, tuple[dict[int, bool], bool]]:
+        columns = self.news.get() or ()
+        return {number: (dict(zip(times, final, strict=True)), told) for number, times, final, told in zip(*columns, strict=True)}
 
-    def store(self, moments: dict[int, bool], told: bool) -> None:
-        self.news.update((list(moments), list(moments.values()), told))
+    def due(self, moments: dict[int, bool], told: bool) -> int | None:
+        """The watermark in milliseconds at which the last moment is to be reported, if it still is."""
+        newest = max(moments)
+        if told or moments[newest]:
+            return None
+        # One millisecond early: the watermark has no finer steps.
+        return (newest + self.limit) // 1000 - 1 - LATEST_BY * DAY // 1000
+
+    def store(self, waybills: dict[int, tuple[dict[int, bool], bool]]) -> None:
+        """Keeps the block, and sets a timer for the first of its waybills that will be due."""
+        rows = [(number, list(moments), list(moments.values()), told) for number, (moments, told) in waybills.items()]
+        self.news.update(tuple(list(column) for column in zip(*rows, strict=True)))
+        due = [at for state in waybills.values() if (at := self.due(*state)) is not None]
+        if due:
+            self.handle.registerTimer(min(due))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        moments, told = self.load()
-        before = waits(moments, self.limit, told)
-        last = max(moments, default=None)
+        waybills = self.load()
+        earlier = {}
         for row in rows:
+            number = row.sequence_number
+            moments, told = waybills.setdefault(number, ({}, False))
+            if number not in earlier:
+                earlier[number] = waits(moments, self.limit, told), max(moments, default=None)
             moments[row.news_at] = moments.get(row.news_at, False) or row.is_final
-        newest = max(moments)
-        told = told and newest == last and not moments[newest]
-        if not moments[newest] and not told:
-            # One millisecond early: the watermark has no finer steps.
-            self.handle.registerTimer((newest + self.limit) // 1000 - 1 - LATEST_BY * DAY // 1000)
-        after = waits(moments, self.limit, told)
-        self.store(moments, told)
-        for at in before.keys() - after.keys():
-            yield Row(sequence_number=key[0], last_news=at, resumed=None, withdrawn=True)
-        for at, resumed in after.items():
-            if before.get(at, 0) != resumed:
-                yield Row(sequence_number=key[0], last_news=at, resumed=resumed, withdrawn=False)
+        changes = []
+        for number, (before, last) in earlier.items():
+            moments, told = waybills[number]
+            newest = max(moments)
+            told = told and newest == last and not moments[newest]
+            waybills[number] = moments, told
+            after = waits(moments, self.limit, told)
+            changes += [(number, at, None, True) for at in before.keys() - after.keys()]
+            changes += [(number, at, resumed, False) for at, resumed in after.items() if before.get(at, 0) != resumed]
+        self.store(waybills)
+        for change in changes:
+            yield CHANGED(*change)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        moments, told = self.load()
-        newest = max(moments)
-        set_for = expiredTimerInfo.getExpiryTimeInMs() + 1 + LATEST_BY * DAY // 1000
-        if not told and not moments[newest] and set_for == (newest + self.limit) // 1000:
-            self.store(moments, True)
-            yield Row(sequence_number=key[0], last_news=newest, resumed=None, withdrawn=False)
+        waybills, now = self.load(), timerValues.getCurrentWatermarkInMs()
+        expired = [number for number, state in waybills.items() if (at := self.due(*state)) is not None and at <= now]
+        if expired:
+            waybills |= {number: (waybills[number][0], True) for number in expired}
+            self.store(waybills)
+        for number in expired:
+            yield CHANGED(number, max(waybills[number][0]), None, False)
 
     def close(self) -> None:
         pass
@@ -100,13 +120,14 @@ def stream_stalled_shipments(spark: SparkSession, feed_path: str, work_dir: str,
     ship_package(spark)
     news = read_landed_stream(spark, feed_path, max_files).where("sequence_number is not null and extracted_at is not null").select(
         "sequence_number",
+        key_block("sequence_number").alias("block"),
         ntz_micros("extracted_at").alias("news_at"),
         tracking_status_code("status").isin(FINAL).alias("is_final"),
         F.timestamp_micros(ntz_micros("extracted_at")).alias("clock"),
     )
     changes = (
         news.withWatermark("clock", f"{LATEST_BY} days")
-        .groupBy("sequence_number")
+        .groupBy("block")
         .transformWithState(StalledShipments(days), CHANGE, "update", "eventtime")
     )
 

@@ -119,6 +119,23 @@ def test_stalled_shipments_with_late_news_and_restart(spark, tmp_path):
     assert stalled() == {(1, at(2), None), (2, at(3), None), (5, at(3), None)}
 
 
+def test_neighbouring_waybills_share_state_and_keep_their_own_reports(spark, tmp_path):
+    """Made-up news of 64 neighbours and one more, with a copy and rows that lack a number or a time."""
+    import datetime as dt
+
+    from freightlake.streaming.stalled import stream_stalled_shipments
+
+    feed, job, start = str(tmp_path / "feed"), str(tmp_path / "job"), dt.datetime(2026, 1, 1)
+    news = [(number, None, start + dt.timedelta(hours=number)) for number in range(65)]
+    news += [news[7], (None, None, start), (3, None, None), (64, "finalizado", start + dt.timedelta(days=5))]
+    spark.createDataFrame(news, "sequence_number long, status string, extracted_at timestamp_ntz").write.parquet(feed)
+    found = stream_stalled_shipments(spark, feed, job, days=3).collect()
+    assert sorted((r.sequence_number, r.last_news_at, r.resumed_at) for r in found) == [(n, at, None) for n, _, at in news[:48]]
+    with streaming.rocksdb_state(spark):
+        state = spark.read.format("statestore").option("stateVarName", "news").load(f"{job}/checkpoint")
+        assert state.count() == 2
+
+
 def test_scan_sessions_over_batches_equal_one_read(spark, small, tmp_path):
     from freightlake.streaming import scans
 
