stream_shipment_merge: keep state for blocks of neighbouring shipments

Symptom: The shipment stream spent far more Python time than its merge rules need.
Evidence: For each shipment, Python made three or four calls to the JVM for state and sent one Arrow batch back. The tasks that merged 389,748 arrivals took 240 s of task time, with 3 s of it in the JVM.
Fix: 64 consecutive ids share one state, which is read and written once a batch. A block never outgrows its 64 ids. Arrivals still merge one at a time into the row of their own id. Checkpoints written with state by id can't be resumed; start those streams with a new work folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2499 -> 1155 s, shuffle 1.39 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 12625 -> 4210 s, shuffle 8.28 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.47 GB, longest task 83 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2528 -> 1029 s, shuffle 1.39 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -73,29 +73,35 @@ def read_landed_stream(spark: SparkSession, path: str, max_files: int | None = N
 # --------------------------------------------------------------------------- shipment merge
 
 
-_MERGE_STATE = "arrival_seq long, terminal boolean, c1 long, c2 long, c3 long, c4 long, f long, p long, e long"
+_STORED = ["id", "arrival_seq", "terminal", "c1", "c2", "c3", "c4", "f", "p", "e"]
 _MERGED = "id long, arrival_seq long, f long, p long, c1 long, c2 long, e long"
+_MERGED_ROW = Row("id", "arrival_seq", "f", "p", "c1", "c2", "e")
 
 
 class ShipmentMerge(StatefulProcessor):
-    """Keeps the stored row of each shipment as far as merging needs it, and its last applied arrival.
+    """Keeps the stored rows of a block of shipments as far as merging needs them, and the last applied arrival of each.
 
     Arrivals up to that one were applied by an earlier batch. When they land again they are skipped,
     or an old copy could undo a newer row.
     """
 
     def init(self, handle) -> None:
-        self.names = [field.split()[0] for field in _MERGE_STATE.split(", ")]
-        self.stored = handle.getValueState("stored", f"{_MERGE_STATE}, applied long")
+        columns = [f"{name} array<{'boolean' if name == 'terminal' else 'long'}>" for name in _STORED]
+        self.stored = handle.getValueState("stored", ", ".join([*columns, "applied array<long>"]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        *values, applied = self.stored.get() if self.stored.exists() else (-1,)
-        row = dict(zip(self.names, values, strict=True)) if values else None
+        stored, applied = {}, {}
+        for *values, last in zip(*(self.stored.get() or ()), strict=True):
+            stored[values[0]], applied[values[0]] = dict(zip(_STORED, values, strict=True)), last
+        arrived = set()
         for arrival in sorted(rows, key=lambda r: r.arrival_seq):
-            if arrival.arrival_seq > applied:
-                row, applied = merge_shipment(row, arrival.asDict()), arrival.arrival_seq
-        self.stored.update((*[row[name] for name in self.names], applied))
-        yield Row(id=key[0], **{name: row[name] for name in ("arrival_seq", "f", "p", "c1", "c2", "e")})
+            number = arrival.id
+            arrived.add(number)
+            if arrival.arrival_seq > applied.get(number, -1):
+                stored[number], applied[number] = merge_shipment(stored.get(number), arrival.asDict()), arrival.arrival_seq
+        self.stored.update((*[[row[name] for row in stored.values()] for name in _STORED], list(applied.values())))
+        for number in arrived:
+            yield _MERGED_ROW(*[stored[number][name] for name in _MERGED_ROW])
 
     def close(self) -> None:
         pass
@@ -106,7 +112,7 @@ def stream_shipment_merge(
 ) -> DataFrame:
     """Merge the landed shipment feed, read as a stream, into current shipments.
 
-    State holds a few numbers per shipment, and a batch reads and writes those of its own ids only.
+    State holds a few numbers per shipment, and a batch reads and writes those of its own ids and their neighbours only.
     The merge follows the freshness guard and carry-forward of the batch load, so the final state
     equals the batch load of the same feed. Each batch writes which arrival its ids now stand at;
     the full rows are looked up in the landed feed. Running again with the same ``work_dir``
@@ -114,8 +120,8 @@ def stream_shipment_merge(
     """
     merged = f"{work_dir.rstrip('/')}/merged"
     ship_package(spark)
-    arrivals = prepare_shipments(read_landed_stream(spark, feed_path, max_files)).select(*fold_columns())
-    changes = arrivals.groupBy("id").transformWithState(ShipmentMerge(), _MERGED, "update", "none")
+    arrivals = prepare_shipments(read_landed_stream(spark, feed_path, max_files)).select(key_block("id").alias("block"), *fold_columns())
+    changes = arrivals.groupBy("block").transformWithState(ShipmentMerge(), _MERGED, "update", "none")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{merged}/batch={batch_id}")

@@ -41,6 +41,19 @@ def test_stream_merge_equals_batch_load_with_restart(spark, small):
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
 
 
+def test_neighbouring_shipments_share_state_and_merge_apart(spark, tiny, tmp_path):
+    """Arrivals dealt to 64 neighbouring ids and one without an id, some landed twice; two batches."""
+    landing, job = str(tmp_path / "landing"), str(tmp_path / "job")
+    feed = Feeds(spark, tiny).shipment_feed.withColumn("id", F.expr("nullif(6400 + arrival_seq % 65, 6464)"))
+    _land_in_chunks(feed.unionAll(feed.where("arrival_seq % 5 = 0")), landing, 2)
+    out = streaming.stream_shipment_merge(spark, landing, job, max_files=1)
+    batch = loads.current_shipments(feed).select(*out.columns)
+    assert out.count() == 64 and out.exceptAll(batch).isEmpty() and batch.exceptAll(out).isEmpty()
+    with streaming.rocksdb_state(spark):
+        state = spark.read.format("statestore").option("stateVarName", "stored").load(f"{job}/checkpoint")
+        assert state.count() == 2
+
+
 def test_stream_daily_volume_counts_copies_once(spark, small):
     work = tempfile.mkdtemp(prefix="stream-volume-")
     feed = Feeds(spark, small).shipment_feed
