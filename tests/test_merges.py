@@ -62,6 +62,29 @@ def test_merging_touched_rows_equals_load(spark, small):
     assert after.count() == loaded.count() and after.exceptAll(loaded).isEmpty()
 
 
+def test_merge_and_counts_read_only_the_rows_they_need(spark, small, tmp_path, monkeypatch):
+    """Neither reads the whole feed or stored table. Some quotes are made to lack their key, and some rows land twice."""
+    f, base, root = Feeds(spark, small), str(tmp_path / "landed"), str(tmp_path / "merged")
+    quotes = f.quote_feed.withColumn("sequence_code", F.expr("if(arrival_seq % 10 = 0, null, sequence_code)"))
+    quotes.unionAll(quotes.where("arrival_seq % 4 = 0")).write.parquet(f"{base}/quote_feed.parquet")
+    f.pickup_feed.limit(0).write.parquet(f"{base}/pickup_feed.parquet")
+    table, read = merges.stored_tables(f.pickup_feed)["quotes"], set()
+    monkeypatch.setattr(merges, "stored_tables", lambda pickup_feed: {"quotes": table})
+    for name in ("merge_arrivals", "merge_counts"):
+
+        def noted(table, stored, batch, *merged, step=getattr(merges, name)):
+            read.update(path.removeprefix(f"file://{root}/").split("/")[0] for path in stored.inputFiles() + batch.inputFiles())
+            return step(table, stored, batch, *merged)
+
+        monkeypatch.setattr(merges, name, noted)
+    counts = jobs.write_new_arrivals(spark, base, root).first()
+    assert read == {"batch", "touched"}
+    new = quotes.where("extracted_at >= timestamp_ntz'2026-06-01'")
+    assert (counts["raw"], counts["row_keys"]) == (new.count(), new.select("sequence_code").distinct().count())
+    loaded, after = table.current(quotes), spark.read.parquet(f"{root}/quotes")
+    assert after.count() == loaded.count() and after.exceptAll(loaded).isEmpty()
+
+
 @pytest.mark.parametrize(
     "listings, deleted_at, returned",
     [("pap", None, None), ("paap", None, True), ("aaa", 2, False), ("aapaa", 5, False), ("abba", 4, False), ("aapa", None, True)],
